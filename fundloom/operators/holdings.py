@@ -68,7 +68,7 @@ def spells(holdings: DataFrame) -> DataFrame:
 
     A spell includes its ``start_date`` and excludes its ``end_date``.
     """
-    held = snapshot_lines(holdings).where("amount IS NOT NULL")
+    held = snapshot_lines(holdings).dropna()
     return (
         spread_join(held, snapshots(holdings), SNAPSHOT_KEY, ["tranche_id"])
         .withColumn("run", F.col("snapshot_no") - F.row_number().over(_POSITIONS.in_order))

@@ -74,7 +74,7 @@ def tranche_postings(tranches: DataFrame, navs: DataFrame) -> DataFrame:
             f"coalesce({entered}, shares_confirmed) AS shares",
             "nav AS unit_nav",
         )
-        .selectExpr("*", "round(shares * unit_nav, 2) AS market_value")
+        .selectExpr("*", "round(shares * unit_nav * 100) / 100 AS market_value")
     )
 
 

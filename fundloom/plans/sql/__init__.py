@@ -1,8 +1,8 @@
 """Plain DuckDB statements of what the plans return, written for clarity rather than for scale.
 
-A file may read the input tables and, by its name, the result of any other file; ``parts`` holds
-the ones that are only building blocks. ``read_number(x)`` and ``read_date(x)`` stand for the rules
-by which text is read.
+A file reads the input tables and, by its name, the result of any other file. ``parts`` holds the
+building blocks; one that reads ``argument`` is called with a table, as in ``repaired_navs(loaded)``.
+``read_number(x)`` and ``read_date(x)`` stand for the rules by which text is read.
 """
 
 from __future__ import annotations
@@ -12,24 +12,26 @@ from pathlib import Path
 
 _TEXT_RULES = {
     "read_number": r"""CASE
-        WHEN regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-            AND isfinite(TRY_CAST({text} AS DOUBLE))
-        THEN TRY_CAST({text} AS DOUBLE) END""",
+        WHEN regexp_full_match(argument, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+            AND isfinite(TRY_CAST(argument AS DOUBLE))
+        THEN TRY_CAST(argument AS DOUBLE) END""",
     "read_date": r"""nullif(greatest(DATE '1900-01-01', coalesce(
-        try_strptime(regexp_extract({text}, '^ *(\d{8})(\D|$)', 1), '%Y%m%d'),
-        try_strptime(regexp_replace(regexp_extract({text}, '^ *(\d{4}\D\d\d?\D\d\d?)(\D|$)', 1),
+        try_strptime(regexp_extract(argument, '^ *(\d{8})(\D|$)', 1), '%Y%m%d'),
+        try_strptime(regexp_replace(regexp_extract(argument, '^ *(\d{4}\D\d\d?\D\d\d?)(\D|$)', 1),
             '\D', '-', 'g'), '%Y-%m-%d'))::DATE), DATE '1900-01-01')""",
 }
 
 
 def statements(*more_folders: Path) -> dict[str, str]:
-    """Every file's statement by name, with the statements it reads as its WITH clause."""
-    folders = (Path(__file__).parent, *more_folders)
-    texts = {
-        path.stem: _with_text_rules(path.read_text(encoding="utf-8"))
-        for folder in folders
-        for path in sorted(folder.rglob("*.sql"))
-    }
+    """Every file's complete statement by name, with the files it reads as its WITH clause."""
+    files = [path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")]
+    bodies = _TEXT_RULES | {path.stem: path.read_text(encoding="utf-8") for path in files}
+
+    def expand(call: re.Match) -> str:
+        return f"(\n{bodies[call[1]].replace('argument', call[2])})"
+
+    calls = re.compile(rf"\b({'|'.join(bodies)})\(([^()]*)\)")
+    texts = {path.stem: calls.sub(expand, bodies[path.stem]) for path in sorted(files)}
 
     def needed_by(name: str) -> list[str]:
         read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[name])
@@ -41,10 +43,3 @@ def statements(*more_folders: Path) -> dict[str, str]:
         return f"WITH {clauses}\nSELECT * FROM {name}"
 
     return {name: whole(name) for name in texts}
-
-
-def _with_text_rules(statement: str) -> str:
-    def expand(call: re.Match) -> str:
-        return _TEXT_RULES[call[1]].replace("{text}", f"({call[2]})")
-
-    return re.sub(r"\b(read_number|read_date)\(([^()]*)\)", expand, statement)
