@@ -81,7 +81,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact + nested:
-        assert actual[name].to_pylist() == expected[name].to_pylist(), name
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        different = [pair for pair in pairs if pair[0] != pair[1]]
+        assert not different, f"{name}: {different[:5]}"
     for name in doubles:
         assert actual[name].null_count == expected[name].null_count, name
         got, wanted = actual[name].to_numpy(), expected[name].to_numpy()
