@@ -52,7 +52,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
@@ -62,11 +64,19 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="job")
     for name, function in commands().items():
         about = inspect.getdoc(function).replace("``", "")
-        command = subcommands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command = subcommands.add_parser(
+            name, help=about.splitlines()[0].replace("%", "%%"), description=about
+        )
         command.set_defaults(run=function)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
-        command.add_argument("--warehouse", dest="warehouse_dir", help="folder of the written tables")
-        command.add_argument("--output", help="new folder for the result; without it, a sample is shown")
+        command.add_argument(
+            "--data", dest="data_dir", required=True, help="folder of the input tables"
+        )
+        command.add_argument(
+            "--warehouse", dest="warehouse_dir", help="folder of the written tables"
+        )
+        command.add_argument(
+            "--output", help="new folder for the result; without it, a sample is shown"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_options(command, function)
     return parser
@@ -85,7 +95,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif option.default is option.empty:
             command.add_argument(flag, type=parse, required=True)
         else:
-            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=parse, default=option.default, help="default: %(default)s"
+            )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

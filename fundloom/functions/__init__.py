@@ -28,4 +28,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     one through a generator, so the values are passed through a generator of a single row.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return rows.withColumns(columns).selectExpr(
+        *others, f"inline(array(struct({', '.join(columns)})))"
+    )

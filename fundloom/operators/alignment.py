@@ -28,7 +28,9 @@ def member_series(key: str) -> Series:
     return Series((key, "fund_id"), "week_date", "week_return")
 
 
-def common_week_returns(members: DataFrame, navs: DataFrame, key: str, min_points: int = 1) -> DataFrame:
+def common_week_returns(
+    members: DataFrame, navs: DataFrame, key: str, min_points: int = 1
+) -> DataFrame:
     """Each member's ``week_return`` between its group's common weeks; null on the first.
 
     Members with fewer than ``min_points`` weekly points drop out before the weeks are chosen.
@@ -38,7 +40,10 @@ def common_week_returns(members: DataFrame, navs: DataFrame, key: str, min_point
     weekly = (
         weekly_points(held)
         .withColumns(
-            {"points": F.count("*").over(WEEKLY_NAVS.whole), "point_no": F.row_number().over(WEEKLY_NAVS.in_order)}
+            {
+                "points": F.count("*").over(WEEKLY_NAVS.whole),
+                "point_no": F.row_number().over(WEEKLY_NAVS.in_order),
+            }
         )
         .where(f"points >= {min_points}")
     )
@@ -59,7 +64,11 @@ def common_week_returns(members: DataFrame, navs: DataFrame, key: str, min_point
 def from_zero(returns: DataFrame, series: Series) -> DataFrame:
     """Count the first week as a return of 0, and drop series that have no other week."""
     counted = returns.withColumn("_returns", F.count(series.value).over(series.whole))
-    return counted.where("_returns > 0").drop("_returns").withColumn(series.value, or_zero(series.value))
+    return (
+        counted.where("_returns > 0")
+        .drop("_returns")
+        .withColumn(series.value, or_zero(series.value))
+    )
 
 
 def copula_returns(members: DataFrame, navs: DataFrame, key: str, as_of: date) -> DataFrame:

@@ -72,7 +72,9 @@ def style_exposure(positions: DataFrame, bars: DataFrame) -> DataFrame:
 
     A stock without a score counts as 0 and keeps its weight.
     """
-    weighted = {style: f"coalesce(sum({_of_type(f'weight * scores.{style}', LONG)}), 0)" for style in STYLES}
+    weighted = {
+        style: f"coalesce(sum({_of_type(f'weight * scores.{style}', LONG)}), 0)" for style in STYLES
+    }
     tilts = {style: F.try_divide(style, "long_weight") - NEUTRAL_SCORE for style in STYLES}
     scored = _with_bar_column(positions, bars, "scores")
     return scored.groupBy(*DAY).agg(*_capital_sums(), *named(**weighted)).withColumns(tilts)
@@ -103,15 +105,27 @@ def industry_exposure(books: DataFrame, index_daily: DataFrame) -> DataFrame:
         index_daily.where(F.col("index_id").isin(indices))
         .selectExpr("index_id", "trade_date AS nav_date", "inline(industry_weights)")
         .groupBy("nav_date", "industry")
-        .agg(*[F.expr(f"sum(weight) FILTER (WHERE index_id = '{index}') AS `{index}`") for index in indices])
+        .agg(
+            *[
+                F.expr(f"sum(weight) FILTER (WHERE index_id = '{index}') AS `{index}`")
+                for index in indices
+            ]
+        )
     )
     long_weight = "coalesce(try_element_at(longs, industry), 0)"
-    hedged = " + ".join(f"coalesce(try_element_at(hedges, '{index}') * `{index}`, 0)" for index in indices)
+    hedged = " + ".join(
+        f"coalesce(try_element_at(hedges, '{index}') * `{index}`, 0)" for index in indices
+    )
     return (
         books.withColumn("industries", industries.agg(F.collect_set("index_id")).scalar())
         .withColumn("industry", F.explode("industries"))
         .join(index_weights, ["nav_date", "industry"], "left")
-        .selectExpr(*DAY, "industry", f"{long_weight} AS long_weight", f"{long_weight} + {hedged} AS net_exposure")
+        .selectExpr(
+            *DAY,
+            "industry",
+            f"{long_weight} AS long_weight",
+            f"{long_weight} + {hedged} AS net_exposure",
+        )
     )
 
 
@@ -170,13 +184,17 @@ def long_book_returns(values: DataFrame) -> DataFrame:
     )
 
 
-def regression_days(styles: DataFrame, returns: DataFrame, zero_light_days: bool = False) -> DataFrame:
+def regression_days(
+    styles: DataFrame, returns: DataFrame, zero_light_days: bool = False
+) -> DataFrame:
     """Each day's style tilts with the ``response``: the long book's return per unit of weight.
 
     Days with a light long book are dropped or, with ``zero_light_days``, kept with a response of 0.
     """
     light = "0D" if zero_light_days else "NULL"
-    response = f"if(long_weight >= {MIN_LONG_WEIGHT}D, long_return / long_weight, {light}) AS response"
+    response = (
+        f"if(long_weight >= {MIN_LONG_WEIGHT}D, long_return / long_weight, {light}) AS response"
+    )
     return styles.join(returns, DAY).selectExpr(*DAY, *STYLES, response).dropna()
 
 
@@ -190,7 +208,9 @@ def style_regression(days: DataFrame) -> DataFrame:
         table = observations.reshape(-1, 1 + len(terms))
         if fit := ordinary_least_squares(table[:, 1:], table[:, 0]):
             columns = {"days": len(table), **fit._asdict()}
-            yield {"term": terms} | {name: np.full(len(terms), value) for name, value in columns.items()}
+            yield {"term": terms} | {
+                name: np.full(len(terms), value) for name, value in columns.items()
+            }
 
     schema = """term string, coefficient double, std_error double, t_value double, p_value double,
         days bigint, sigma double, r_squared double, adj_r_squared double, f_statistic double"""
@@ -203,12 +223,18 @@ def style_residuals(days: DataFrame, regression: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(term, coefficient))) AS b")
     )
     fitted = " + ".join(["b['intercept']", *[f"b['{style}'] * {style}" for style in STYLES]])
-    return days.join(terms, "fund_id").selectExpr(*DAY, f"{fitted} AS fitted", f"response - ({fitted}) AS residual")
+    return days.join(terms, "fund_id").selectExpr(
+        *DAY, f"{fitted} AS fitted", f"response - ({fitted}) AS residual"
+    )
 
 
-def exposure_correlations(days: DataFrame, index_daily: DataFrame, index_id: str = MARKET_INDEX) -> DataFrame:
+def exposure_correlations(
+    days: DataFrame, index_daily: DataFrame, index_id: str = MARKET_INDEX
+) -> DataFrame:
     """How each fund's net exposure on its analysis days moves with its own and the market's return."""
-    market = index_daily.where(F.col("index_id") == index_id).selectExpr("trade_date AS nav_date", "day_return")
+    market = index_daily.where(F.col("index_id") == index_id).selectExpr(
+        "trade_date AS nav_date", "day_return"
+    )
     return (
         days.withColumn("fund_return", or_zero(NAVS.past_return()))
         .join(F.broadcast(market), "nav_date", "left")

@@ -18,7 +18,9 @@ FIRST_RATIO_DAY = date(1998, 12, 31)
 
 
 def _ranges(rows: DataFrame, key: str, date_from: Column, date_to: Column) -> DataFrame:
-    return rows.select(key, *named(date_from=date_from, date_to=date_to)).where("date_from <= date_to")
+    return (
+        rows.select(key, *named(date_from=date_from, date_to=date_to)).where("date_from <= date_to")
+    )
 
 
 def _next_day() -> Column:

@@ -36,7 +36,10 @@ def snapshots(holdings: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .withColumns(
-            {"snapshot_no": F.row_number().over(order), "next_date": F.lead("rebalance_date").over(order)}
+            {
+                "snapshot_no": F.row_number().over(order),
+                "next_date": F.lead("rebalance_date").over(order),
+            }
         )
     )
 
@@ -55,7 +58,9 @@ def with_funds(lines: DataFrame, tranches: DataFrame, how: str = "inner") -> Dat
 
 def current_funds(holdings: DataFrame, tranches: DataFrame) -> DataFrame:
     """The distinct ``(portfolio_id, fund_id)`` behind the newest snapshots."""
-    return with_funds(latest_snapshot(holdings), tranches).select("portfolio_id", "fund_id").distinct()
+    return (
+        with_funds(latest_snapshot(holdings), tranches).select("portfolio_id", "fund_id").distinct()
+    )
 
 
 def scheme_members(schemes: DataFrame, *columns: str) -> DataFrame:
@@ -86,7 +91,9 @@ def spells(holdings: DataFrame) -> DataFrame:
 def overview(holdings: DataFrame, tranches: DataFrame, postings: DataFrame) -> DataFrame:
     """Each portfolio's current tranches with their terms, amount and latest posted NAV."""
     current = latest_snapshot(holdings).where(F.col("tranche_id") != CASH)
-    posted = postings.selectExpr("tranche_id", "nav_date AS latest_nav_date", "tranche_nav AS latest_nav")
+    posted = postings.selectExpr(
+        "tranche_id", "nav_date AS latest_nav_date", "tranche_nav AS latest_nav"
+    )
     details = tranches.select("tranche_id", "fund_id", "tranche_name", "start_date").join(
         last_per_key(posted, ["tranche_id"], "latest_nav_date"), "tranche_id", "left"
     )

@@ -14,7 +14,9 @@ from fundloom.operators.skew import spread_join
 def mix_timeline(mixes: DataFrame, funds: DataFrame, tranches: DataFrame) -> DataFrame:
     """The split of every fund and tranche code on each date, as one list ordered by strategy."""
     of_funds = funds.selectExpr("fund_id AS code", "fund_id")
-    of_tranches = without_keys(tranches.selectExpr("tranche_id AS code", "fund_id"), of_funds, ["code"])
+    of_tranches = without_keys(
+        tranches.selectExpr("tranche_id AS code", "fund_id"), of_funds, ["code"]
+    )
     lists = mixes.groupBy("fund_id", "mix_date").agg(
         F.expr("sort_array(collect_list(struct(strategy, pct))) AS mix")
     )
@@ -56,14 +58,19 @@ def portfolio_mixes(weights: DataFrame, mixes: DataFrame) -> DataFrame:
     """
     grids = _grids(weights, mixes)
     in_force = grids.selectExpr(
-        "portfolio_id", "dates", "rebalances", "posexplode(rebalances) AS (position, rebalance_date)"
+        "portfolio_id",
+        "dates",
+        "rebalances",
+        "posexplode(rebalances) AS (position, rebalance_date)",
     ).selectExpr(
         "portfolio_id",
         "rebalance_date",
         """filter(dates, day -> day >= rebalance_date
             AND (day >= get(rebalances, position + 1)) IS NOT TRUE) AS dates""",
     )
-    held = weights.where("weight != 0").select("portfolio_id", "rebalance_date", "fund_id", "weight")
+    held = weights.where("weight != 0").select(
+        "portfolio_id", "rebalance_date", "fund_id", "weight"
+    )
     dated = spread_join(held, in_force, ["portfolio_id", "rebalance_date"], ["fund_id"])
     parts = (
         spread_join(dated, share_periods(mixes), ["fund_id"], ["portfolio_id", "rebalance_date"])

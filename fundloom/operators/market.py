@@ -64,7 +64,11 @@ def describe_contracts(
     """Replace the free text ``tick`` by ``product_root``, ``tick_size`` and the ``index_id``."""
     root = product_root("sec_id")
     return contracts.withColumns(
-        {"product_root": root, "tick_size": leading_number("tick"), "index_id": translate(root, indices)}
+        {
+            "product_root": root,
+            "tick_size": leading_number("tick"),
+            "index_id": translate(root, indices),
+        }
     ).drop("tick")
 
 
@@ -94,5 +98,12 @@ def best_quotes(wanted: DataFrame, **sources: DataFrame) -> DataFrame:
     for rank, (name, quotes) in enumerate(sources.items()):
         tagged = quotes.selectExpr(f"'{name}' AS quote_source", "*", f"{rank} AS _rank")
         offers = tagged if offers is None else offers.unionByName(tagged)
-    best = first_per_key(offers, ["sec_id"], "_rank", F.bitwise_not("file_id")).drop("_rank", "file_id")
-    return wanted.select("sec_id").distinct().join(best, "sec_id", "left").fillna({"quote_source": "none"})
+    best = first_per_key(offers, ["sec_id"], "_rank", F.bitwise_not("file_id")).drop(
+        "_rank", "file_id"
+    )
+    return (
+        wanted.select("sec_id")
+        .distinct()
+        .join(best, "sec_id", "left")
+        .fillna({"quote_source": "none"})
+    )

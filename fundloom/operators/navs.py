@@ -41,7 +41,9 @@ def first_reports(feed: DataFrame) -> DataFrame:
     reports = dated_feed(feed).withColumnsRenamed(
         {"trade_date": "feed_trade_date", "received_at": "feed_received_at"}
     )
-    return first_per_key(reports, NAV_KEY, _precedence()).withColumn("source_mark", F.lit(FROM_FEED))
+    return first_per_key(reports, NAV_KEY, _precedence()).withColumn(
+        "source_mark", F.lit(FROM_FEED)
+    )
 
 
 def unseen_navs(feed: DataFrame, navs: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ def winning_reports(reports: DataFrame, navs: DataFrame) -> DataFrame:
     """
     stored = navs.select(*NAV_KEY, _precedence().alias("_stored"))
     displaces = F.isnotnull("_stored.feed_trade_date") & (_precedence() < F.col("_stored"))
-    return reports.join(stored, NAV_KEY, "left").where(F.isnull("_stored") | displaces).drop("_stored")
+    return (
+        reports.join(stored, NAV_KEY, "left").where(F.isnull("_stored") | displaces).drop("_stored")
+    )
 
 
 def upload_changes(
@@ -74,7 +78,9 @@ def upload_changes(
         .where("cleared_by IS NULL OR cleared_by <= file_id")
         .select(*NAV_KEY, "nav", "nav_acc")
     )
-    touched = stored.select(*NAV_KEY).join(clearings.select("fund_id").distinct(), "fund_id", "left_semi")
+    touched = stored.select(*NAV_KEY).join(
+        clearings.select("fund_id").distinct(), "fund_id", "left_semi"
+    )
     cleared = last_clearing(touched, clearings, *NAV_KEY).where("cleared_by IS NOT NULL")
     return surviving, cleared.select(*NAV_KEY)
 

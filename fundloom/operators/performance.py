@@ -172,13 +172,18 @@ def fund_statistics(
         "fund_id",
         "latest_nav_date",
         "latest_nav_acc",
-        *[F.when(measurable, value).otherwise(0.0).alias(name) for name, value in statistics.items()],
+        *[
+            F.when(measurable, value).otherwise(0.0).alias(name)
+            for name, value in statistics.items()
+        ],
     )
 
 
 def stale_funds(funds: DataFrame, navs: DataFrame) -> DataFrame:
     """The funds that have a cumulative NAV newer than their stored statistics."""
-    newest = navs.where("nav_acc IS NOT NULL").groupBy("fund_id").agg(F.expr("max(nav_date) newest"))
+    newest = (
+        navs.where("nav_acc IS NOT NULL").groupBy("fund_id").agg(F.expr("max(nav_date) newest"))
+    )
     return (
         funds.join(newest, "fund_id")
         .where("latest_nav_date IS NULL OR newest > latest_nav_date")
@@ -194,7 +199,10 @@ def advance_drawdowns(state: DataFrame, navs: DataFrame) -> DataFrame:
     changed. Drawdowns are positive.
     """
     stored = state.selectExpr(
-        "fund_id", "last_date AS stored_date", "peak AS stored_peak", "max_drawdown AS stored_drawdown"
+        "fund_id",
+        "last_date AS stored_date",
+        "peak AS stored_peak",
+        "max_drawdown AS stored_drawdown",
     )
     arrived = (
         points(navs)

@@ -55,7 +55,9 @@ def sync_managers(register: DataFrame, activity: DataFrame, funds: DataFrame) ->
     A registered firm keeps its id and status. A firm that has no id anywhere gets status 0 and,
     in order of name, the next id above all that the register and ``funds`` hold.
     """
-    known = register.selectExpr("manager", "manager_id AS known_id", "review_status AS known_status")
+    known = register.selectExpr(
+        "manager", "manager_id AS known_id", "review_status AS known_status"
+    )
     firms = materialize(
         activity.join(known, "manager", "left").selectExpr(
             "manager",
@@ -115,7 +117,12 @@ def seed_mixes(funds: DataFrame, mixes: DataFrame, rank: int = SEEDED_RANK) -> D
     """A 100% strategy row at inception, and a rank, for each classified fund without a split."""
     seeds = funds.select(
         "fund_id",
-        *named(mix_date=known_date("inception_date"), strategy="strategy", pct="100D", fund_rank=F.lit(rank)),
+        *named(
+            mix_date=known_date("inception_date"),
+            strategy="strategy",
+            pct="100D",
+            fund_rank=F.lit(rank),
+        ),
     )
     return without_keys(seeds.dropna(), mixes, ["fund_id"])
 
@@ -152,13 +159,19 @@ def entitlements(funds: DataFrame, holdings: DataFrame, tranches: DataFrame) ->
     A grant covers the portfolio, every tranche it ever held and the funds behind its current
     tranches. It stops there: a held portfolio doesn't open its own holdings.
     """
-    grants = funds.selectExpr("fund_id AS portfolio_id", "explode(array_distinct(viewers)) AS user_id")
-    granted = funds.where("size(viewers) > 0").selectExpr("fund_id AS portfolio_id", "fund_id AS code")
+    grants = funds.selectExpr(
+        "fund_id AS portfolio_id", "explode(array_distinct(viewers)) AS user_id"
+    )
+    granted = funds.where("size(viewers) > 0").selectExpr(
+        "fund_id AS portfolio_id", "fund_id AS code"
+    )
     not_cash = F.col("tranche_id") != CASH
     ever_held = holdings.where(not_cash).selectExpr("portfolio_id", "tranche_id AS code")
     behind = with_funds(latest_snapshot(holdings).where(not_cash), tranches)
     codes = granted.union(ever_held).union(behind.select("portfolio_id", "fund_id")).distinct()
-    return spread_join(codes, grants, ["portfolio_id"], ["code"]).select("user_id", "code").distinct()
+    return (
+        spread_join(codes, grants, ["portfolio_id"], ["code"]).select("user_id", "code").distinct()
+    )
 
 
 def visible_to(rows: DataFrame, code: str, rights: DataFrame, user_id: str) -> DataFrame:
@@ -169,7 +182,9 @@ def visible_to(rows: DataFrame, code: str, rights: DataFrame, user_id: str) -> D
 
 def search(rows: DataFrame, columns: Sequence[str], term: str) -> DataFrame:
     """The rows in which any of the columns contains the term; all rows if the term is empty."""
-    return rows.where(reduce(or_, [contains_term(name, term) for name in columns])) if term else rows
+    return (
+        rows.where(reduce(or_, [contains_term(name, term) for name in columns])) if term else rows
+    )
 
 
 def all_pages(

@@ -229,10 +229,14 @@ def asof_join(
     row. Both sides are sorted together once, so no pairs of dates are ever formed.
     """
     added = [column for column in right.columns if column not in (*keys, date)]
-    offers = right.select(*keys, date, F.struct(*added).alias("_offer")).dropna(subset=[*keys, date])
+    offers = (
+        right.select(*keys, date, F.struct(*added).alias("_offer")).dropna(subset=[*keys, date])
+    )
     both = left.unionByName(offers, allowMissingColumns=True)
     tie_break = F.isnotnull("_offer") if strict else F.isnull("_offer")
-    so_far = Window.partitionBy(*keys).orderBy(date, tie_break).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*keys).orderBy(date, tie_break).rowsBetween(Window.unboundedPreceding, 0)
+    )
     return (
         both.withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
         .where("_offer IS NULL")
@@ -247,6 +251,8 @@ def pack(rows: DataFrame, series: Series, dates: str, values: str) -> DataFrame:
         rows.groupBy(*series.keys)
         .agg(F.expr(history))
         .selectExpr(
-            *series.keys, f"_history.{series.date} AS {dates}", f"_history.{series.value} AS {values}"
+            *series.keys,
+            f"_history.{series.date} AS {dates}",
+            f"_history.{series.value} AS {values}",
         )
     )

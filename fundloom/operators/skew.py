@@ -57,7 +57,9 @@ def spread_join(
         return many.join(other, keys, how)
     slices = f"int(least(ceil(count / {ROWS_PER_SLICE}), {4 * task_count(many)})) AS _slices"
     counts = many.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
-    hot = F.broadcast(counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).selectExpr(*keys, slices))
+    hot = F.broadcast(
+        counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).selectExpr(*keys, slices)
+    )
     sliced = many.join(hot, keys, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")).cast("int")
     )
@@ -83,7 +85,9 @@ def running_total(
     Rows are cut into ranges of the order. Each range sums its own rows and adds the totals of the
     ranges before it; those totals, one per task, are all that is gathered in one place.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     offsets = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
     before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")

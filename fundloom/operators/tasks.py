@@ -48,5 +48,7 @@ def _argument(value: pa.Scalar):
 def _column(values, data_type: pa.DataType) -> pa.Array:
     if isinstance(values, np.ndarray) and values.ndim == 2:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(offsets, _column(values.ravel(), data_type.value_type), data_type)
+        return pa.ListArray.from_arrays(
+            offsets, _column(values.ravel(), data_type.value_type), data_type
+        )
     return pa.array(values, data_type, from_pandas=True)

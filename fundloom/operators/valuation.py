@@ -113,7 +113,9 @@ def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     values = postings.selectExpr(
         "tranche_id", "nav_date", f"CAST(coalesce(market_value, 0) AS {_MONEY}) AS value"
     )
-    repricings = spread_join(held.select(*_HELD.keys).distinct(), values, ["tranche_id"], ["portfolio_id"])
+    repricings = spread_join(
+        held.select(*_HELD.keys).distinct(), values, ["tranche_id"], ["portfolio_id"]
+    )
     changes = (
         trades.unionByName(repricings, allowMissingColumns=True)
         .repartition(*_HELD.keys)
@@ -235,10 +237,15 @@ def value_on_request(
     prior balances unless they are null; overridden shares don't change that day's fees.
     """
     values = steps.select("portfolio_id", "nav_date", "market_value")
-    days = prior_balances(asof_join(requests, values, ["portfolio_id"], "nav_date"), terms, valuations)
+    days = prior_balances(
+        asof_join(requests, values, ["portfolio_id"], "nav_date"), terms, valuations
+    )
     return strike_navs(
         days.fillna(0, ["market_value", "other_fee"]).withColumns(
-            {"shares": F.coalesce("shares", "prior_shares"), "cash": F.coalesce("cash", "prior_cash")}
+            {
+                "shares": F.coalesce("shares", "prior_shares"),
+                "cash": F.coalesce("cash", "prior_cash"),
+            }
         )
     )
 
@@ -262,7 +269,9 @@ def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> Da
                 "market_value": F.zeroifnull("market_value"),
             }
         )
-        .withColumn("prior_shares", F.coalesce(F.lag("shares").over(_DAILY.in_order), "prior_shares"))
+        .withColumn(
+            "prior_shares", F.coalesce(F.lag("shares").over(_DAILY.in_order), "prior_shares")
+        )
         .drop("entry", "prior_cash")
     )
     fees_on_shares = " + ".join(_accrued(fee, "0", "prior_shares") for fee in FEES)
@@ -283,7 +292,11 @@ def _chain_net_assets(days: pa.Table) -> pa.Table:
     days = days.sort_by("nav_date")
     steps = zip(days["before_asset_fees"].to_numpy(), days["asset_fee_share"].to_numpy())
     balances = accumulate(
-        steps, lambda prior, step: step[0] - step[1] * prior, initial=days["prior_net_assets"][0].as_py()
+        steps,
+        lambda prior, step: step[0] - step[1] * prior,
+        initial=days["prior_net_assets"][0].as_py(),
     )
     position = days.schema.get_field_index("prior_net_assets")
-    return days.set_column(position, "prior_net_assets", pa.array(list(balances)[:-1], pa.float64()))
+    return days.set_column(
+        position, "prior_net_assets", pa.array(list(balances)[:-1], pa.float64())
+    )

@@ -13,7 +13,9 @@ from fundloom.session import materialize
 from fundloom.sources.warehouse import Warehouse
 
 
-def position_attribution_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def position_attribution_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write every fund's daily exposures, industry contributions and style regression.
 
     Returns how each fund's net exposure correlates with its own return and with the market's.
@@ -22,23 +24,33 @@ def position_attribution_report(spark: SparkSession, data_dir: str, warehouse_di
     index_daily = store.read("index_daily")
     days = store.replace("daily_exposure", _styles(store))
     industries = store.replace("industry_exposure", _industries(store))
-    store.replace("industry_contribution", attribution.industry_contribution(industries, index_daily))
+    store.replace(
+        "industry_contribution", attribution.industry_contribution(industries, index_daily)
+    )
     _regress(store, days)
     return attribution.exposure_correlations(days, index_daily)
 
 
-def capital_exposure(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def capital_exposure(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's daily long, short and net exposure."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return _on_analysis_days(store, attribution.capital_exposure(store.read("positions"))).drop("nav_acc")
+    return _on_analysis_days(
+        store, attribution.capital_exposure(store.read("positions"))
+    ).drop("nav_acc")
 
 
-def position_style_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def position_style_scores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The daily momentum, reversal and size tilt of each fund's long book."""
     return _styles(Warehouse(spark, data_dir, warehouse_dir)).select(*DAY, "long_weight", *STYLES)
 
 
-def industry_exposure(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def industry_exposure(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's daily weight per industry, before and after looking through its index futures."""
     return _industries(Warehouse(spark, data_dir, warehouse_dir))
 
@@ -51,12 +63,16 @@ def industry_contribution(
     return attribution.industry_contribution(_industries(store), store.read("index_daily"), top)
 
 
-def long_book_return(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def long_book_return(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's estimated assets, its hedges' daily profit and its long book's daily return."""
     return _long_book(Warehouse(spark, data_dir, warehouse_dir))
 
 
-def style_regression(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def style_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Regress each fund's long-book return on its style tilts; write the fit and its residuals."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return _regress(store, _styles(store))
@@ -67,7 +83,9 @@ def _on_analysis_days(store: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def _styles(store: Warehouse) -> DataFrame:
-    return _on_analysis_days(store, attribution.style_exposure(store.read("positions"), store.read("security_daily")))
+    return _on_analysis_days(
+        store, attribution.style_exposure(store.read("positions"), store.read("security_daily"))
+    )
 
 
 def _industries(store: Warehouse) -> DataFrame:
@@ -76,7 +94,9 @@ def _industries(store: Warehouse) -> DataFrame:
 
 
 def _long_book(store: Warehouse) -> DataFrame:
-    return attribution.long_book_returns(_on_analysis_days(store, attribution.book_values(store.read("positions"))))
+    return attribution.long_book_returns(
+        _on_analysis_days(store, attribution.book_values(store.read("positions")))
+    )
 
 
 def _regress(store: Warehouse, styles: DataFrame) -> DataFrame:

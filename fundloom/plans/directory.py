@@ -25,42 +25,63 @@ def fund_search_pages(
 ) -> DataFrame:
     """The funds that match a search term, newest first, cut into pages; or just page ``page_no``."""
     funds = Warehouse(spark, data_dir, warehouse_dir).read("funds")
-    matches = registry.search(funds, SEARCHED_COLUMNS, term).select("fund_id", "fund_name", "inception_date")
+    matches = registry.search(funds, SEARCHED_COLUMNS, term).select(
+        "fund_id", "fund_name", "inception_date"
+    )
     order = [F.desc_nulls_last("inception_date"), F.asc("fund_id")]
     if page_no is None:
         return registry.all_pages(funds, matches, order, page_size)
     return registry.one_page(funds, matches, order, page_no, page_size)
 
 
-def display_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def display_names(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every fund, tranche or held code with the name that staff see and the name guests see."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     held = store.read("holdings").selectExpr("tranche_id AS code")
     return registry.name_directory(held, store.read("funds"), store.read("tranches"))
 
 
-def user_entitlements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def user_entitlements(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every fund and tranche code that each user may see."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return registry.entitlements(store.read("funds"), store.read("holdings"), store.read("tranches"))
+    return registry.entitlements(
+        store.read("funds"), store.read("holdings"), store.read("tranches")
+    )
 
 
-def manager_strategy_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def manager_strategy_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The number of each firm's funds per strategy, with the strategy's display label."""
     return registry.strategy_counts(Warehouse(spark, data_dir, warehouse_dir).read("funds"))
 
 
 def manager_pools(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, review_status: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    review_status: int | None = None,
 ) -> DataFrame:
     """The registered firms of each review pool, or of one, with its size and their in-house funds."""
-    return registry.review_pools(Warehouse(spark, data_dir, warehouse_dir).read("funds"), review_status)
+    return registry.review_pools(
+        Warehouse(spark, data_dir, warehouse_dir).read("funds"), review_status
+    )
 
 
-def quotes_with_fallback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def quotes_with_fallback(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """A quote for every stock that funds hold: from the main source, else from the second one."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    files, fields = store.read("landed_files"), {name: replies.number(name) for name in QUOTE_FIELDS}
+    files, fields = (
+        store.read("landed_files"),
+        {name: replies.number(name) for name in QUOTE_FIELDS},
+    )
     return market.best_quotes(
         store.read("positions").where(F.col("sec_type") == LONG),
         primary=replies.snapshot_rows(files, "quotes", "sec_id", **fields),

@@ -17,7 +17,9 @@ from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
 
 
-def stock_factors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stock_factors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the table of every stock's five daily style factors."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return store.replace("stock_factors", factors.stock_factors(store.read("security_daily")))
@@ -38,24 +40,38 @@ def stock_factor_update(
     store = Warehouse(spark, data_dir, warehouse_dir)
     bars = store.read("security_daily")
     if not store.has_written("stock_factors"):
-        store.replace("stock_factors", factors.stock_factors(bars.where(F.col("trade_date") <= first_cut)))
-    return store.append("stock_factors", factors.new_stock_factors(bars, store.read("stock_factors"), as_of))
+        store.replace(
+            "stock_factors", factors.stock_factors(bars.where(F.col("trade_date") <= first_cut))
+        )
+    return store.append(
+        "stock_factors", factors.new_stock_factors(bars, store.read("stock_factors"), as_of)
+    )
 
 
-def factor_zscores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def factor_zscores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Weekly cross-sections of stocks: clipped z-scores beside the following week's return."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     calendar = TradingCalendar.of(store.read("index_daily"))
-    return factors.standardise(materialize(factors.weekly_cross_sections(store.read("security_daily"), calendar)))
+    return factors.standardise(
+        materialize(factors.weekly_cross_sections(store.read("security_daily"), calendar))
+    )
 
 
-def factor_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def factor_returns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each week's return to the five style factors, by a regression across all stocks."""
     return factors.factor_returns(factor_zscores(spark, data_dir, warehouse_dir))
 
 
 def fund_exposure_history(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, periods: int = factors.EXPOSURE_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    periods: int = factors.EXPOSURE_PERIODS,
 ) -> DataFrame:
     """Each fund's factor exposures in its latest periods, from the stocks whose return matches its own."""
     store = Warehouse(spark, data_dir, warehouse_dir)
@@ -63,9 +79,13 @@ def fund_exposure_history(
     return factors.exposure_history(*tables, periods=periods)
 
 
-def scheme_factor_exposures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scheme_factor_exposures(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The exposure history of the funds in each proposed scheme."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     members = scheme_members(store.read("schemes")).drop("amount")
     exposures = steps.exposures_of(store, members)
-    return spread_join(members, exposures, ["fund_id"], ["scheme_id"]).select("scheme_id", *exposures.columns)
+    return spread_join(members, exposures, ["fund_id"], ["scheme_id"]).select(
+        "scheme_id", *exposures.columns
+    )

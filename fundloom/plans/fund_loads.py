@@ -29,12 +29,18 @@ def nightly_fund_load(
     feed = dated_feed(store.read("nav_feed")).where(F.col("trade_date") < as_of)
     unseen = unseen_navs(feed, store.read("fund_navs"))
     added = store.append("fund_navs", unseen.join(store.read("funds"), "fund_id", "left_semi"))
-    store.patch("funds", feed.groupBy("fund_id").agg(F.max("trade_date").alias("latest_trade_date")))
+    store.patch(
+        "funds", feed.groupBy("fund_id").agg(F.max("trade_date").alias("latest_trade_date"))
+    )
     steps.refresh_managers(store, as_of)
     steps.rebuild_strategy_index(store)
 
     additions = added.groupBy("fund_id").agg(*named(navs_added="count(*)"))
-    totals = store.read("fund_navs").groupBy("fund_id").agg(*named(navs_total="count(*)", latest_nav_date="max(nav_date)"))
+    totals = (
+        store.read("fund_navs")
+        .groupBy("fund_id")
+        .agg(*named(navs_total="count(*)", latest_nav_date="max(nav_date)"))
+    )
     return (
         store.read("funds")
         .select("fund_id", "latest_trade_date")
@@ -42,20 +48,28 @@ def nightly_fund_load(
         .join(additions, "fund_id", "left")
         .join(totals, "fund_id", "left")
         .fillna({"is_new": False, "navs_added": 0, "navs_total": 0})
-        .select("fund_id", "is_new", "navs_added", "navs_total", "latest_nav_date", "latest_trade_date")
+        .select(
+            "fund_id", "is_new", "navs_added", "navs_total", "latest_nav_date", "latest_trade_date"
+        )
     )
 
 
-def fund_registration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fund_registration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add the vendor's new funds to the master, each under the latest strategy list that names it.
 
     Returns the funds added.
     """
     added = steps.register_funds(Warehouse(spark, data_dir, warehouse_dir))
-    return added.select("fund_id", "fund_name", "strategy", "manager", "inception_date", "maturity_date")
+    return added.select(
+        "fund_id", "fund_name", "strategy", "manager", "inception_date", "maturity_date"
+    )
 
 
-def feed_promotion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def feed_promotion(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Append the feed's first report of every NAV that the NAV table lacks, and return those rows."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     unseen = unseen_navs(store.read("nav_feed"), store.read("fund_navs"))
@@ -67,7 +81,15 @@ def manager_sync(
 ) -> DataFrame:
     """Count each firm's total, live and active funds, register new firms and link their funds."""
     firms = steps.refresh_managers(Warehouse(spark, data_dir, warehouse_dir), as_of)
-    return firms.select("manager", "manager_id", "is_new", "review_status", "funds_total", "funds_live", "funds_active")
+    return firms.select(
+        "manager",
+        "manager_id",
+        "is_new",
+        "review_status",
+        "funds_total",
+        "funds_live",
+        "funds_active",
+    )
 
 
 def fund_stats_refresh(
@@ -81,7 +103,11 @@ def fund_stats_refresh(
 
 
 def drawdown_update(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, first_cut: date = date(2024, 6, 30)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_cut: date = date(2024, 6, 30),
 ) -> DataFrame:
     """Bring each fund's stored peak and maximum drawdown up to date from its newer NAVs alone.
 
@@ -92,25 +118,43 @@ def drawdown_update(
     navs = store.read("fund_navs")
 
     def advance(over: DataFrame) -> DataFrame:
-        return store.replace("drawdown_state", performance.advance_drawdowns(store.read("drawdown_state"), over))
+        return store.replace(
+            "drawdown_state", performance.advance_drawdowns(store.read("drawdown_state"), over)
+        )
 
     if not store.has_written("drawdown_state"):
         advance(navs.where(F.col("nav_date") <= first_cut))
-    rounded = {name: F.round(name, performance.STORED_DECIMALS) for name in ("stored_drawdown", "max_drawdown")}
-    return advance(navs).withColumns(rounded).select("fund_id", "stored_drawdown", "new_points", "peak", "max_drawdown")
+    rounded = {
+        name: F.round(name, performance.STORED_DECIMALS)
+        for name in ("stored_drawdown", "max_drawdown")
+    }
+    return (
+        advance(navs)
+        .withColumns(rounded)
+        .select("fund_id", "stored_drawdown", "new_points", "peak", "max_drawdown")
+    )
 
 
-def nav_unit_break_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def nav_unit_break_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find where a fund's NAV changed its unit by a factor of 100, and rescale the history before.
 
     Returns the whole NAV table, with the number of ``breaks`` that each row was rescaled for.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     rescaled = steps.repair_navs(store).select(*NAV_KEY, "breaks")
-    return store.read("fund_navs").select(*NAV_COLUMNS).join(rescaled, NAV_KEY, "left").fillna({"breaks": 0})
+    return (
+        store.read("fund_navs")
+        .select(*NAV_COLUMNS)
+        .join(rescaled, NAV_KEY, "left")
+        .fillna({"breaks": 0})
+    )
 
 
-def repaired_performance_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def repaired_performance_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """From raw feed to report: load new NAVs, repair unit breaks, then measure every fund."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     added = store.append("fund_navs", unseen_navs(store.read("nav_feed"), store.read("fund_navs")))
@@ -123,16 +167,24 @@ def repaired_performance_report(spark: SparkSession, data_dir: str, warehouse_di
         .fillna({"navs_added": 0, "breaks": 0})
     )
     headline = ("period_return", "cagr", "ann_vol", "max_drawdown", "sharpe")
-    return store.replace("fund_performance", report).select("fund_id", "navs_added", "breaks", "weeks", "end_date", *headline)
+    return store.replace("fund_performance", report).select(
+        "fund_id", "navs_added", "breaks", "weeks", "end_date", *headline
+    )
 
 
-def strategy_index_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def strategy_index_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the weekly index of every strategy from the equally weighted returns of its funds."""
     return steps.rebuild_strategy_index(Warehouse(spark, data_dir, warehouse_dir))
 
 
 def strategy_mix_seeding(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, rank: int = registry.SEEDED_RANK
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    rank: int = registry.SEEDED_RANK,
 ) -> DataFrame:
     """Give classified funds without a strategy split a 100% row at inception, and a rank."""
     store = Warehouse(spark, data_dir, warehouse_dir)

@@ -34,7 +34,12 @@ STOCK_FIELDS = {
     "float_cap": "FLOAT_CAP",
     "ev_to_ebitda": "EV_TO_EBITDA",
 }
-CONTRACT_FIELDS = {"close_price": "CLOSE", "settle_price": "SETTLE", "volume": "VOLUME", "open_interest": "OI"}
+CONTRACT_FIELDS = {
+    "close_price": "CLOSE",
+    "settle_price": "SETTLE",
+    "volume": "VOLUME",
+    "open_interest": "OI",
+}
 INDEX_FIELDS = {"close_price": "CLOSE", "turnover": "TURNOVER"}
 
 
@@ -51,7 +56,10 @@ def nightly_stock_load(
     calendar = TradingCalendar.of(store.read("index_daily"))
     due = coverage.stock_tails(stocks, store.read("security_daily"), calendar, as_of)
     added = _append_bars(store, "stock", _due_bars(files, "stock_bars", STOCK_FIELDS, due))
-    store.append("stock_factors", factors.new_stock_factors(store.read("security_daily"), store.read("stock_factors"), as_of))
+    store.append(
+        "stock_factors",
+        factors.new_stock_factors(store.read("security_daily"), store.read("stock_factors"), as_of),
+    )
     return added
 
 
@@ -62,7 +70,9 @@ def nightly_futures_load(
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = steps.screen_replies(store, "contract_bars")
     contracts = of_kind(store.read("securities"), "future")
-    due = coverage.contract_tails(contracts, store.read("security_daily"), as_of, unknown_start=UNKNOWN_DATE)
+    due = coverage.contract_tails(
+        contracts, store.read("security_daily"), as_of, unknown_start=UNKNOWN_DATE
+    )
     return _append_bars(store, "future", _due_bars(files, "contract_bars", CONTRACT_FIELDS, due))
 
 
@@ -74,13 +84,19 @@ def nightly_index_load(
     Returns the bars appended, with ``first_import`` for those of a new index.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    offered = _offered_bars(steps.screen_replies(store, "index_bars"), "index_bars", "index_id", INDEX_FIELDS)
+    offered = _offered_bars(
+        steps.screen_replies(store, "index_bars"), "index_bars", "index_id", INDEX_FIELDS
+    )
     bars = replies.newest(offered.where(F.col("trade_date") < as_of), "index_id", "trade_date")
     new = after_last_date(bars, store.read("index_daily"), "index_id", "trade_date")
-    return store.append("index_daily", new).selectExpr(*bars.columns, "last_date IS NULL AS first_import")
+    return store.append("index_daily", new).selectExpr(
+        *bars.columns, "last_date IS NULL AS first_import"
+    )
 
 
-def weekly_contract_registration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def weekly_contract_registration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add newly listed futures contracts to the master, with product root, tick size and index."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     described = replies.snapshot_rows(
@@ -92,31 +108,49 @@ def weekly_contract_registration(spark: SparkSession, data_dir: str, warehouse_d
         end_date=day("END_DATE"),
         tick=text("TICK"),
     )
-    unknown = without_keys(replies.newest(described, "sec_id"), store.read("securities"), ["sec_id"])
-    return store.append("securities", market.describe_contracts(unknown).withColumn("kind", F.lit("future"))).drop("kind")
+    unknown = without_keys(
+        replies.newest(described, "sec_id"), store.read("securities"), ["sec_id"]
+    )
+    return store.append(
+        "securities", market.describe_contracts(unknown).withColumn("kind", F.lit("future"))
+    ).drop("kind")
 
 
-def stock_master_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stock_master_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Refresh the stock master from the member lists of all dates, so delisted stocks stay in."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    master = steps.refresh_stock_master(store, steps.screen_replies(store, "stock_list", "stock_info"))
+    master = steps.refresh_stock_master(
+        store, steps.screen_replies(store, "stock_list", "stock_info")
+    )
     return master.select("sec_id", "sec_name", "list_date", "end_date", "outcome")
 
 
-def stock_history_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stock_history_backfill(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Append the bars between each stock's listing and its first stored day, and return them.
 
     Their ``ev_to_ebitda`` is left to ``stock_ratio_backfill``, which looks for an empty head.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     stocks = of_kind(store.read("securities"), "stock")
-    gaps = store.replace("history_gaps", coverage.missing_heads(stocks, store.read("security_daily")))
+    gaps = store.replace(
+        "history_gaps", coverage.missing_heads(stocks, store.read("security_daily"))
+    )
     fields = {column: field for column, field in STOCK_FIELDS.items() if column != "ev_to_ebitda"}
-    return _append_bars(store, "stock", _due_bars(store.read("landed_files"), "stock_bars", fields, gaps))
+    return _append_bars(
+        store, "stock", _due_bars(store.read("landed_files"), "stock_bars", fields, gaps)
+    )
 
 
 def stock_ratio_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, column: str = "ev_to_ebitda"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    column: str = "ev_to_ebitda",
 ) -> DataFrame:
     """Fill a column that was added late over each stock's leading empty range, inserting no row.
 
@@ -126,7 +160,9 @@ def stock_ratio_backfill(
     bars = of_kind(store.read("security_daily"), "stock")
     gaps = store.replace("ratio_gaps", coverage.empty_heads(bars, column))
     files = steps.screen_replies(store, "stock_ratios")
-    offered = _offered_bars(files, "stock_ratios", "sec_id", {column: STOCK_FIELDS[column]}).dropna()
+    offered = _offered_bars(
+        files, "stock_ratios", "sec_id", {column: STOCK_FIELDS[column]}
+    ).dropna()
     patches = replies.newest(coverage.bars_in_ranges(offered, gaps), *BAR_KEY)
     patched = store.patch("security_daily", patches.join(bars, list(BAR_KEY), "left_semi"))
     return bars.join(patched.selectExpr(*BAR_KEY, f"{column} AS patch"), list(BAR_KEY), "left").selectExpr(
@@ -134,7 +170,9 @@ def stock_ratio_backfill(
     )
 
 
-def dividend_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dividend_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the dividend table from the records of stocks that were listed on each report date."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     reported = replies.snapshot_rows(
@@ -156,7 +194,9 @@ def sector_membership_load(
     store = Warehouse(spark, data_dir, warehouse_dir)
     week_ends = TradingCalendar.of(store.read("index_daily")).week_ends()
     weekly = steps.screen_replies(store, "sector_list").where(
-        F.isnotnull("subject") & (F.col("business_date") <= as_of) & week_ends.contains("business_date")
+        F.isnotnull("subject")
+        & (F.col("business_date") <= as_of)
+        & week_ends.contains("business_date")
     )
     members = (
         replies.list_rows(weekly, "sector_list", sec_id=text("CODE"))
@@ -167,7 +207,9 @@ def sector_membership_load(
     return store.append("sector_members", new.drop("last_date"))
 
 
-def vendor_reply_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def vendor_reply_cells(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Flatten replies of every kind into typed cells, and set the unreadable ones aside."""
     return replies.reply_cells(steps.screen_replies(Warehouse(spark, data_dir, warehouse_dir)))
 
@@ -192,12 +234,18 @@ def dated_score_documents(
 
 
 def _offered_bars(files: DataFrame, kind: str, key: str, fields: dict[str, str]) -> DataFrame:
-    return replies.series_rows(files, kind, key, **{column: number(field) for column, field in fields.items()})
+    return replies.series_rows(
+        files, kind, key, **{column: number(field) for column, field in fields.items()}
+    )
 
 
 def _due_bars(files: DataFrame, kind: str, fields: dict[str, str], due: DataFrame) -> DataFrame:
-    return coverage.bars_in_ranges(replies.newest(_offered_bars(files, kind, "sec_id", fields), *BAR_KEY), due)
+    return coverage.bars_in_ranges(
+        replies.newest(_offered_bars(files, kind, "sec_id", fields), *BAR_KEY), due
+    )
 
 
 def _append_bars(store: Warehouse, kind: str, bars: DataFrame) -> DataFrame:
-    return store.append("security_daily", bars.withColumn("kind", F.lit(kind))).select(*bars.columns)
+    return (
+        store.append("security_daily", bars.withColumn("kind", F.lit(kind))).select(*bars.columns)
+    )

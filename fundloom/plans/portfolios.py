@@ -14,24 +14,34 @@ from fundloom.settings import MARKET_INDEX, RUN_DATE
 from fundloom.sources.warehouse import Warehouse
 
 
-def holding_spells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def holding_spells(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The unbroken periods during which each portfolio held each tranche."""
     return holdings.spells(Warehouse(spark, data_dir, warehouse_dir).read("holdings"))
 
 
-def holdings_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def holdings_overview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each portfolio's current tranches, with name, start date, amount and latest NAV."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return holdings.overview(store.read("holdings"), store.read("tranches"), steps.current_postings(store))
+    return holdings.overview(
+        store.read("holdings"), store.read("tranches"), steps.current_postings(store)
+    )
 
 
-def holdings_timeline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def holdings_timeline(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The amounts each portfolio held on every rebalance date, by tranche and by fund."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return holdings.timeline(store.read("holdings"), store.read("tranches"))
 
 
-def holding_weights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def holding_weights(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's weight in a portfolio on every rebalance date."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return holdings.fund_weights(store.read("holdings"), store.read("tranches"))
@@ -65,13 +75,19 @@ def portfolio_return_panel(
     return panels.return_panel(*_panel_tables(store), years_before(as_of, years), as_of, index_id)
 
 
-def strategy_mix_timeline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def strategy_mix_timeline(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The strategy split of every fund and tranche, as one list per date."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return lookthrough.mix_timeline(store.read("strategy_mix"), store.read("funds"), store.read("tranches"))
+    return lookthrough.mix_timeline(
+        store.read("strategy_mix"), store.read("funds"), store.read("tranches")
+    )
 
 
-def strategy_lookthrough(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def strategy_lookthrough(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Derive each portfolio's strategy split over time from those of its funds, and store it.
 
     It replaces the portfolio's earlier rows in ``strategy_mix``; other funds' rows stay.
@@ -85,4 +101,9 @@ def strategy_lookthrough(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def _panel_tables(store: Warehouse) -> tuple[DataFrame, ...]:
-    return store.read("fund_navs"), store.read("holdings"), steps.current_postings(store), store.read("index_daily")
+    return (
+        store.read("fund_navs"),
+        store.read("holdings"),
+        steps.current_postings(store),
+        store.read("index_daily"),
+    )

@@ -45,7 +45,9 @@ def nav_extents(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return series.extents(points(navs), NAVS)
 
 
-def nav_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, lag: int = 1) -> DataFrame:
+def nav_returns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, lag: int = 1
+) -> DataFrame:
     """Backward and forward returns over ``lag`` NAVs, and an index that starts at 1, per fund."""
     navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
     return series.with_returns(points(navs), NAVS, lag).select(
@@ -53,25 +55,35 @@ def nav_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     )
 
 
-def drawdown_curve(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def drawdown_curve(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's fall from its running peak on every NAV date, and its worst fall so far."""
     navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
-    return series.drawdowns(points(navs), NAVS).select("fund_id", "nav_date", "peak", "drawdown", "max_drawdown")
+    return series.drawdowns(points(navs), NAVS).select(
+        "fund_id", "nav_date", "peak", "drawdown", "max_drawdown"
+    )
 
 
-def monthly_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def monthly_returns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fund's return in every calendar month in which it has a NAV."""
     navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
     return series.month_returns(points(navs), NAVS)
 
 
-def stale_nav_removal(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stale_nav_removal(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The weekly NAVs without those that merely repeat the week before."""
     navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
     return series.drop_repeats(weekly_points(navs), WEEKLY_NAVS)
 
 
-def recent_navs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, count: int = 5) -> DataFrame:
+def recent_navs(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, count: int = 5
+) -> DataFrame:
     """Each fund's ``count`` latest NAVs with their returns; 0 asks for all of them."""
     navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
     # One row more gives the oldest its return, and the rest are dropped before the shuffle.
@@ -80,10 +92,14 @@ def recent_navs(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return shown.select("fund_id", "nav_date", "recency", "nav", "nav_acc", "past_return")
 
 
-def nav_gap_filling(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def nav_gap_filling(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every NAV series on the trading calendar, filled both by carrying and by interpolation."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return panels.on_trading_days(store.read("fund_navs"), TradingCalendar.of(store.read("index_daily")))
+    return panels.on_trading_days(
+        store.read("fund_navs"), TradingCalendar.of(store.read("index_daily"))
+    )
 
 
 def fund_vs_benchmark(
@@ -101,25 +117,39 @@ def fund_vs_benchmark(
     return panels.beside_benchmark(navs, index_daily, years_before(as_of, years), as_of, index_id)
 
 
-def strategy_vs_benchmark(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def strategy_vs_benchmark(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The alpha and fixed income strategy indices beside their benchmarks."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return panels.strategies_beside_benchmarks(steps.current_strategy_index(store), store.read("index_daily"))
+    return panels.strategies_beside_benchmarks(
+        steps.current_strategy_index(store), store.read("index_daily")
+    )
 
 
-def strategy_index_panel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def strategy_index_panel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """A wide weekly table of the ten main strategy indices, carried forward over their gaps."""
     index = materialize(steps.current_strategy_index(Warehouse(spark, data_dir, warehouse_dir)))
     return panels.wide_panel(index, performance.STRATEGY_INDEX, list(STRATEGY_LABELS))
 
 
-def scheme_rebased_panel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scheme_rebased_panel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The funds of each scheme on shared weeks, rebased to 1 at the start of the scheme's period."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return panels.rebased_members(store.read("schemes"), store.read("fund_navs"))
 
 
-def scheme_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scheme_backtest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Backtest every scheme as a buy-and-hold portfolio, and store the statistics with it."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return steps.backtest_schemes(store, store.read("schemes")).where("weeks IS NOT NULL").drop("sharpe")
+    return (
+        steps.backtest_schemes(store, store.read("schemes"))
+        .where("weeks IS NOT NULL")
+        .drop("sharpe")
+    )

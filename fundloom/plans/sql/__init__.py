@@ -24,7 +24,9 @@ _TEXT_RULES = {
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every file's complete statement by name, with the files it reads as its WITH clause."""
-    files = [path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")]
+    files = [
+        path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")
+    ]
     bodies = _TEXT_RULES | {path.stem: path.read_text(encoding="utf-8") for path in files}
 
     def expand(call: re.Match) -> str:

@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundloom.operators import alignment, bootstrap, factors, market, panels, performance, registry, valuation
+from fundloom.operators import (
+    alignment,
+    bootstrap,
+    factors,
+    market,
+    panels,
+    performance,
+    registry,
+    valuation,
+)
 from fundloom.operators.documents import entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
@@ -36,7 +45,9 @@ def register_funds(store: Warehouse) -> DataFrame:
         maturity_date=day("MATURITY_DATE"),
     )
     listings = replies.list_rows(files, "fund_list", fund_id=text("CODE"))
-    strategies = last_per_key(listings, ["fund_id"], "file_id").selectExpr("fund_id", "subject AS strategy")
+    strategies = last_per_key(listings, ["fund_id"], "file_id").selectExpr(
+        "fund_id", "subject AS strategy"
+    )
     unknown = without_keys(replies.newest(described, "fund_id"), store.read("funds"), ["fund_id"])
     return store.append("funds", unknown.join(strategies, "fund_id", "left"))
 
@@ -69,7 +80,9 @@ def current_postings(store: Warehouse) -> DataFrame:
 
 def refresh_statistics(store: Warehouse, funds: DataFrame) -> DataFrame:
     """Recompute the stored statistics of the registered funds among ``funds`` from all their NAVs."""
-    history = store.read("fund_navs").join(funds.select("fund_id").distinct(), "fund_id", "left_semi")
+    history = store.read("fund_navs").join(
+        funds.select("fund_id").distinct(), "fund_id", "left_semi"
+    )
     refreshed = store.patch("funds", performance.fund_statistics(history))
     return refreshed.select("fund_id", *performance.FUND_STATISTICS)
 
@@ -84,7 +97,12 @@ def repair_navs(store: Warehouse) -> DataFrame:
 def refresh_stock_master(store: Warehouse, files: DataFrame) -> DataFrame:
     """Upsert the details of every stock that any member list names."""
     details = replies.snapshot_rows(
-        files, "stock_info", "sec_id", sec_name=text("NAME"), list_date=day("LIST_DATE"), end_date=day("END_DATE")
+        files,
+        "stock_info",
+        "sec_id",
+        sec_name=text("NAME"),
+        list_date=day("LIST_DATE"),
+        end_date=day("END_DATE"),
     )
     master = market.refreshed_stock_master(
         market.of_kind(store.read("securities"), "stock"),
@@ -112,6 +130,10 @@ def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
     """Fit the volatility of the groups' funds, and replace those groups' rows in ``failed_fits``."""
     returns = alignment.bootstrap_returns(members, store.read("fund_navs"), key)
     fits = materialize(bootstrap.fit_volatility(returns, key))
-    failures = fits.where("NOT fit_ok").selectExpr(*entity_columns(key), "fund_id", "size(weeks) AS weeks")
-    store.replace_groups("failed_fits", failures, members.selectExpr(*entity_columns(key)).distinct())
+    failures = fits.where("NOT fit_ok").selectExpr(
+        *entity_columns(key), "fund_id", "size(weeks) AS weeks"
+    )
+    store.replace_groups(
+        "failed_fits", failures, members.selectExpr(*entity_columns(key)).distinct()
+    )
     return fits

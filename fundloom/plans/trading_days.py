@@ -26,13 +26,23 @@ def trading_calendar_load(
     """Extend the trading calendar 310 days ahead, and return it with each day's week attributes."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     written = store.read("trading_calendar")
-    announced = replies.list_rows(steps.screen_replies(store, "calendar"), "calendar", trade_date=replies.day("DATE"))
-    days = extend_calendar(written.union(store.read("index_daily").select("trade_date")), announced, as_of)
+    announced = replies.list_rows(
+        steps.screen_replies(store, "calendar"), "calendar", trade_date=replies.day("DATE")
+    )
+    days = extend_calendar(
+        written.union(store.read("index_daily").select("trade_date")), announced, as_of
+    )
     added = store.append("trading_calendar", without_keys(days, written, ["trade_date"]))
-    return written.selectExpr("trade_date", "false AS is_new").union(added).withColumns(week_attributes("trade_date"))
+    return (
+        written.selectExpr("trade_date", "false AS is_new")
+        .union(added)
+        .withColumns(week_attributes("trade_date"))
+    )
 
 
-def trading_day_shift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def trading_day_shift(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every NAV date snapped to the calendar, with the next trading day and a factor window's start."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     calendar = TradingCalendar.of(store.read("index_daily"))
@@ -48,7 +58,9 @@ def trading_day_shift(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     )
 
 
-def conversion_countdown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def conversion_countdown(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the table of trading days left until each structured fund's next conversion."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     calendar = TradingCalendar.of(store.read("index_daily"))
@@ -56,7 +68,9 @@ def conversion_countdown(spark: SparkSession, data_dir: str, warehouse_dir: str
         of_kind(store.read("security_daily"), "structured")
         .select("sec_id", "trade_date", "next_conversion_date", "close_price")
         .dropna()
-        .withColumn("days_to_conversion", calendar.count_between("trade_date", "next_conversion_date"))
+        .withColumn(
+            "days_to_conversion", calendar.count_between("trade_date", "next_conversion_date")
+        )
     )
     return store.replace("conversion_countdown", countdown)
 

@@ -13,13 +13,17 @@ from fundloom.sources import uploads
 from fundloom.sources.warehouse import Warehouse
 
 
-def statement_line_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def statement_line_validation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Judge every line of the uploaded statements, and quarantine those that won't load."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return _validated_lines(store).drop("mode", "line")
 
 
-def nav_statement_import(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def nav_statement_import(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Import the uploaded statements in the order they landed, and return the whole NAV table.
 
     By its write mode, a file upserts its rows, first clears the dates it spans, or first clears its
@@ -30,25 +34,37 @@ def nav_statement_import(spark: SparkSession, data_dir: str, warehouse_dir: str
     return store.read("fund_navs").select(*NAV_COLUMNS)
 
 
-def upload_stats_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upload_stats_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Import the uploaded statements, and return the refreshed statistics of their funds."""
     return _import_statements(Warehouse(spark, data_dir, warehouse_dir))
 
 
-def wide_nav_import(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def wide_nav_import(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Import the files with one column per fund into the long staging table, and return it."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = store.read("landed_files")
     store.merge("rejected_files", uploads.rejected_wide_files(files))
     rows, cleared = upload_changes(
-        store.read("staged_navs"), uploads.wide_navs(files), uploads.wide_clearings(files), "line_no", "column_no"
+        store.read("staged_navs"),
+        uploads.wide_navs(files),
+        uploads.wide_clearings(files),
+        "line_no",
+        "column_no",
     )
     store.merge("staged_navs", rows, deleting=cleared)
     return store.read("staged_navs")
 
 
 def workbook_nav_import(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, skip_rows: int = uploads.SHEET_HEADING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    skip_rows: int = uploads.SHEET_HEADING_ROWS,
 ) -> DataFrame:
     """Upsert the NAVs of workbook sheets into the fund of the tranche each sheet is named after.
 
@@ -59,11 +75,20 @@ def workbook_nav_import(
     sheets = store.read("tranches").selectExpr("tranche_id AS sheet", "fund_id").dropna()
     rows = uploads.sheet_rows(files, sheets, skip_rows)
     store.merge("rejected_files", uploads.unreadable_workbooks(files))
-    store.merge("rejected_sheet_rows", rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason"))
+    store.merge(
+        "rejected_sheet_rows",
+        rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason"),
+    )
 
-    latest = last_per_key(rows.where("reason IS NULL").drop("cells", "reason"), NAV_KEY, "file_id", "sheet", "row_no")
+    latest = last_per_key(
+        rows.where("reason IS NULL").drop("cells", "reason"), NAV_KEY, "file_id", "sheet", "row_no"
+    )
     stored = store.read("fund_navs").selectExpr(*NAV_KEY, "true AS replaced")
-    upserts = latest.join(stored, NAV_KEY, "left").fillna({"replaced": False}).withColumn("source_mark", F.lit(UPLOADED))
+    upserts = (
+        latest.join(stored, NAV_KEY, "left")
+        .fillna({"replaced": False})
+        .withColumn("source_mark", F.lit(UPLOADED))
+    )
     written = store.merge("fund_navs", upserts.select(*NAV_COLUMNS, "replaced"))
     steps.refresh_statistics(store, written)
     return written.select(*NAV_COLUMNS, "replaced")
@@ -79,6 +104,8 @@ def _import_statements(store: Warehouse) -> DataFrame:
     lines = _validated_lines(store)
     store.merge("rejected_files", uploads.rejected_statements(store.read("landed_files"), lines))
     incoming = uploads.statement_navs(lines)
-    rows, cleared = upload_changes(store.read("fund_navs"), incoming, uploads.statement_clearings(incoming))
+    rows, cleared = upload_changes(
+        store.read("fund_navs"), incoming, uploads.statement_clearings(incoming)
+    )
     store.merge("fund_navs", rows.withColumn("source_mark", F.lit(UPLOADED)), deleting=cleared)
     return steps.refresh_statistics(store, incoming)

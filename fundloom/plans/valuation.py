@@ -13,12 +13,16 @@ from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
 
 
-def tranche_nav_posting(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tranche_nav_posting(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Post each fund NAV to the fund's live tranches, in the NAV table and the valuation table."""
     return _post(Warehouse(spark, data_dir, warehouse_dir))
 
 
-def tranche_nav_retraction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tranche_nav_retraction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Withdraw the retracted NAVs from all tranches of their funds, in both tables.
 
     If nothing has been posted yet, that is done first. Returns the valuations that remain.
@@ -28,7 +32,8 @@ def tranche_nav_retraction(spark: SparkSession, data_dir: str, warehouse_dir: st
         _post(store)
     requests = store.read("landed_files").where("kind = 'retraction'")
     withdrawn = valuation.retracted_postings(
-        requests.selectExpr("subject AS fund_id", "business_date AS nav_date"), store.read("tranches")
+        requests.selectExpr("subject AS fund_id", "business_date AS nav_date"),
+        store.read("tranches"),
     )
     store.delete("fund_navs", withdrawn.withColumnRenamed("tranche_id", "fund_id"))
     store.delete("tranche_valuations", withdrawn)
@@ -52,11 +57,16 @@ def portfolio_valuation_history(
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     starts = valuation.resume_points(_terms(store), store.read("portfolio_valuations"))
-    store.append("portfolio_valuations", valuation.valuation_history(starts, _market_value_steps(store), day_before(as_of)))
+    store.append(
+        "portfolio_valuations",
+        valuation.valuation_history(starts, _market_value_steps(store), day_before(as_of)),
+    )
     return store.read("portfolio_valuations")
 
 
-def adjustment_valuation_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def adjustment_valuation_preview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """What each portfolio is worth on the days on which balances were entered for it by hand.
 
     Each day is valued by itself, from the stored valuation before it or else the opening balances.
@@ -64,8 +74,12 @@ def adjustment_valuation_preview(spark: SparkSession, data_dir: str, warehouse_d
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     terms = _terms(store)
-    requests = terms.selectExpr("portfolio_id", "inline(adjustments)").withColumnRenamed("entry_date", "nav_date")
-    return valuation.value_on_request(requests, terms, _market_value_steps(store), store.read("portfolio_valuations"))
+    requests = terms.selectExpr("portfolio_id", "inline(adjustments)").withColumnRenamed(
+        "entry_date", "nav_date"
+    )
+    return valuation.value_on_request(
+        requests, terms, _market_value_steps(store), store.read("portfolio_valuations")
+    )
 
 
 def _post(store: Warehouse) -> DataFrame:

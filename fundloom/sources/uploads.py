@@ -30,7 +30,9 @@ STATEMENT_COLUMNS = {"nav_date": parse_date, "nav": parse_number, "nav_acc": par
 def _uploads(files: DataFrame, kind: str) -> DataFrame:
     """The files of a kind, with their ``mode``, which is null if it isn't one that applies."""
     mode = F.coalesce("write_mode", F.lit(CLEAR_RANGE))
-    return files.where(F.col("kind") == kind).withColumn("mode", F.when(mode.isin(*MODES[kind]), mode))
+    return files.where(F.col("kind") == kind).withColumn(
+        "mode", F.when(mode.isin(*MODES[kind]), mode)
+    )
 
 
 def _data_lines(files: DataFrame, *columns: str) -> DataFrame:
@@ -56,7 +58,9 @@ def _read_navs(rows: DataFrame) -> DataFrame:
 
 
 def _rejections(files: DataFrame, reason: str) -> DataFrame:
-    return files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason").dropna(subset="reason")
+    return files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason").dropna(
+        subset="reason"
+    )
 
 
 def statement_lines(files: DataFrame) -> DataFrame:
@@ -84,7 +88,9 @@ def statement_lines(files: DataFrame) -> DataFrame:
 
 def rejected_statement_lines(lines: DataFrame) -> DataFrame:
     """The ``statement_lines`` that won't load, as rows of the ``rejected_lines`` table."""
-    return lines.where("verdict != 'ok'").selectExpr("file_id", "line_no", "verdict AS reason", "line")
+    return lines.where("verdict != 'ok'").selectExpr(
+        "file_id", "line_no", "verdict AS reason", "line"
+    )
 
 
 def rejected_statements(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,7 +136,9 @@ def wide_navs(files: DataFrame) -> DataFrame:
         evaluate_once(lines, nav_date=parse_date(F.get("cells", 0)))
         .where("nav_date IS NOT NULL")
         .select("*", F.posexplode(_after_first(F.col("cells"))).alias("column_no", "cell"))
-        .selectExpr("file_id", "line_no", "column_no", "get(funds, column_no) fund_id", "nav_date", "cell")
+        .selectExpr(
+            "file_id", "line_no", "column_no", "get(funds, column_no) fund_id", "nav_date", "cell"
+        )
     )
     navs = evaluate_once(cells, nav=parse_number("cell")).dropna(subset=["fund_id", "nav"])
     return navs.drop("cell").withColumn("nav_acc", F.col("nav"))
@@ -159,7 +167,9 @@ def rejected_wide_files(files: DataFrame) -> DataFrame:
     )
 
 
-def sheet_rows(files: DataFrame, sheets: DataFrame, skip_rows: int = SHEET_HEADING_ROWS) -> DataFrame:
+def sheet_rows(
+    files: DataFrame, sheets: DataFrame, skip_rows: int = SHEET_HEADING_ROWS
+) -> DataFrame:
     """The rows of workbook sheets, given to funds by ``sheets (sheet, fund_id)``.
 
     Other sheets are ignored. ``reason`` says why a row can't load and is null if it can.

@@ -12,7 +12,12 @@ from fundloom.streaming import navs
 
 
 def watch_feed(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, inbox: str, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    inbox: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load the vendor feed files in ``inbox`` into the NAV table as they arrive."""
     store = Warehouse(spark, data_dir, warehouse_dir)
@@ -21,7 +26,12 @@ def watch_feed(
 
 
 def watch_notices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, inbox: str, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    inbox: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Write a notice for every NAV row that arrives in ``inbox``."""
     store = Warehouse(spark, data_dir, warehouse_dir)
@@ -30,9 +40,16 @@ def watch_notices(
 
 
 def watch_statistics(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, inbox: str, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    inbox: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Upsert the NAV rows that arrive in ``inbox`` and keep their funds' statistics current."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs.maintain_statistics(stream_table(spark, inbox, "fund_navs"), store, interval).awaitTermination()
+    navs.maintain_statistics(
+        stream_table(spark, inbox, "fund_navs"), store, interval
+    ).awaitTermination()
     return store.read("funds").select("fund_id", *FUND_STATISTICS)

@@ -36,7 +36,9 @@ def ingest_feed(feed: DataFrame, store: Warehouse, interval: str | None = None)
     return _start(_each_batch(feed, merge), store, "nav_ingest", interval)
 
 
-def maintain_statistics(navs: DataFrame, store: Warehouse, interval: str | None = None) -> StreamingQuery:
+def maintain_statistics(
+    navs: DataFrame, store: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Upsert a stream of NAV rows, and refresh the statistics of the funds each batch touches.
 
     A back-dated NAV changes every later peak, so those funds are recomputed from all their NAVs.
@@ -44,7 +46,9 @@ def maintain_statistics(navs: DataFrame, store: Warehouse, interval: str | None
     """
 
     def refresh(batch: DataFrame) -> None:
-        refresh_statistics(store, store.merge("fund_navs", last_per_key(batch, NAV_KEY, "nav_acc", "nav")))
+        refresh_statistics(
+            store, store.merge("fund_navs", last_per_key(batch, NAV_KEY, "nav_acc", "nav"))
+        )
 
     return _start(_each_batch(navs, refresh), store, "fund_statistics", interval)
 
@@ -54,7 +58,12 @@ def announce_navs(navs: DataFrame, store: Warehouse, interval: str | None = None
     names = code_names(store.read("funds"), store.read("tranches"))
     named_navs = navs.join(names, F.col("fund_id") == F.col("code"), "left")
     rows = named_navs.selectExpr("fund_id", "nav_date", "staff_name AS display_name", "nav_acc")
-    return _start(rows.writeStream.format("parquet").option("path", _notice_folder(store)), store, "nav_notices", interval)
+    return _start(
+        rows.writeStream.format("parquet").option("path", _notice_folder(store)),
+        store,
+        "nav_notices",
+        interval,
+    )
 
 
 def notices(store: Warehouse) -> DataFrame:
@@ -70,6 +79,12 @@ def _each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataS
     return stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
 
 
-def _start(writer: DataStreamWriter, store: Warehouse, name: str, interval: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, store: Warehouse, name: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{store.root}/stream_progress/{name}").trigger(**trigger).start()
+    return (
+        writer.option("checkpointLocation", f"{store.root}/stream_progress/{name}")
+        .trigger(**trigger)
+        .start()
+    )

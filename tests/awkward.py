@@ -26,9 +26,33 @@ FIRMS = ["Acme", "ACME", "Acme ", "A*me", "Émile GROWTH", "泰和", None]
 UNKNOWN_DATES = [None, day("1900-01-01"), day("1899-12-30")]
 BAD_NUMBERS = ["", "--", "NaN", "1.02d", "Infinity", "１.5", "1e", "1e999", "\t1", "0x10", "."]
 ODD_NUMBERS = [" 1.5 ", "+.5", "2.", "-1E-2", "0"]
-BAD_DATES = ["", "n/a", "2024-02-30", "1900-01-01", "202412011", "2024-12-011", "24-12-01", "2024--1-2"]
-DATE_STYLES = ["{:%Y-%m-%d}", "{:%Y%m%d}", " {0.year}/{0.month}/{0.day} ", "{:%Y年%m月%d日}", "{:%Y-%m-%dT00:00}"]
-BAD_BODIES = ["", "<h1>Bad gateway</h1>", '{"error": "quota"}', '{"a": null}', '{"a": {"b": 1}}', "[]", "null", "{}"]
+BAD_DATES = [
+    "",
+    "n/a",
+    "2024-02-30",
+    "1900-01-01",
+    "202412011",
+    "2024-12-011",
+    "24-12-01",
+    "2024--1-2",
+]
+DATE_STYLES = [
+    "{:%Y-%m-%d}",
+    "{:%Y%m%d}",
+    " {0.year}/{0.month}/{0.day} ",
+    "{:%Y年%m月%d日}",
+    "{:%Y-%m-%dT00:00}",
+]
+BAD_BODIES = [
+    "",
+    "<h1>Bad gateway</h1>",
+    '{"error": "quota"}',
+    '{"a": null}',
+    '{"a": {"b": 1}}',
+    "[]",
+    "null",
+    "{}",
+]
 
 
 def days_between(first: str, last: str) -> list[date]:
@@ -83,7 +107,12 @@ class AwkwardTables(random.Random):
                 level *= 1 + self.choice([0, step, step]) * self.gauss()
                 level /= 100 if level > 50 and self.random() < 0.1 else 1
                 value = round(level, 4)
-                yield code, when, *(self.mostly(value, None, 0.0, -1.0, share=0.94) for _ in "ab"), self.mostly(2)
+                yield (
+                    code,
+                    when,
+                    *(self.mostly(value, None, 0.0, -1.0, share=0.94) for _ in "ab"),
+                    self.mostly(2),
+                )
 
     def nav_feed(self):
         for _ in range(200):
@@ -100,14 +129,21 @@ class AwkwardTables(random.Random):
     def tranches(self):
         for code in TRANCHES + PORTFOLIOS[1:] + ["F2"] + self.some(["CASH"], 0.5):
             entries = [
-                {"entry_date": when, "shares": self.choice([None, 0.0, 800.0]), "cash": self.choice([None, 50.0]), "other_fee": self.choice([None, 2.0])}
+                {
+                    "entry_date": when,
+                    "shares": self.choice([None, 0.0, 800.0]),
+                    "cash": self.choice([None, 50.0]),
+                    "other_fee": self.choice([None, 2.0]),
+                }
                 for when in self.sample(days_between("2024-10-20", "2025-01-02"), self.randrange(5))
             ]
             yield (
                 code,
                 self.mostly(self.choice(FUNDS) if code in (*TRANCHES, "CASH") else code, share=0.9),
                 self.mostly(f"name {code}"),
-                self.mostly(self.choice(days_between("2024-10-01", "2024-11-30")), None, day("2025-01-02")),
+                self.mostly(
+                    self.choice(days_between("2024-10-01", "2024-11-30")), None, day("2025-01-02")
+                ),
                 self.mostly(None, self.recent_day(), share=0.7),
                 self.choice([None, 0, 360, 365]),
                 self.mostly(1000.0),
@@ -120,8 +156,16 @@ class AwkwardTables(random.Random):
         numbers = count()
         for portfolio in [*PORTFOLIOS, None]:
             for when in [None, *(self.recent_day() for _ in range(self.randint(1, 6)))]:
-                for code in self.choices([*TRANCHES, "CASH", "F2", "P1", "lost", None], k=self.randint(1, 9)):
-                    yield next(numbers), portfolio, when, code, self.choice([None, 0.0, 100.0, 250.0])
+                for code in self.choices(
+                    [*TRANCHES, "CASH", "F2", "P1", "lost", None], k=self.randint(1, 9)
+                ):
+                    yield (
+                        next(numbers),
+                        portfolio,
+                        when,
+                        code,
+                        self.choice([None, 0.0, 100.0, 250.0]),
+                    )
 
     def strategy_mix(self):
         for code in self.some(FUNDS + PORTFOLIOS, 0.7):
@@ -144,24 +188,41 @@ class AwkwardTables(random.Random):
                 self.choice([None, day("2024-12-27"), self.recent_day()]),
                 self.mostly(members) if number < 8 else None,
                 self.request_text(self.fund_request()),
-                self.request_text({"strategies": self.choices([*STRATEGIES, "unheard"], k=self.randrange(5))}),
+                self.request_text(
+                    {"strategies": self.choices([*STRATEGIES, "unheard"], k=self.randrange(5))}
+                ),
             )
 
     def fund_request(self) -> dict:
         funds = [
-            {"fund": code, "strategies": [{"strategy": name, "percent": 50} for name in self.choices(STRATEGIES[:3], k=2)]}
+            {
+                "fund": code,
+                "strategies": [
+                    {"strategy": name, "percent": 50} for name in self.choices(STRATEGIES[:3], k=2)
+                ],
+            }
             for code in self.mostly(self.sample(FUNDS, 3), [], ["F1", "F1"], ["F3"])
         ]
         named = sorted({share["strategy"] for fund in funds for share in fund["strategies"]})
         operators = ["largerorequal", "smallerorequal"]
         constraints = [
-            {"strategy": name, "percent": self.choice([10, 33.5, 50]), "operator": self.mostly(self.choice(operators), "equal", share=0.96)}
+            {
+                "strategy": name,
+                "percent": self.choice([10, 33.5, 50]),
+                "operator": self.mostly(self.choice(operators), "equal", share=0.96),
+            }
             for name in self.mostly(named, named[1:], named + named[:1])
         ]
         return {"funds": funds, "strategies": constraints}
 
     def request_text(self, request: dict) -> str | None:
-        text = json.dumps({"expectations": {"volatility": 0, "cvar": self.mostly(0.1, 0.0)}, **request, "note": [1]})
+        text = json.dumps(
+            {
+                "expectations": {"volatility": 0, "cvar": self.mostly(0.1, 0.0)},
+                **request,
+                "note": [1],
+            }
+        )
         damaged = [
             text[:-1],
             text + "x",
@@ -181,22 +242,58 @@ class AwkwardTables(random.Random):
                 for sec_id in self.choices([*STOCKS, *CONTRACTS, "unlisted"], k=self.randint(1, 7)):
                     sec_type = self.mostly(int(sec_id in CONTRACTS), None, 0, 1, 2)
                     weight = round(self.uniform(0.05, 0.4), 3) * (-1 if sec_type == 1 else 1)
-                    values = [self.mostly(round(abs(weight) * self.uniform(900, 1100), 2), None, 0.0) for _ in "ab"]
-                    yield next(numbers), code, when, sec_id, sec_type, *values, self.mostly(weight, None, 0.0, 0.002, 0.001)
+                    values = [
+                        self.mostly(round(abs(weight) * self.uniform(900, 1100), 2), None, 0.0)
+                        for _ in "ab"
+                    ]
+                    yield (
+                        next(numbers),
+                        code,
+                        when,
+                        sec_id,
+                        sec_type,
+                        *values,
+                        self.mostly(weight, None, 0.0, 0.002, 0.001),
+                    )
 
     def securities(self):
-        kinds = dict.fromkeys([*STOCKS[1:], "S98"], "stock") | dict.fromkeys([*CONTRACTS, "AG1", "AG2"], "future")
+        kinds = dict.fromkeys([*STOCKS[1:], "S98"], "stock") | dict.fromkeys(
+            [*CONTRACTS, "AG1", "AG2"], "future"
+        )
         for code, kind in kinds.items():
-            listed = self.choice([*UNKNOWN_DATES, day("2001-01-01"), self.recent_day(), *days_between("2024-09-28", "2024-10-01")])
-            yield code, kind, self.mostly(f"name {code}"), listed, self.choice([*UNKNOWN_DATES, self.recent_day(), day("2024-12-28")])
+            listed = self.choice(
+                [
+                    *UNKNOWN_DATES,
+                    day("2001-01-01"),
+                    self.recent_day(),
+                    *days_between("2024-09-28", "2024-10-01"),
+                ]
+            )
+            yield (
+                code,
+                kind,
+                self.mostly(f"name {code}"),
+                listed,
+                self.choice([*UNKNOWN_DATES, self.recent_day(), day("2024-12-28")]),
+            )
 
     def security_daily(self):
-        kinds = dict.fromkeys(STOCKS, "stock") | dict.fromkeys(CONTRACTS[1:], "future") | {"Z1": "structured"}
+        kinds = (
+            dict.fromkeys(STOCKS, "stock")
+            | dict.fromkeys(CONTRACTS[1:], "future")
+            | {"Z1": "structured"}
+        )
         for code, kind in kinds.items():
-            price, filled_from = 10.0, self.choice([day("2024-01-01"), self.recent_day(), day("2026-01-01")])
+            price, filled_from = (
+                10.0,
+                self.choice([day("2024-01-01"), self.recent_day(), day("2026-01-01")]),
+            )
             for when in self.some(self.trading_days[: -self.randint(1, 9)], 0.97):
                 price = round(price * (1 + self.mostly(0.02, 0) * self.gauss()), 2)
-                scores = {name: self.mostly(self.uniform(0, 100)) for name in ("momentum", "reversal", "size")}
+                scores = {
+                    name: self.mostly(self.uniform(0, 100))
+                    for name in ("momentum", "reversal", "size")
+                }
                 yield (
                     code,
                     when,
@@ -217,7 +314,10 @@ class AwkwardTables(random.Random):
     def index_daily(self):
         for code in ["LARGE", "MID", "MEGA", "BOND", *INDUSTRIES]:
             for when in self.some(self.trading_days[: self.choice([None, -1, -4])], 0.9):
-                weights = [{"industry": self.mostly(name), "weight": self.mostly(0.25)} for name in self.choices(INDUSTRIES, k=4)]
+                weights = [
+                    {"industry": self.mostly(name), "weight": self.mostly(0.25)}
+                    for name in self.choices(INDUSTRIES, k=4)
+                ]
                 close = self.mostly(self.uniform(99, 101), None, 0.0, share=0.95)
                 yield code, when, close, self.mostly(0.01 * self.gauss()), 1.0, self.mostly(weights)
 
@@ -229,47 +329,82 @@ class AwkwardTables(random.Random):
         return self.mostly(self.choice(DATE_STYLES).format(when), *BAD_DATES)
 
     def nav_cells(self, width: int = 3) -> list[str]:
-        return [self.date_text(), *(self.number_text() for _ in range(width))][: self.mostly(self.randint(2, width + 1), 1)]
+        return [self.date_text(), *(self.number_text() for _ in range(width))][
+            : self.mostly(self.randint(2, width + 1), 1)
+        ]
 
     def csv_text(self, header: list[str]) -> str:
         def line(cells: list[str]) -> str:
-            return ",".join(self.mostly(cell, f'"{cell}"', f'"{cell}"', f'"{cell}', f'"a ""b"", {cell}"') for cell in cells)
+            return ",".join(
+                self.mostly(cell, f'"{cell}"', f'"{cell}"', f'"{cell}', f'"a ""b"", {cell}"')
+                for cell in cells
+            )
 
-        lines = [self.mostly(line(self.nav_cells(len(header))), "", "  ", ",,") for _ in range(self.randrange(9))]
+        lines = [
+            self.mostly(line(self.nav_cells(len(header))), "", "  ", ",,")
+            for _ in range(self.randrange(9))
+        ]
         ending = self.choice(["\n", "\r\n"])
-        return self.mostly("", "\ufeff") + ending.join([line(header), *lines]) + self.choice(["", ending])
+        return (
+            self.mostly("", "\ufeff")
+            + ending.join([line(header), *lines])
+            + self.choice(["", ending])
+        )
 
     def json_text(self, value) -> str:
         text = json.dumps(value, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-        return self.mostly(text, text[:-1], text + "}", text.replace("null", "0"), self.choice(BAD_BODIES))
+        return self.mostly(
+            text, text[:-1], text + "}", text.replace("null", "0"), self.choice(BAD_BODIES)
+        )
 
     def reply(self, labels, **fields) -> str:
         case = self.choice([str.upper, str.lower])
         return self.json_text(
-            {label: {case(name): self.mostly(fields[name]()) for name in self.some(fields, 0.9)} for label in labels}
+            {
+                label: {case(name): self.mostly(fields[name]()) for name in self.some(fields, 0.9)}
+                for label in labels
+            }
         )
 
     def score_line(self) -> str:
         midnight = 1_734_883_200_000
         document = {
             "CODE": self.mostly(self.choice(STOCKS[:3]), None, 5),
-            "DATETIME": self.mostly(midnight + self.choice([-1, 0, 1_999, 86_400_000]), None, str(midnight), float(midnight)),
+            "DATETIME": self.mostly(
+                midnight + self.choice([-1, 0, 1_999, 86_400_000]),
+                None,
+                str(midnight),
+                float(midnight),
+            ),
             "INDUSTRY": self.mostly("IND01", None, 1, {"a": 1}),
-            **{name: self.mostly(round(self.uniform(0, 99), 1), 7, "7", "NaN", [1]) for name in ("MOMENTUM", "REVERSAL", "SIZE")},
+            **{
+                name: self.mostly(round(self.uniform(0, 99), 1), 7, "7", "NaN", [1])
+                for name in ("MOMENTUM", "REVERSAL", "SIZE")
+            },
         }
         text = json.dumps(document)
         return self.mostly(text, text[:-1], text + " x", f"[{text}]", "")
 
     def file_contents(self):
         codes = [*FUNDS[:4], "NEW1", "NEW2", "新\"3"]
-        stocks, contracts = [*STOCKS, "S98", "S99"], [*CONTRACTS, "AG1", "AG2", "IH2506", "GOLD", "9X"]
-        details = {"name": lambda: self.choice([" a ", "名"]), "list_date": self.date_text, "end_date": lambda: self.date_text(self.recent_day())}
+        stocks, contracts = (
+            [*STOCKS, "S98", "S99"],
+            [*CONTRACTS, "AG1", "AG2", "IH2506", "GOLD", "9X"],
+        )
+        details = {
+            "name": lambda: self.choice([" a ", "名"]),
+            "list_date": self.date_text,
+            "end_date": lambda: self.date_text(self.recent_day()),
+        }
 
         def numbers(names: str) -> dict:
             return dict.fromkeys(names.split(), self.number_text)
 
         def bars(names: str) -> str:
-            dates = self.some(days_between("2024-09-26", "2024-10-05") + days_between("2024-12-18", "2025-01-02"), 0.6)
+            dates = self.some(
+                days_between("2024-09-26", "2024-10-05") + days_between("2024-12-18", "2025-01-02"),
+                0.6,
+            )
             return self.reply([self.date_text(when) for when in dates], **numbers(names))
 
         def members(universe: list[str]) -> str:
@@ -278,29 +413,97 @@ class AwkwardTables(random.Random):
         for _ in range(6):
             yield "statement", self.choice(codes), self.csv_text(["date", "nav", "nav_acc"])
             yield "retraction", self.choice(FUNDS), "withdrawn"
-            yield "stock_bars", self.choice(stocks), bars("close volume turnover pe_ttm float_cap ev_to_ebitda")
+            yield (
+                "stock_bars",
+                self.choice(stocks),
+                bars("close volume turnover pe_ttm float_cap ev_to_ebitda"),
+            )
             yield "stock_ratios", self.choice(stocks), bars("ev_to_ebitda")
             yield "contract_bars", self.choice(contracts), bars("close settle volume oi")
             yield "sector_list", self.choice(["A", "B"]), members(stocks)
         for _ in range(2):
-            yield "wide", None, self.csv_text(["date", *self.choices([*codes, " F1 ", ""], k=self.randrange(5))])
+            yield (
+                "wide",
+                None,
+                self.csv_text(["date", *self.choices([*codes, " F1 ", ""], k=self.randrange(5))]),
+            )
             yield "index_bars", self.choice(["LARGE", "MID", "FRESH"]), bars("close turnover")
-        sheets = {name: [self.mostly(self.nav_cells(), [], [None]) for _ in range(6)] for name in self.some([*TRANCHES, "Notes"], 0.5)}
+        sheets = {
+            name: [self.mostly(self.nav_cells(), [], [None]) for _ in range(6)]
+            for name in self.some([*TRANCHES, "Notes"], 0.5)
+        }
         yield "workbook", "P1", self.json_text(sheets)
         yield "score_documents", None, "\n".join(self.score_line() for _ in range(15))
         yield "fund_list", self.choice(STRATEGIES), members(codes)
         yield "stock_list", None, members(stocks)
-        yield "fund_info", None, self.reply(self.some(codes, 0.6), name=details["name"], manager=lambda: self.choice(FIRMS), inception_date=self.date_text, maturity_date=self.date_text)
+        yield (
+            "fund_info",
+            None,
+            self.reply(
+                self.some(codes, 0.6),
+                name=details["name"],
+                manager=lambda: self.choice(FIRMS),
+                inception_date=self.date_text,
+                maturity_date=self.date_text,
+            ),
+        )
         yield "stock_info", None, self.reply(self.some(stocks, 0.2), **details)
-        yield "contract_info", None, self.reply(self.some(contracts, 0.6), tick=lambda: self.choice([" 0.2 points", ".5元", "about 2", "-1", "5"]), **details)
-        yield "calendar", None, self.reply(range(6), date=lambda: self.date_text(self.choice([self.recent_day(), day("2025-11-07"), day("2025-11-08")])))
-        yield "dividends", None, self.reply(stocks, **numbers(" ".join(DIVIDEND_AMOUNTS)), **dict.fromkeys(DIVIDEND_DATES, lambda: self.mostly(None, self.date_text())))
-        yield "quotes", None, self.reply(self.some(stocks, 0.2), **numbers("pre_close price volume amount"))
-        yield "fallback_quotes", None, self.reply(self.some(stocks, 0.2), **numbers("pre_close price volume amount"))
+        yield (
+            "contract_info",
+            None,
+            self.reply(
+                self.some(contracts, 0.6),
+                tick=lambda: self.choice([" 0.2 points", ".5元", "about 2", "-1", "5"]),
+                **details,
+            ),
+        )
+        yield (
+            "calendar",
+            None,
+            self.reply(
+                range(6),
+                date=lambda: self.date_text(
+                    self.choice([self.recent_day(), day("2025-11-07"), day("2025-11-08")])
+                ),
+            ),
+        )
+        yield (
+            "dividends",
+            None,
+            self.reply(
+                stocks,
+                **numbers(" ".join(DIVIDEND_AMOUNTS)),
+                **dict.fromkeys(DIVIDEND_DATES, lambda: self.mostly(None, self.date_text())),
+            ),
+        )
+        yield (
+            "quotes",
+            None,
+            self.reply(self.some(stocks, 0.2), **numbers("pre_close price volume amount")),
+        )
+        yield (
+            "fallback_quotes",
+            None,
+            self.reply(self.some(stocks, 0.2), **numbers("pre_close price volume amount")),
+        )
 
     def landed_files(self):
         contents = [content for _ in range(4) for content in self.file_contents()]
         self.shuffle(contents)
-        modes = [None, "replace_insert", "replace_insert", "delete_insert", "remove_insert", "append"]
+        modes = [
+            None,
+            "replace_insert",
+            "replace_insert",
+            "delete_insert",
+            "remove_insert",
+            "append",
+        ]
         for number, (kind, subject, body) in enumerate(contents):
-            yield landed(number, kind, body, self.mostly(subject), write_mode=self.choice(modes), business_date=self.mostly(self.recent_day()))
+            yield landed(
+                number,
+                kind,
+                body,
+                self.mostly(subject),
+                write_mode=self.choice(modes),
+                business_date=self.mostly(self.recent_day()),
+            )

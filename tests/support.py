@@ -32,7 +32,10 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
     dates = {field.name for field in arrow_schema if field.type == pa.date32()}
     typed = [
-        {name: day(value) if name in dates and isinstance(value, str) else value for name, value in record.items()}
+        {
+            name: day(value) if name in dates and isinstance(value, str) else value
+            for name, value in record.items()
+        }
         for record in records
     ]
     return pa.Table.from_pylist(typed, arrow_schema)
@@ -60,7 +63,9 @@ def landed(file_id: int, kind: str, body: str, subject: str | None = None, **mor
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with dates as ISO text."""
     found = (rows.select(*columns) if columns else rows).collect()
-    plain = [tuple(str(value) if isinstance(value, date) else value for value in row) for row in found]
+    plain = [
+        tuple(str(value) if isinstance(value, date) else value for value in row) for row in found
+    ]
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 

@@ -5,10 +5,17 @@ from tests.support import rows_of, write_tables
 
 
 def test_options_become_flags_and_results_can_be_written(spark, tmp_path):
-    navs = [("a", when, 1, value) for when, value in [("2024-01-05", 1), ("2024-01-12", 2), ("2024-01-19", 3)]]
+    navs = [
+        ("a", when, 1, value)
+        for when, value in [("2024-01-05", 1), ("2024-01-12", 2), ("2024-01-19", 3)]
+    ]
     data_dir, output = write_tables(tmp_path / "data", fund_navs=navs), str(tmp_path / "report")
-    cli.main(["performance_report", "--data", data_dir, "--start", "2024-01-12", "--output", output])
-    assert rows_of(spark.read.parquet(output), "start_date", "period_return") == [("2024-01-12", 0.5)]
+    cli.main(
+        ["performance_report", "--data", data_dir, "--start", "2024-01-12", "--output", output]
+    )
+    assert (
+        rows_of(spark.read.parquet(output), "start_date", "period_return") == [("2024-01-12", 0.5)]
+    )
 
 
 def test_jobs_share_a_warehouse(tmp_path, capsys):
@@ -16,7 +23,10 @@ def test_jobs_share_a_warehouse(tmp_path, capsys):
     cli.main(["fund_stats_refresh", *folders, "--force"])
     cli.main(["compact_table", *folders, "--table", "funds"])
     assert "superseded_folder" in capsys.readouterr().out
-    assert sorted(path.name for path in (tmp_path / "written" / "funds").iterdir()) == ["000000001-merge", "000000002-replace"]
+    assert sorted(path.name for path in (tmp_path / "written" / "funds").iterdir()) == [
+        "000000001-merge",
+        "000000002-replace",
+    ]
 
 
 def test_every_job_has_help(capsys):

@@ -45,19 +45,35 @@ def test_a_patch_sets_only_its_columns_and_inserts_nothing():
 
 def test_importing_many_files_at_once_equals_applying_them_in_turn(spark, tmp_path):
     rng, start = random.Random(3), day("2023-10-01")
-    table = {(fund, start + timedelta(offset)): 1.0 for fund in "abcd" for offset in range(0, 400, 3)}
+    table = {
+        (fund, start + timedelta(offset)): 1.0 for fund in "abcd" for offset in range(0, 400, 3)
+    }
     navs, files = [(*key, value, value) for key, value in table.items()], []
     for number in range(-5, 120):
         fund = rng.choice("aaabc")
-        mode = rng.choices(["replace_insert", "delete_insert", None, "remove_insert"], [9, 9, 3, 1])[0]
+        mode = rng.choices(
+            ["replace_insert", "delete_insert", None, "remove_insert"], [9, 9, 3, 1]
+        )[0]
         first = rng.randrange(300)
         dates = [start + timedelta(first + rng.randrange(rng.choice([5, 100]))) for _ in range(4)]
-        files.append(landed(number, "statement", "date,nav\n" + "".join(f"{d},{number}\n" for d in dates), fund, write_mode=mode))
+        files.append(
+            landed(
+                number,
+                "statement",
+                "date,nav\n" + "".join(f"{d},{number}\n" for d in dates),
+                fund,
+                write_mode=mode,
+            )
+        )
         for code, when in list(table):
             spanned = mode != "replace_insert" and min(dates) <= when <= max(dates)
             if code == fund and (spanned or mode == "remove_insert"):
                 del table[code, when]
         table |= {(fund, when): number for when in dates}
 
-    imported = nav_statement_import(spark, write_tables(tmp_path, fund_navs=navs, landed_files=files))
-    assert rows_of(imported, "fund_id", "nav_date", "nav") == sorted((f, str(d), v) for (f, d), v in table.items())
+    imported = nav_statement_import(
+        spark, write_tables(tmp_path, fund_navs=navs, landed_files=files)
+    )
+    assert rows_of(imported, "fund_id", "nav_date", "nav") == sorted(
+        (f, str(d), v) for (f, d), v in table.items()
+    )

@@ -13,7 +13,9 @@ STATEMENTS = sql.statements()
 NAMES = [name for name in commands() if name in STATEMENTS]
 
 # Operators that compare all pairs of rows, call Python row by row, or put a whole table in one window.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -28,12 +30,18 @@ def test_on_realistic_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, configure, monkeypatch, name):
+def test_on_awkward_tables_with_the_plans_for_large_data(
+    spark, awkward_dir, configure, monkeypatch, name
+):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.session.timeZone", "America/Sao_Paulo")
     monkeypatch.setattr("fundloom.operators.skew.ROWS_PER_SLICE", 2)
     computed, make_writer = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: computed.append(rows) or make_writer(writer, rows))
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "__init__",
+        lambda writer, rows: computed.append(rows) or make_writer(writer, rows),
+    )
 
     result = commands()[name](spark, awkward_dir)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_dir))

@@ -9,27 +9,47 @@ WEEKS = fridays(4)
 
 
 def bought_twice():
-    lines = [("p", when, "CASH", 1) for when in WEEKS] + [("p", WEEKS[i], "t", amount) for i, amount in enumerate([5, 0, None, 5])]
+    lines = [("p", when, "CASH", 1) for when in WEEKS] + [
+        ("p", WEEKS[i], "t", amount) for i, amount in enumerate([5, 0, None, 5])
+    ]
     return frame("holdings", [(number, *line) for number, line in enumerate(lines)])
 
 
 def test_a_tranche_that_is_bought_again_has_two_spells():
     spells = holdings.spells(bought_twice()).where("tranche_id = 't'")
-    assert rows_of(spells, "start_date", "end_date") == [("2024-01-05", "2024-01-19"), ("2024-01-26", "9999-12-31")]
+    assert rows_of(spells, "start_date", "end_date") == [
+        ("2024-01-05", "2024-01-19"),
+        ("2024-01-26", "9999-12-31"),
+    ]
 
 
 @pytest.mark.parametrize(("first_spell_only", "last_value"), [(False, 4), (True, None)])
 def test_a_panel_shows_a_tranche_only_while_it_is_held(first_spell_only, last_value):
     navs = frame("fund_navs", [("p", when, 1, 1) for when in WEEKS])
     postings = frame("tranche_valuations", [("t", WEEKS[0], 1), ("t", WEEKS[3], 4)])
-    panel = panels.holdings_panel(navs, bought_twice(), postings, frame("index_daily", []), None, None, first_spell_only=first_spell_only)
-    assert [row[1] for row in rows_of(panel.where("series_id = 't'"), "nav_date", "series_value")] == [1, 2, None, last_value]
+    panel = panels.holdings_panel(
+        navs,
+        bought_twice(),
+        postings,
+        frame("index_daily", []),
+        None,
+        None,
+        first_spell_only=first_spell_only,
+    )
+    assert [
+        row[1] for row in rows_of(panel.where("series_id = 't'"), "nav_date", "series_value")
+    ] == [1, 2, None, last_value]
 
 
 def test_a_new_split_zeroes_the_strategies_it_omits():
     schema = "portfolio_id string, rebalance_date date, fund_id string, weight double"
     weights = frame(schema, [("p", WEEKS[1], "a", 0.6), ("p", WEEKS[1], "b", 0.4)])
-    mixes = [("a", WEEKS[0], "alpha", 100), ("b", WEEKS[0], "alpha", 50), ("b", WEEKS[0], "cta", 50), ("b", WEEKS[2], "cta", 100)]
+    mixes = [
+        ("a", WEEKS[0], "alpha", 100),
+        ("b", WEEKS[0], "alpha", 50),
+        ("b", WEEKS[0], "cta", 50),
+        ("b", WEEKS[2], "cta", 100),
+    ]
     split = lookthrough.portfolio_mixes(weights, frame("strategy_mix", mixes))
     assert rows_of(split, "mix_date", "strategy", "pct") == [
         ("2024-01-12", "alpha", 80),
@@ -44,11 +64,20 @@ def test_fees_accrue_on_the_prior_balances_whatever_the_shares_become(shares, na
     rates = {"manage_fee_rate": 0.01, "custodian_fee_rate": 0.002, "custodian_fee_mode": 1}
     tranches = frame("tranches", [{"tranche_id": "p", "start_date": "2017-01-01", **rates}])
     held = frame("holdings", [(1, "p", "2017-01-01", "t", 1)])
-    postings = frame("tranche_valuations", [{"tranche_id": "t", "nav_date": "2017-03-10", "market_value": 900_000}])
+    postings = frame(
+        "tranche_valuations",
+        [{"tranche_id": "t", "nav_date": "2017-03-10", "market_value": 900_000}],
+    )
     balances = {"portfolio_id": "p", "shares": 1_000_000, "cash": 120_000, "net_assets": 1_010_000}
-    stored = [balances | {"nav_date": "2017-03-13"}, balances | {"nav_date": "2017-03-14", "cash": 0}]
+    stored = [
+        balances | {"nav_date": "2017-03-13"},
+        balances | {"nav_date": "2017-03-14", "cash": 0},
+    ]
     valued = valuation.value_on_request(
-        frame("portfolio_id string, nav_date date, shares double, cash double, other_fee double", [("p", "2017-03-14", shares)]),
+        frame(
+            "portfolio_id string, nav_date date, shares double, cash double, other_fee double",
+            [("p", "2017-03-14", shares)],
+        ),
         valuation.portfolio_terms(tranches, held),
         valuation.market_value_steps(held, postings),
         frame("portfolio_valuations", stored),
@@ -63,13 +92,21 @@ def test_a_resumed_history_equals_one_run_and_single_valuations(spark, sample_di
     assert_same_rows(resumed.toArrow(), portfolio_valuation_history(spark, sample_dir).toArrow())
 
     key = ["portfolio_id", "nav_date"]
-    singles = adjustment_valuation_preview(spark, sample_dir, str(tmp_path)).join(resumed, key, "left_semi").toArrow()
+    singles = (
+        adjustment_valuation_preview(spark, sample_dir, str(tmp_path))
+        .join(resumed, key, "left_semi")
+        .toArrow()
+    )
     assert singles.num_rows > 20
-    assert_same_rows(singles, resumed.toArrow().join(singles.select(key), key, join_type="left semi"))
+    assert_same_rows(
+        singles, resumed.toArrow().join(singles.select(key), key, join_type="left semi")
+    )
 
 
 def test_entitlements_filter_any_result():
-    funds = frame("funds", [{"fund_id": "p", "viewers": ["ann", "ann"]}, {"fund_id": "q", "viewers": ["bo"]}])
+    funds = frame(
+        "funds", [{"fund_id": "p", "viewers": ["ann", "ann"]}, {"fund_id": "q", "viewers": ["bo"]}]
+    )
     rights = registry.entitlements(funds, bought_twice(), frame("tranches", [("t", "f")]))
     codes = frame("code string", [(code,) for code in ("p", "q", "t", "f", "CASH", None)])
     assert rows_of(registry.visible_to(codes, "code", rights, "ann")) == [("f",), ("p",), ("t",)]

@@ -53,7 +53,9 @@ def completes(job, writes_allowed: int) -> bool:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_and_repeats_leave_the_same_tables(spark, awkward_dir, tmp_path, name):
-    clean, bumpy = (Warehouse(spark, awkward_dir, str(tmp_path / folder)) for folder in ("clean", "bumpy"))
+    clean, bumpy = (
+        Warehouse(spark, awkward_dir, str(tmp_path / folder)) for folder in ("clean", "bumpy")
+    )
 
     def run(store=bumpy):
         commands()[name](spark, awkward_dir, store.root)

@@ -16,7 +16,11 @@ TEN_WEEKS = [1.00, 1.02, 1.01, 0.99, 1.03, 1.03, 1.05, 1.00, 1.02, 1.04]
 def navs(**funds):
     return frame(
         "fund_navs",
-        [(fund, when, value, value) for fund, values in funds.items() for when, value in zip(fridays(99, "2017-01-06"), values)],
+        [
+            (fund, when, value, value)
+            for fund, values in funds.items()
+            for when, value in zip(fridays(99, "2017-01-06"), values)
+        ],
     )
 
 
@@ -44,7 +48,9 @@ def test_performance_statistics_of_a_worked_example_at_any_scale():
         "best_month": 0.04,
         "worst_month": -0.01,
     }
-    report = by_fund(performance.performance_statistics(navs(a=TEN_WEEKS, b=[7 * v for v in TEN_WEEKS]), NAVS))
+    report = by_fund(
+        performance.performance_statistics(navs(a=TEN_WEEKS, b=[7 * v for v in TEN_WEEKS]), NAVS)
+    )
     for fund in "ab":
         assert {name: report[fund][name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
@@ -52,10 +58,17 @@ def test_performance_statistics_of_a_worked_example_at_any_scale():
 def test_undefined_statistics_are_null():
     funds = navs(lone=[2], flat=[1, 1, 1], rising=[1, 2, 3], falling=[3, 2, 1], soaring=[1, 1e30])
     report = by_fund(performance.performance_statistics(funds, NAVS))
-    assert (report["lone"]["cagr"], report["lone"]["ann_vol"], report["lone"]["longest_underwater"]) == (None, None, 1)
+    assert (
+        report["lone"]["cagr"],
+        report["lone"]["ann_vol"],
+        report["lone"]["longest_underwater"],
+    ) == (None, None, 1)
     assert (report["flat"]["sharpe"], report["flat"]["longest_underwater"]) == (None, 0)
     assert (report["rising"]["sortino"], report["rising"]["calmar"]) == (None, None)
-    assert (report["falling"]["profit_loss_ratio"], report["falling"]["longest_underwater"]) == (None, 3)
+    assert (
+        report["falling"]["profit_loss_ratio"],
+        report["falling"]["longest_underwater"],
+    ) == (None, 3)
     assert report["soaring"]["cagr"] is None
 
 
@@ -63,34 +76,57 @@ def test_stored_statistics():
     funds = navs(a=TEN_WEEKS, lone=[None, 2], broke=[1, 2, 0], blank=[None])
     stored = by_fund(performance.fund_statistics(funds))
     assert set(stored) == {"a", "lone", "broke"}
-    assert (stored["a"]["sharpe"], stored["a"]["max_drawdown"]) == (pytest.approx(3.696550, abs=1e-6), 0.0476)
+    assert (stored["a"]["sharpe"], stored["a"]["max_drawdown"]) == (
+        pytest.approx(3.696550, abs=1e-6),
+        0.0476,
+    )
     for fund in ("lone", "broke"):
-        assert [stored[fund][name] for name in ("annual_return", "max_drawdown", "sharpe")] == [0, 0, 0]
+        assert [
+            stored[fund][name] for name in ("annual_return", "max_drawdown", "sharpe")
+        ] == [0, 0, 0]
     gross = by_fund(performance.fund_statistics(funds, gross_return=True))
     assert gross["a"]["annual_return"] == pytest.approx(1.255120, abs=1e-6)
 
 
 def test_a_new_low_is_measured_against_the_stored_peak():
     history = navs(a=[1, 2, 1.8, 1.5])
-    state = performance.advance_drawdowns(frame("drawdown_state", []), history.where("nav_date < '2017-01-27'"))
+    state = performance.advance_drawdowns(
+        frame("drawdown_state", []), history.where("nav_date < '2017-01-27'")
+    )
     updated = performance.advance_drawdowns(state, history)
-    assert rows_of(updated, "stored_drawdown", "new_points", "peak", "max_drawdown") == [(pytest.approx(0.1), 1, 2, 0.25)]
+    assert rows_of(updated, "stored_drawdown", "new_points", "peak", "max_drawdown") == [
+        (pytest.approx(0.1), 1, 2, 0.25)
+    ]
 
 
 def test_a_weekend_belongs_to_the_friday_before_it():
-    values = {"2017-01-04": 1.00, "2017-01-06": 1.01, "2017-01-08": 1.02, "2017-01-09": 1.03, "2017-01-10": 0}
-    weekly = series.weekly_points(frame("fund_navs", [("a", when, None, value) for when, value in values.items()]))
+    values = {
+        "2017-01-04": 1.00,
+        "2017-01-06": 1.01,
+        "2017-01-08": 1.02,
+        "2017-01-09": 1.03,
+        "2017-01-10": 0,
+    }
+    weekly = series.weekly_points(
+        frame("fund_navs", [("a", when, None, value) for when, value in values.items()])
+    )
     assert rows_of(weekly) == [("a", "2017-01-06", 1.02), ("a", "2017-01-13", 1.03)]
 
 
 def test_the_same_month_of_another_year_is_another_month():
     rows = frame("fund_navs", [("a", "2022-03-31", 1, 1), ("a", "2023-03-01", 2, 2)])
-    assert rows_of(series.month_returns(rows, NAVS), "month_start", "month_return") == [("2022-03-01", 0), ("2023-03-01", 1)]
+    assert rows_of(series.month_returns(rows, NAVS), "month_start", "month_return") == [
+        ("2022-03-01", 0),
+        ("2023-03-01", 1),
+    ]
 
 
 def test_interpolation_goes_by_position_and_leaves_the_edges():
     values = {1: None, 2: 1.0, 3: None, 20: None, 21: 1.3, 22: None}
-    rows = frame("fund_navs", [("a", f"2024-01-{number:02d}", None, value) for number, value in values.items()])
+    rows = frame(
+        "fund_navs",
+        [("a", f"2024-01-{number:02d}", None, value) for number, value in values.items()],
+    )
     filled = series.fill_gaps(series.interpolate(rows, NAVS, "line"), NAVS, "step", backward=True)
     _, line, step = zip(*rows_of(filled, "nav_date", "line", "step"))
     assert line == pytest.approx((None, 1.0, 1.1, 1.2, 1.3, None))
@@ -100,16 +136,30 @@ def test_interpolation_goes_by_position_and_leaves_the_edges():
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join_agrees_with_a_search(strict):
     rng = random.Random(2)
-    left = [(i, rng.choice(["a", "b", "c", None]), rng.choice([None, *range(12)])) for i in range(80)]
-    right = [(key, at, rng.choice([None, at])) for key in ("a", "b", None) for at in rng.sample(range(12), 4)]
+    left = [
+        (i, rng.choice(["a", "b", "c", None]), rng.choice([None, *range(12)])) for i in range(80)
+    ]
+    right = [
+        (key, at, rng.choice([None, at]))
+        for key in ("a", "b", None)
+        for at in rng.sample(range(12), 4)
+    ]
 
     def search(key, at):
         if key is None or at is None:
             return None
-        offers = [(when, value) for other, when, value in right if other == key and when <= at - strict]
+        offers = [
+            (when, value) for other, when, value in right if other == key and when <= at - strict
+        ]
         return max(offers, default=(None, None))[1]
 
-    joined = series.asof_join(frame("i int, k string, at int", left), frame("k string, at int, v int", right), ["k"], "at", strict)
+    joined = series.asof_join(
+        frame("i int, k string, at int", left),
+        frame("k string, at int, v int", right),
+        ["k"],
+        "at",
+        strict,
+    )
     assert rows_of(joined) == [(*row, search(*row[1:])) for row in left]
 
 

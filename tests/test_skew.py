@@ -30,7 +30,9 @@ def test_a_spread_join_shares_out_a_hot_key(spark, lopsided, configure):
 
 def test_rows_are_numbered_across_tasks(lopsided, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = rows_of(skew.number_rows(lopsided, [F.desc_nulls_last("k"), "id"], "n"), "n", "k", "id")
+    numbered = rows_of(
+        skew.number_rows(lopsided, [F.desc_nulls_last("k"), "id"], "n"), "n", "k", "id"
+    )
     in_order = sorted(numbered, key=lambda row: (row[1] is None, -(row[1] or 0), row[2]))
     assert [row[0] for row in in_order] == list(range(1, 30_001))
 
@@ -39,10 +41,22 @@ def test_rows_are_numbered_across_tasks(lopsided, configure):
 def test_quantiles_are_exact_whether_or_not_a_group_fits_a_task(configure, values_per_task):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(4)
-    groups = {"big": rng.normal(size=2000), "lone": [3.0], "pair": [1.0, 2.0], "ties": rng.integers(4, size=301)}
-    rows = [(key, float(value)) for key, values in groups.items() for value in values] + [("big", None), ("none", None)]
+    groups = {
+        "big": rng.normal(size=2000),
+        "lone": [3.0],
+        "pair": [1.0, 2.0],
+        "ties": rng.integers(4, size=301),
+    }
+    rows = [(key, float(value)) for key, values in groups.items() for value in values] + [
+        ("big", None),
+        ("none", None),
+    ]
     levels = {"least": 0.0, "low": 0.05, "middle": 0.5, "greatest": 1.0}
-    found = rows_of(skew.exact_quantiles(frame("k string, v double", rows), ["k"], "v", levels, values_per_task))
+    found = rows_of(
+        skew.exact_quantiles(frame("k string, v double", rows), ["k"], "v", levels, values_per_task)
+    )
     assert [row[0] for row in found] == list(groups)
     for key, *quantiles in found:
-        assert quantiles == pytest.approx(np.quantile(groups[key], list(levels.values())), rel=1e-12)
+        assert quantiles == pytest.approx(
+            np.quantile(groups[key], list(levels.values())), rel=1e-12
+        )

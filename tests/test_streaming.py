@@ -29,7 +29,11 @@ def report(asked, nav_date, nav, hour=0):
 
 
 BATCHES = [
-    [report("2024-01-15", "2024-01-12", 1.3), report("2024-01-05", "2024-01-05", 9), report("2024-01-01", "1899-12-30", 9)],
+    [
+        report("2024-01-15", "2024-01-12", 1.3),
+        report("2024-01-05", "2024-01-05", 9),
+        report("2024-01-01", "1899-12-30", 9),
+    ],
     [report("2024-01-12", "2024-01-12", None), report("2024-01-12", "2024-01-12", 1.0, hour=1)],
     [report("2024-01-12", "2024-01-12", 1.2), report("2020-01-03", "2020-01-03", 0.5)],
 ]
@@ -39,7 +43,11 @@ BATCHES = [
 def test_the_earliest_report_wins_in_any_order_of_arrival(deliver, order):
     for batch in order:
         table = deliver(jobs.watch_feed, "nav_feed", BATCHES[batch])
-    assert rows_of(table) == [("a", "2020-01-03", 0.5, 0.5, 0), ("a", "2024-01-05", None, None, 2), ("a", "2024-01-12", 1.2, 1.2, 0)]
+    assert rows_of(table) == [
+        ("a", "2020-01-03", 0.5, 0.5, 0),
+        ("a", "2024-01-05", None, None, 2),
+        ("a", "2024-01-12", 1.2, 1.2, 0),
+    ]
 
 
 def test_a_batch_that_was_written_but_not_confirmed_is_not_doubled(deliver):
@@ -56,14 +64,32 @@ def test_a_batch_that_was_written_but_not_confirmed_is_not_doubled(deliver):
 
 
 def test_a_back_dated_nav_corrects_the_statistics(deliver):
-    early, late = [("a", "2024-02-02", 1, 1.0), ("a", "2024-08-02", 1, 1.1)], [("a", "2024-05-03", 1, 2.2)]
-    assert deliver(jobs.watch_statistics, "fund_navs", early).where("fund_id = 'a'").first().max_drawdown == 0
+    early, late = (
+        [("a", "2024-02-02", 1, 1.0), ("a", "2024-08-02", 1, 1.1)],
+        [("a", "2024-05-03", 1, 2.2)],
+    )
+    assert (
+        deliver(jobs.watch_statistics, "fund_navs", early)
+        .where("fund_id = 'a'")
+        .first()
+        .max_drawdown
+        == 0
+    )
     statistics = rows_of(deliver(jobs.watch_statistics, "fund_navs", late + early))
     assert statistics[0] == rows_of(fund_statistics(frame("fund_navs", early + late)))[0]
     assert statistics[0][4] == 0.5 and statistics[1] == ("b", *[None] * 5)
 
 
 def test_every_nav_gets_one_notice_across_restarts(deliver):
-    deliver(jobs.watch_notices, "fund_navs", [("a", "2024-01-05", 1, 1), ("b", "2024-01-05", 1, None)])
-    notices = deliver(jobs.watch_notices, "fund_navs", [("t", "2024-01-05", 1, 2), ("x", "2024-01-05", 1, 3)])
-    assert rows_of(notices.drop("nav_date")) == [("a", "Fund A", 1), ("b", None, None), ("t", "Tranche T", 2), ("x", None, 3)]
+    deliver(
+        jobs.watch_notices, "fund_navs", [("a", "2024-01-05", 1, 1), ("b", "2024-01-05", 1, None)]
+    )
+    notices = deliver(
+        jobs.watch_notices, "fund_navs", [("t", "2024-01-05", 1, 2), ("x", "2024-01-05", 1, 3)]
+    )
+    assert rows_of(notices.drop("nav_date")) == [
+        ("a", "Fund A", 1),
+        ("b", None, None),
+        ("t", "Tranche T", 2),
+        ("x", None, 3),
+    ]

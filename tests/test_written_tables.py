@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, frame, landed, rows_of, write_tables
 
 @pytest.fixture
 def store_of(spark, tmp_path):
-    return lambda **tables: Warehouse(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "written"))
+    return lambda **tables: Warehouse(
+        spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "written")
+    )
 
 
 def run(job, store, **options):
@@ -28,9 +30,15 @@ def test_bad_statements_and_lines_are_set_aside_with_a_reason(store_of):
         landed(3, "statement", "date,nav\n2024-01-05,1", "a", write_mode="append"),
         landed(4, "statement", "date,nav", "a", write_mode="remove_insert"),
     ]
-    store = store_of(landed_files=files, funds=[("a",), ("b",)], fund_navs=[("b", "2024-01-05", 1, 1)])
+    store = store_of(
+        landed_files=files, funds=[("a",), ("b",)], fund_navs=[("b", "2024-01-05", 1, 1)]
+    )
     run(uploads.nav_statement_import, store)
-    assert rows_of(store.read("rejected_files"), "file_id", "reason") == [(2, "no_subject"), (3, "unknown_mode"), (4, "no_valid_line")]
+    assert rows_of(store.read("rejected_files"), "file_id", "reason") == [
+        (2, "no_subject"),
+        (3, "unknown_mode"),
+        (4, "no_valid_line"),
+    ]
     assert rows_of(store.read("rejected_lines")) == [
         (1, 2, "superseded", "2024-01-05,1"),
         (1, 3, "bad_date", "soon,1"),
@@ -41,9 +49,18 @@ def test_bad_statements_and_lines_are_set_aside_with_a_reason(store_of):
 
 def test_unreadable_replies_are_set_aside(store_of):
     # The damaged replies are made up for the test.
-    bodies = ['{"2024-12-30": {"CLOSE": "1"}}', '{"2024-12-31": {"CLOSE": 1}}', '{"2024-12-31": {"CL', "{}"]
-    store = store_of(landed_files=[landed(number, "index_bars", body, "X") for number, body in enumerate(bodies)])
-    assert rows_of(run(market_loads.nightly_index_load, store)) == [("X", "2024-12-30", 1, None, True)]
+    bodies = [
+        '{"2024-12-30": {"CLOSE": "1"}}',
+        '{"2024-12-31": {"CLOSE": 1}}',
+        '{"2024-12-31": {"CL',
+        "{}",
+    ]
+    store = store_of(
+        landed_files=[landed(number, "index_bars", body, "X") for number, body in enumerate(bodies)]
+    )
+    assert rows_of(run(market_loads.nightly_index_load, store)) == [
+        ("X", "2024-12-30", 1, None, True)
+    ]
     assert rows_of(store.read("rejected_files"), "file_id") == [(1,), (2,)]
 
 
@@ -52,22 +69,31 @@ def test_the_nightly_stock_load_extends_the_factors_of_lagging_stocks(spark, sam
     stored = store.replace("stock_factors", stock_factors(store.read("security_daily"))).count()
     run(market_loads.nightly_stock_load, store)
     assert store.read("stock_factors").count() > stored
-    assert_same_rows(store.read("stock_factors").toArrow(), stock_factors(store.read("security_daily")).toArrow())
+    assert_same_rows(
+        store.read("stock_factors").toArrow(), stock_factors(store.read("security_daily")).toArrow()
+    )
 
 
 def test_a_ratio_backfill_changes_nothing_else(store_of):
     reply = json.dumps({f"2024-07-0{number}": {"EV_TO_EBITDA": "8"} for number in range(1, 6)})
-    bars = [("s", f"2024-07-0{number}", "stock", 10, 1, 1, 1, 1, ratio) for number, ratio in [(1, None), (3, 5), (4, None)]]
+    bars = [
+        ("s", f"2024-07-0{number}", "stock", 10, 1, 1, 1, 1, ratio)
+        for number, ratio in [(1, None), (3, 5), (4, None)]
+    ]
     store = store_of(security_daily=bars, landed_files=[landed(1, "stock_ratios", reply, "s")])
     before = store.read("security_daily").drop("ev_to_ebitda")
     run(market_loads.stock_ratio_backfill, store)
     assert rows_of(store.read("ratio_gaps")) == [("s", "2024-07-01", "2024-07-03")]
     assert rows_of(store.read("security_daily"), *before.columns) == rows_of(before)
-    assert [row[1] for row in rows_of(store.read("security_daily"), "trade_date", "ev_to_ebitda")] == [8, 8, None]
+    assert [
+        row[1] for row in rows_of(store.read("security_daily"), "trade_date", "ev_to_ebitda")
+    ] == [8, 8, None]
 
 
 def test_statistics_are_refreshed_only_for_newer_navs_unless_forced(store_of):
-    store = store_of(funds=[("a", "A"), ("b", "B")], fund_navs=[(fund, "2024-01-05", 1, 1) for fund in "abc"])
+    store = store_of(
+        funds=[("a", "A"), ("b", "B")], fund_navs=[(fund, "2024-01-05", 1, 1) for fund in "abc"]
+    )
     assert rows_of(run(fund_loads.fund_stats_refresh, store), "fund_id") == [("a",), ("b",)]
     store.append("fund_navs", frame("fund_navs", [("b", "2024-01-12", 1, 0.9)]))
     assert rows_of(run(fund_loads.fund_stats_refresh, store), "fund_id") == [("b",)]
@@ -76,21 +102,47 @@ def test_statistics_are_refreshed_only_for_newer_navs_unless_forced(store_of):
 
 
 def test_manager_ids_are_filled_only_where_they_are_missing(store_of):
-    firms = {"a": ("Old", 5), "b": ("Old", 3), "c": ("Old", None), "d": ("New", None), "e": ("M*", 9), "f": ("M*", None)}
-    store = store_of(funds=[{"fund_id": fund, "manager": name, "manager_id": number} for fund, (name, number) in firms.items()])
+    firms = {
+        "a": ("Old", 5),
+        "b": ("Old", 3),
+        "c": ("Old", None),
+        "d": ("New", None),
+        "e": ("M*", 9),
+        "f": ("M*", None),
+    }
+    store = store_of(
+        funds=[
+            {"fund_id": fund, "manager": name, "manager_id": number}
+            for fund, (name, number) in firms.items()
+        ]
+    )
     run(fund_loads.manager_sync, store)
-    assert dict(rows_of(store.read("funds"), "fund_id", "manager_id")) == {"a": 5, "b": 3, "c": 3, "d": 10, "e": 9, "f": None}
-    assert rows_of(store.read("managers"), "manager", "manager_id", "review_status") == [("New", 10, 0), ("Old", 3, None)]
+    assert dict(rows_of(store.read("funds"), "fund_id", "manager_id")) == {
+        "a": 5,
+        "b": 3,
+        "c": 3,
+        "d": 10,
+        "e": 9,
+        "f": None,
+    }
+    assert rows_of(store.read("managers"), "manager", "manager_id", "review_status") == [
+        ("New", 10, 0),
+        ("Old", 3, None),
+    ]
 
 
 def test_a_retraction_reaches_both_tables(store_of):
     store = store_of(
-        tranches=[{"tranche_id": "t", "fund_id": "a", "start_date": "2024-01-05", "shares_confirmed": 10}],
+        tranches=[
+            {"tranche_id": "t", "fund_id": "a", "start_date": "2024-01-05", "shares_confirmed": 10}
+        ],
         fund_navs=[("a", "2024-01-05", 1, 2, 0), ("a", "2024-01-12", 1.5, 3, 0)],
         landed_files=[landed(1, "retraction", "wrong", "a", business_date="2024-01-05")],
     )
     run(valuation.tranche_nav_posting, store)
-    assert rows_of(run(valuation.tranche_nav_retraction, store)) == [("t", "2024-01-12", 1.5, 10, 15)]
+    assert rows_of(run(valuation.tranche_nav_retraction, store)) == [
+        ("t", "2024-01-12", 1.5, 10, 15)
+    ]
     assert rows_of(store.read("fund_navs"), "fund_id", "nav_date", "nav_acc", "source_mark") == [
         ("a", "2024-01-05", 2, 0),
         ("a", "2024-01-12", 3, 0),
@@ -105,7 +157,10 @@ def test_a_look_through_replaces_only_its_portfolios_rows(store_of):
         strategy_mix=[("a", "2024-01-01", "cta", 80), ("p", "2020-01-01", "macro", 100)],
     )
     run(portfolios.strategy_lookthrough, store)
-    assert rows_of(store.read("strategy_mix")) == [("a", "2024-01-01", "cta", 80), ("p", "2024-01-05", "cta", 80)]
+    assert rows_of(store.read("strategy_mix")) == [
+        ("a", "2024-01-01", "cta", 80),
+        ("p", "2024-01-05", "cta", 80),
+    ]
 
 
 def test_files_land_once_from_a_folder_in_any_encoding(store_of, tmp_path):
@@ -115,5 +170,10 @@ def test_files_land_once_from_a_folder_in_any_encoding(store_of, tmp_path):
     (folder / "notes.txt").write_text("no number")
     store = store_of()
     for expected in (1, 0):
-        assert run(maintenance.land_files, store, folder=str(tmp_path / "landing"), encoding="GBK").count() == expected
+        assert (
+            run(
+                maintenance.land_files, store, folder=str(tmp_path / "landing"), encoding="GBK"
+            ).count()
+            == expected
+        )
     assert rows_of(run(uploads.nav_statement_import, store)) == [("a", "2024-01-05", 1.5, 1.5, 2)]
