@@ -74,6 +74,11 @@ def settled_sum(value: ColumnOrName) -> Column:
     return F.round(or_zero(F.sum(value)), SETTLED_DECIMALS)
 
 
+def array_sum(values: str) -> str:
+    """SQL for the sum of an array of doubles, taken in the array's order."""
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
+
+
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation over the rows with both values; null if one is constant."""
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fundloom.functions import named
 from fundloom.functions.dates import within
 from fundloom.functions.numeric import or_zero
-from fundloom.operators.series import WEEKLY_NAVS, Series, weekly_points
-from fundloom.operators.skew import spread_join
+from fundloom.operators.series import WEEKLY_NAVS, Series, of_funds, weekly_points
+from fundloom.operators.skew import fan_out_join, spread_join
+from fundloom.session import reusable
 
 COPULA_HISTORY_DAYS = 365
 
@@ -36,9 +37,8 @@ def common_week_returns(
     Members with fewer than ``min_points`` weekly points drop out before the weeks are chosen.
     ``fund_count`` is the number that remain.
     """
-    held = navs.join(members.select("fund_id").distinct(), "fund_id", "left_semi")
     weekly = (
-        weekly_points(held)
+        weekly_points(of_funds(navs, members))
         .withColumns(
             {
                 "points": F.count("*").over(WEEKLY_NAVS.whole),
@@ -47,7 +47,7 @@ def common_week_returns(
         )
         .where(f"points >= {min_points}")
     )
-    observed = spread_join(members.select(key, "fund_id"), weekly, ["fund_id"], [key])
+    observed = reusable(fan_out_join(members.select(key, "fund_id"), weekly, ["fund_id"], [key]))
 
     # Every member has exactly one first point, so counting those counts the members.
     common = (

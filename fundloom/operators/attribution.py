@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import named
-from fundloom.functions.numeric import correlation, or_zero, settled_sum
+from fundloom.functions.numeric import array_sum, correlation, or_zero, settled_sum
 from fundloom.functions.text import translate
 from fundloom.kernels.regression import ordinary_least_squares
-from fundloom.operators.series import NAVS, Series, points
-from fundloom.operators.skew import exact_quantiles, spread_join
+from fundloom.operators.series import NAVS, Series, on_dates_of, points
+from fundloom.operators.skew import exact_quantiles
 from fundloom.operators.tasks import expand_rows
 from fundloom.settings import FUTURES_INDICES, INDUSTRY_PREFIX, MARKET_INDEX
 
@@ -33,14 +33,19 @@ MIN_LINE_WEIGHT = 0.002
 # Days on which the long book is lighter than this say too little about its style.
 MIN_LONG_WEIGHT = 0.3
 
+# Industry bets that agree to this many decimals are tied.
+_RANK_DECIMALS = 10
+
 _DAYS = Series(("fund_id",), "nav_date", "assets")
 
 
-def on_analysis_days(rows: DataFrame, navs: DataFrame, index_daily: DataFrame) -> DataFrame:
-    """The rows dated on a trading day on which their fund has a positive NAV, with ``nav_acc``."""
-    trading_days = F.broadcast(index_daily.selectExpr("trade_date AS nav_date").distinct())
-    priced = points(navs).select(*DAY, "nav_acc").join(trading_days, "nav_date", "left_semi")
-    return rows.join(priced, DAY)
+def priced_days(positions: DataFrame, navs: DataFrame, index_daily: DataFrame) -> DataFrame:
+    """Each fund's positive ``nav_acc`` on the trading days that position statements cover.
+
+    Joining a fund's daily rows to these leaves its analysis days.
+    """
+    covered = on_dates_of(index_daily.selectExpr("trade_date AS nav_date"), positions, "nav_date")
+    return on_dates_of(points(navs).select(*DAY, "nav_acc"), covered, "nav_date")
 
 
 def _of_type(column: str, *sec_types: int) -> str:
@@ -82,18 +87,17 @@ def style_exposure(positions: DataFrame, bars: DataFrame) -> DataFrame:
 
 def industry_books(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per fund and day, with its weight per industry (``longs``) and hedged index."""
+
+    def weights_by(code: str) -> str:
+        return f"map_from_entries(collect_list(nvl2({code}, struct({code}, weight), NULL)))"
+
     hedged_index = translate(F.expr(_of_type("left(sec_id, 2)", HEDGE)), FUTURES_INDICES)
     return (
         _with_bar_column(positions, bars, "industry")
         .groupBy(*DAY, *named(industry=_of_type("industry", LONG), index_id=hedged_index))
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*DAY)
-        .agg(
-            *named(
-                longs="map_from_entries(collect_list(nvl2(industry, struct(industry, weight), NULL)))",
-                hedges="map_from_entries(collect_list(nvl2(index_id, struct(index_id, weight), NULL)))",
-            )
-        )
+        .agg(*named(longs=weights_by("industry"), hedges=weights_by("index_id")))
     )
 
 
@@ -136,8 +140,8 @@ def industry_contribution(
     returns = index_daily.where(F.col("index_id").startswith(INDUSTRY_PREFIX)).selectExpr(
         "index_id AS industry", "trade_date AS nav_date", "day_return"
     )
-    bet = f"""struct({1 if smallest_first else -1} * rint(abs(net_exposure) * 1e10) AS rank, industry,
-        net_exposure * coalesce(day_return, 0) AS gain)"""
+    rank = f"{1 if smallest_first else -1} * rint(abs(net_exposure) * 1e{_RANK_DECIMALS})"
+    bet = f"struct({rank} AS rank, industry, net_exposure * coalesce(day_return, 0) AS gain)"
     return (
         exposure.join(returns, ["industry", "nav_date"], "left")
         .groupBy(*DAY)
@@ -145,7 +149,7 @@ def industry_contribution(
         .selectExpr(
             *DAY,
             "bets.industry AS top_industries",
-            "aggregate(bets, 0D, (total, bet) -> total + bet.gain) AS contribution",
+            f"{array_sum('bets.gain')} AS contribution",
         )
     )
 
@@ -163,7 +167,7 @@ def book_values(positions: DataFrame) -> DataFrame:
 
 def long_book_returns(values: DataFrame) -> DataFrame:
     """From ``book_values``: the change in assets that the hedges don't explain, over the assets."""
-    order = _DAYS.in_order
+    order, growth = _DAYS.in_order, "if(day_no = 1, 0, assets - previous)"
     return (
         values.withColumn("assets", _DAYS.carried())
         .select(
@@ -179,7 +183,7 @@ def long_book_returns(values: DataFrame) -> DataFrame:
             *DAY,
             "assets",
             "hedge_profit",
-            "try_divide(if(day_no = 1, 0, assets - previous) - hedge_profit, assets) AS long_return",
+            f"try_divide({growth} - hedge_profit, assets) AS long_return",
         )
     )
 
@@ -231,7 +235,7 @@ def style_residuals(days: DataFrame, regression: DataFrame) -> DataFrame:
 def exposure_correlations(
     days: DataFrame, index_daily: DataFrame, index_id: str = MARKET_INDEX
 ) -> DataFrame:
-    """How each fund's net exposure on its analysis days moves with its own and the market's return."""
+    """How each fund's daily net exposure moves with its own and with the market's return."""
     market = index_daily.where(F.col("index_id") == index_id).selectExpr(
         "trade_date AS nav_date", "day_return"
     )

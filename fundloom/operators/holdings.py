@@ -14,6 +14,7 @@ from fundloom.functions.dates import OPEN_END
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.series import Series
 from fundloom.operators.skew import spread_join
+from fundloom.session import reusable
 from fundloom.settings import CASH
 
 SNAPSHOT_KEY = ["portfolio_id", "rebalance_date"]
@@ -129,7 +130,7 @@ def fund_weights(holdings: DataFrame, tranches: DataFrame) -> DataFrame:
 
     Cash and unknown tranches are left out of all sums. The weight is null if the total is 0.
     """
-    amounts = (
+    amounts = reusable(
         with_funds(snapshot_lines(holdings), tranches)
         .groupBy(*SNAPSHOT_KEY, "fund_id")
         .agg(F.expr("coalesce(sum(amount), 0) AS amount"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fundloom.functions import named
 from fundloom.functions.dates import OPEN_END
 from fundloom.operators.merge import without_keys
-from fundloom.operators.skew import spread_join
+from fundloom.operators.skew import fan_out_join, spread_join
+from fundloom.session import reusable
 
 
 def mix_timeline(mixes: DataFrame, funds: DataFrame, tranches: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def mix_timeline(mixes: DataFrame, funds: DataFrame, tranches: DataFrame) -> Dat
     lists = mixes.groupBy("fund_id", "mix_date").agg(
         F.expr("sort_array(collect_list(struct(strategy, pct))) AS mix")
     )
-    timeline = spread_join(of_funds.unionByName(of_tranches), lists, ["fund_id"], ["code"])
+    timeline = fan_out_join(of_funds.unionByName(of_tranches), lists, ["fund_id"], ["code"])
     return timeline.select("code", "mix_date", "fund_id", "mix")
 
 
@@ -56,7 +57,7 @@ def portfolio_mixes(weights: DataFrame, mixes: DataFrame) -> DataFrame:
     It is stated on every rebalance date and on every date a fund it ever holds reports, for every
     strategy those funds ever list. Dates that total 0 are left out.
     """
-    grids = _grids(weights, mixes)
+    grids = reusable(_grids(weights, mixes))
     in_force = grids.selectExpr(
         "portfolio_id",
         "dates",
@@ -73,7 +74,7 @@ def portfolio_mixes(weights: DataFrame, mixes: DataFrame) -> DataFrame:
     )
     dated = spread_join(held, in_force, ["portfolio_id", "rebalance_date"], ["fund_id"])
     parts = (
-        spread_join(dated, share_periods(mixes), ["fund_id"], ["portfolio_id", "rebalance_date"])
+        fan_out_join(dated, share_periods(mixes), ["fund_id"], ["portfolio_id", "rebalance_date"])
         .where("share_from <= element_at(dates, -1) AND share_until > rebalance_date")
         .selectExpr(
             "portfolio_id",
@@ -96,9 +97,9 @@ def portfolio_mixes(weights: DataFrame, mixes: DataFrame) -> DataFrame:
 
 
 def _grids(weights: DataFrame, mixes: DataFrame) -> DataFrame:
-    """One row per portfolio with its sorted ``rebalances`` and ``dates``, and its ``strategies``."""
+    """Each portfolio's sorted ``rebalances`` and ``dates``, and its ``strategies``."""
     ever_held = weights.select("portfolio_id", "fund_id").distinct()
-    reports = spread_join(ever_held, mixes, ["fund_id"], ["portfolio_id"])
+    reports = fan_out_join(ever_held, mixes, ["fund_id"], ["portfolio_id"])
     events = reports.select("portfolio_id", "mix_date", "strategy").unionByName(
         weights.select("portfolio_id", "rebalance_date"), allowMissingColumns=True
     )

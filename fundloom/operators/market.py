@@ -11,6 +11,7 @@ from fundloom.functions.dates import known_date
 from fundloom.functions.text import leading_number, product_root, translate
 from fundloom.operators.merge import first_per_key, upsert
 from fundloom.operators.skew import spread_join
+from fundloom.session import reusable
 from fundloom.settings import FUTURES_INDICES
 
 DIVIDEND_AMOUNTS = ("cash_before_tax", "cash_after_tax", "stock_ratio")
@@ -85,8 +86,8 @@ def while_listed(rows: DataFrame, stocks: DataFrame, date: str) -> DataFrame:
 def paid_dividends(reported: DataFrame, stocks: DataFrame) -> DataFrame:
     """The distinct dividends that went ahead, of stocks listed on their ``report_date``."""
     records = reported.select("sec_id", *DIVIDEND_AMOUNTS, *DIVIDEND_DATES, "report_date")
-    paid = records.dropna("all", subset=_PAYOUT_DATES)
-    return while_listed(paid.distinct(), stocks, "report_date").drop("report_date").distinct()
+    paid = reusable(records.distinct()).dropna("all", subset=_PAYOUT_DATES)
+    return while_listed(paid, stocks, "report_date").drop("report_date").distinct()
 
 
 def best_quotes(wanted: DataFrame, **sources: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import UNKNOWN_DATE
 from fundloom.functions.numeric import positive
 from fundloom.operators.merge import first_per_key, last_clearing, last_per_key, without_keys
-from fundloom.operators.series import NAVS
+from fundloom.operators.series import NAVS, on_dates_of
+from fundloom.session import reusable
 
 NAV_KEY = ["fund_id", "nav_date"]
 NAV_COLUMNS = ("fund_id", "nav_date", "nav", "nav_acc", "source_mark")
@@ -48,7 +49,8 @@ def first_reports(feed: DataFrame) -> DataFrame:
 
 def unseen_navs(feed: DataFrame, navs: DataFrame) -> DataFrame:
     """The feed's NAVs that the NAV table lacks. A stored row blocks its key whatever it holds."""
-    return without_keys(first_reports(feed), navs, NAV_KEY).select(*NAV_COLUMNS)
+    stored = on_dates_of(navs, feed, "nav_date")
+    return without_keys(first_reports(feed), stored, NAV_KEY).select(*NAV_COLUMNS)
 
 
 def winning_reports(reports: DataFrame, navs: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def winning_reports(reports: DataFrame, navs: DataFrame) -> DataFrame:
 
     Stored rows without a ``feed_trade_date`` weren't streamed and are never displaced.
     """
-    stored = navs.select(*NAV_KEY, _precedence().alias("_stored"))
+    stored = on_dates_of(navs, reports, "nav_date").select(*NAV_KEY, _precedence().alias("_stored"))
     displaces = F.isnotnull("_stored.feed_trade_date") & (_precedence() < F.col("_stored"))
     return (
         reports.join(stored, NAV_KEY, "left").where(F.isnull("_stored") | displaces).drop("_stored")
@@ -65,24 +67,29 @@ def winning_reports(reports: DataFrame, navs: DataFrame) -> DataFrame:
 
 def upload_changes(
     stored: DataFrame, incoming: DataFrame, clearings: DataFrame, *order: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows to upsert and the keys to delete, as if files were applied in ``file_id`` order.
+) -> DataFrame:
+    """The rows to upsert and, as ``is_cleared``, to delete, as if files were applied in turn.
 
-    A file first makes its ``clearings`` (see ``merge.last_clearing``) and then upserts its
-    ``incoming`` rows, of which the greatest in ``order`` wins a key.
+    In ``file_id`` order, a file makes its ``clearings`` (see ``merge.last_clearing``) and then
+    upserts its ``incoming`` rows, of which the greatest in ``order`` wins a key.
     """
+    clearings = reusable(clearings)
+    exposed = stored.select(*NAV_KEY).join(clearings.select("fund_id").distinct(), "fund_id")
     candidates = incoming.select(*NAV_KEY, "nav", "nav_acc", "file_id", *order)
-    latest = last_per_key(candidates, NAV_KEY, "file_id", *order)
-    surviving = (
+    everything = candidates.unionByName(exposed, allowMissingColumns=True)
+    latest = last_per_key(everything, NAV_KEY, "file_id", *order)
+    is_cleared = "cleared_by IS NOT NULL AND (file_id IS NULL OR file_id < cleared_by)"
+    return (
         last_clearing(latest, clearings, *NAV_KEY)
-        .where("cleared_by IS NULL OR cleared_by <= file_id")
-        .select(*NAV_KEY, "nav", "nav_acc")
-    )
-    touched = stored.select(*NAV_KEY).join(
-        clearings.select("fund_id").distinct(), "fund_id", "left_semi"
+        .where("file_id IS NOT NULL OR cleared_by IS NOT NULL")
+        .selectExpr(*NAV_KEY, "nav", "nav_acc", f"{is_cleared} AS is_cleared")
     )
-    cleared = last_clearing(touched, clearings, *NAV_KEY).where("cleared_by IS NOT NULL")
-    return surviving, cleared.select(*NAV_KEY)
+
+
+def with_replaced(rows: DataFrame, navs: DataFrame) -> DataFrame:
+    """Add ``replaced``: whether the NAV table already has the row's fund and date."""
+    stored = on_dates_of(navs, rows, "nav_date").selectExpr(*NAV_KEY, "true AS replaced")
+    return rows.join(stored, NAV_KEY, "left").fillna({"replaced": False})
 
 
 def repair_unit_breaks(navs: DataFrame, cut_dates: Sequence[date] = ()) -> DataFrame:

@@ -54,7 +54,7 @@ def performance_statistics(
                 downside_vol=f"stddev_samp(gain) FILTER (WHERE gain < 0) * {scale}D",
                 max_drawdown=f"min({value} / peak - 1)",
                 peaks=f"count_if({value} = peak)",
-                longest_gap=f"max(position - last_peak - 1) FILTER (WHERE {value} = peak OR is_last)",
+                longest_gap=f"max(since_peak - 1) FILTER (WHERE {value} = peak OR is_last)",
                 mean_gain="avg(gain) FILTER (WHERE gain > 0)",
                 mean_loss="-avg(gain) FILTER (WHERE gain < 0)",
                 win_ratio="count_if(gain >= 0) / count(*)",
@@ -116,11 +116,12 @@ def _periods(rows: DataFrame, series: Series) -> DataFrame:
     )
     month_end = F.expr(f"if(trunc(next_date, 'MM') <=> trunc({series.date}, 'MM'), NULL, {value})")
     month_base = F.coalesce(F.last(month_end, ignorenulls=True).over(before), "opening")
+    last_peak = F.expr(f"max(if({value} = peak, position, NULL))").over(before)
     return marked.select(
         "*",
         *named(
             is_last="next_date IS NULL",
-            last_peak=F.expr(f"max(if({value} = peak, position, NULL))").over(before),
+            since_peak=F.col("position") - last_peak,
             month_gain=change(month_end, month_base),
         ),
     )

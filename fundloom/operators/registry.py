@@ -15,8 +15,8 @@ from fundloom.functions.dates import known_date
 from fundloom.functions.text import contains_term, translate
 from fundloom.operators.holdings import latest_snapshot, with_funds
 from fundloom.operators.merge import without_keys
-from fundloom.operators.skew import number_rows, spread_join
-from fundloom.session import materialize
+from fundloom.operators.skew import fan_out_join, number_rows, spread_join
+from fundloom.session import materialize, reusable
 from fundloom.settings import CASH, STRATEGY_LABELS
 
 # A fund is active while its latest NAV is younger than this.
@@ -169,9 +169,8 @@ def entitlements(funds: DataFrame, holdings: DataFrame, tranches: DataFrame) ->
     ever_held = holdings.where(not_cash).selectExpr("portfolio_id", "tranche_id AS code")
     behind = with_funds(latest_snapshot(holdings).where(not_cash), tranches)
     codes = granted.union(ever_held).union(behind.select("portfolio_id", "fund_id")).distinct()
-    return (
-        spread_join(codes, grants, ["portfolio_id"], ["code"]).select("user_id", "code").distinct()
-    )
+    opened = fan_out_join(reusable(codes), grants, ["portfolio_id"], ["code"])
+    return opened.select("user_id", "code").distinct()
 
 
 def visible_to(rows: DataFrame, code: str, rights: DataFrame, user_id: str) -> DataFrame:

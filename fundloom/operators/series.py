@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import ColumnOrName, named
 from fundloom.functions.dates import week_friday
 from fundloom.functions.numeric import change, or_zero
+from fundloom.operators.skew import spread_join
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,11 @@ def points(rows: DataFrame, series: Series = NAVS) -> DataFrame:
     return rows.where(f"{series.value} > 0")
 
 
+def of_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:
+    """The rows of the funds that occur in ``funds``, however often they do."""
+    return rows.join(funds.select("fund_id").distinct(), "fund_id", "left_semi")
+
+
 def weekly_last(rows: DataFrame, series: Series) -> DataFrame:
     """The last row of every Monday-Sunday week, with that week's Friday added as ``week_date``."""
     week = week_friday(series.date)
@@ -131,11 +137,19 @@ def last_dates(rows: DataFrame, key: str, date: str) -> DataFrame:
 
 
 def after_last_date(rows: DataFrame, stored: DataFrame, key: str, date: str) -> DataFrame:
-    """The rows dated after their series' ``last_date`` in ``stored``, which is null for a new one."""
-    marked = rows.join(last_dates(stored, key, date), key, "left")
+    """The rows dated after their series' ``last_date`` in ``stored``; a new series has none."""
+    marked = spread_join(rows, last_dates(stored, key, date), [key], rows.columns, "left")
     return marked.where(f"last_date IS NULL OR {date} > last_date")
 
 
+def on_dates_of(rows: DataFrame, others: DataFrame, date: str) -> DataFrame:
+    """The rows whose date occurs in ``others``. This thins out a long history before a shuffle.
+
+    The calendar bounds the distinct dates, so they are broadcast.
+    """
+    return rows.join(F.broadcast(others.select(date).distinct()), date, "left_semi")
+
+
 def latest_rows(rows: DataFrame, series: Series, count: int | None) -> DataFrame:
     """The ``count`` latest rows of each series, or all, numbered by ``recency`` from 1."""
     numbered = rows.withColumn("recency", F.row_number().over(series.newest_first))

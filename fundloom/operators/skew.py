@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions import ColumnOrName, named
-from fundloom.session import materialize
+from fundloom.session import fits_broadcast, materialize, reads_little
 
 # At most this many keys are salted, which bounds their broadcast. Any further key has under a
 # ten-thousandth of the rows and is joined as it is.
@@ -45,36 +44,45 @@ def spread_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An equi-join in which a few keys may own most rows of ``many``.
+    """A lookup in ``other`` for the rows of ``many``, of which a few keys may own most.
 
-    The rows of a hot key are cut into slices by a hash of ``spread_by``, and the matching rows of
-    ``other`` are copied to each slice. This covers what adaptive execution can't split: joins to
-    an aggregate, and joins whose output is much larger than their input. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    Adaptive execution can't split a hot key when the other side is an aggregate, so unless a side
+    is small, hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
-    if _reads_little(many):
-        return many.join(other, keys, how)
+    if reads_little(many) or fits_broadcast(other):
+        return many.join(other, list(keys), how)
+    sliced, copied = _salted(many, other, list(keys), spread_by)
+    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def fan_out_join(
+    many: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join in which each row of ``many`` meets a whole series in ``other``.
+
+    Hot keys are salted, and the tasks aren't merged, since their output far exceeds their input.
+    """
+    if reads_little(many):
+        return many.join(other, list(keys))
+    sliced, copied = _salted(many, other, list(keys), spread_by)
+    keys = [*keys, "_slice"]
+    return spread(sliced, *keys).join(spread(copied, *keys), keys).drop("_slice")
+
+
+def _salted(
+    many: DataFrame, other: DataFrame, keys: list[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the hot keys of ``many`` into slices by ``spread_by``, and copy ``other`` to each."""
     slices = f"int(least(ceil(count / {ROWS_PER_SLICE}), {4 * task_count(many)})) AS _slices"
     counts = many.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
-    hot = F.broadcast(
-        counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).selectExpr(*keys, slices)
-    )
-    sliced = many.join(hot, keys, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")).cast("int")
-    )
-    copied = other.join(hot, keys, "left").withColumn(
-        "_slice", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    hottest = counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(hottest.selectExpr(*keys, slices))
+    own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")).cast("int")
+    every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return (
+        many.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices"),
+        other.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices"),
     )
-    joined = sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is small enough that Spark would broadcast it."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
 
 
 def running_total(
@@ -118,9 +126,9 @@ def exact_quantiles(
     if large.isEmpty():
         return _quantiles_in_memory(values, keys, value, levels)
     large = materialize(large)
-    return _quantiles_in_memory(values.join(large, keys, "left_anti"), keys, value, levels).unionByName(
-        _quantiles_by_rank(values.join(large, keys, "left_semi"), keys, value, levels)
-    )
+    of_small = _quantiles_in_memory(values.join(large, keys, "left_anti"), keys, value, levels)
+    of_large = _quantiles_by_rank(values.join(large, keys, "left_semi"), keys, value, levels)
+    return of_small.unionByName(of_large)
 
 
 def _quantiles_in_memory(values, keys, value, levels) -> DataFrame:

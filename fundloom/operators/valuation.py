@@ -19,7 +19,8 @@ from fundloom.operators.holdings import SNAPSHOT_KEY, snapshot_lines, snapshots
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.navs import UPLOADED
 from fundloom.operators.series import Series, asof_join
-from fundloom.operators.skew import spread_join
+from fundloom.operators.skew import fan_out_join, spread_join
+from fundloom.session import reusable
 from fundloom.settings import CASH
 
 FEES = ("manage_fee", "custodian_fee", "admin_fee", "storage_fee")
@@ -65,7 +66,7 @@ def tranche_postings(tranches: DataFrame, navs: DataFrame) -> DataFrame:
     based = spread_join(terms, openings, ["fund_id", "start_date"], ["tranche_id"], "left")
     entered = "array_max(filter(entries, entry -> entry.entry_date <= nav_date)).shares"
     return (
-        spread_join(based, navs, ["fund_id"], ["tranche_id"])
+        fan_out_join(reusable(based), navs, ["fund_id"], ["tranche_id"])
         .where("nav_date >= start_date AND (end_date IS NULL OR nav_date <= end_date)")
         .selectExpr(
             "tranche_id",
@@ -94,7 +95,7 @@ def retracted_postings(requests: DataFrame, tranches: DataFrame) -> DataFrame:
     """The ``(tranche_id, nav_date)`` that requests ``(fund_id, nav_date)`` withdraw."""
     withdrawn = requests.select("fund_id", "nav_date").dropna().distinct()
     codes = tranches.select("tranche_id", "fund_id")
-    return spread_join(codes, withdrawn, ["fund_id"], ["tranche_id"]).drop("fund_id")
+    return fan_out_join(codes, withdrawn, ["fund_id"], ["tranche_id"]).drop("fund_id")
 
 
 def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     shuffled, each as a change of value, and a running sum turns the changes back into levels.
     """
     dates = snapshots(holdings)
-    held = snapshot_lines(holdings).where(F.col("tranche_id") != CASH)
+    held = reusable(snapshot_lines(holdings).where(F.col("tranche_id") != CASH))
     trades = (
         spread_join(held, dates, SNAPSHOT_KEY, ["tranche_id"])
         .selectExpr(*_HELD.keys, "stack(2, rebalance_date, 1, next_date, -1) AS (nav_date, bought)")
@@ -113,7 +114,7 @@ def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     values = postings.selectExpr(
         "tranche_id", "nav_date", f"CAST(coalesce(market_value, 0) AS {_MONEY}) AS value"
     )
-    repricings = spread_join(
+    repricings = fan_out_join(
         held.select(*_HELD.keys).distinct(), values, ["tranche_id"], ["portfolio_id"]
     )
     changes = (

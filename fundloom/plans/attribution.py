@@ -79,7 +79,8 @@ def style_regression(
 
 
 def _on_analysis_days(store: Warehouse, rows: DataFrame) -> DataFrame:
-    return attribution.on_analysis_days(rows, store.read("fund_navs"), store.read("index_daily"))
+    tables = map(store.read, ("positions", "fund_navs", "index_daily"))
+    return rows.join(attribution.priced_days(*tables), DAY)
 
 
 def _styles(store: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ def fund_search_pages(
     page_size: int = 10,
     page_no: int | None = None,
 ) -> DataFrame:
-    """The funds that match a search term, newest first, cut into pages; or just page ``page_no``."""
+    """The funds that match a search term, newest first, in pages; or just page ``page_no``."""
     funds = Warehouse(spark, data_dir, warehouse_dir).read("funds")
     matches = registry.search(funds, SEARCHED_COLUMNS, term).select(
         "fund_id", "fund_name", "inception_date"
@@ -67,7 +67,7 @@ def manager_pools(
     *,
     review_status: int | None = None,
 ) -> DataFrame:
-    """The registered firms of each review pool, or of one, with its size and their in-house funds."""
+    """The registered firms of each review pool, with its size and their in-house funds."""
     return registry.review_pools(
         Warehouse(spark, data_dir, warehouse_dir).read("funds"), review_status
     )

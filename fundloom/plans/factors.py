@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundloom.operators import factors
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.holdings import scheme_members
-from fundloom.operators.skew import spread_join
+from fundloom.operators.skew import fan_out_join
 from fundloom.plans import steps
 from fundloom.session import materialize
 from fundloom.settings import RUN_DATE
@@ -73,7 +73,7 @@ def fund_exposure_history(
     *,
     periods: int = factors.EXPOSURE_PERIODS,
 ) -> DataFrame:
-    """Each fund's factor exposures in its latest periods, from the stocks whose return matches its own."""
+    """Each fund's latest factor exposures, from the stocks whose return matches its own."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     tables = map(store.read, ("fund_navs", "security_daily", "index_daily"))
     return factors.exposure_history(*tables, periods=periods)
@@ -86,6 +86,5 @@ def scheme_factor_exposures(
     store = Warehouse(spark, data_dir, warehouse_dir)
     members = scheme_members(store.read("schemes")).drop("amount")
     exposures = steps.exposures_of(store, members)
-    return spread_join(members, exposures, ["fund_id"], ["scheme_id"]).select(
-        "scheme_id", *exposures.columns
-    )
+    history = fan_out_join(members, exposures, ["fund_id"], ["scheme_id"])
+    return history.select("scheme_id", *exposures.columns)

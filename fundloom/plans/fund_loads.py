@@ -12,6 +12,7 @@ from fundloom.operators import performance, registry
 from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, dated_feed, unseen_navs
 from fundloom.operators.series import WEEKLY_NAVS, weekly_points
 from fundloom.plans import steps
+from fundloom.session import reusable
 from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ def fund_registration(
 def feed_promotion(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed's first report of every NAV that the NAV table lacks, and return those rows."""
+    """Append and return the feed's first report of every NAV that the NAV table lacks."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     unseen = unseen_navs(store.read("nav_feed"), store.read("fund_navs"))
     return store.append("fund_navs", unseen).select(*NAV_COLUMNS)
@@ -99,7 +100,7 @@ def fund_stats_refresh(
     store = Warehouse(spark, data_dir, warehouse_dir)
     funds = store.read("funds")
     due = funds if force else performance.stale_funds(funds, store.read("fund_navs"))
-    return steps.refresh_statistics(store, due)
+    return steps.refresh_statistics(store, reusable(due.select("fund_id")))
 
 
 def drawdown_update(

@@ -14,10 +14,10 @@ from fundloom.functions.dates import UNKNOWN_DATE
 from fundloom.operators import coverage, factors, market
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.market import of_kind
-from fundloom.operators.merge import without_keys
+from fundloom.operators.merge import patched_rows, without_keys
 from fundloom.operators.series import after_last_date
 from fundloom.plans import steps
-from fundloom.session import materialize
+from fundloom.session import materialize, reusable
 from fundloom.settings import MARKET_ZONE, RUN_DATE
 from fundloom.sources import replies, scores
 from fundloom.sources.replies import day, number, text
@@ -66,7 +66,7 @@ def nightly_stock_load(
 def nightly_futures_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Append every registered contract's missing bars up to its last trading date, and return them."""
+    """Append and return every registered contract's missing bars up to its last trading date."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = steps.screen_replies(store, "contract_bars")
     contracts = of_kind(store.read("securities"), "future")
@@ -163,17 +163,16 @@ def stock_ratio_backfill(
     offered = _offered_bars(
         files, "stock_ratios", "sec_id", {column: STOCK_FIELDS[column]}
     ).dropna()
-    patches = replies.newest(coverage.bars_in_ranges(offered, gaps), *BAR_KEY)
-    patched = store.patch("security_daily", patches.join(bars, list(BAR_KEY), "left_semi"))
-    return bars.join(patched.selectExpr(*BAR_KEY, f"{column} AS patch"), list(BAR_KEY), "left").selectExpr(
-        *BAR_KEY, f"coalesce(patch, {column}) AS {column}", "patch IS NOT NULL AS patched"
-    )
+    patches = reusable(coverage.bars_in_ranges(replies.newest(offered, *BAR_KEY), gaps))
+    written = store.merge("security_daily", patched_rows(bars, patches, BAR_KEY))
+    kept = without_keys(bars, written, BAR_KEY).selectExpr(*BAR_KEY, column, "false AS patched")
+    return kept.union(written.selectExpr(*BAR_KEY, column, "true"))
 
 
 def dividend_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the dividend table from the records of stocks that were listed on each report date."""
+    """Rebuild the dividend table from the records of the stocks listed on each report date."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     reported = replies.snapshot_rows(
         steps.screen_replies(store, "dividends"),
@@ -190,7 +189,7 @@ def dividend_load(
 def sector_membership_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Append each sector's members on the last trading day of every week since its last stored one."""
+    """Append each sector's members on the last trading day of every week not yet stored."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     week_ends = TradingCalendar.of(store.read("index_daily")).week_ends()
     weekly = steps.screen_replies(store, "sector_list").where(

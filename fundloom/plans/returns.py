@@ -138,7 +138,7 @@ def strategy_index_panel(
 def scheme_rebased_panel(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The funds of each scheme on shared weeks, rebased to 1 at the start of the scheme's period."""
+    """The funds of each scheme on shared weeks, rebased to 1 at the start of its period."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return panels.rebased_members(store.read("schemes"), store.read("fund_navs"))
 

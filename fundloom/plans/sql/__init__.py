@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the plans return, written for clarity rather than for scale.
 
 A file reads the input tables and, by its name, the result of any other file. ``parts`` holds the
-building blocks; one that reads ``argument`` is called with a table, as in ``repaired_navs(loaded)``.
+building blocks; one that reads ``argument`` takes a table, as in ``repaired_navs(loaded)``.
 ``read_number(x)`` and ``read_date(x)`` stand for the rules by which text is read.
 """
 

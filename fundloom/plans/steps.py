@@ -19,6 +19,7 @@ from fundloom.operators import (
 from fundloom.operators.documents import entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
+from fundloom.operators.series import of_funds
 from fundloom.session import materialize
 from fundloom.sources import replies
 from fundloom.sources.replies import day, text
@@ -79,10 +80,8 @@ def current_postings(store: Warehouse) -> DataFrame:
 
 
 def refresh_statistics(store: Warehouse, funds: DataFrame) -> DataFrame:
-    """Recompute the stored statistics of the registered funds among ``funds`` from all their NAVs."""
-    history = store.read("fund_navs").join(
-        funds.select("fund_id").distinct(), "fund_id", "left_semi"
-    )
+    """Recompute the stored statistics of the registered ones among ``funds``."""
+    history = of_funds(store.read("fund_navs"), funds)
     refreshed = store.patch("funds", performance.fund_statistics(history))
     return refreshed.select("fund_id", *performance.FUND_STATISTICS)
 
@@ -122,12 +121,12 @@ def backtest_schemes(store: Warehouse, schemes: DataFrame) -> DataFrame:
 
 def exposures_of(store: Warehouse, funds: DataFrame) -> DataFrame:
     """The factor exposure history of just these funds."""
-    navs = store.read("fund_navs").join(funds.select("fund_id").distinct(), "fund_id", "left_semi")
+    navs = of_funds(store.read("fund_navs"), funds)
     return factors.exposure_history(navs, store.read("security_daily"), store.read("index_daily"))
 
 
 def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
-    """Fit the volatility of the groups' funds, and replace those groups' rows in ``failed_fits``."""
+    """Fit the volatility of the groups' funds, and replace their rows in ``failed_fits``."""
     returns = alignment.bootstrap_returns(members, store.read("fund_navs"), key)
     fits = materialize(bootstrap.fit_volatility(returns, key))
     failures = fits.where("NOT fit_ok").selectExpr(

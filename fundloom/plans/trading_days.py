@@ -43,7 +43,7 @@ def trading_calendar_load(
 def trading_day_shift(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every NAV date snapped to the calendar, with the next trading day and a factor window's start."""
+    """Every NAV date snapped to the calendar, and moved a day on and a factor window back."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     calendar = TradingCalendar.of(store.read("index_daily"))
     return store.read("fund_navs").select(
@@ -78,7 +78,7 @@ def conversion_countdown(
 def missing_tail_ranges(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Tonight's vendor requests: the dates that each stock, contract, index and fund still lacks."""
+    """Tonight's vendor requests: the dates each stock, contract, index and fund still lacks."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     securities, bars, index_daily = map(store.read, ("securities", "security_daily", "index_daily"))
     calendar = TradingCalendar.of(index_daily)

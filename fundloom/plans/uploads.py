@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators.merge import last_per_key
-from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, UPLOADED, upload_changes
+from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, UPLOADED, upload_changes, with_replaced
 from fundloom.plans import steps
-from fundloom.session import materialize
+from fundloom.session import materialize, reusable
 from fundloom.sources import uploads
 from fundloom.sources.warehouse import Warehouse
 
@@ -48,14 +48,9 @@ def wide_nav_import(
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = store.read("landed_files")
     store.merge("rejected_files", uploads.rejected_wide_files(files))
-    rows, cleared = upload_changes(
-        store.read("staged_navs"),
-        uploads.wide_navs(files),
-        uploads.wide_clearings(files),
-        "line_no",
-        "column_no",
-    )
-    store.merge("staged_navs", rows, deleting=cleared)
+    incoming, clearings = uploads.wide_navs(files), uploads.wide_clearings(files)
+    changes = upload_changes(store.read("staged_navs"), incoming, clearings, "line_no", "column_no")
+    store.merge("staged_navs", changes, delete_if="is_cleared")
     return store.read("staged_navs")
 
 
@@ -73,23 +68,14 @@ def workbook_nav_import(
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = store.read("landed_files")
     sheets = store.read("tranches").selectExpr("tranche_id AS sheet", "fund_id").dropna()
-    rows = uploads.sheet_rows(files, sheets, skip_rows)
     store.merge("rejected_files", uploads.unreadable_workbooks(files))
-    store.merge(
-        "rejected_sheet_rows",
-        rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason"),
-    )
-
-    latest = last_per_key(
-        rows.where("reason IS NULL").drop("cells", "reason"), NAV_KEY, "file_id", "sheet", "row_no"
-    )
-    stored = store.read("fund_navs").selectExpr(*NAV_KEY, "true AS replaced")
-    upserts = (
-        latest.join(stored, NAV_KEY, "left")
-        .fillna({"replaced": False})
-        .withColumn("source_mark", F.lit(UPLOADED))
-    )
-    written = store.merge("fund_navs", upserts.select(*NAV_COLUMNS, "replaced"))
+    rows = reusable(uploads.sheet_rows(files, sheets, skip_rows))
+    invalid = rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason")
+    store.merge("rejected_sheet_rows", invalid)
+
+    valid = rows.where("reason IS NULL").drop("cells").withColumn("source_mark", F.lit(UPLOADED))
+    latest = last_per_key(valid, NAV_KEY, "file_id", "sheet", "row_no").select(*NAV_COLUMNS)
+    written = store.merge("fund_navs", with_replaced(latest, store.read("fund_navs")))
     steps.refresh_statistics(store, written)
     return written.select(*NAV_COLUMNS, "replaced")
 
@@ -104,8 +90,8 @@ def _import_statements(store: Warehouse) -> DataFrame:
     lines = _validated_lines(store)
     store.merge("rejected_files", uploads.rejected_statements(store.read("landed_files"), lines))
     incoming = uploads.statement_navs(lines)
-    rows, cleared = upload_changes(
-        store.read("fund_navs"), incoming, uploads.statement_clearings(incoming)
-    )
-    store.merge("fund_navs", rows.withColumn("source_mark", F.lit(UPLOADED)), deleting=cleared)
+    clearings = uploads.statement_clearings(incoming)
+    changes = upload_changes(store.read("fund_navs"), incoming, clearings)
+    marked = changes.withColumn("source_mark", F.lit(UPLOADED))
+    store.merge("fund_navs", marked, delete_if="is_cleared")
     return steps.refresh_statistics(store, incoming)

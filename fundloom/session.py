@@ -71,6 +71,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that a plan reads several times: materialized, unless recomputing them is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether every table behind ``rows`` is under the session's broadcast threshold."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is under that threshold."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

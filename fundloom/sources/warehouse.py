@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.operators.merge import last_per_key, patched_rows, upsert
+from fundloom.operators.merge import last_per_key, patched_rows, upsert, without_keys
 from fundloom.session import fresh_folder, matching_paths
 from fundloom.sources.schemas import INPUT_TABLES, TABLES
 from fundloom.sources.tables import conform, empty_table, read_table
@@ -59,9 +59,9 @@ class Warehouse:
             return rows
         key = TABLES[name].key
         changes = self._scan(name, keyed, ", _write bigint, _deleted boolean")
-        if len(keyed) > 1:
-            changes = last_per_key(changes, key, "_write")
-        return upsert(rows, changes, key).where("_deleted IS NOT TRUE").drop("_write", "_deleted")
+        latest = last_per_key(changes, key, "_write") if len(keyed) > 1 else changes
+        upserted = latest.where("_deleted IS NOT TRUE").drop("_write", "_deleted")
+        return without_keys(rows, changes, key).unionByName(upserted)
 
     def has_written(self, name: str) -> bool:
         """Whether any write to the table has completed."""
@@ -75,17 +75,15 @@ class Warehouse:
         """Make ``rows`` the whole table."""
         return self._write(name, rows, "replace")
 
-    def merge(self, name: str, rows: DataFrame, deleting: DataFrame | None = None) -> DataFrame:
-        """In one step, delete the keys in ``deleting`` and upsert ``rows``, one for each key."""
-        if deleting is None:
-            return self._write(name, rows, "merge")
-        changes = upsert(self._deletions(name, deleting), rows, TABLES[name].key)
-        return self._write(name, changes, "merge").where("_deleted IS NULL").drop("_deleted")
+    def merge(self, name: str, rows: DataFrame, delete_if: str | None = None) -> DataFrame:
+        """Upsert ``rows``, one per key; one whose column ``delete_if`` is true deletes its key."""
+        changes = rows.withColumn("_deleted", F.col(delete_if)) if delete_if else rows
+        return self._write(name, changes, "merge")
 
-    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
-        """In one step, delete the rows that match ``groups`` in all its columns and add ``rows``."""
+    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
+        """In one write, replace by ``rows`` whatever matches a row of ``groups`` in its columns."""
         outdated = self.read(name).join(groups, groups.columns, "left_semi")
-        return self.merge(name, rows, deleting=outdated)
+        self._write(name, upsert(self._deletions(name, outdated), rows, TABLES[name].key), "merge")
 
     def patch(self, name: str, patch: DataFrame) -> DataFrame:
         """Set the columns of ``patch`` on the stored rows with its keys, inserting none."""

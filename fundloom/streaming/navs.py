@@ -54,7 +54,7 @@ def maintain_statistics(
 
 
 def announce_navs(navs: DataFrame, store: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append one notice for every row of a stream of inserted NAVs, with its fund's or tranche's name."""
+    """Append a notice for every row of a stream of inserted NAVs, with the name of its code."""
     names = code_names(store.read("funds"), store.read("tranches"))
     named_navs = navs.join(names, F.col("fund_id") == F.col("code"), "left")
     rows = named_navs.selectExpr("fund_id", "nav_date", "staff_name AS display_name", "nav_acc")

@@ -12,9 +12,10 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = sql.statements()
 NAMES = [name for name in commands() if name in STATEMENTS]
 
-# Operators that compare all pairs of rows, call Python row by row, or put a whole table in one window.
+# Operators that pair all rows, call Python row by row, or put a whole table in one window.
 UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
 )
 
 

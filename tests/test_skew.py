@@ -20,10 +20,11 @@ def test_a_spread_join_equals_a_plain_join(spark, lopsided, how):
     assert_same_rows(spread.toArrow(), lopsided.join(other, "k", how).toArrow())
 
 
-def test_a_spread_join_shares_out_a_hot_key(spark, lopsided, configure):
+def test_a_fan_out_join_shares_out_a_hot_key(spark, lopsided, configure):
     configure("spark.sql.shuffle.partitions", "16")
-    configure("spark.sql.adaptive.enabled", "false")
-    joined = skew.spread_join(lopsided, spark.range(1001).toDF("k"), ["k"], ["id"])
+    other = spark.range(3003).selectExpr("id % 1001 AS k", "id AS v")
+    joined = skew.fan_out_join(lopsided, other, ["k"], ["id"])
+    assert_same_rows(joined.toArrow(), lopsided.join(other, "k").toArrow())
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 8
 
