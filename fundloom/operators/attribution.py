@@ -7,7 +7,7 @@ is spread over all tasks. Everything after that works on daily series.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import named
@@ -15,7 +15,7 @@ from fundloom.functions.numeric import array_sum, correlation, or_zero, settled_
 from fundloom.functions.text import translate
 from fundloom.kernels.regression import ordinary_least_squares
 from fundloom.operators.series import NAVS, Series, on_dates_of, points
-from fundloom.operators.skew import exact_quantiles
+from fundloom.operators.skew import exact_quantiles, spread_join
 from fundloom.operators.tasks import expand_rows
 from fundloom.settings import FUTURES_INDICES, INDUSTRY_PREFIX, MARKET_INDEX
 
@@ -49,10 +49,11 @@ def priced_days(positions: DataFrame, navs: DataFrame, index_daily: DataFrame) -
 
 
 def _of_type(column: str, *sec_types: int) -> str:
+    """SQL for a value on the lines of these types, and null on the others."""
     return f"if(sec_type IN ({', '.join(map(str, sec_types))}), {column}, NULL)"
 
 
-def _capital_sums() -> list:
+def _capital_sums() -> list[Column]:
     return named(
         long_value=f"coalesce(sum({_of_type('market_value', LONG)}), 0)",
         short_value=f"coalesce(sum({_of_type('market_value', HEDGE)}), 0)",
@@ -64,7 +65,7 @@ def _capital_sums() -> list:
 
 def _with_bar_column(positions: DataFrame, bars: DataFrame, column: str) -> DataFrame:
     daily = bars.selectExpr("sec_id", "trade_date AS nav_date", column).dropna()
-    return positions.join(daily, ["sec_id", "nav_date"], "left")
+    return spread_join(positions, daily, ["sec_id", "nav_date"], ["position_id"], "left")
 
 
 def capital_exposure(positions: DataFrame) -> DataFrame:
@@ -211,10 +212,9 @@ def style_regression(days: DataFrame) -> DataFrame:
     def regress(observations):
         table = observations.reshape(-1, 1 + len(terms))
         if fit := ordinary_least_squares(table[:, 1:], table[:, 0]):
-            columns = {"days": len(table), **fit._asdict()}
-            yield {"term": terms} | {
-                name: np.full(len(terms), value) for name, value in columns.items()
-            }
+            statistics = {"days": len(table), **fit._asdict()}
+            columns = {name: np.full(len(terms), value) for name, value in statistics.items()}
+            yield {"term": terms, **columns}
 
     schema = """term string, coefficient double, std_error double, t_value double, p_value double,
         days bigint, sigma double, r_squared double, adj_r_squared double, f_statistic double"""

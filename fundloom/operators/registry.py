@@ -153,15 +153,18 @@ def name_directory(used: DataFrame, funds: DataFrame, tranches: DataFrame) -> Da
     return code_names(funds, tranches).join(codes, "code", "full").fillna({"code_type": "unknown"})
 
 
+def grants(funds: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, code)`` of every portfolio and the users who may view it."""
+    return funds.selectExpr("explode(array_distinct(viewers)) AS user_id", "fund_id AS code")
+
+
 def entitlements(funds: DataFrame, holdings: DataFrame, tranches: DataFrame) -> DataFrame:
     """The distinct ``(user_id, code)`` pairs that grants open.
 
     A grant covers the portfolio, every tranche it ever held and the funds behind its current
     tranches. It stops there: a held portfolio doesn't open its own holdings.
     """
-    grants = funds.selectExpr(
-        "fund_id AS portfolio_id", "explode(array_distinct(viewers)) AS user_id"
-    )
+    viewers = grants(funds).withColumnRenamed("code", "portfolio_id")
     granted = funds.where("size(viewers) > 0").selectExpr(
         "fund_id AS portfolio_id", "fund_id AS code"
     )
@@ -169,12 +172,12 @@ def entitlements(funds: DataFrame, holdings: DataFrame, tranches: DataFrame) ->
     ever_held = holdings.where(not_cash).selectExpr("portfolio_id", "tranche_id AS code")
     behind = with_funds(latest_snapshot(holdings).where(not_cash), tranches)
     codes = granted.union(ever_held).union(behind.select("portfolio_id", "fund_id")).distinct()
-    opened = fan_out_join(reusable(codes), grants, ["portfolio_id"], ["code"])
+    opened = fan_out_join(reusable(codes), viewers, ["portfolio_id"], ["code"])
     return opened.select("user_id", "code").distinct()
 
 
 def visible_to(rows: DataFrame, code: str, rights: DataFrame, user_id: str) -> DataFrame:
-    """The rows of any result whose ``code`` column the user has one of the ``entitlements`` to."""
+    """The rows whose ``code`` column is among the user's ``grants`` or ``entitlements``."""
     allowed = rights.where(F.col("user_id") == user_id).select(F.col("code").alias(code))
     return rows.join(allowed, code, "left_semi").select(*rows.columns)
 

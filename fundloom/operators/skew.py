@@ -37,6 +37,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def spread_finely(units: DataFrame) -> DataFrame:
+    """Deal out costly units of uneven size over several tasks per core, so that no core idles."""
+    cores = units.sparkSession.sparkContext.defaultParallelism
+    return units.repartition(max(task_count(units), 4 * cores))
+
+
 def spread_join(
     many: DataFrame,
     other: DataFrame,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.dates import years_before
-from fundloom.operators import holdings, lookthrough, panels
+from fundloom.operators import holdings, lookthrough, panels, registry
 from fundloom.plans import steps
 from fundloom.session import materialize
 from fundloom.settings import MARKET_INDEX, RUN_DATE
@@ -22,13 +22,22 @@ def holding_spells(
 
 
 def holdings_overview(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    user_id: str | None = None,
 ) -> DataFrame:
-    """Each portfolio's current tranches, with name, start date, amount and latest NAV."""
+    """Each portfolio's current tranches, with name, start date, amount and latest NAV.
+
+    With a ``user_id``, only the portfolios granted to that user are shown.
+    """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return holdings.overview(
-        store.read("holdings"), store.read("tranches"), steps.current_postings(store)
-    )
+    lines = store.read("holdings")
+    if user_id is not None:
+        grants = registry.grants(store.read("funds"))
+        lines = registry.visible_to(lines, "portfolio_id", grants, user_id)
+    return holdings.overview(lines, store.read("tranches"), steps.current_postings(store))
 
 
 def holdings_timeline(

@@ -2,8 +2,9 @@ import pytest
 
 from fundloom.operators import holdings, lookthrough, panels, registry, valuation
 from fundloom.plans.directory import fund_search_pages
+from fundloom.plans.portfolios import holdings_overview
 from fundloom.plans.valuation import adjustment_valuation_preview, portfolio_valuation_history
-from tests.support import assert_same_rows, day, frame, fridays, rows_of
+from tests.support import assert_same_rows, day, frame, fridays, rows_of, write_tables
 
 WEEKS = fridays(4)
 
@@ -112,6 +113,17 @@ def test_entitlements_filter_any_result():
     assert rows_of(registry.visible_to(codes, "code", rights, "ann")) == [("f",), ("p",), ("t",)]
 
 
+def test_a_user_sees_the_overview_of_granted_portfolios_only(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        funds=[{"fund_id": "p", "viewers": ["ann"]}, {"fund_id": "q"}],
+        tranches=[("in_q", "q"), ("in_f", "f")],
+        holdings=[(1, "p", WEEKS[0], "in_q"), (2, "q", WEEKS[0], "in_f")],
+    )
+    shown = holdings_overview(spark, data_dir, user_id="ann")
+    assert rows_of(shown, "portfolio_id", "tranche_id") == [("p", "in_q")]
+
+
 def test_one_page_equals_that_page_of_all_pages(spark, sample_dir):
     page = fund_search_pages(spark, sample_dir, term="", page_no=3)
     every = fund_search_pages(spark, sample_dir, term="").where("page_no = 3")
