@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import known_date
@@ -73,21 +74,28 @@ def describe_contracts(
     ).drop("tick")
 
 
-def while_listed(rows: DataFrame, stocks: DataFrame, date: str) -> DataFrame:
-    """The rows whose stock was listed before their date and not delisted until after it."""
-    lives = stocks.select("sec_id", "list_date", known_date("end_date").alias("end_date"))
-    return (
-        spread_join(rows, lives, ["sec_id"], rows.columns)
-        .where(f"list_date < {date} AND (end_date IS NULL OR end_date > {date})")
-        .select(*rows.columns)
-    )
+def _is_listed(day: Column) -> Column:
+    """Whether the current stock was listed before the day and not delisted until after it."""
+    return (F.col("list_date") < day) & F.coalesce(known_date("end_date") > day, F.lit(True))
+
+
+def listed_universe(stocks: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+    """One row ``(report_date, sec_id)`` for each of the dates on which a stock was listed."""
+    dates = F.array(*map(F.lit, report_dates)).cast("array<date>")
+    return stocks.select(F.explode(F.filter(dates, _is_listed)).alias("report_date"), "sec_id")
 
 
 def paid_dividends(reported: DataFrame, stocks: DataFrame) -> DataFrame:
     """The distinct dividends that went ahead, of stocks listed on their ``report_date``."""
     records = reported.select("sec_id", *DIVIDEND_AMOUNTS, *DIVIDEND_DATES, "report_date")
     paid = reusable(records.distinct()).dropna("all", subset=_PAYOUT_DATES)
-    return while_listed(paid, stocks, "report_date").drop("report_date").distinct()
+    lives = stocks.select("sec_id", "list_date", "end_date")
+    return (
+        spread_join(paid, lives, ["sec_id"], paid.columns)
+        .where(_is_listed(F.col("report_date")))
+        .drop("report_date", "list_date", "end_date")
+        .distinct()
+    )
 
 
 def best_quotes(wanted: DataFrame, **sources: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from fundloom.functions.dates import known_date
 from fundloom.functions.text import contains_term, translate
 from fundloom.operators.holdings import latest_snapshot, with_funds
 from fundloom.operators.merge import without_keys
-from fundloom.operators.skew import fan_out_join, number_rows, spread_join
-from fundloom.session import materialize, reusable
+from fundloom.operators.skew import fan_out_join, number_rows, running_total, spread_join
+from fundloom.session import reusable
 from fundloom.settings import CASH, STRATEGY_LABELS
 
 # A fund is active while its latest NAV is younger than this.
@@ -58,23 +58,20 @@ def sync_managers(register: DataFrame, activity: DataFrame, funds: DataFrame) ->
     known = register.selectExpr(
         "manager", "manager_id AS known_id", "review_status AS known_status"
     )
-    firms = materialize(
-        activity.join(known, "manager", "left").selectExpr(
-            "manager",
-            "coalesce(known_id, manager_id) AS manager_id",
-            "coalesce(known_id, manager_id) IS NULL AS is_new",
-            "coalesce(known_status, review_status) AS review_status",
-            "funds_total",
-            "funds_live",
-            "funds_active",
-        )
+    firms = activity.join(known, "manager", "left").withColumn(
+        "is_new", F.expr("known_id IS NULL AND manager_id IS NULL")
     )
     used_ids = funds.select("manager_id").union(register.select("manager_id"))
     last_id = used_ids.selectExpr("coalesce(max(manager_id), 0)").scalar()
-    newcomers = number_rows(firms.where("is_new"), ["manager"], "_number").withColumns(
-        {"manager_id": last_id + F.col("_number"), "review_status": F.lit(0)}
+    return running_total(firms, ["manager"], F.expr("int(is_new)"), "newcomers").select(
+        "manager",
+        F.coalesce("known_id", "manager_id", last_id + F.col("newcomers")).alias("manager_id"),
+        "is_new",
+        F.expr("if(is_new, 0, coalesce(known_status, review_status)) AS review_status"),
+        "funds_total",
+        "funds_live",
+        "funds_active",
     )
-    return firms.where("NOT is_new").unionByName(newcomers.drop("_number"))
 
 
 def manager_links(funds: DataFrame, register: DataFrame) -> DataFrame:

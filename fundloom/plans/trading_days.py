@@ -12,7 +12,7 @@ from fundloom.functions.dates import week_attributes
 from fundloom.operators import coverage
 from fundloom.operators.calendar import TradingCalendar, extend_calendar
 from fundloom.operators.factors import WINDOW_ROWS
-from fundloom.operators.market import of_kind
+from fundloom.operators.market import listed_universe, of_kind
 from fundloom.operators.merge import without_keys
 from fundloom.plans import steps
 from fundloom.settings import RUN_DATE
@@ -90,3 +90,17 @@ def missing_tail_ranges(
     }
     labelled = [ranges.selectExpr(f"'{kind}'", "*") for kind, ranges in tails.items()]
     return reduce(DataFrame.union, labelled).toDF("kind", "code", "date_from", "date_to")
+
+
+def dividend_requests(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = RUN_DATE,
+    years: int = 10,
+) -> DataFrame:
+    """The stocks to ask the vendor's dividend records for: those listed at each past year's end."""
+    stocks = of_kind(Warehouse(spark, data_dir, warehouse_dir).read("securities"), "stock")
+    year_ends = [date(year, 12, 31) for year in range(as_of.year - years, as_of.year)]
+    return listed_universe(stocks, year_ends)
