@@ -1,4 +1,4 @@
-"""Reference data of the markets: the stock master, futures contracts, dividends and quotes."""
+"""Master data of the markets: stocks, futures contracts, dividends and quotes."""
 
 from __future__ import annotations
 

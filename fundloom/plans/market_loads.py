@@ -172,7 +172,7 @@ def stock_ratio_backfill(
 def dividend_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the dividend table from the records of the stocks listed on each report date."""
+    """Add the new dividends of the stocks listed on each report date, and return the table."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     reported = replies.snapshot_rows(
         steps.screen_replies(store, "dividends"),
@@ -182,8 +182,9 @@ def dividend_load(
         **{column: number(column) for column in market.DIVIDEND_AMOUNTS},
         **{column: day(column) for column in market.DIVIDEND_DATES},
     )
-    stocks = of_kind(store.read("securities"), "stock")
-    return store.replace("dividends", market.paid_dividends(reported, stocks))
+    paid = market.paid_dividends(reported, of_kind(store.read("securities"), "stock"))
+    store.append("dividends", paid.subtract(store.read("dividends")))
+    return store.read("dividends")
 
 
 def sector_membership_load(

@@ -20,6 +20,7 @@ WITH recent AS (
 SELECT * EXCLUDE (z), least(0.999999, greatest(0.000001, 0.5 + exp(-z * z / 2) * list_sum(
     [(z / sqrt(2)) ** (2 * n + 1) / gamma(n + 1.5) FOR n IN range(70)]) / 2)) AS uniform
 FROM (
-    SELECT *, if(sd_return = 0, 0, least(5, greatest(-5, (week_return - mean_return) / sd_return))) AS z
+    SELECT *, if(sd_return = 0, 0,
+        least(5, greatest(-5, (week_return - mean_return) / sd_return))) AS z
     FROM fitted
 )

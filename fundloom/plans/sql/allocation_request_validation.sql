@@ -1,7 +1,8 @@
 -- The verdict on every request, by counting the values of the right type at each path.
 WITH parts AS (
     SELECT *, ['DOUBLE', 'BIGINT', 'UBIGINT'] AS numbers,
-        json_array_length(doc, '$.funds') AS n_funds, json_array_length(doc, '$.strategies') AS n_outer,
+        json_array_length(doc, '$.funds') AS n_funds,
+        json_array_length(doc, '$.strategies') AS n_outer,
         len(json_type(doc, '$.funds[*].strategies[*]')) AS n_mix,
         list_distinct(doc ->> '$.funds[*].fund') AS fund_ids,
         list_distinct(if(request_type = 'fund',
@@ -25,7 +26,8 @@ WITH parts AS (
         AND (request_type = 'strategy' OR (
             json_type(doc, '$.funds') = 'ARRAY' AND len(text_types) = n_funds + n_mix + 2 * n_outer
             AND list_has_all(numbers, number_types) AND len(number_types) = n_mix + n_outer
-            AND list_has_all(['ARRAY'], mix_types) AND len(mix_types) = n_funds)), false) AS readable
+            AND list_has_all(['ARRAY'], mix_types) AND len(mix_types) = n_funds)),
+            false) AS readable
     FROM typed
 )
 SELECT scheme_id, request_type, CASE
@@ -36,8 +38,10 @@ SELECT scheme_id, request_type, CASE
         WHEN request_type = 'strategy' THEN 'ok'
         WHEN n_funds = 0 THEN 'empty'
         WHEN len(fund_ids) < n_funds THEN 'repeated_fund'
-        WHEN list_sort(doc ->> '$.strategies[*].strategy') != list_sort(named) THEN 'constraint_mismatch'
-        WHEN NOT list_has_all(['largerorequal', 'smallerorequal'], doc ->> '$.strategies[*].operator')
+        WHEN list_sort(doc ->> '$.strategies[*].strategy') != list_sort(named)
+            THEN 'constraint_mismatch'
+        WHEN NOT list_has_all(['largerorequal', 'smallerorequal'],
+            doc ->> '$.strategies[*].operator')
             THEN 'bad_operator'
         ELSE 'ok' END AS verdict,
     if(readable, if(request_type = 'fund', len(fund_ids), 0), NULL)::INTEGER AS fund_count,

@@ -5,7 +5,8 @@ WITH codes AS (
     UNION SELECT tranche_id FROM holdings WHERE tranche_id IS NOT NULL
 )
 SELECT code,
-    CASE code WHEN f.fund_id THEN 'fund' WHEN tranche_id THEN 'tranche' ELSE 'unknown' END AS code_type,
+    CASE code WHEN f.fund_id THEN 'fund' WHEN tranche_id THEN 'tranche' ELSE 'unknown'
+        END AS code_type,
     if(code_type = 'fund', f.fund_name, tranche_name) AS staff_name,
     if(code_type = 'fund', coalesce(f.alias_name, f.fund_name), parent.alias_name) AS guest_name
 FROM codes

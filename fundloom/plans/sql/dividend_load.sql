@@ -1,7 +1,9 @@
 -- The distinct dividends of stocks that were listed on the report date.
 SELECT DISTINCT sec_id, read_number(f['cash_before_tax']) AS cash_before_tax,
-    read_number(f['cash_after_tax']) AS cash_after_tax, read_number(f['stock_ratio']) AS stock_ratio,
-    read_date(f['disclosure_date']) AS disclosure_date, read_date(f['proposal_date']) AS proposal_date,
+    read_number(f['cash_after_tax']) AS cash_after_tax,
+    read_number(f['stock_ratio']) AS stock_ratio,
+    read_date(f['disclosure_date']) AS disclosure_date,
+    read_date(f['proposal_date']) AS proposal_date,
     read_date(f['meeting_date']) AS meeting_date,
     read_date(f['implementation_date']) AS implementation_date,
     read_date(f['record_date']) AS record_date, read_date(f['ex_date']) AS ex_date,

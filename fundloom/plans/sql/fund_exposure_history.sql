@@ -13,7 +13,8 @@ WITH latest AS (
     JOIN index_daily b ON b.index_id = 'MID' AND b.trade_date = end_date AND b.close_price > 0
 ), stocks AS (
     SELECT *, stock_return - index_return AS net,
-        0.01 * stddev_samp(stock_return - index_return) OVER (PARTITION BY start_date, end_date) AS band
+        0.01 * stddev_samp(stock_return - index_return)
+            OVER (PARTITION BY start_date, end_date) AS band
     FROM standardised_sections(periods)
     JOIN periods USING (start_date, end_date)
 )

@@ -4,7 +4,8 @@ SELECT portfolio_id, tranche_id, rebalance_date, fund_id, tranche_name, start_da
 FROM snapshot_rows
 JOIN tranches USING (tranche_id)
 LEFT JOIN (
-    SELECT * FROM tranche_nav_posting QUALIFY nav_date = max(nav_date) OVER (PARTITION BY tranche_id)
+    SELECT * FROM tranche_nav_posting QUALIFY nav_date = max(nav_date)
+        OVER (PARTITION BY tranche_id)
 ) USING (tranche_id)
 WHERE is_latest AND tranche_id != 'CASH'
 GROUP BY ALL

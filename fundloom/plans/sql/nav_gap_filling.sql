@@ -14,7 +14,8 @@ WITH spans AS (
     LEFT JOIN nav_points USING (fund_id, nav_date)
 )
 SELECT fund_id, grid_date, level IS NOT NULL AS observed,
-    coalesce(last(level IGNORE NULLS) OVER (PARTITION BY id ORDER BY grid_date), opening) AS carried,
+    coalesce(last(level IGNORE NULLS) OVER (PARTITION BY id ORDER BY grid_date),
+        opening) AS carried,
     filled AS interpolated
 FROM interpolated_series(grid)
 JOIN spans ON fund_id = id AND opening IS NOT NULL

@@ -1,4 +1,4 @@
--- The returns of the series (id, fund_id, week_date, nav_acc) in the argument on their shared weeks.
+-- The returns of the series (id, fund_id, week_date, nav_acc) in the argument on shared weeks.
 SELECT id, fund_id, week_date,
     nav_acc / lag(nav_acc) OVER (PARTITION BY id, fund_id ORDER BY week_date) - 1 AS r
 FROM (

@@ -30,7 +30,8 @@ WITH steps AS (
 SELECT id, weeks, start_date, end_date, period_return, cagr, ann_vol, downside_vol, final_value,
     min_value, max_drawdown,
     if(peaks = 1, weeks, (SELECT max(gap) FROM marks m WHERE m.id = t.id)) AS longest_underwater,
-    (cagr - 0.02) / nullif(ann_vol, 0) AS sharpe, (cagr - 0.02) / nullif(downside_vol, 0) AS sortino,
+    (cagr - 0.02) / nullif(ann_vol, 0) AS sharpe,
+    (cagr - 0.02) / nullif(downside_vol, 0) AS sortino,
     cagr / nullif(-max_drawdown, 0) AS calmar, profit_loss_ratio, win_ratio, best_period,
     worst_period, (SELECT max(r) FROM monthly m WHERE m.id = t.id) AS best_month,
     (SELECT min(r) FROM monthly m WHERE m.id = t.id) AS worst_month

@@ -14,4 +14,5 @@ WITH raw AS (
     FROM raw UNPIVOT (x FOR factor IN (momentum, size, pe, turnover, volatility))
     WINDOW w AS (PARTITION BY start_date, end_date, factor)
 )
-SELECT * FROM scores PIVOT (max(z) FOR factor IN ('momentum', 'size', 'pe', 'turnover', 'volatility'))
+SELECT * FROM scores PIVOT (max(z)
+    FOR factor IN ('momentum', 'size', 'pe', 'turnover', 'volatility'))

@@ -20,7 +20,8 @@ WITH RECURSIVE inputs AS MATERIALIZED (
         coalesce(entry.cash, h.cash) AS cash_now,
         [
             coalesce(manage_fee_rate, 0) * if(manage_fee_mode != 0, net_assets, h.shares) * age,
-            coalesce(custodian_fee_rate, 0) * if(custodian_fee_mode != 0, net_assets, h.shares) * age,
+            coalesce(custodian_fee_rate, 0) * if(custodian_fee_mode != 0, net_assets, h.shares)
+                * age,
             coalesce(admin_fee_rate, 0) * if(admin_fee_mode != 0, net_assets, h.shares) * age,
             coalesce(storage_fee_rate, 0) * if(storage_fee_mode != 0, net_assets, h.shares) * age,
             coalesce(entry.other_fee, 0)

@@ -5,7 +5,8 @@ WITH numbered AS (
     FROM aligned_fund_returns
 ), grown AS (
     SELECT portfolio_id, path_no, (n - path_no + size) % size AS step,
-        product(1 + week_return) OVER (PARTITION BY portfolio_id, fund_id, path_no ORDER BY step) AS g
+        product(1 + week_return)
+            OVER (PARTITION BY portfolio_id, fund_id, path_no ORDER BY step) AS g
     FROM (SELECT *, unnest(range(size))::INTEGER AS path_no FROM numbered)
 ), levels AS (
     SELECT portfolio_id, path_no, step, avg(g) AS level,
@@ -13,6 +14,7 @@ WITH numbered AS (
     FROM grown
     GROUP BY portfolio_id, path_no, step
 )
-SELECT portfolio_id, path_no, min(level / peak - 1) AS max_drawdown, arg_max(level, step) AS final_value
+SELECT portfolio_id, path_no, min(level / peak - 1) AS max_drawdown,
+    arg_max(level, step) AS final_value
 FROM levels
 GROUP BY ALL

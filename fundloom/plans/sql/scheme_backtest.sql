@@ -3,7 +3,8 @@ WITH levels AS (
     SELECT scheme_id AS id, week_date,
         list_sum(list(amount * rebased_value ORDER BY fund_id)) AS level
     FROM scheme_rebased_panel
-    JOIN (SELECT scheme_id, unnest(members, recursive := true) FROM schemes) USING (scheme_id, fund_id)
+    JOIN (SELECT scheme_id, unnest(members, recursive := true) FROM schemes)
+        USING (scheme_id, fund_id)
     WHERE amount > 0
     GROUP BY ALL
 )

@@ -13,7 +13,9 @@ WITH bars AS (
     WHERE kind = 'stock_ratios'
     GROUP BY ALL
 )
-SELECT sec_id, trade_date, coalesce(patch, ev_to_ebitda) AS ev_to_ebitda, patch IS NOT NULL AS patched
+SELECT sec_id, trade_date, coalesce(patch, ev_to_ebitda) AS ev_to_ebitda,
+    patch IS NOT NULL AS patched
 FROM bars
 LEFT JOIN patches
-    ON subject = sec_id AND patch_date = trade_date AND low < high AND patch_date BETWEEN low AND high
+    ON subject = sec_id AND patch_date = trade_date AND low < high
+        AND patch_date BETWEEN low AND high

@@ -16,7 +16,7 @@ from fundloom.operators import (
     registry,
     valuation,
 )
-from fundloom.operators.documents import entity_columns
+from fundloom.operators.documents import entities, entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
 from fundloom.operators.series import of_funds
@@ -132,7 +132,5 @@ def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
     failures = fits.where("NOT fit_ok").selectExpr(
         *entity_columns(key), "fund_id", "size(weeks) AS weeks"
     )
-    store.replace_groups(
-        "failed_fits", failures, members.selectExpr(*entity_columns(key)).distinct()
-    )
+    store.replace_groups("failed_fits", failures, entities(members, key))
     return fits

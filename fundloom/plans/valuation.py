@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.functions.dates import day_before
 from fundloom.operators import valuation
 from fundloom.plans import steps
+from fundloom.session import reusable
 from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
 
@@ -84,7 +85,8 @@ def adjustment_valuation_preview(
 
 def _post(store: Warehouse) -> DataFrame:
     tranches = store.read("tranches")
-    postings = valuation.tranche_postings(tranches, store.read("fund_navs"))
+    postings = reusable(valuation.tranche_postings(tranches, store.read("fund_navs")))
+    # Valuations go last, since having them is what tells other jobs that posting is complete.
     store.merge("fund_navs", valuation.posted_navs(postings, tranches))
     return store.merge("tranche_valuations", postings)
 

@@ -38,5 +38,8 @@ STRATEGY_LABELS = {
     "macro": "宏观策略",
 }
 
+# The operators that a constraint of an allocation request can have.
+AT_LEAST, AT_MOST = "largerorequal", "smallerorequal"
+
 # Stress tests derive every random stream from this seed and the keys of the rows they simulate.
 SEED = 20250101

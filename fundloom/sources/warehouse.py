@@ -8,7 +8,6 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -30,30 +29,27 @@ class Warehouse:
     """The tables of ``data_dir`` with all the changes that jobs have written under ``root``.
 
     Without a ``root``, changes go to a new folder under ``spark.checkpoint.dir``: a trial run.
-    Every writer returns the rows it wrote, read back from the files. Columns that the table
-    doesn't declare come back too, but never show in ``read``.
+    Writers return the rows they wrote, read back from the files. Columns that the table doesn't
+    declare come back too, but never show in ``read``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._given_root = root
-        self._untouched = root is None
+        self._root = root
 
-    @cached_property
+    @property
     def root(self) -> str:
-        """The folder that holds the written tables."""
-        return self._given_root or fresh_folder(self.spark, "warehouse")
+        """The folder that holds the written tables. A trial run gets one when it first needs it."""
+        self._root = self._root or fresh_folder(self.spark, "warehouse")
+        return self._root
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. Later writes don't change the DataFrame."""
         writes = self._current_writes(name)
         plain = list(takewhile(lambda write: write.kind != "merge", writes))
-        if name in INPUT_TABLES and not (plain and plain[0].kind == "replace"):
-            rows = read_table(self.spark, self.data_dir, name)
-            rows = rows.unionByName(self._scan(name, plain)) if plain else rows
-        else:
-            rows = self._scan(name, plain) if plain else empty_table(self.spark, name)
+        rows = self._unmerged(name, plain)
+        # From the first merge on, each key takes its latest write.
         keyed = writes[len(plain) :]
         if not keyed:
             return rows
@@ -109,7 +105,6 @@ class Warehouse:
         folder = f"{self.root}/{name}/{number:09d}-{kind}"
         rows, file_format = conform(rows, name), TABLES[name].format
         numbered = rows if kind == "replace" else rows.selectExpr("*", f"{number}L AS _write")
-        self._untouched = False
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, file_format)
         return self.spark.read.load(folder, file_format, rows.schema)
@@ -126,10 +121,17 @@ class Warehouse:
         return writes
 
     def _folders(self, name: str, suffix: str) -> list[str]:
-        if self._untouched:
+        if self._root is None:
             return []
         return matching_paths(self.spark, f"{self.root}/{name}/[0-9]{suffix}")
 
+    def _unmerged(self, name: str, writes: list[_Write]) -> DataFrame:
+        """The last replacement, or else the input table, with the appends that follow it."""
+        if name not in INPUT_TABLES or any(write.kind == "replace" for write in writes):
+            return self._scan(name, writes) if writes else empty_table(self.spark, name)
+        given = read_table(self.spark, self.data_dir, name)
+        return given.union(self._scan(name, writes)) if writes else given
+
     def _scan(self, name: str, writes: list[_Write], more_columns: str = "") -> DataFrame:
         table = TABLES[name]
         folders = [write.folder for write in writes]

@@ -163,17 +163,23 @@ def test_a_look_through_replaces_only_its_portfolios_rows(store_of):
     ]
 
 
-def test_files_land_once_from_a_folder_in_any_encoding(store_of, tmp_path):
-    folder = tmp_path / "landing" / "kind=statement" / "subject=a" / "write_mode=replace_insert"
+def test_a_landing_folder_in_any_encoding_becomes_the_next_batch(store_of, tmp_path):
+    landing = tmp_path / "landing"
+    folder = landing / "kind=statement" / "subject=a" / "write_mode=replace_insert"
     folder.mkdir(parents=True)
     (folder / "0007.csv").write_text("日期,净值\n2024年1月5日,1.5", encoding="gbk")
     (folder / "notes.txt").write_text("no number")
-    store = store_of()
-    for expected in (1, 0):
-        assert (
-            run(
-                maintenance.land_files, store, folder=str(tmp_path / "landing"), encoding="GBK"
-            ).count()
-            == expected
-        )
+    store = store_of(landed_files=[landed(1, "statement", "date,nav\n2023-01-06,1", "a")])
+    batch = run(maintenance.land_files, store, folder=str(landing), encoding="GBK")
+    assert rows_of(batch.drop("landed_at")) == [(7, "statement", "a", "replace_insert", None)]
     assert rows_of(run(uploads.nav_statement_import, store)) == [("a", "2024-01-05", 1.5, 1.5, 2)]
+
+
+def test_dividends_of_earlier_batches_stay_and_none_is_doubled(store_of):
+    reply = json.dumps({"s": {"EX_DATE": "2024-06-03"}})
+    files = [landed(1, "dividends", reply, business_date="2023-12-31")]
+    store = store_of(securities=[("s", "stock", "S", "2020-01-01")], landed_files=files)
+    store.append("dividends", frame("dividends", [{"sec_id": "s", "ex_date": "2023-06-01"}]))
+    for _ in range(2):
+        table = run(market_loads.dividend_load, store)
+        assert rows_of(table, "ex_date") == [("2023-06-01",), ("2024-06-03",)]
