@@ -18,6 +18,9 @@ HOT_KEYS = 10_000
 # Every copy of a hot key's other side serves at least this many rows.
 ROWS_PER_SLICE = 256
 
+# Rows that are about to multiply count as few only under this share of the broadcast threshold.
+FAN_OUT_SHARE = 0.1
+
 # The most values of one group that a task may hold to find their quantiles.
 VALUES_PER_TASK = 200_000
 
@@ -68,7 +71,7 @@ def fan_out_join(
 
     Hot keys are salted, and the tasks aren't merged, since their output far exceeds their input.
     """
-    if reads_little(many):
+    if reads_little(many, FAN_OUT_SHARE):
         return many.join(other, list(keys))
     sliced, copied = _salted(many, other, list(keys), spread_by)
     keys = [*keys, "_slice"]

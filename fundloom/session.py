@@ -77,9 +77,9 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if reads_little(rows) else materialize(rows)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is under the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether every table behind ``rows`` is under the broadcast threshold, or a share of it."""
+    limit = share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
 

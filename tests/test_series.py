@@ -188,6 +188,7 @@ def test_the_calendar_agrees_with_a_search(offsets):
             earlier[-3] if len(earlier) > 2 else None,
             later[0] if earlier and later else None,
             sum(t <= days[8] for t in later),
+            [t for t in later if t <= days[8]],
         )
 
     found = frame("d date", [(when,) for when in days]).select(
@@ -197,5 +198,6 @@ def test_the_calendar_agrees_with_a_search(offsets):
         calendar.shift("d", -2),
         calendar.shift("d", 1),
         calendar.count_between("d", F.lit(days[8])),
+        calendar.days_between("d", F.lit(days[8])),
     )
     assert sorted(map(tuple, found.collect())) == [search(when) for when in days]
