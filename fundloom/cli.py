@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -103,6 +104,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fundloom").setLevel(logging.INFO)
     run, output = options.pop("run"), options.pop("output")
     result = run(build_session(options.pop("master")), **options)
     if output:

@@ -8,6 +8,7 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from fundloom.session import fresh_folder, matching_paths
 from fundloom.sources.schemas import INPUT_TABLES, TABLES
 from fundloom.sources.tables import conform, empty_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 class _Write(NamedTuple):
     kind: str
@@ -107,6 +110,7 @@ class Warehouse:
         numbered = rows if kind == "replace" else rows.selectExpr("*", f"{number}L AS _write")
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, file_format)
+        log.info("Wrote %s", folder)
         return self.spark.read.load(folder, file_format, rows.schema)
 
     def _current_writes(self, name: str) -> list[_Write]:
