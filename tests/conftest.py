@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fundloom.session import build_session
 from tests.awkward import AwkwardTables
-from tests.support import write_tables
+from tests.support import configured, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -39,12 +40,5 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))

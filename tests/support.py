@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +72,28 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def side_by_side(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: ``run(name)`` in threads, for the ``name`` of each selected test that uses it.
+
+    Jobs on small tables mostly wait for planning, so several of them fit on the cores at once.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

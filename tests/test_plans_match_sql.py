@@ -1,13 +1,15 @@
 """Every plan that plain SQL can restate returns the same rows as that SQL."""
 
 import re
+from collections import defaultdict
+from threading import get_ident
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from fundloom.cli import commands
 from fundloom.plans import returns, sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, run_sql, side_by_side
 
 STATEMENTS = sql.statements()
 NAMES = [name for name in commands() if name in STATEMENTS]
@@ -23,31 +25,54 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def realistic_results(spark, sample_dir, request):
+    yield from side_by_side(request, lambda name: commands()[name](spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def large_data_results(spark, awkward_dir, request):
+    """Each result with all the plans behind it, in a session that takes no table to be small."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    written, make_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def recording_writer(writer, rows):
+        written[get_ident()].append(rows)
+        make_writer(writer, rows)
+
+    def run(name):
+        result = commands()[name](spark, awkward_dir)
+        plans = [physical_plan(rows) for rows in (*written.pop(get_ident(), []), result)]
+        return result.toArrow(), "\n".join(plans)
+
+    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("fundloom.operators.skew.ROWS_PER_SLICE", 2)
+        patch.setattr(DataFrameWriter, "__init__", recording_writer)
+        yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_on_realistic_tables(spark, sample_dir, name):
-    result = commands()[name](spark, sample_dir).toArrow()
+def test_on_realistic_tables(realistic_results, sample_dir, name):
+    result = realistic_results[name].result()
     assert result.num_rows > 0
     assert_same_rows(result, run_sql(STATEMENTS[name], sample_dir))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_on_awkward_tables_with_the_plans_for_large_data(
-    spark, awkward_dir, configure, monkeypatch, name
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    monkeypatch.setattr("fundloom.operators.skew.ROWS_PER_SLICE", 2)
-    computed, make_writer = [], DataFrameWriter.__init__
-    monkeypatch.setattr(
-        DataFrameWriter,
-        "__init__",
-        lambda writer, rows: computed.append(rows) or make_writer(writer, rows),
-    )
-
-    result = commands()[name](spark, awkward_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_dir))
-    for rows in (*computed, result):
-        assert not UNSCALABLE.search(physical_plan(rows))
+def test_on_awkward_tables_with_the_plans_for_large_data(large_data_results, awkward_dir, name):
+    result, plans = large_data_results[name].result()
+    assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
+    assert not UNSCALABLE.search(plans)
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(3)
+    assert UNSCALABLE.search(physical_plan(rows.join(rows.toDF("other"))))
+    for window in ("sum(id) OVER ()", "rank() OVER (ORDER BY id)"):
+        assert UNSCALABLE.search(physical_plan(rows.selectExpr(window)))
 
 
 def test_the_performance_report_prunes_its_scan_and_shuffles_once(spark, sample_dir):

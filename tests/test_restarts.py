@@ -1,12 +1,14 @@
 """Jobs that are stopped and run again must leave the tables of one clean run."""
 
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from fundloom.cli import commands
 from fundloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, side_by_side
 
 JOBS = [
     "nightly_fund_load",
@@ -26,6 +28,8 @@ JOBS = [
     "stock_factor_update",
     "tranche_nav_posting",
     "tranche_nav_retraction",
+    "portfolio_valuation_history",
+    "dividend_load",
 ]
 
 
@@ -33,39 +37,38 @@ class Stopped(Exception):
     pass
 
 
-def completes(job, writes_allowed: int) -> bool:
-    """Run a job, stopping it where it would start one write more than it is allowed."""
-    write, permits = Warehouse._write, iter(range(writes_allowed))
+@pytest.fixture(scope="module")
+def warehouses(spark, awkward_dir, tmp_path_factory, request):
+    """Each job's tables after one clean run, and after being stopped at every write in turn."""
+    writes_left, write, scratch = {}, Warehouse._write, tmp_path_factory.mktemp("restarts")
 
-    def limited(*arguments):
-        if next(permits, None) is None:
-            raise Stopped
-        return write(*arguments)
+    def limited_write(store, *arguments):
+        if store.root in writes_left:
+            if writes_left[store.root] == 0:
+                raise Stopped
+            writes_left[store.root] -= 1
+        return write(store, *arguments)
+
+    def run_both_ways(name):
+        job, roots = commands()[name], [str(scratch / name / way) for way in ("clean", "bumpy")]
+        for allowed in count(1):
+            writes_left[roots[1]] = allowed
+            with suppress(Stopped):
+                job(spark, awkward_dir, roots[1])
+                break
+        del writes_left[roots[1]]
+        for root in roots:
+            job(spark, awkward_dir, root)
+        return [Warehouse(spark, awkward_dir, root) for root in roots]
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "_write", limited)
-        try:
-            job()
-        except Stopped:
-            return False
-    return True
+        patch.setattr(Warehouse, "_write", limited_write)
+        yield from side_by_side(request, run_both_ways)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_and_repeats_leave_the_same_tables(spark, awkward_dir, tmp_path, name):
-    clean, bumpy = (
-        Warehouse(spark, awkward_dir, str(tmp_path / folder)) for folder in ("clean", "bumpy")
-    )
-
-    def run(store=bumpy):
-        commands()[name](spark, awkward_dir, store.root)
-
-    run(clean)
-    writes_allowed = 1
-    while not completes(run, writes_allowed):
-        writes_allowed += 1
-    run()
-
+def test_stops_and_repeats_leave_the_same_tables(warehouses, name):
+    clean, bumpy = warehouses[name].result()
     tables = [folder.name for folder in Path(clean.root).iterdir()]
     assert tables
     for table in tables:
