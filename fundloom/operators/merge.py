@@ -25,6 +25,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
 
 def _one_per_key(rows, keys, pick, order) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
+    if others and len(order) == 1 and isinstance(order[0], str):
+        # Picking column by column lets Spark prune them and aggregate numbers without sorting.
+        return rows.groupBy(*keys).agg(*[pick(name, *order).alias(name) for name in others])
     winner = pick(F.struct(*others), F.struct(*order)).alias("_row")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_row.*")
 

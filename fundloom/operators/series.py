@@ -16,6 +16,9 @@ from fundloom.functions import ColumnOrName, named
 from fundloom.functions.dates import week_friday
 from fundloom.functions.numeric import change, or_zero
 from fundloom.operators.skew import spread_join
+from fundloom.session import reads_little
+
+FUNDS_PER_FILTER = 50
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,17 @@ def of_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:
     return rows.join(funds.select("fund_id").distinct(), "fund_id", "left_semi")
 
 
+def narrowed_to(rows: DataFrame, funds: DataFrame) -> DataFrame:
+    """All rows, or only those of ``funds`` if these are few enough to name in the scan's filter.
+
+    Used before a join with a small batch, this lets the scan skip most of a table in key order.
+    """
+    if reads_little(rows):
+        return rows
+    codes = [code for (code,) in funds.select("fund_id").distinct().take(FUNDS_PER_FILTER + 1)]
+    return rows.where(F.col("fund_id").isin(codes)) if len(codes) <= FUNDS_PER_FILTER else rows
+
+
 def weekly_last(rows: DataFrame, series: Series) -> DataFrame:
     """The last row of every Monday-Sunday week, with that week's Friday added as ``week_date``."""
     week = week_friday(series.date)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import day_before
 from fundloom.operators import factors
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.holdings import scheme_members
@@ -40,9 +41,8 @@ def stock_factor_update(
     store = Warehouse(spark, data_dir, warehouse_dir)
     bars = store.read("security_daily")
     if not store.has_written("stock_factors"):
-        store.replace(
-            "stock_factors", factors.stock_factors(bars.where(F.col("trade_date") <= first_cut))
-        )
+        early = bars.where(F.col("trade_date") <= min(first_cut, day_before(as_of)))
+        store.replace("stock_factors", factors.stock_factors(early))
     return store.append(
         "stock_factors", factors.new_stock_factors(bars, store.read("stock_factors"), as_of)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import named
 from fundloom.operators import performance, registry
+from fundloom.operators.merge import upsert
 from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, dated_feed, unseen_navs
 from fundloom.operators.series import WEEKLY_NAVS, weekly_points
 from fundloom.plans import steps
@@ -30,9 +31,7 @@ def nightly_fund_load(
     feed = dated_feed(store.read("nav_feed")).where(F.col("trade_date") < as_of)
     unseen = unseen_navs(feed, store.read("fund_navs"))
     added = store.append("fund_navs", unseen.join(store.read("funds"), "fund_id", "left_semi"))
-    store.patch(
-        "funds", feed.groupBy("fund_id").agg(F.max("trade_date").alias("latest_trade_date"))
-    )
+    store.patch("funds", feed.groupBy("fund_id").agg(*named(latest_trade_date="max(trade_date)")))
     steps.refresh_managers(store, as_of)
     steps.rebuild_strategy_index(store)
 
@@ -144,13 +143,8 @@ def nav_unit_break_repair(
     Returns the whole NAV table, with the number of ``breaks`` that each row was rescaled for.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    rescaled = steps.repair_navs(store).select(*NAV_KEY, "breaks")
-    return (
-        store.read("fund_navs")
-        .select(*NAV_COLUMNS)
-        .join(rescaled, NAV_KEY, "left")
-        .fillna({"breaks": 0})
-    )
+    stored = store.read("fund_navs").selectExpr(*NAV_COLUMNS, "0 AS breaks")
+    return upsert(stored, steps.repair_navs(store).select(*stored.columns), NAV_KEY)
 
 
 def repaired_performance_report(

@@ -19,7 +19,7 @@ from fundloom.operators import (
 from fundloom.operators.documents import entities, entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
-from fundloom.operators.series import of_funds
+from fundloom.operators.series import narrowed_to, of_funds
 from fundloom.session import materialize
 from fundloom.sources import replies
 from fundloom.sources.replies import day, text
@@ -81,7 +81,7 @@ def current_postings(store: Warehouse) -> DataFrame:
 
 def refresh_statistics(store: Warehouse, funds: DataFrame) -> DataFrame:
     """Recompute the stored statistics of the registered ones among ``funds``."""
-    history = of_funds(store.read("fund_navs"), funds)
+    history = of_funds(narrowed_to(store.read("fund_navs"), funds), funds)
     refreshed = store.patch("funds", performance.fund_statistics(history))
     return refreshed.select("fund_id", *performance.FUND_STATISTICS)
 

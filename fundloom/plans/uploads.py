@@ -16,7 +16,7 @@ from fundloom.sources.warehouse import Warehouse
 def statement_line_validation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Judge every line of the uploaded statements, and quarantine those that won't load."""
+    """Check every line of the uploaded statements, and quarantine those that won't load."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     return _validated_lines(store).drop("mode", "line")
 

@@ -30,9 +30,8 @@ STATEMENT_COLUMNS = {"nav_date": parse_date, "nav": parse_number, "nav_acc": par
 def _uploads(files: DataFrame, kind: str) -> DataFrame:
     """The files of a kind, with their ``mode``, which is null if it isn't one that applies."""
     mode = F.coalesce("write_mode", F.lit(CLEAR_RANGE))
-    return files.where(F.col("kind") == kind).withColumn(
-        "mode", F.when(mode.isin(*MODES[kind]), mode)
-    )
+    known_mode = F.when(mode.isin(*MODES[kind]), mode)
+    return files.where(F.col("kind") == kind).withColumn("mode", known_mode)
 
 
 def _data_lines(files: DataFrame, *columns: str) -> DataFrame:
@@ -58,9 +57,9 @@ def _read_navs(rows: DataFrame) -> DataFrame:
 
 
 def _rejections(files: DataFrame, reason: str) -> DataFrame:
-    return files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason").dropna(
-        subset="reason"
-    )
+    """Rows for ``rejected_files``: the files for which the SQL ``reason`` isn't null."""
+    judged = files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason")
+    return judged.dropna(subset="reason")
 
 
 def statement_lines(files: DataFrame) -> DataFrame:
@@ -132,16 +131,18 @@ def _after_first(cells: Column) -> Column:
 def wide_navs(files: DataFrame) -> DataFrame:
     """One row per number in the wide files, with the file, line and column it stands in."""
     lines = _data_lines(_wide_files(files).where("mode IS NOT NULL"), "file_id", "funds")
+    headed = F.arrays_zip("funds", _after_first(F.col("cells")).alias("text"))
+    place = ("file_id", "line_no", "nav_date")
     cells = (
         evaluate_once(lines, nav_date=parse_date(F.get("cells", 0)))
         .where("nav_date IS NOT NULL")
-        .select("*", F.posexplode(_after_first(F.col("cells"))).alias("column_no", "cell"))
-        .selectExpr(
-            "file_id", "line_no", "column_no", "get(funds, column_no) fund_id", "nav_date", "cell"
-        )
+        .select(*place, F.posexplode(headed).alias("column_no", "cell"))
+    )
+    return (
+        evaluate_once(cells, nav=parse_number("cell.text"))
+        .selectExpr(*place, "column_no", "cell.funds AS fund_id", "nav", "nav AS nav_acc")
+        .dropna()
     )
-    navs = evaluate_once(cells, nav=parse_number("cell")).dropna(subset=["fund_id", "nav"])
-    return navs.drop("cell").withColumn("nav_acc", F.col("nav"))
 
 
 def wide_clearings(files: DataFrame) -> DataFrame:

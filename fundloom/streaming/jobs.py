@@ -18,10 +18,12 @@ def watch_feed(
     *,
     inbox: str,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load the vendor feed files in ``inbox`` into the NAV table as they arrive."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs.ingest_feed(stream_table(spark, inbox, "nav_feed"), store, interval).awaitTermination()
+    arriving = stream_table(spark, inbox, "nav_feed", files_per_batch)
+    navs.ingest_feed(arriving, store, interval).awaitTermination()
     return store.read("fund_navs").select(*NAV_COLUMNS)
 
 
@@ -32,10 +34,12 @@ def watch_notices(
     *,
     inbox: str,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Write a notice for every NAV row that arrives in ``inbox``."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs.announce_navs(stream_table(spark, inbox, "fund_navs"), store, interval).awaitTermination()
+    arriving = stream_table(spark, inbox, "fund_navs", files_per_batch)
+    navs.announce_navs(arriving, store, interval).awaitTermination()
     return navs.notices(store)
 
 
@@ -46,10 +50,10 @@ def watch_statistics(
     *,
     inbox: str,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert the NAV rows that arrive in ``inbox`` and keep their funds' statistics current."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs.maintain_statistics(
-        stream_table(spark, inbox, "fund_navs"), store, interval
-    ).awaitTermination()
+    arriving = stream_table(spark, inbox, "fund_navs", files_per_batch)
+    navs.maintain_statistics(arriving, store, interval).awaitTermination()
     return store.read("funds").select("fund_id", *FUND_STATISTICS)

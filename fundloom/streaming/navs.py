@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.navs import NAV_KEY, first_reports, winning_reports
 from fundloom.operators.registry import code_names
+from fundloom.operators.series import narrowed_to
 from fundloom.plans.steps import refresh_statistics
 from fundloom.sources.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def ingest_feed(feed: DataFrame, store: Warehouse, interval: str | None = None)
     """
 
     def merge(batch: DataFrame) -> None:
-        store.merge("fund_navs", winning_reports(first_reports(batch), store.read("fund_navs")))
+        stored = narrowed_to(store.read("fund_navs"), batch)
+        store.merge("fund_navs", winning_reports(first_reports(batch), stored))
 
     return _start(_each_batch(feed, merge), store, "nav_ingest", interval)
 

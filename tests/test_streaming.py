@@ -8,8 +8,9 @@ from tests.support import frame, instant, rows_of, write_tables
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Lands rows in the inbox, then runs a stream until it has worked them off."""
+def deliver(spark, tmp_path, configure):
+    """Lands rows in the inbox, then runs a stream, planned as for large tables, to its end."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     data_dir = write_tables(
         tmp_path / "data",
         funds=[("a", "Fund A"), ("b", None)],
