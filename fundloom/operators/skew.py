@@ -33,17 +33,21 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all tasks, by key or else evenly, before work that far exceeds their size.
+    """Partition rows by key over all tasks, before they multiply.
 
-    Adaptive execution sizes tasks by bytes and would give a few small rows to one task.
+    Adaptive execution sizes tasks by their input and would give them to too few.
     """
     return rows.repartition(task_count(rows), *keys)
 
 
-def spread_finely(units: DataFrame) -> DataFrame:
-    """Deal out costly units of uneven size over several tasks per core, so that no core idles."""
+def deal(units: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
+    """Deal out small rows that each stand for much work; uneven ones need more tasks per core.
+
+    Units go by key rather than in turn, so a task that is run again sends each to the same place.
+    Hashing the keys keeps Spark from skipping the shuffle when rows were just grouped by them.
+    """
     cores = units.sparkSession.sparkContext.defaultParallelism
-    return units.repartition(max(task_count(units), 4 * cores))
+    return units.repartition(max(task_count(units), tasks_per_core * cores), F.xxhash64(*keys))
 
 
 def spread_join(

@@ -11,7 +11,6 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fundloom.functions import named
 from fundloom.functions.dates import days_from
@@ -19,7 +18,7 @@ from fundloom.operators.holdings import SNAPSHOT_KEY, snapshot_lines, snapshots
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.navs import UPLOADED
 from fundloom.operators.series import Series, asof_join
-from fundloom.operators.skew import fan_out_join, spread_join
+from fundloom.operators.skew import fan_out_join, spread, spread_join
 from fundloom.session import reusable
 from fundloom.settings import CASH
 
@@ -255,7 +254,8 @@ def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> Da
     """Value each portfolio on every calendar day from its ``resume_points`` to ``last_day``."""
     entry = "get(filter(adjustments, entry -> entry.entry_date = nav_date), 0)"
     calendar = (
-        starts.withColumn("nav_date", F.explode(days_from("next_date", F.lit(last_day))))
+        spread(starts, "portfolio_id")
+        .withColumn("nav_date", F.explode(days_from("next_date", F.lit(last_day))))
         .withColumn("entry", F.expr(entry))
         .drop("adjustments", "next_date", "opening_shares", "opening_cash")
     )
@@ -281,7 +281,7 @@ def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> Da
         f"market_value + cash - other_fee - ({fees_on_shares}) AS before_asset_fees",
         f"{' + '.join(_accrued(fee, '1', '0') for fee in FEES)} AS asset_fee_share",
     )
-    schema = StructType.toNullable(linked.schema)
+    schema = linked.schema.toNullable()
     return strike_navs(linked.groupBy("portfolio_id").applyInArrow(_chain_net_assets, schema))
 
 

@@ -29,6 +29,11 @@ def test_a_fan_out_join_shares_out_a_hot_key(spark, lopsided, configure):
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_units_that_were_just_grouped_are_still_dealt_out(spark):
+    units = skew.deal(spark.range(900).groupBy(F.expr("id % 90 AS k")).count(), "k")
+    assert units.rdd.getNumPartitions() == skew.task_count(units) > 1
+
+
 def test_rows_are_numbered_across_tasks(lopsided, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = rows_of(
