@@ -3,5 +3,5 @@
 Windows and collected arrays are always bounded: by the calendar (one row per date of a series),
 by the contents of one input row (the members of a scheme) or by a parameter (a number of paths).
 Groups without such a bound, like the lines of a fund or the holdings of a portfolio, are reduced
-with partial aggregates and joined through ``skew.spread_join``.
+with partial aggregates and joined through the salted joins of ``skew``.
 """

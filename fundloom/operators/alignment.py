@@ -35,7 +35,6 @@ def common_week_returns(
     """Each member's ``week_return`` between its group's common weeks; null on the first.
 
     Members with fewer than ``min_points`` weekly points drop out before the weeks are chosen.
-    ``fund_count`` is the number that remain.
     """
     weekly = (
         weekly_points(of_funds(navs, members))
@@ -53,12 +52,12 @@ def common_week_returns(
     common = (
         observed.groupBy(key, "week_date")
         .agg(*named(present="count(*)", starting="count_if(point_no = 1)"))
-        .withColumn("fund_count", F.sum("starting").over(Window.partitionBy(key)))
-        .where("present = fund_count")
+        .withColumn("members", F.sum("starting").over(Window.partitionBy(key)))
+        .where("present = members")
     )
     week_return = member_series(key).of("nav_acc").past_return().alias("week_return")
     aligned = spread_join(observed, common, [key, "week_date"], ["fund_id"])
-    return aligned.select(key, "fund_id", "week_date", week_return, "fund_count")
+    return aligned.select(key, "fund_id", "week_date", week_return)
 
 
 def from_zero(returns: DataFrame, series: Series) -> DataFrame:
@@ -75,7 +74,7 @@ def copula_returns(members: DataFrame, navs: DataFrame, key: str, as_of: date) -
     """The input of the copula test: the last year's common weeks, starting with a return of 0."""
     recent = navs.where(within("nav_date", as_of - timedelta(COPULA_HISTORY_DAYS), as_of))
     returns = common_week_returns(members, recent, key, COPULA_MIN_POINTS)
-    return from_zero(returns, member_series(key)).drop("fund_count")
+    return from_zero(returns, member_series(key))
 
 
 def bootstrap_returns(members: DataFrame, navs: DataFrame, key: str) -> DataFrame:
@@ -84,5 +83,5 @@ def bootstrap_returns(members: DataFrame, navs: DataFrame, key: str) -> DataFram
         common_week_returns(members, navs, key, BOOTSTRAP_MIN_POINTS)
         .withColumn("worst", F.min("week_return").over(member_series(key).whole))
         .where("worst < 0 AND week_return IS NOT NULL")
-        .drop("worst", "fund_count")
+        .drop("worst")
     )

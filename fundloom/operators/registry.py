@@ -181,9 +181,9 @@ def visible_to(rows: DataFrame, code: str, rights: DataFrame, user_id: str) -> D
 
 def search(rows: DataFrame, columns: Sequence[str], term: str) -> DataFrame:
     """The rows in which any of the columns contains the term; all rows if the term is empty."""
-    return (
-        rows.where(reduce(or_, [contains_term(name, term) for name in columns])) if term else rows
-    )
+    if not term:
+        return rows
+    return rows.where(reduce(or_, [contains_term(name, term) for name in columns]))
 
 
 def all_pages(

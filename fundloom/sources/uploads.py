@@ -1,6 +1,6 @@
 """Uploaded NAV files: statements, wide tables and exported workbooks.
 
-Every line is judged by itself, so a bad one spoils no other. Files are split into lines and cells
+Every line is read by itself, so a bad one spoils no other. Files are split into lines and cells
 on the executors.
 """
 
@@ -58,8 +58,8 @@ def _read_navs(rows: DataFrame) -> DataFrame:
 
 def _rejections(files: DataFrame, reason: str) -> DataFrame:
     """Rows for ``rejected_files``: the files for which the SQL ``reason`` isn't null."""
-    judged = files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason")
-    return judged.dropna(subset="reason")
+    checked = files.selectExpr("file_id", "kind", "subject", f"{reason} AS reason")
+    return checked.dropna(subset="reason")
 
 
 def statement_lines(files: DataFrame) -> DataFrame:
