@@ -9,13 +9,12 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.operators.merge import last_per_key, patched_rows, upsert, without_keys
+from fundloom.operators.merge import last_per_key, patched_rows, upsert
 from fundloom.session import fresh_folder, matching_paths
 from fundloom.sources.schemas import INPUT_TABLES, TABLES
 from fundloom.sources.tables import conform, empty_table, read_table
@@ -50,17 +49,18 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. Later writes don't change the DataFrame."""
         writes = self._current_writes(name)
-        plain = list(takewhile(lambda write: write.kind != "merge", writes))
-        rows = self._unmerged(name, plain)
-        # From the first merge on, each key takes its latest write.
-        keyed = writes[len(plain) :]
-        if not keyed:
-            return rows
-        key = TABLES[name].key
-        changes = self._scan(name, keyed, ", _write bigint, _deleted boolean")
-        latest = last_per_key(changes, key, "_write") if len(keyed) > 1 else changes
-        upserted = latest.where("_deleted IS NOT TRUE").drop("_write", "_deleted")
-        return without_keys(rows, changes, key).unionByName(upserted)
+        rows = self._unmerged(name, [write for write in writes if write.kind != "merge"])
+        merges = [write for write in writes if write.kind == "merge"]
+        if not merges:
+            return rows.drop("_write", "_deleted")
+
+        # A merge displaces the rows written before it, so appends never add to the join's cost.
+        key, changes = TABLES[name].key, self._scan(name, merges)
+        same_key = [rows[column] == changes[column] for column in key]
+        is_later = changes["_write"] > F.zeroifnull(rows["_write"])
+        kept = rows.join(changes, [*same_key, is_later], "left_anti")
+        latest = last_per_key(changes, key, "_write") if len(merges) > 1 else changes
+        return kept.unionByName(latest.where("_deleted IS NOT TRUE")).drop("_write", "_deleted")
 
     def has_written(self, name: str) -> bool:
         """Whether any write to the table has completed."""
@@ -131,15 +131,17 @@ class Warehouse:
 
     def _unmerged(self, name: str, writes: list[_Write]) -> DataFrame:
         """The last replacement, or else the input table, with the appends that follow it."""
-        if name not in INPUT_TABLES or any(write.kind == "replace" for write in writes):
-            return self._scan(name, writes) if writes else empty_table(self.spark, name)
-        given = read_table(self.spark, self.data_dir, name)
+        if name in INPUT_TABLES and not any(write.kind == "replace" for write in writes):
+            given = read_table(self.spark, self.data_dir, name)
+        else:
+            given = empty_table(self.spark, name)
+        given = given.selectExpr("*", "0L AS _write", "false AS _deleted")
         return given.union(self._scan(name, writes)) if writes else given
 
-    def _scan(self, name: str, writes: list[_Write], more_columns: str = "") -> DataFrame:
-        table = TABLES[name]
-        folders = [write.folder for write in writes]
-        return self.spark.read.load(folders, table.format, table.schema + more_columns)
+    def _scan(self, name: str, writes: list[_Write]) -> DataFrame:
+        table, folders = TABLES[name], [write.folder for write in writes]
+        schema = f"{table.schema}, _write bigint, _deleted boolean"
+        return self.spark.read.load(folders, table.format, schema)
 
     @staticmethod
     def _deletions(name: str, keys: DataFrame) -> DataFrame:
