@@ -58,17 +58,33 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def rename_parts(spark: SparkSession, folder: str, old_suffix: str, new_suffix: str) -> None:
+    """Change the suffix of the files that Spark has just written into ``folder``."""
+    for location in matching_paths(spark, f"{folder}/part-*{old_suffix}"):
+        file_system, path = _locate(spark, location)
+        _, renamed = _locate(spark, location.removesuffix(old_suffix) + new_suffix)
+        if not file_system.rename(path, renamed):
+            raise OSError(f"{location} could not be renamed.")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared one, to be removed when the application ends."""
+    folder = fresh_folder(spark, label)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
 
     Unlike a cache, the table outlives lost executors, and its true size guides later joins. The
     folder made for it is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "stage")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = scratch_folder(spark, "stage")
+    rows.write.options(**(write_options or {})).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
