@@ -25,19 +25,19 @@ FAN_OUT_SHARE = 0.1
 VALUES_PER_TASK = 200_000
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
     """How many tasks the session means a wide stage to have."""
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions, tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Partition rows by key over all tasks, before they multiply.
 
     Adaptive execution sizes tasks by their input and would give them to too few.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows, tasks_per_core), *keys)
 
 
 def deal(units: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
@@ -46,8 +46,7 @@ def deal(units: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     Units go by key rather than in turn, so a task that is run again sends each to the same place.
     Hashing the keys keeps Spark from skipping the shuffle when rows were just grouped by them.
     """
-    cores = units.sparkSession.sparkContext.defaultParallelism
-    return units.repartition(max(task_count(units), tasks_per_core * cores), F.xxhash64(*keys))
+    return units.repartition(task_count(units, tasks_per_core), F.xxhash64(*keys))
 
 
 def spread_join(
@@ -56,15 +55,17 @@ def spread_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A lookup in ``other`` for the rows of ``many``, of which a few keys may own most.
 
     Adaptive execution can't split a hot key when the other side is an aggregate, so unless a side
     is small, hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``counts``, the ``count`` of rows per key if it is known, saves the pass that finds hot keys.
     """
     if reads_little(many) or fits_broadcast(other):
         return many.join(other, list(keys), how)
-    sliced, copied = _salted(many, other, list(keys), spread_by)
+    sliced, copied = _salted(many, other, list(keys), spread_by, counts)
     return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -83,12 +84,17 @@ def fan_out_join(
 
 
 def _salted(
-    many: DataFrame, other: DataFrame, keys: list[str], spread_by: Sequence[str]
+    many: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut the hot keys of ``many`` into slices by ``spread_by``, and copy ``other`` to each."""
     slices = f"int(least(ceil(count / {ROWS_PER_SLICE}), {4 * task_count(many)})) AS _slices"
-    counts = many.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
-    hottest = counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    counts = many.groupBy(*keys).count() if counts is None else counts
+    frequent = counts.where(f"count > {ROWS_PER_SLICE}")
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot = F.broadcast(hottest.selectExpr(*keys, slices))
     own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")).cast("int")
     every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
@@ -127,15 +133,18 @@ def exact_quantiles(
     value: str,
     levels: Mapping[str, float],
     values_per_task: int = VALUES_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of each group's non-null values, one column per level.
 
     Spark's ``percentile`` holds a whole group in memory, so larger groups are instead sorted
-    across tasks and the values at the wanted ranks picked out.
+    across tasks and the values at the wanted ranks picked out. ``sizes``, each group's ``count`` or
+    a bound on it, saves the pass that finds those.
     """
     keys = list(keys)
     values = rows.select(*keys, value).dropna()
-    large = values.groupBy(*keys).count().where(F.col("count") > values_per_task).drop("count")
+    sizes = values.groupBy(*keys).count() if sizes is None else sizes
+    large = sizes.where(F.col("count") > values_per_task).select(*keys)
     if large.isEmpty():
         return _quantiles_in_memory(values, keys, value, levels)
     large = materialize(large)
