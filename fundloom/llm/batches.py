@@ -63,6 +63,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that it is joined alike at every size.
+
+    Spark would go by its bytes on disk, which say little about rows that compress this well.
+    """
+    return rows.hint("merge")
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut the rows of ``texts`` into runs of about ``size`` bytes."""
     through = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from fundloom.llm.batches import (
     for_tasks,
     map_batches,
     map_groups,
+    never_broadcast,
     settle,
     slices,
 )
@@ -132,7 +132,9 @@ class Blocks:
             for rows, *replies in zip(batch["rows"], *(batch[name] for name in names)):
                 yield finish(_unpacked(rows), *(reply.as_py() or [] for reply in replies))
 
-        joined = reduce(lambda left, right: left.join(right, "block", "left"), gathered, self.table)
+        joined = self.table
+        for replies in gathered:
+            joined = joined.join(never_broadcast(replies), "block", "left")
         return map_batches(joined.select("rows", *names), finished, schema)
 
 
