@@ -4,7 +4,8 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 (2018). Here it has four steps:
 
 1. Equal sets collapse into one, which is sketched as 128 shingles sampled by MinHash.
-2. Repeated runs split the sets on sampled shingles, recursively, until buckets are small.
+2. Repeated runs split the sets on sampled shingles, recursively: first in Spark, until a bucket
+   fits a task, and then in that task until it is small.
 3. Small buckets are compared by brute force on sketches. Likely pairs join into clusters.
 4. Each cluster is compared exactly, in tiles that return link counts and a spanning forest.
 
@@ -13,11 +14,9 @@ No step lists the pairs of a group, and none caps a bucket or a cluster.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,72 +33,15 @@ from fundloom.llm.batches import (
     text_or_empty,
     with_computed,
 )
+from fundloom.llm.chosen_paths import MAX_SPLITS, SKETCH_SIZE, ChosenPaths, agreement
 from fundloom.llm.components import EDGES, component_roots, connected_components
 from fundloom.llm.words import Words, run_sums, scramble
 from fundloom.operators.skew import spread, spread_join
 
-SKETCH_SIZE = 128
-
-# A bucket that is still large after this many splits goes to the exact comparison as one cluster.
-_MAX_SPLITS = 8
-
 # The exact comparison multiplies membership matrices of at most this many cells at a time.
 _MATRIX_CELLS = 4 << 20
 
 
-@dataclass(frozen=True)
-class ChosenPaths:
-    """The settings of a join, and the search effort that follows from them.
-
-    ``recall`` is the least chance of finding a pair right at ``threshold``; closer pairs are found
-    more surely. Buckets of up to ``bucket_size`` sets are small. One side of a tile holds about
-    ``tile_sets`` sets or ``tile_shingles`` shingles, whichever is reached first.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999
-    bucket_size: int = 256
-    tile_sets: int = 1024
-    tile_shingles: int = 1_000_000
-
-    def __post_init__(self):
-        if not (0.2 <= self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words >= 1):
-            raise ValueError("Need a threshold from 0.2 to 1, a recall under 1 and whole shingles.")
-
-    @property
-    def stride(self) -> int:
-        """The shingles that one split samples: as many as a similar pair shares 4 times in 10."""
-        return max([1, *(n for n in range(1, 9) if self.threshold**n >= 0.4)])
-
-    @property
-    def branches(self) -> int:
-        """The ways a large bucket is split, enough for a similar pair to share over 1.5 of them."""
-        return math.ceil(1.5 / self.threshold**self.stride)
-
-    @property
-    def cutoff(self) -> int:
-        """The agreeing sketch places that make a pair likely. It takes a tenth of the misses."""
-        below = np.cumsum(self._agreement_chances())
-        return int(np.searchsorted(below, (1 - self.recall) / 10, side="right"))
-
-    @property
-    def runs(self) -> int:
-        """The runs that reach the recall even for pairs that go through every split."""
-        shares_split = (np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE) ** self.stride
-        survives = np.ones(SKETCH_SIZE + 1)
-        for _ in range(_MAX_SPLITS - 1):
-            survives = 1 - (1 - shares_split * survives) ** self.branches
-        missed = 1 - shares_split * survives
-        missed[: self.cutoff] = 1
-        chances = self._agreement_chances()
-        return next(runs for runs in count(1) if chances @ missed**runs <= 1 - self.recall)
-
-    def _agreement_chances(self) -> np.ndarray:
-        """The binomial chances that a pair at the threshold agrees in 0, 1, 2, ... places."""
-        return reduce(np.convolve, [[1 - self.threshold, self.threshold]] * SKETCH_SIZE)
-
-
 def jaccard_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", paths: ChosenPaths = ChosenPaths()
 ) -> DataFrame:
@@ -208,19 +150,18 @@ def _likely_edges(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges that connect the sets of all likely pairs, far fewer than there are such pairs."""
     edges = []
     unsplit = sets.withColumn("path", F.lit(0).cast("long"))
-    for depth in range(_MAX_SPLITS):
-        members = _split(unsplit, paths.branches if depth else paths.runs, paths.stride)
-        buckets = settle(_shared_buckets(members, paths.bucket_size))
-        placed = settle(spread_join(members, buckets, ["path"], ["id"]).join(sets, "id"))
-        small = placed.where("pivot IS NULL").groupBy("path")
-        gathered = small.agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
-        edges.append(map_batches(gathered, partial(_brute_force, cutoff=paths.cutoff), EDGES))
-        if buckets.where("pivot IS NOT NULL").isEmpty():
+    for splits in range(1, MAX_SPLITS + 1):
+        members = _split(unsplit, paths.runs if splits == 1 else paths.branches, paths.stride)
+        buckets = settle(_shared_buckets(members, paths))
+        shared = spread_join(members, buckets.drop("count"), ["path"], ["id"], counts=buckets)
+        placed = shared.join(sets, "id")
+        all_fit = buckets.where("pivot IS NOT NULL").isEmpty()
+        placed = placed if all_fit else settle(placed)
+        edges.append(_search_in_tasks(placed.where("pivot IS NULL"), paths, splits))
+        if all_fit:
             break
         near_pivot, unsplit = _compare_with_pivots(placed.where("pivot IS NOT NULL"), paths)
         edges.append(near_pivot)
-        if unsplit.isEmpty():
-            break
     else:
         edges.append(unsplit.selectExpr("id AS node", "pivot AS parent"))
     return settle(reduce(DataFrame.unionByName, edges).distinct())
@@ -236,36 +177,39 @@ def _split(sets: DataFrame, branches: int, stride: int) -> DataFrame:
     return branched.selectExpr("id", f"xxhash64(path, branch, {sampled}) AS path")
 
 
-def _shared_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
-    """The paths that several sets took, with a random pivot set if the bucket is large.
+def _shared_buckets(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The paths that several sets took, with their ``count`` and, if too many for a task, a pivot.
 
     Small buckets with the same members, as most runs find for a pair of copies, are kept once.
     """
     buckets = members.groupBy("path").agg(
-        F.count("*").alias("size"),
+        F.count("*").alias("count"),
         F.bit_xor(F.xxhash64("id")).alias("membership"),
         F.min("id").alias("first"),
-        F.min_by("id", F.xxhash64("id", "path")).alias("pivot"),
     )
-    large = F.col("size") > bucket_size
+    identity = F.expr(f"if(count > {paths.bucket_size}, path, membership)")
     return (
-        buckets.where("size > 1")
-        .groupBy("first", F.when(large, F.col("path")).otherwise(F.col("membership")))
-        .agg(F.min("path").alias("path"), F.min(F.when(large, F.col("pivot"))).alias("pivot"))
-        .select("path", "pivot")
+        buckets.where("count > 1")
+        .groupBy("first", "count", identity)
+        .agg(F.min("path").alias("path"))
+        .selectExpr("path", "count", f"if(count > {paths.task_sets}, first, NULL) AS pivot")
     )
 
 
-def _brute_force(buckets: pa.RecordBatch, cutoff: int) -> Iterator[Columns]:
-    """Compare all sketches within each small bucket, and span the likely pairs with a forest."""
-    members = buckets["members"].flatten()
-    ids, sketches = members.field("id").to_numpy(), _sketch_matrix(members.field("sketch"))
-    parents = ids.copy()
-    for start, end in pairwise(np.r_[0, np.cumsum(buckets["members"].value_lengths())]):
-        own = sketches[start:end]
-        likely = (own[:, None] == own).sum(axis=2, dtype=np.uint8) >= cutoff
-        parents[start:end] = ids[start + component_roots(*np.nonzero(likely), end - start)]
-    yield {"node": ids[ids != parents], "parent": parents[ids != parents]}
+def _search_in_tasks(placed: DataFrame, paths: ChosenPaths, splits: int) -> DataFrame:
+    """Finish the search in each bucket that fits a task, and span its likely pairs by a forest."""
+
+    def search(buckets: pa.RecordBatch) -> Iterator[Columns]:
+        members = buckets["members"].flatten()
+        ids, sketches = members.field("id").to_numpy(), _sketch_matrix(members.field("sketch"))
+        bounds = pairwise(np.r_[0, np.cumsum(buckets["members"].value_lengths())])
+        parents = ids.copy()
+        for path, (start, end) in zip(buckets["path"].to_pylist(), bounds):
+            parents[start:end] = ids[start + paths.clusters(sketches[start:end], path, splits)]
+        yield {"node": ids[ids != parents], "parent": parents[ids != parents]}
+
+    in_order = F.sort_array(F.collect_list(F.struct("id", "sketch")))
+    return map_batches(placed.groupBy("path").agg(in_order.alias("members")), search, EDGES)
 
 
 def _sketch_matrix(sketches: pa.Array) -> np.ndarray:
@@ -276,23 +220,21 @@ def _sketch_matrix(sketches: pa.Array) -> np.ndarray:
 def _compare_with_pivots(large: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFrame]:
     """Edges from the sets of large buckets to pivots they resemble, and the sets to split again.
 
-    Splitting never shrinks a bucket of near copies, so two rules end it. A bucket is done if all
-    its sets resemble the pivot. A set is done if it is so close to the pivot that, by the triangle
-    inequality, its partners resemble the pivot too.
+    As inside a task, a bucket is done if all its sets are likely partners of its pivot, and a set
+    is done if it is close to the pivot.
     """
 
     @F.arrow_udf("long")
-    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((_sketch_matrix(left) == _sketch_matrix(right)).sum(axis=1))
+    def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(agreement(_sketch_matrix(left), _sketch_matrix(right)), pa.int64())
 
     pivots = large.where("id = pivot").selectExpr("path", "sketch AS pivot_sketch")
     compared = settle(
         spread_join(large, pivots, ["path"], ["id"])
-        .withColumn("agreement", agreement("sketch", "pivot_sketch"))
+        .withColumn("agreement", agreeing("sketch", "pivot_sketch"))
         .drop("pivot_sketch")
     )
-    likely = F.col("agreement") >= paths.cutoff
-    close = F.col("agreement") >= paths.cutoff + (1 - paths.threshold) * SKETCH_SIZE
+    likely, close = (F.col("agreement") >= least for least in (paths.likely, paths.close))
     unfinished = compared.where(~likely).select("path").distinct()
     return (
         compared.where(likely).selectExpr("id AS node", "pivot AS parent"),
