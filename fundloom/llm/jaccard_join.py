@@ -29,6 +29,7 @@ from fundloom.llm.batches import (
     column,
     map_batches,
     map_groups,
+    never_broadcast,
     settle,
     text_or_empty,
     with_computed,
@@ -153,7 +154,8 @@ def _likely_edges(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     for splits in range(1, MAX_SPLITS + 1):
         members = _split(unsplit, paths.runs if splits == 1 else paths.branches, paths.stride)
         buckets = settle(_shared_buckets(members, paths))
-        shared = spread_join(members, buckets.drop("count"), ["path"], ["id"], counts=buckets)
+        pivots = never_broadcast(buckets.drop("count"))
+        shared = spread_join(members, pivots, ["path"], ["id"], counts=buckets)
         placed = shared.join(sets, "id")
         all_fit = buckets.where("pivot IS NOT NULL").isEmpty()
         placed = placed if all_fit else settle(placed)
@@ -255,7 +257,7 @@ def _compare_clusters(
     blocks = members.groupBy("component").agg(F.expr(needed).alias("blocks"))
     tiled = (
         spread_join(members, blocks, ["component"], ["id"])
-        .join(texts, ["id", "version"])
+        .join(never_broadcast(texts), ["id", "version"])
         .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
