@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def named(**formulas: ColumnOrName) -> list[Column]:
     ]
 
 
+def among(value: ColumnOrName, chosen: Collection | None) -> Column:
+    """Whether the value is one of those ``chosen``; always true if no choice was made."""
+    return F.lit(True) if chosen is None else as_column(value).isin(*chosen)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed text, so that later filters reuse their values.
 

@@ -32,6 +32,14 @@ def years_before(day: date, years: int) -> date:
     return date(year, day.month, min(day.day, calendar.monthrange(year, day.month)[1]))
 
 
+def report_period(
+    start: date | None, end: date | None, as_of: date, years: int
+) -> tuple[date, date]:
+    """A report's first and last date: those given, or else the ``years`` up to ``as_of``."""
+    end = end or as_of
+    return start or years_before(end, years), end
+
+
 def known_date(day: ColumnOrName) -> Column:
     """The date, or null if it stands for "unknown"."""
     day = as_column(day)

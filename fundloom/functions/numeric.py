@@ -79,6 +79,13 @@ def array_sum(values: str) -> str:
     return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
+def elementwise_sum(values: str, order: str) -> str:
+    """SQL for an aggregate that adds equally long arrays place by place, in a fixed ``order``."""
+    arrays = f"sort_array(collect_list(struct({order}, {values}))).{values}"
+    add = "(total, more) -> zip_with(total, more, (x, y) -> x + y)"
+    return f"aggregate(slice({arrays}, 2, int(count(*))), {arrays}[0], {add})"
+
+
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation over the rows with both values; null if one is constant."""
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))

@@ -96,7 +96,10 @@ def _salted(
     frequent = counts.where(f"count > {ROWS_PER_SLICE}")
     hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot = F.broadcast(hottest.selectExpr(*keys, slices))
-    own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")).cast("int")
+    # Rows with a null key match nothing, so they can go anywhere.
+    no_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    ways = F.expr(f"coalesce(_slices, if({no_key}, {4 * task_count(many)}, 1))")
+    own_slice = F.pmod(F.xxhash64(*spread_by), ways).cast("int")
     every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     return (
         many.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices"),

@@ -18,13 +18,13 @@ def expand_rows(
 ) -> DataFrame:
     """Turn each row into the rows that ``produce`` yields for it, beside its ``keep`` columns.
 
-    ``produce`` gets the row's other columns as keywords, arrays as NumPy arrays, and yields chunks
-    of columns named as in ``schema``. NaN becomes null, and a matrix becomes a column of arrays.
-    Chunks stream back one at a time, so a task holds no more than one of them.
+    This is for rows that each stand for much work, such as a block of paths. ``produce`` gets the
+    row's other columns as keywords, arrays as NumPy arrays, and yields chunks of columns named as
+    in ``schema``. NaN becomes null, and a matrix becomes a column of arrays. Chunks stream back one
+    at a time, so a task holds no more than one of them.
     """
     arguments = [name for name in units.columns if name not in keep]
-    kept = [units.schema[name] for name in keep]
-    result = StructType(kept + StructType.fromDDL(schema).fields).toNullable()
+    result = _result_schema(units, keep, schema)
     arrow_schema = to_arrow_schema(result)
     produced = list(arrow_schema)[len(keep) :]
 
@@ -39,6 +39,38 @@ def expand_rows(
     return units.mapInArrow(run, result)
 
 
+def solve_rows(
+    problems: DataFrame, keep: Sequence[str], solve: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Replace the other columns of many small problems by what ``solve`` makes of whole batches.
+
+    It gets those columns as keywords, with one row per problem; equally long arrays are a matrix.
+    """
+    arguments = [name for name in problems.columns if name not in keep]
+    result = _result_schema(problems, keep, schema)
+    arrow_schema = to_arrow_schema(result)
+    produced = list(arrow_schema)[len(keep) :]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = solve(**{name: _stacked(batch[name]) for name in arguments})
+            columns = [_column(found[field.name], field.type) for field in produced]
+            yield pa.record_batch(batch.select(keep).columns + columns, schema=arrow_schema)
+
+    return problems.mapInArrow(run, result)
+
+
+def _result_schema(rows: DataFrame, keep: Sequence[str], schema: str) -> StructType:
+    kept = [rows.schema[name] for name in keep]
+    return StructType(kept + StructType.fromDDL(schema).fields).toNullable()
+
+
+def _stacked(values: pa.Array) -> np.ndarray:
+    if isinstance(values, pa.ListArray):
+        return _stacked(values.flatten()).reshape(len(values), -1)
+    return values.to_numpy(zero_copy_only=False)
+
+
 def _argument(value: pa.Scalar):
     if isinstance(value, pa.ListScalar) and value.is_valid:
         return value.values.to_numpy(zero_copy_only=False)

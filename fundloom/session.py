@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.legacy.javaCharsets": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -58,6 +57,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def last_modified(spark: SparkSession, pattern: str) -> int:
+    """When the newest path that matches a glob pattern changed, in epoch milliseconds; else 0."""
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return max((status.getModificationTime() for status in found), default=0)
+
+
 def rename_parts(spark: SparkSession, folder: str, old_suffix: str, new_suffix: str) -> None:
     """Change the suffix of the files that Spark has just written into ``folder``."""
     for location in matching_paths(spark, f"{folder}/part-*{old_suffix}"):
@@ -96,8 +102,13 @@ def reusable(rows: DataFrame) -> DataFrame:
 def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether every table behind ``rows`` is under the broadcast threshold, or a share of it."""
     limit = share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return all(size <= limit for size in table_sizes(rows))
+
+
+def table_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each table behind ``rows``."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
+    return (tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

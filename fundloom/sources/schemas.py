@@ -25,7 +25,8 @@ _PERFORMANCE = "longest_underwater bigint, " + _typed(
 )
 
 _DOCUMENTS = Table(
-    "entity_type string, entity_id string, analysis string, entries bigint, document string",
+    """entity_type string, entity_id string, analysis string, entries bigint, document string,
+    failed_funds bigint""",
     ("entity_type", "entity_id", "analysis"),
     "json",
 )
@@ -71,7 +72,9 @@ INPUT_TABLES = {
         ("holding_id",),
     ),
     "strategy_mix": Table(
-        "fund_id string, mix_date date, strategy string, pct double",
+        """fund_id string, mix_date date, strategy string, pct double,
+
+        derived boolean""",
         ("fund_id", "mix_date", "strategy"),
     ),
     "schemes": Table(
@@ -110,6 +113,11 @@ INPUT_TABLES = {
         landed_at timestamp, body string""",
         ("file_id",),
     ),
+    "valuation_requests": Table(
+        """request_id bigint, requested_at timestamp, portfolio_id string, nav_date date,
+        shares double, cash double, other_fee double""",
+        ("request_id",),
+    ),
 }
 
 # Tables that exist only once a job has written them.
@@ -118,6 +126,7 @@ OUTPUT_TABLES = {
     "rejected_files": Table(
         "file_id bigint, kind string, subject string, reason string", ("file_id",)
     ),
+    "retired_files": Table("file_id bigint, kind string, subject string", ("file_id",)),
     "rejected_lines": Table(
         "file_id bigint, line_no int, reason string, line string", ("file_id", "line_no")
     ),
@@ -129,7 +138,7 @@ OUTPUT_TABLES = {
         "scheme_id bigint, request_type string, verdict string", ("scheme_id", "request_type")
     ),
     "failed_fits": Table(
-        "entity_type string, entity_id string, fund_id string, weeks int",
+        "entity_type string, entity_id string, fund_id string, weeks int, reason string",
         ("entity_type", "entity_id", "fund_id"),
     ),
     "untested_schemes": Table(
@@ -144,6 +153,14 @@ OUTPUT_TABLES = {
     "staged_navs": Table(
         "fund_id string, nav_date date, nav double, nav_acc double", ("fund_id", "nav_date")
     ),
+    "pending_navs": Table(
+        "fund_id string, nav_date date, nav double, nav_acc double, source_mark int",
+        ("fund_id", "nav_date"),
+    ),
+    "superseded_mixes": Table(
+        "fund_id string, mix_date date, strategy string, pct double",
+        ("fund_id", "mix_date", "strategy"),
+    ),
     "nav_breaks": Table(
         """fund_id string, break_date date, nav_acc_before double,
         next_date date, nav_acc_after double""",
@@ -157,6 +174,10 @@ OUTPUT_TABLES = {
         index_value double""",
         ("strategy", "week_date"),
     ),
+    "strategy_courses": Table(
+        "strategy string, week_date date, index_value double, rebased_value double",
+        ("strategy", "week_date"),
+    ),
     "fund_performance": Table(
         f"""fund_id string, navs_added bigint, breaks bigint, weeks bigint,
         start_date date, end_date date, {_PERFORMANCE}""",
@@ -227,12 +248,12 @@ OUTPUT_TABLES = {
     ),
     "fund_weights": Table(
         """scheme_id bigint, variant string, fund_id string, weight double, solved boolean,
-        objective double""",
+        objective double, failure string""",
         ("scheme_id", "variant", "fund_id"),
     ),
     "strategy_weights": Table(
         """scheme_id bigint, strategy string, chosen boolean, weight double, solved boolean,
-        objective double""",
+        objective double, failure string""",
         ("scheme_id", "strategy"),
     ),
     "scheme_decisions": Table(

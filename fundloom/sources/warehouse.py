@@ -3,7 +3,8 @@
 The input folder is never changed. Each write goes to a new numbered folder of its table, such as
 ``fund_navs/000000003-merge``, and counts once Spark has put ``_SUCCESS`` there. A stopped write is
 therefore invisible, and a load of a few rows writes only those rows however large the table is.
-A table takes one writer at a time.
+Merges are folded together as they pile up, so reads don't slow down with every batch. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,17 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators.merge import last_per_key, patched_rows, upsert
-from fundloom.session import fresh_folder, matching_paths
+from fundloom.session import fresh_folder, last_modified, matching_paths, table_sizes
 from fundloom.sources.schemas import INPUT_TABLES, TABLES
 from fundloom.sources.tables import conform, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
+# This many merges are folded into one, or into the table once they are this share of its bytes.
+MERGES_PER_FOLD, COMPACTION_SHARE = 8, 0.2
+
 
 class _Write(NamedTuple):
     kind: str
     folder: str
 
+    @property
+    def is_merge(self) -> bool:
+        return self.kind in ("merge", "fold")
+
 
 class Warehouse:
     """The tables of ``data_dir`` with all the changes that jobs have written under ``root``.
@@ -46,16 +54,27 @@ class Warehouse:
         self._root = self._root or fresh_folder(self.spark, "warehouse")
         return self._root
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands now. Later writes don't change the DataFrame."""
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table as it stands now. Later writes don't change the DataFrame.
+
+        ``matching`` holds values of some key columns. Only the rows with those are read, and they
+        are picked before any change is applied.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            wanted = rows.join(matching.distinct(), matching.columns, "left_semi")
+            return wanted.select(*rows.columns)
+
         writes = self._current_writes(name)
-        rows = self._unmerged(name, [write for write in writes if write.kind != "merge"])
-        merges = [write for write in writes if write.kind == "merge"]
+        merges = [write for write in writes if write.is_merge]
+        rows = picked(self._unmerged(name, [write for write in writes if not write.is_merge]))
         if not merges:
             return rows.drop("_write", "_deleted")
 
         # A merge displaces the rows written before it, so appends never add to the join's cost.
-        key, changes = TABLES[name].key, self._scan(name, merges)
+        key, changes = TABLES[name].key, picked(self._scan(name, merges))
         same_key = [rows[column] == changes[column] for column in key]
         is_later = changes["_write"] > F.zeroifnull(rows["_write"])
         kept = rows.join(changes, [*same_key, is_later], "left_anti")
@@ -66,6 +85,14 @@ class Warehouse:
         """Whether any write to the table has completed."""
         return bool(self._current_writes(name))
 
+    def is_newer(self, name: str, *sources: str) -> bool:
+        """Whether the table was written, and after the last write to any of ``sources``."""
+
+        def written_at(table: str) -> int:
+            return last_modified(self.spark, f"{self.root}/{table}/*/_SUCCESS")
+
+        return self.has_written(name) and written_at(name) > max(map(written_at, sources))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table doesn't have."""
         return self._write(name, rows, "append")
@@ -79,10 +106,20 @@ class Warehouse:
         changes = rows.withColumn("_deleted", F.col(delete_if)) if delete_if else rows
         return self._write(name, changes, "merge")
 
-    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
-        """In one write, replace by ``rows`` whatever matches a row of ``groups`` in its columns."""
+    def merge_changed(self, name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Upsert the ``rows`` that differ from ``stored``, the part of the table they are for."""
+        return self.merge(name, conform(rows, name).select(*stored.columns).subtract(stored))
+
+    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """In one write, replace by ``rows`` whatever matches a row of ``groups`` in its columns.
+
+        Without ``groups``, that is the whole table.
+        """
+        if groups is None:
+            return self.replace(name, rows)
         outdated = self.read(name).join(groups, groups.columns, "left_semi")
-        self._write(name, upsert(self._deletions(name, outdated), rows, TABLES[name].key), "merge")
+        changes = upsert(self._deletions(name, outdated), rows, TABLES[name].key)
+        return self._write(name, changes, "merge").where("_deleted IS NULL").drop("_deleted")
 
     def patch(self, name: str, patch: DataFrame) -> DataFrame:
         """Set the columns of ``patch`` on the stored rows with its keys, inserting none."""
@@ -102,25 +139,41 @@ class Warehouse:
         self.replace(name, rows.orderBy(*key) if key else rows)
         return superseded
 
+    def _fold(self, name: str) -> None:
+        """Write piled-up merges as one, or the whole table if that costs little more."""
+        merges = [write for write in self._current_writes(name) if write.is_merge]
+        if len(merges) < MERGES_PER_FOLD:
+            return
+        changes = self._scan(name, merges)
+        if sum(table_sizes(changes)) >= COMPACTION_SHARE * sum(table_sizes(self.read(name))):
+            self.compact(name)
+        else:
+            self._write(name, last_per_key(changes, TABLES[name].key, "_write"), "fold")
+
     def _write(self, name: str, rows: DataFrame, kind: str) -> DataFrame:
+        if kind == "merge":
+            self._fold(name)
         taken = self._folders(name, "*")
         number = 1 + int(taken[-1].rpartition("/")[2].partition("-")[0]) if taken else 1
         folder = f"{self.root}/{name}/{number:09d}-{kind}"
         rows, file_format = conform(rows, name), TABLES[name].format
-        numbered = rows if kind == "replace" else rows.selectExpr("*", f"{number}L AS _write")
+        is_change = kind in ("append", "merge")
+        numbered = rows.selectExpr("*", f"{number}L AS _write") if is_change else rows
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, file_format)
         log.info("Wrote %s", folder)
         return self.spark.read.load(folder, file_format, rows.schema)
 
     def _current_writes(self, name: str) -> list[_Write]:
-        """The completed writes from the last replacement on, oldest first."""
+        """The completed writes that no replacement or fold has superseded, oldest first."""
         writes = []
         for mark in self._folders(name, "*/_SUCCESS"):
             folder = mark.removesuffix("/_SUCCESS")
             write = _Write(folder.rpartition("-")[2], folder)
             if write.kind == "replace":
                 writes.clear()
+            elif write.kind == "fold":
+                writes = [earlier for earlier in writes if not earlier.is_merge]
             writes.append(write)
         return writes
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundloom.operators.merge import last_per_key
-from fundloom.operators.navs import NAV_KEY, first_reports, winning_reports
+from fundloom.operators.navs import NAV_KEY, dated_feed, first_reports, winning_reports
 from fundloom.operators.registry import code_names
-from fundloom.operators.series import narrowed_to
+from fundloom.operators.series import in_span_of, narrowed_to
 from fundloom.plans.steps import refresh_statistics
 from fundloom.sources.warehouse import Warehouse
 
@@ -32,7 +32,8 @@ def ingest_feed(feed: DataFrame, store: Warehouse, interval: str | None = None)
     """
 
     def merge(batch: DataFrame) -> None:
-        stored = narrowed_to(store.read("fund_navs"), batch)
+        touched = store.read("fund_navs", matching=batch.select("fund_id"))
+        stored = in_span_of(narrowed_to(touched, batch), dated_feed(batch), "nav_date")
         store.merge("fund_navs", winning_reports(first_reports(batch), stored))
 
     return _start(_each_batch(feed, merge), store, "nav_ingest", interval)

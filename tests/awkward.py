@@ -65,7 +65,7 @@ class AwkwardTables(random.Random):
     def build(self) -> dict[str, list]:
         names = (
             "funds fund_navs nav_feed tranches holdings strategy_mix schemes positions securities "
-            "security_daily index_daily landed_files"
+            "security_daily index_daily landed_files valuation_requests"
         )
         weekdays = [when for when in days_between("2024-10-01", "2024-12-31") if when.weekday() < 5]
         self.trading_days = self.some(weekdays, 0.92)
@@ -125,6 +125,10 @@ class AwkwardTables(random.Random):
                 self.choice([None, 1.0, 1.2]),
                 instant(f"2025-01-01 0{self.randrange(2)}:00"),
             )
+        for number, when in enumerate(days_between("2024-10-01", "2024-12-10")):
+            for code in FUNDS[number % 2 :: 2]:
+                nav = None if number % 7 == 0 else 1 + number / 100
+                yield code, when, when, nav, 1.1, instant("2025-01-01")
 
     def tranches(self):
         for code in TRANCHES + PORTFOLIOS[1:] + ["F2"] + self.some(["CASH"], 0.5):
@@ -507,3 +511,15 @@ class AwkwardTables(random.Random):
                 write_mode=self.choice(modes),
                 business_date=self.mostly(self.recent_day()),
             )
+
+    def valuation_requests(self):
+        for number in range(60):
+            yield (
+                number,
+                instant("2024-12-01"),
+                self.mostly(self.choice([*PORTFOLIOS, "P1", "P1"]), "p1", "T1", None),
+                self.mostly(self.recent_day(), day("2024-01-01"), None),
+                self.choice([None, None, 0.0, 900.0]),
+                self.choice([None, None, -5.0]),
+                self.choice([None, 3.0]),
+            )

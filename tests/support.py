@@ -94,10 +94,12 @@ def side_by_side(request, run: Callable[[str], object]) -> Iterator[dict[str, Fu
     pool.shutdown(cancel_futures=True)
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, **views: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, table in views.items():
+            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
