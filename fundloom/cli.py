@@ -89,18 +89,26 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if option.kind is not option.KEYWORD_ONLY:
             continue
         flag = "--" + option.name.replace("_", "-")
-        kind, *_ = typing.get_args(types[option.name]) or [types[option.name]]
-        parse = date.fromisoformat if kind is date else kind
+        kind, *alternatives = typing.get_args(types[option.name]) or [types[option.name]]
+        if kind is date:
+            kind = _date_or_open if alternatives else date.fromisoformat
         if kind is bool:
             command.add_argument(flag, action="store_true")
+        elif typing.get_origin(kind) is Sequence:
+            (item,) = typing.get_args(kind)
+            command.add_argument(flag, type=item, nargs="+", help="default: all")
         elif option.default is option.empty:
-            command.add_argument(flag, type=parse, required=True)
+            command.add_argument(flag, type=kind, required=True)
         else:
             command.add_argument(
-                flag, type=parse, default=option.default, help="default: %(default)s"
+                flag, type=kind, default=option.default, help="default: %(default)s"
             )
 
 
+def _date_or_open(text: str) -> date | None:
+    return None if text == "open" else date.fromisoformat(text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show or write its result."""
     options = vars(build_parser().parse_args(arguments))

@@ -36,3 +36,12 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert "--data" in capsys.readouterr().out
+
+
+def test_lists_of_keys_and_open_dates():
+    def options(*arguments):
+        return cli.build_parser().parse_args([*arguments, "--data", "x"])
+
+    assert options("scheme_stress_test", "--scheme-ids", "3", "5").scheme_ids == [3, 5]
+    assert options("weekly_risk_run").portfolio_ids is None
+    assert options("market_review", "--start", "open").start is None
