@@ -1,4 +1,4 @@
-"""Least squares on a handful of regressors."""
+"""Least squares on a handful of regressors, for many problems at once."""
 
 from __future__ import annotations
 
@@ -9,61 +9,80 @@ import numpy as np
 
 # Directions this much weaker than the strongest are rounding noise, not information.
 _GRAM_NOISE = 1e-12
-_DESIGN_NOISE = 1e-10
-_FIT_NOISE = 1e-13
 
+# So is a variance that is this share of a variable's mean square, or a residual one of this share.
+_VARIANCE_NOISE, _FIT_NOISE = 1e-20, 1e-14
 
-class Fit(NamedTuple):
-    """An ordinary least squares fit. Statistics that would divide by zero are NaN."""
 
+class Fits(NamedTuple):
+    """Ordinary least squares fits, one per row. Statistics that would divide by zero are NaN."""
+
+    determined: np.ndarray
     coefficient: np.ndarray
     std_error: np.ndarray
     t_value: np.ndarray
     p_value: np.ndarray
-    sigma: float
-    r_squared: float
-    adj_r_squared: float
-    f_statistic: float
-
-
-def shortest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """The least-squares coefficients of least length, from the sums X'X and X'y."""
-    return np.linalg.pinv(gram, rcond=_GRAM_NOISE, hermitian=True) @ moments
-
-
-def ordinary_least_squares(design: np.ndarray, response: np.ndarray) -> Fit | None:
-    """Fit a design whose first column is constant; ``None`` if the fit isn't determined."""
-    rows, terms = design.shape
-    freedom = rows - terms
-    if freedom < 1 or not (np.isfinite(design).all() and np.isfinite(response).all()):
-        return None
-    left, strengths, right = np.linalg.svd(design, full_matrices=False)
-    if strengths[-1] <= strengths[0] * _DESIGN_NOISE:
-        return None
-    scaled = right.T / strengths
-    projection = left.T @ response
-    coefficient = scaled @ projection
-
-    def sum_of_squares(deviations: np.ndarray) -> float:
-        total = float(deviations @ deviations)
-        return total if total > _FIT_NOISE**2 * (response @ response) else 0.0
-
-    unexplained = sum_of_squares(response - left @ projection)
-    total = sum_of_squares(response - response.mean())
-    sigma = math.sqrt(unexplained / freedom)
-    std_error = sigma * np.linalg.norm(scaled, axis=1)
-    t_value = coefficient / std_error if sigma else np.full(terms, np.nan)
-    share_unexplained = unexplained / total if total else math.nan
-    return Fit(
-        coefficient,
-        std_error,
-        t_value,
-        np.array([two_sided_p(t, freedom) for t in t_value]),
-        sigma,
-        1 - share_unexplained,
-        1 - share_unexplained * (rows - 1) / freedom,
-        (total - unexplained) / (terms - 1) / sigma**2 if sigma else math.nan,
-    )
+    sigma: np.ndarray
+    r_squared: np.ndarray
+    adj_r_squared: np.ndarray
+    f_statistic: np.ndarray
+
+
+def shortest_solutions(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """The least-squares coefficients of least length, from stacks of the sums X'X and X'y."""
+    known = np.isfinite(gram).all(axis=(1, 2))
+    solutions = np.full(moments.shape, np.nan)
+    inverses = np.linalg.pinv(gram[known], rcond=_GRAM_NOISE, hermitian=True)
+    solutions[known] = _times(inverses, moments[known])
+    return solutions
+
+
+def ordinary_least_squares(counts: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> Fits:
+    """Fit the last variable on a constant and the others, from means and population covariances.
+
+    The constant is the first term. Only ``determined`` fits, with independent regressors and a
+    degree of freedom, have meaningful values.
+    """
+    freedom, slopes_count = counts - means.shape[1], means.shape[1] - 1
+    centre, crossed = means[:, :-1], covariances[:, :-1, -1]
+    with np.errstate(all="ignore"):
+        variances = np.einsum("nii->ni", covariances)
+        variances = np.where(variances > _VARIANCE_NOISE * means**2, variances, np.nan)
+        inverse, independent = _inverses(covariances[:, :-1, :-1], variances[:, :-1])
+        slopes = _times(inverse, crossed)
+        total, explained = variances[:, -1], (slopes * crossed).sum(axis=1)
+        unexplained = np.where(total - explained > _FIT_NOISE * total, total - explained, 0)
+        coefficient = np.c_[means[:, -1] - (slopes * centre).sum(axis=1), slopes]
+        leverage = 1 + (centre * _times(inverse, centre)).sum(axis=1)
+        spread = np.c_[leverage, np.einsum("nii->ni", inverse)]
+        std_error = np.sqrt(spread * (unexplained / freedom)[:, None])
+        determined = independent & (freedom > 0) & np.isfinite(coefficient).all(axis=1)
+        t_value = np.where(determined[:, None] & (std_error > 0), coefficient / std_error, np.nan)
+        return Fits(
+            determined,
+            coefficient,
+            std_error,
+            t_value,
+            np.vectorize(two_sided_p, [float])(t_value, freedom[:, None]),
+            np.sqrt(unexplained * counts / freedom),
+            1 - unexplained / total,
+            1 - unexplained / total * (counts - 1) / freedom,
+            np.where(unexplained > 0, explained / slopes_count * freedom / unexplained, np.nan),
+        )
+
+
+def _inverses(covariances: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of each matrix, by way of its correlations, and whether it has one."""
+    scales = np.sqrt(variances[:, :, None] * variances[:, None])
+    correlations = np.nan_to_num(covariances / scales, posinf=0, neginf=0)
+    invertible = np.linalg.eigvalsh(correlations)[:, 0] > _GRAM_NOISE
+    invertible &= variances.min(axis=1) > _VARIANCE_NOISE
+    correlations[~invertible] = np.eye(variances.shape[1])
+    return np.linalg.inv(correlations) / scales, invertible
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("nij,nj->ni", matrices, vectors)
 
 
 def two_sided_p(t_value: float, freedom: int) -> float:

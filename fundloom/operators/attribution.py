@@ -1,12 +1,11 @@
 """What funds' position statements say about their exposures and where their returns come from.
 
-Lines are reduced to one row per fund and day with partial aggregates, so a fund with a huge book
-is spread over all tasks. Everything after that works on daily series.
+One pass condenses the lines to a few rows per fund and day with partial aggregates, so a fund with
+a huge book is spread over all tasks. Only the median behind ``book_values`` reads them again.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ from fundloom.functions.numeric import array_sum, correlation, or_zero, settled_
 from fundloom.functions.text import translate
 from fundloom.kernels.regression import ordinary_least_squares
 from fundloom.operators.series import NAVS, Series, on_dates_of, points
-from fundloom.operators.skew import exact_quantiles, spread_join
-from fundloom.operators.tasks import expand_rows
+from fundloom.operators.skew import exact_quantiles
+from fundloom.operators.tasks import solve_rows
 from fundloom.settings import FUTURES_INDICES, INDUSTRY_PREFIX, MARKET_INDEX
 
 DAY = ["fund_id", "nav_date"]
@@ -39,12 +38,12 @@ _RANK_DECIMALS = 10
 _DAYS = Series(("fund_id",), "nav_date", "assets")
 
 
-def priced_days(positions: DataFrame, navs: DataFrame, index_daily: DataFrame) -> DataFrame:
+def priced_days(lines: DataFrame, navs: DataFrame, index_daily: DataFrame) -> DataFrame:
     """Each fund's positive ``nav_acc`` on the trading days that position statements cover.
 
     Joining a fund's daily rows to these leaves its analysis days.
     """
-    covered = on_dates_of(index_daily.selectExpr("trade_date AS nav_date"), positions, "nav_date")
+    covered = on_dates_of(index_daily.selectExpr("trade_date AS nav_date"), lines, "nav_date")
     return on_dates_of(points(navs).select(*DAY, "nav_acc"), covered, "nav_date")
 
 
@@ -63,43 +62,54 @@ def _capital_sums() -> list[Column]:
     )
 
 
-def _with_bar_column(positions: DataFrame, bars: DataFrame, column: str) -> DataFrame:
-    daily = bars.selectExpr("sec_id", "trade_date AS nav_date", column).dropna()
-    return spread_join(positions, daily, ["sec_id", "nav_date"], ["position_id"], "left")
+def condensed_lines(positions: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+    """The sums of the position lines of each fund, day and ``sec_type``, and their ``count``.
 
+    With ``bars``, long lines are also kept apart by ``industry`` and hedges by ``index_id``, and
+    each style has the sum of the lines' weighted scores. A security in most lines is split by
+    adaptive execution, which can do so because both sides of the join are plain tables.
+    """
+    sums = named(
+        count="count(*)",
+        market_value="sum(market_value)",
+        weight="sum(weight)",
+        unrealised="sum(cost_value - market_value)",
+    )
+    if bars is None:
+        return positions.groupBy(*DAY, "sec_type").agg(*sums)
+    described = bars.selectExpr("sec_id", "trade_date AS nav_date", "industry", "scores")
+    hedged_index = translate(F.expr(_of_type("left(sec_id, 2)", HEDGE)), FUTURES_INDICES)
+    kinds = named(industry=_of_type("industry", LONG), index_id=hedged_index)
+    return (
+        positions.join(described, ["sec_id", "nav_date"], "left")
+        .groupBy(*DAY, "sec_type", *kinds)
+        .agg(*sums, *named(**{style: f"sum(weight * scores.{style})" for style in STYLES}))
+    )
 
-def capital_exposure(positions: DataFrame) -> DataFrame:
+
+def capital_exposure(lines: DataFrame) -> DataFrame:
     """Each fund's daily long and short value and weight; short weights are negative."""
-    return positions.groupBy(*DAY).agg(*_capital_sums())
+    return lines.groupBy(*DAY).agg(*_capital_sums())
 
 
-def style_exposure(positions: DataFrame, bars: DataFrame) -> DataFrame:
+def style_exposure(lines: DataFrame) -> DataFrame:
     """The ``capital_exposure`` with the long book's weighted style scores, less the neutral score.
 
     A stock without a score counts as 0 and keeps its weight.
     """
-    weighted = {
-        style: f"coalesce(sum({_of_type(f'weight * scores.{style}', LONG)}), 0)" for style in STYLES
-    }
+    weighted = {style: f"coalesce(sum({_of_type(style, LONG)}), 0)" for style in STYLES}
     tilts = {style: F.try_divide(style, "long_weight") - NEUTRAL_SCORE for style in STYLES}
-    scored = _with_bar_column(positions, bars, "scores")
-    return scored.groupBy(*DAY).agg(*_capital_sums(), *named(**weighted)).withColumns(tilts)
+    return lines.groupBy(*DAY).agg(*_capital_sums(), *named(**weighted)).withColumns(tilts)
 
 
-def industry_books(positions: DataFrame, bars: DataFrame) -> DataFrame:
+def industry_books(lines: DataFrame) -> DataFrame:
     """One row per fund and day, with its weight per industry (``longs``) and hedged index."""
 
     def weights_by(code: str) -> str:
         return f"map_from_entries(collect_list(nvl2({code}, struct({code}, weight), NULL)))"
 
-    hedged_index = translate(F.expr(_of_type("left(sec_id, 2)", HEDGE)), FUTURES_INDICES)
-    return (
-        _with_bar_column(positions, bars, "industry")
-        .groupBy(*DAY, *named(industry=_of_type("industry", LONG), index_id=hedged_index))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*DAY)
-        .agg(*named(longs=weights_by("industry"), hedges=weights_by("index_id")))
-    )
+    books = named(longs=weights_by("industry"), hedges=weights_by("index_id"))
+    return lines.groupBy(*DAY).agg(*books)
 
 
 def industry_exposure(books: DataFrame, index_daily: DataFrame) -> DataFrame:
@@ -155,15 +165,16 @@ def industry_contribution(
     )
 
 
-def book_values(positions: DataFrame) -> DataFrame:
+def book_values(positions: DataFrame, lines: DataFrame) -> DataFrame:
     """Each day's ``assets``, the median that its lines imply, and its hedges' unrealised profit."""
     estimates = positions.where(F.col("weight") >= MIN_LINE_WEIGHT).selectExpr(
         *DAY, "market_value / weight AS estimate"
     )
-    hedges = positions.groupBy(*DAY).agg(
-        F.expr(f"coalesce(sum({_of_type('cost_value - market_value', HEDGE)}), 0) AS hedge_level")
+    days = lines.groupBy(*DAY).agg(
+        *named(count="sum(count)", hedge_level=f"coalesce(sum({_of_type('unrealised', HEDGE)}), 0)")
     )
-    return hedges.join(exact_quantiles(estimates, DAY, "estimate", {"assets": 0.5}), DAY, "left")
+    assets = exact_quantiles(estimates, DAY, "estimate", {"assets": 0.5}, sizes=days)
+    return days.drop("count").join(assets, DAY, "left")
 
 
 def long_book_returns(values: DataFrame) -> DataFrame:
@@ -204,21 +215,35 @@ def regression_days(
 
 
 def style_regression(days: DataFrame) -> DataFrame:
-    """Per fund and term, the fit of the ``regression_days`` with its significance statistics."""
-    terms = ["intercept", *STYLES]
-    observations = f"flatten(sort_array(collect_list(array(response, 1D, {', '.join(STYLES)}))))"
-    histories = days.groupBy("fund_id").agg(F.expr(f"{observations} AS observations"))
-
-    def regress(observations):
-        table = observations.reshape(-1, 1 + len(terms))
-        if fit := ordinary_least_squares(table[:, 1:], table[:, 0]):
-            statistics = {"days": len(table), **fit._asdict()}
-            columns = {name: np.full(len(terms), value) for name, value in statistics.items()}
-            yield {"term": terms, **columns}
-
-    schema = """term string, coefficient double, std_error double, t_value double, p_value double,
-        days bigint, sigma double, r_squared double, adj_r_squared double, f_statistic double"""
-    return expand_rows(histories, ["fund_id"], regress, schema)
+    """Per fund and term, the fit of the ``regression_days`` with its significance statistics.
+
+    Spark reduces the days to means and covariances, and Python solves a batch of funds at once.
+    """
+    variables = [*STYLES, "response"]
+    pairs = [", ".join(sorted((a, b))) for a in variables for b in variables]
+    moments = days.groupBy("fund_id").agg(
+        *named(
+            days="count(*)",
+            counts="count(*)",
+            means=f"array({', '.join(f'avg({name})' for name in variables)})",
+            covariances=f"array({', '.join(f'covar_pop({pair})' for pair in pairs)})",
+        )
+    )
+
+    def regress(counts, means, covariances):
+        square = covariances.reshape(-1, len(variables), len(variables))
+        return ordinary_least_squares(counts, means, square)._asdict()
+
+    of_terms = ["coefficient", "std_error", "t_value", "p_value"]
+    of_fund = ["sigma", "r_squared", "adj_r_squared", "f_statistic"]
+    fields = [f"{name} array<double>" for name in of_terms] + [f"{name} double" for name in of_fund]
+    schema = ", ".join(["determined boolean", *fields])
+    return (
+        solve_rows(moments, ["fund_id", "days"], regress, schema)
+        .where("determined")
+        .withColumn("term", F.lit(["intercept", *STYLES]))
+        .select("fund_id", F.inline(F.arrays_zip("term", *of_terms)), "days", *of_fund)
+    )
 
 
 def style_residuals(days: DataFrame, regression: DataFrame) -> DataFrame:

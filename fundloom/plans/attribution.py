@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import attribution
 from fundloom.operators.attribution import DAY, STYLES
-from fundloom.session import materialize
+from fundloom.session import materialize, reusable
 from fundloom.sources.warehouse import Warehouse
 
 
@@ -21,13 +21,13 @@ def position_attribution_report(
     Returns how each fund's net exposure correlates with its own return and with the market's.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    index_daily = store.read("index_daily")
-    days = store.replace("daily_exposure", _styles(store))
-    industries = store.replace("industry_exposure", _industries(store))
+    books, index_daily = _Books(store), store.read("index_daily")
+    days = store.replace("daily_exposure", books.styles())
+    industries = store.replace("industry_exposure", books.industries())
     store.replace(
         "industry_contribution", attribution.industry_contribution(industries, index_daily)
     )
-    _regress(store, days)
+    _regress(store, days, books.long_book())
     return attribution.exposure_correlations(days, index_daily)
 
 
@@ -36,23 +36,23 @@ def capital_exposure(
 ) -> DataFrame:
     """Each fund's daily long, short and net exposure."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return _on_analysis_days(
-        store, attribution.capital_exposure(store.read("positions"))
-    ).drop("nav_acc")
+    books = _Books(store, with_bars=False)
+    return books.on_analysis_days(attribution.capital_exposure(books.lines)).drop("nav_acc")
 
 
 def position_style_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The daily momentum, reversal and size tilt of each fund's long book."""
-    return _styles(Warehouse(spark, data_dir, warehouse_dir)).select(*DAY, "long_weight", *STYLES)
+    styles = _Books(Warehouse(spark, data_dir, warehouse_dir)).styles()
+    return styles.select(*DAY, "long_weight", *STYLES)
 
 
 def industry_exposure(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each fund's daily weight per industry, before and after looking through its index futures."""
-    return _industries(Warehouse(spark, data_dir, warehouse_dir))
+    return _Books(Warehouse(spark, data_dir, warehouse_dir)).industries()
 
 
 def industry_contribution(
@@ -60,14 +60,15 @@ def industry_contribution(
 ) -> DataFrame:
     """The daily return that each fund owes to its largest industry bets."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return attribution.industry_contribution(_industries(store), store.read("index_daily"), top)
+    industries = _Books(store).industries()
+    return attribution.industry_contribution(industries, store.read("index_daily"), top)
 
 
 def long_book_return(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each fund's estimated assets, its hedges' daily profit and its long book's daily return."""
-    return _long_book(Warehouse(spark, data_dir, warehouse_dir))
+    return _Books(Warehouse(spark, data_dir, warehouse_dir), with_bars=False).long_book()
 
 
 def style_regression(
@@ -75,33 +76,38 @@ def style_regression(
 ) -> DataFrame:
     """Regress each fund's long-book return on its style tilts; write the fit and its residuals."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return _regress(store, _styles(store))
+    books = _Books(store)
+    return _regress(store, books.styles(), books.long_book())
 
 
-def _on_analysis_days(store: Warehouse, rows: DataFrame) -> DataFrame:
-    tables = map(store.read, ("positions", "fund_navs", "index_daily"))
-    return rows.join(attribution.priced_days(*tables), DAY)
+class _Books:
+    """The funds' position lines, condensed once, and the daily results that come from them."""
 
+    def __init__(self, store: Warehouse, with_bars: bool = True):
+        self._positions, self._index_daily = store.read("positions"), store.read("index_daily")
+        bars = store.read("security_daily") if with_bars else None
+        self.lines = materialize(attribution.condensed_lines(self._positions, bars))
+        self._days = reusable(
+            attribution.priced_days(self.lines, store.read("fund_navs"), self._index_daily)
+        )
 
-def _styles(store: Warehouse) -> DataFrame:
-    return _on_analysis_days(
-        store, attribution.style_exposure(store.read("positions"), store.read("security_daily"))
-    )
-
+    def on_analysis_days(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._days, DAY)
 
-def _industries(store: Warehouse) -> DataFrame:
-    books = attribution.industry_books(store.read("positions"), store.read("security_daily"))
-    return attribution.industry_exposure(_on_analysis_days(store, books), store.read("index_daily"))
+    def styles(self) -> DataFrame:
+        return self.on_analysis_days(attribution.style_exposure(self.lines))
 
+    def industries(self) -> DataFrame:
+        books = self.on_analysis_days(attribution.industry_books(self.lines))
+        return attribution.industry_exposure(books, self._index_daily)
 
-def _long_book(store: Warehouse) -> DataFrame:
-    return attribution.long_book_returns(
-        _on_analysis_days(store, attribution.book_values(store.read("positions")))
-    )
+    def long_book(self) -> DataFrame:
+        values = attribution.book_values(self._positions, self.lines)
+        return attribution.long_book_returns(self.on_analysis_days(values))
 
 
-def _regress(store: Warehouse, styles: DataFrame) -> DataFrame:
-    days = materialize(attribution.regression_days(styles, _long_book(store)))
+def _regress(store: Warehouse, styles: DataFrame, returns: DataFrame) -> DataFrame:
+    days = materialize(attribution.regression_days(styles, returns))
     regression = store.replace("style_regression", attribution.style_regression(days))
     store.replace("style_residuals", attribution.style_residuals(days, regression))
     return regression
