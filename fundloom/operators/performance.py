@@ -14,7 +14,7 @@ from fundloom.functions.numeric import (
     positive,
     yearly_return,
 )
-from fundloom.operators.series import NAVS, Series, points, weekly_last
+from fundloom.operators.series import NAVS, Series, near_marks, points, weekly_last
 
 WEEKS_PER_YEAR = 50
 REPORT_RISK_FREE_RATE = 0.02
@@ -200,15 +200,11 @@ def advance_drawdowns(state: DataFrame, navs: DataFrame) -> DataFrame:
     changed. Drawdowns are positive.
     """
     stored = state.selectExpr(
-        "fund_id",
-        "last_date AS stored_date",
-        "peak AS stored_peak",
-        "max_drawdown AS stored_drawdown",
+        "fund_id", "last_date", "peak AS stored_peak", "max_drawdown AS stored_drawdown"
     )
     arrived = (
-        points(navs)
-        .join(stored, "fund_id", "left")
-        .where("stored_date IS NULL OR nav_date > stored_date")
+        near_marks(points(navs), stored, "fund_id", "nav_date")
+        .where("last_date IS NULL OR nav_date > last_date")
         .withColumn("peak", F.greatest("stored_peak", NAVS.peak()))
         .groupBy("fund_id")
         .agg(
@@ -222,7 +218,7 @@ def advance_drawdowns(state: DataFrame, navs: DataFrame) -> DataFrame:
     )
     return stored.join(arrived, "fund_id", "full").selectExpr(
         "fund_id",
-        "coalesce(new_date, stored_date) AS last_date",
+        "coalesce(new_date, last_date) AS last_date",
         "coalesce(new_peak, stored_peak) AS peak",
         "greatest(new_drawdown, stored_drawdown) AS max_drawdown",
         "stored_drawdown",

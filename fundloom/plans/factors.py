@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import day_before
-from fundloom.operators import factors
+from fundloom.operators import documents, factors
 from fundloom.operators.calendar import TradingCalendar
-from fundloom.operators.holdings import scheme_members
+from fundloom.operators.holdings import current_funds, scheme_members
 from fundloom.operators.skew import fan_out_join
-from fundloom.plans import steps
+from fundloom.plans import fund_loads, market_loads, steps
 from fundloom.session import materialize
 from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
@@ -74,9 +74,26 @@ def fund_exposure_history(
     periods: int = factors.EXPOSURE_PERIODS,
 ) -> DataFrame:
     """Each fund's latest factor exposures, from the stocks whose return matches its own."""
+    return steps.exposures_of(Warehouse(spark, data_dir, warehouse_dir), None, periods=periods)
+
+
+def load_and_attribute_funds(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Run the nightly index, stock and fund loads, then publish the exposures of every held fund.
+
+    The attribution reads the factors, bars and NAVs that the loads left. Each fund with exposures
+    gets one JSON document in place of its earlier one. Returns the exposures.
+    """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    tables = map(store.read, ("fund_navs", "security_daily", "index_daily"))
-    return factors.exposure_history(*tables, periods=periods)
+    market_loads.nightly_index_load(spark, data_dir, store.root, as_of=as_of)
+    market_loads.nightly_stock_load(spark, data_dir, store.root, as_of=as_of)
+    fund_loads.nightly_fund_load(spark, data_dir, store.root, as_of=as_of)
+    held = current_funds(store.read("holdings"), store.read("tranches"))
+    exposures = materialize(steps.exposures_of(store, held))
+    published = documents.exposure_documents(exposures)
+    store.merge("exposure_documents", published)
+    return exposures
 
 
 def scheme_factor_exposures(

@@ -132,7 +132,8 @@ def stock_history_backfill(
 ) -> DataFrame:
     """Append the bars between each stock's listing and its first stored day, and return them.
 
-    Their ``ev_to_ebitda`` is left to ``stock_ratio_backfill``, which looks for an empty head.
+    Their ``ev_to_ebitda`` is left to ``stock_ratio_backfill``, which looks for an empty head. If
+    factors are stored, those of the extended stocks are worked out again.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     stocks = of_kind(store.read("securities"), "stock")
@@ -140,9 +141,14 @@ def stock_history_backfill(
         "history_gaps", coverage.missing_heads(stocks, store.read("security_daily"))
     )
     fields = {column: field for column, field in STOCK_FIELDS.items() if column != "ev_to_ebitda"}
-    return _append_bars(
-        store, "stock", _due_bars(store.read("landed_files"), "stock_bars", fields, gaps)
-    )
+    due = _due_bars(store.read("landed_files"), "stock_bars", fields, gaps)
+    if store.has_written("stock_factors"):
+        # Factors go first: once the bars are in, a restarted run no longer finds their stocks.
+        due = materialize(due)
+        stored = store.read("security_daily", matching=due.select("sec_id"))
+        whole = stored.unionByName(due.withColumn("kind", F.lit("stock")), allowMissingColumns=True)
+        store.merge("stock_factors", factors.stock_factors(whole))
+    return _append_bars(store, "stock", due)
 
 
 def stock_ratio_backfill(

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from fundloom.functions.dates import OPEN_END
 from fundloom.operators import (
     alignment,
     bootstrap,
@@ -19,7 +20,7 @@ from fundloom.operators import (
 from fundloom.operators.documents import entities, entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
-from fundloom.operators.series import narrowed_to, of_funds
+from fundloom.operators.series import narrowed_to
 from fundloom.session import materialize
 from fundloom.sources import replies
 from fundloom.sources.replies import day, text
@@ -64,14 +65,26 @@ def refresh_managers(store: Warehouse, as_of: date) -> DataFrame:
 
 def rebuild_strategy_index(store: Warehouse) -> DataFrame:
     """Replace the strategy index by one built from the current NAVs."""
-    return store.replace("strategy_index", current_strategy_index(store))
+    index = performance.strategy_index(store.read("fund_navs"), store.read("funds"))
+    return store.replace("strategy_index", index)
 
 
 def current_strategy_index(store: Warehouse) -> DataFrame:
-    """The strategy index of the current NAVs, whether or not it has been written."""
+    """The strategy index of the current NAVs: the stored one, unless they have changed since."""
+    if store.is_newer("strategy_index", "fund_navs", "funds"):
+        return store.read("strategy_index")
     return performance.strategy_index(store.read("fund_navs"), store.read("funds"))
 
 
+def current_factors(store: Warehouse) -> DataFrame:
+    """The factors of all current bars: the stored ones, and those of any days that they lack."""
+    bars = store.read("security_daily")
+    if not store.has_written("stock_factors"):
+        return factors.stock_factors(bars)
+    stored = store.read("stock_factors")
+    return stored.unionByName(materialize(factors.new_stock_factors(bars, stored, OPEN_END)))
+
+
 def current_postings(store: Warehouse) -> DataFrame:
     """The posted tranche valuations or, before the first posting, what it would post."""
     if store.has_written("tranche_valuations"):
@@ -81,7 +94,7 @@ def current_postings(store: Warehouse) -> DataFrame:
 
 def refresh_statistics(store: Warehouse, funds: DataFrame) -> DataFrame:
     """Recompute the stored statistics of the registered ones among ``funds``."""
-    history = of_funds(narrowed_to(store.read("fund_navs"), funds), funds)
+    history = narrowed_to(store.read("fund_navs", matching=funds.select("fund_id")), funds)
     refreshed = store.patch("funds", performance.fund_statistics(history))
     return refreshed.select("fund_id", *performance.FUND_STATISTICS)
 
@@ -119,10 +132,11 @@ def backtest_schemes(store: Warehouse, schemes: DataFrame) -> DataFrame:
     return store.merge("schemes", tested).select(*statistics.columns)
 
 
-def exposures_of(store: Warehouse, funds: DataFrame) -> DataFrame:
-    """The factor exposure history of just these funds."""
-    navs = of_funds(store.read("fund_navs"), funds)
-    return factors.exposure_history(navs, store.read("security_daily"), store.read("index_daily"))
+def exposures_of(store: Warehouse, funds: DataFrame | None, **options) -> DataFrame:
+    """The factor exposure history of just these funds, or of all."""
+    navs = store.read("fund_navs", matching=None if funds is None else funds.select("fund_id"))
+    bars, index_daily = store.read("security_daily"), store.read("index_daily")
+    return factors.exposure_history(navs, current_factors(store), bars, index_daily, **options)
 
 
 def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
@@ -130,7 +144,7 @@ def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
     returns = alignment.bootstrap_returns(members, store.read("fund_navs"), key)
     fits = materialize(bootstrap.fit_volatility(returns, key))
     failures = fits.where("NOT fit_ok").selectExpr(
-        *entity_columns(key), "fund_id", "size(weeks) AS weeks"
+        *entity_columns(key), "fund_id", "size(weeks) AS weeks", "failure AS reason"
     )
     store.replace_groups("failed_fits", failures, entities(members, key))
     return fits
