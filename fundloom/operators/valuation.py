@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fundloom.functions import named
 from fundloom.functions.dates import days_from
 from fundloom.operators.holdings import SNAPSHOT_KEY, snapshot_lines, snapshots
-from fundloom.operators.merge import last_per_key
-from fundloom.operators.navs import UPLOADED
-from fundloom.operators.series import Series, asof_join
+from fundloom.operators.merge import last_per_key, without_keys
+from fundloom.operators.navs import NAV_KEY, UPLOADED
+from fundloom.operators.series import Series, asof_join, of_funds
 from fundloom.operators.skew import fan_out_join, spread, spread_join
 from fundloom.session import reusable
 from fundloom.settings import CASH
@@ -45,13 +45,17 @@ _DAILY = Series(("portfolio_id",), "nav_date", "market_value")
 _HELD = Series(("portfolio_id", "tranche_id"), "nav_date", "value")
 
 
-def tranche_postings(tranches: DataFrame, navs: DataFrame) -> DataFrame:
+def tranche_postings(
+    tranches: DataFrame, navs: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Each fund NAV posted to the fund's live tranches: their own NAV, shares and market value.
 
     ``tranche_nav`` is 1 on the tranche's start date, and null throughout if the fund has no NAV on
     exactly that day. A tranche under its fund's own code takes the fund's NAV as it is. Shares are
-    the latest entered by hand, else the confirmed ones.
+    the latest entered by hand, else the confirmed ones. If ``navs`` are only some of the NAVs,
+    ``history`` must have those of the start dates.
     """
+    history = navs if history is None else history
     navs = navs.select("fund_id", "nav_date", "nav", "nav_acc")
     terms = tranches.selectExpr(
         "tranche_id",
@@ -61,7 +65,7 @@ def tranche_postings(tranches: DataFrame, navs: DataFrame) -> DataFrame:
         "shares_confirmed",
         "filter(adjustments, entry -> entry.shares IS NOT NULL) AS entries",
     )
-    openings = navs.selectExpr("fund_id", "nav_date AS start_date", "nav_acc AS opening")
+    openings = history.selectExpr("fund_id", "nav_date AS start_date", "nav_acc AS opening")
     based = spread_join(terms, openings, ["fund_id", "start_date"], ["tranche_id"], "left")
     entered = "array_max(filter(entries, entry -> entry.entry_date <= nav_date)).shares"
     return (
@@ -78,6 +82,19 @@ def tranche_postings(tranches: DataFrame, navs: DataFrame) -> DataFrame:
     )
 
 
+def postings_touched_by(tranches: DataFrame, arrived: DataFrame, navs: DataFrame) -> DataFrame:
+    """The postings of the ``arrived`` NAVs, marked ``is_new``, and the older ones that they rebase.
+
+    ``navs`` already has the arrived ones. A NAV on a tranche's start date rebases all its postings.
+    """
+    openings = arrived.selectExpr("fund_id", "nav_date AS start_date")
+    rebased = spread_join(tranches, openings, openings.columns, ["tranche_id"], "left_semi")
+    older = without_keys(of_funds(navs, rebased), arrived, NAV_KEY)
+    of_arrived = tranche_postings(tranches, arrived, navs).withColumn("is_new", F.lit(True))
+    of_older = tranche_postings(rebased, older, arrived).withColumn("is_new", F.lit(False))
+    return of_arrived.union(of_older)
+
+
 def posted_navs(postings: DataFrame, tranches: DataFrame) -> DataFrame:
     """The postings of tranches that have a code of their own, as rows of the NAV table."""
     own_codes = tranches.where("tranche_id != fund_id").select("tranche_id")
@@ -150,6 +167,55 @@ def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def market_value_steps_from(
+    starts: DataFrame, holdings: DataFrame, postings: DataFrame
+) -> DataFrame:
+    """The ``market_value_steps`` of the portfolios in ``starts``, valid from their ``next_date``.
+
+    Snapshots that were replaced by then are skipped, and of a tranche's earlier postings only the
+    last is kept, before any shuffle. Adding a day thus costs what the current holdings cost.
+    """
+    resumes = starts.selectExpr("portfolio_id", "next_date AS since")
+    in_force = (
+        snapshots(holdings).join(resumes, "portfolio_id").where("next_date <= since IS NOT TRUE")
+    )
+    lines = reusable(spread_join(holdings, in_force, SNAPSHOT_KEY, ["holding_id"]))
+    needed = lines.groupBy("tranche_id").agg(F.min("since").alias("since"))
+
+    def from_day(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("tranche_id", F.greatest("nav_date", "since").alias("day"))
+            .agg(F.max_by("market_value", "nav_date").alias("market_value"))
+            .withColumnRenamed("day", "nav_date")
+        )
+
+    recent = from_day(postings.withColumn("since", resumes.agg(F.min("since")).scalar()))
+    return market_value_steps(lines, from_day(recent.join(needed, "tranche_id")))
+
+
+def days_to_restate(
+    valuations: DataFrame, holdings: DataFrame, postings: DataFrame, new: DataFrame
+) -> DataFrame:
+    """Each portfolio's stored days from the first that one of the ``new`` postings reaches.
+
+    ``new_postings`` counts the held tranches whose latest posting is new, and ``stored_nav`` is the
+    day's NAV so far. The count is the market value of holdings in which only new postings are 1.
+    """
+    marks = new.selectExpr("tranche_id", "nav_date", "1D AS market_value")
+    posting = ["tranche_id", "nav_date"]
+    marked = postings.select(*posting).join(marks, posting, "left")
+    counts = market_value_steps(holdings, marked).selectExpr(
+        "portfolio_id", "nav_date", "bigint(market_value) AS new_postings"
+    )
+    stored = valuations.selectExpr("portfolio_id", "nav_date", "nav AS stored_nav")
+    return (
+        asof_join(stored, counts, ["portfolio_id"], "nav_date")
+        .withColumn("reached", F.max("new_postings").over(_DAILY.so_far) > 0)
+        .where("reached")
+        .drop("reached")
+    )
+
+
 def daily_market_values(steps: DataFrame, last_day: date) -> DataFrame:
     """The ``market_value_steps`` repeated on every calendar day up to ``last_day``."""
     until = F.least(F.date_sub(F.lead("nav_date").over(_DAILY.in_order), 1), F.lit(last_day))
@@ -205,10 +271,10 @@ def resume_points(terms: DataFrame, valuations: DataFrame) -> DataFrame:
     )
 
 
-def prior_balances(requests: DataFrame, terms: DataFrame, valuations: DataFrame) -> DataFrame:
+def prior_balances(days: DataFrame, terms: DataFrame, valuations: DataFrame) -> DataFrame:
     """Add the terms and the balances of the last valuation strictly before each ``nav_date``."""
-    earlier = asof_join(requests, _balances(valuations), ["portfolio_id"], "nav_date", strict=True)
-    return _or_opening_balances(earlier.join(terms, "portfolio_id"))
+    earlier = asof_join(days, _balances(valuations), ["portfolio_id"], "nav_date", strict=True)
+    return _or_opening_balances(earlier.join(terms.drop("adjustments"), "portfolio_id"))
 
 
 def _accrued(fee: str, on_assets: str, on_shares: str) -> str:
@@ -217,37 +283,33 @@ def _accrued(fee: str, on_assets: str, on_shares: str) -> str:
     return f"{fee}_rate * {base} * (datediff(nav_date, start_date) + 1) / day_count"
 
 
-def strike_navs(days: DataFrame) -> DataFrame:
+def strike_navs(days: DataFrame, *carry: str) -> DataFrame:
     """Valuation rows from each day's terms, prior balances, shares, cash and market value."""
     fees = [f"{_accrued(fee, 'prior_net_assets', 'prior_shares')} AS {fee}" for fee in FEES]
     return (
         days.selectExpr("*", *fees, "market_value + cash AS gross_assets")
         .selectExpr("*", f"gross_assets - ({' + '.join(FEES)} + other_fee) AS net_assets")
         .selectExpr("*", "coalesce(try_divide(net_assets, shares), 0) AS nav")
-        .select(*VALUATION_COLUMNS)
+        .select(*carry, *VALUATION_COLUMNS)
     )
 
 
 def value_on_request(
-    requests: DataFrame, terms: DataFrame, steps: DataFrame, valuations: DataFrame
+    requests: DataFrame, terms: DataFrame, steps: DataFrame, valuations: DataFrame, *carry: str
 ) -> DataFrame:
-    """Value portfolios on single dates, each from the stored valuation before it.
+    """Value portfolios on single dates, each from the valuation before it, with ``carry`` columns.
 
     A request is ``(portfolio_id, nav_date, shares, cash, other_fee)``. The last three override the
-    prior balances unless they are null; overridden shares don't change that day's fees.
+    prior balances unless they are null; overridden shares don't change that day's fees. Each day is
+    looked up once, however many requests ask for it.
     """
-    values = steps.select("portfolio_id", "nav_date", "market_value")
-    days = prior_balances(
-        asof_join(requests, values, ["portfolio_id"], "nav_date"), terms, valuations
-    )
-    return strike_navs(
-        days.fillna(0, ["market_value", "other_fee"]).withColumns(
-            {
-                "shares": F.coalesce("shares", "prior_shares"),
-                "cash": F.coalesce("cash", "prior_cash"),
-            }
-        )
-    )
+    day = ["portfolio_id", "nav_date"]
+    values = steps.select(*day, "market_value")
+    distinct_days = requests.select(*day).dropna().distinct()
+    asked = asof_join(distinct_days, values, ["portfolio_id"], "nav_date")
+    days = spread_join(requests, prior_balances(asked, terms, valuations), day, requests.columns)
+    balances = {name: F.coalesce(name, f"prior_{name}") for name in ("shares", "cash")}
+    return strike_navs(days.fillna(0, ["market_value", "other_fee"]).withColumns(balances), *carry)
 
 
 def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> DataFrame:

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundloom.functions.dates import day_before
+from fundloom.functions import among
+from fundloom.functions.dates import day_before, within
 from fundloom.operators import valuation
+from fundloom.operators.merge import without_keys
+from fundloom.operators.navs import NAV_KEY, unseen_navs
+from fundloom.operators.series import of_funds
+from fundloom.operators.skew import spread_join
 from fundloom.plans import steps
-from fundloom.session import reusable
+from fundloom.session import materialize, reusable
 from fundloom.settings import RUN_DATE
+from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
 
+_DAY = ["portfolio_id", "nav_date"]
+
 
 def tranche_nav_posting(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Post each fund NAV to the fund's live tranches, in the NAV table and the valuation table."""
-    return _post(Warehouse(spark, data_dir, warehouse_dir))
+    """Post each fund NAV to the fund's live tranches, in the NAV table and the valuation table.
+
+    Only new and changed postings are written. ``start`` and ``end`` confine the run to those NAV
+    dates. Returns all postings of the dates.
+    """
+    return _post(Warehouse(spark, data_dir, warehouse_dir), start, end)
 
 
 def tranche_nav_retraction(
@@ -45,7 +64,9 @@ def portfolio_market_value(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The value of every portfolio's holdings on each calendar day before ``as_of``."""
-    value_steps = _market_value_steps(Warehouse(spark, data_dir, warehouse_dir))
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    postings = steps.current_postings(store)
+    value_steps = valuation.market_value_steps(store.read("holdings"), postings)
     return valuation.daily_market_values(value_steps, day_before(as_of))
 
 
@@ -57,43 +78,148 @@ def portfolio_valuation_history(
     A portfolio resumes after its last stored valuation. Returns the whole valuation table.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    starts = valuation.resume_points(_terms(store), store.read("portfolio_valuations"))
-    store.append(
-        "portfolio_valuations",
-        valuation.valuation_history(starts, _market_value_steps(store), day_before(as_of)),
-    )
+    store.append("portfolio_valuations", _missing_history(store, store.read("holdings"), as_of))
     return store.read("portfolio_valuations")
 
 
+def nightly_valuation_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Post only the feed's new NAVs to their tranches, and restate the valuations that they touch.
+
+    The postings and valuations are first stored as they stand. A portfolio is then restated from
+    the first stored day on which a tranche that it holds has a new latest posting, back-dated ones
+    included. New NAVs wait in ``pending_navs`` until that is done, so a stopped run loses none.
+
+    Returns the restated days, with the number of such ``new_postings`` and the ``stored_nav``.
+    """
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    unseen = unseen_navs(store.read("nav_feed"), store.read("fund_navs"))
+    store.append("pending_navs", without_keys(unseen, store.read("pending_navs"), NAV_KEY))
+    if not store.has_written("tranche_valuations"):
+        _post(store)
+    store.append("portfolio_valuations", _missing_history(store, store.read("holdings"), as_of))
+    restated = _restate(store, _post_arrived(store, store.read("pending_navs")))
+    store.replace("pending_navs", empty_table(spark, "pending_navs"))
+    values = ("market_value", "net_assets", "nav", "stored_nav")
+    return restated.select(*_DAY, "new_postings", *values)
+
+
+def requested_valuations(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    portfolio_ids: Sequence[str] | None = None,
+    as_of: date = RUN_DATE,
+) -> DataFrame:
+    """Answer users' requests to value a portfolio on one date, with their overrides.
+
+    Each is valued by itself, from the portfolio's last daily valuation before the date, or else its
+    opening balances; the daily history ends before ``as_of``. A request's ``outcome`` is
+    ``valued``, or says why it has no values: ``no_date``, ``no_terms`` or ``before_start``.
+    """
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    requests = store.read("valuation_requests").where(among("portfolio_id", portfolio_ids))
+    holdings = store.read("holdings").where(among("portfolio_id", portfolio_ids))
+    terms = valuation.portfolio_terms(store.read("tranches"), holdings)
+    starts = terms.select("portfolio_id", "start_date")
+    outcome = """CASE WHEN nav_date IS NULL THEN 'no_date' WHEN start_date IS NULL THEN 'no_terms'
+        WHEN nav_date < start_date THEN 'before_start' ELSE 'valued' END AS outcome"""
+    known = spread_join(requests, starts, ["portfolio_id"], ["request_id"], "left")
+    checked = reusable(known.selectExpr(*requests.columns, outcome))
+    about = ("request_id", "outcome")
+    valued = _value_days(store, checked.where("outcome = 'valued'"), holdings, as_of, *about)
+    refused = checked.where("outcome != 'valued'").select(*about, *_DAY)
+    return valued.unionByName(refused, allowMissingColumns=True)
+
+
 def adjustment_valuation_preview(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """What each portfolio is worth on the days on which balances were entered for it by hand.
 
-    Each day is valued by itself, from the stored valuation before it or else the opening balances.
+    Each day is valued from the daily valuation before it, which is worked out if it isn't stored.
     Nothing is written, so entries can be checked before the history takes them up.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    terms = _terms(store)
-    requests = terms.selectExpr("portfolio_id", "inline(adjustments)").withColumnRenamed(
-        "entry_date", "nav_date"
-    )
-    return valuation.value_on_request(
-        requests, terms, _market_value_steps(store), store.read("portfolio_valuations")
+    holdings = store.read("holdings")
+    entries = valuation.portfolio_terms(store.read("tranches"), holdings).selectExpr(
+        "portfolio_id", "inline(adjustments)"
     )
+    return _value_days(store, entries.withColumnRenamed("entry_date", "nav_date"), holdings, as_of)
 
 
-def _post(store: Warehouse) -> DataFrame:
+def _post(store: Warehouse, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Post the NAVs of a period or, the first time, all of them."""
+    navs, asked = store.read("fund_navs"), within("nav_date", start, end)
+    due = asked if store.has_written("tranche_valuations") else F.lit(True)
     tranches = store.read("tranches")
-    postings = reusable(valuation.tranche_postings(tranches, store.read("fund_navs")))
+    postings = materialize(valuation.tranche_postings(tranches, navs.where(due), navs))
+    _write_postings(store, postings, due)
+    return postings.where(asked)
+
+
+def _post_arrived(store: Warehouse, arrived: DataFrame) -> DataFrame:
+    """Load NAVs and write the postings that they add or change. Returns the added ones."""
+    funds = arrived.select("fund_id")
+    store.merge_changed("fund_navs", arrived, store.read("fund_navs", matching=funds))
+    tranches = of_funds(store.read("tranches"), funds)
+    navs = store.read("fund_navs", matching=funds)
+    postings = materialize(valuation.postings_touched_by(tranches, arrived, navs))
+    _write_postings(store, postings, F.lit(True))
+    return postings.where("is_new")
+
+
+def _write_postings(store: Warehouse, postings: DataFrame, period: Column) -> None:
+    navs = valuation.posted_navs(postings, store.read("tranches"))
     # Valuations go last, since having them is what tells other jobs that posting is complete.
-    store.merge("fund_navs", valuation.posted_navs(postings, tranches))
-    return store.merge("tranche_valuations", postings)
+    for table, rows, code in (
+        ("fund_navs", navs, "fund_id"),
+        ("tranche_valuations", postings, "tranche_id"),
+    ):
+        stored = store.read(table, matching=rows.select(code)).where(period)
+        store.merge_changed(table, rows, stored)
 
 
-def _terms(store: Warehouse) -> DataFrame:
-    return valuation.portfolio_terms(store.read("tranches"), store.read("holdings"))
+def _missing_history(store: Warehouse, holdings: DataFrame, as_of: date) -> DataFrame:
+    """The daily valuations after each portfolio's last stored one and before ``as_of``."""
+    terms = valuation.portfolio_terms(store.read("tranches"), holdings)
+    starts = valuation.resume_points(terms, store.read("portfolio_valuations"))
+    return _history_from(store, starts.where(F.col("next_date") < as_of), day_before(as_of))
 
 
-def _market_value_steps(store: Warehouse) -> DataFrame:
-    return valuation.market_value_steps(store.read("holdings"), steps.current_postings(store))
+def _history_from(store: Warehouse, starts: DataFrame, last_day: date) -> DataFrame:
+    starts = materialize(starts)
+    value_steps = valuation.market_value_steps_from(
+        starts, store.read("holdings"), steps.current_postings(store)
+    )
+    return valuation.valuation_history(starts, value_steps, last_day)
+
+
+def _restate(store: Warehouse, new_postings: DataFrame) -> DataFrame:
+    """Replace the stored valuations that the new postings reach, going on from the day before."""
+    holdings, reposted = store.read("holdings"), new_postings.select("tranche_id").distinct()
+    holders = spread_join(holdings, reposted, ["tranche_id"], ["holding_id"], "left_semi")
+    portfolios = materialize(holders.select("portfolio_id").distinct())
+    held = reusable(spread_join(holdings, portfolios, ["portfolio_id"], ["holding_id"]))
+    stored = store.read("portfolio_valuations", matching=portfolios)
+    postings = store.read("tranche_valuations", matching=held.select("tranche_id"))
+    days = materialize(valuation.days_to_restate(stored, held, postings, new_postings))
+    terms = valuation.portfolio_terms(store.read("tranches"), days)
+    starts = valuation.resume_points(terms, without_keys(stored, days, _DAY))
+    last_day = days.agg(F.max("nav_date")).first()[0]
+    restated = _history_from(store, starts, last_day).join(days, _DAY)
+    return store.merge("portfolio_valuations", restated)
+
+
+def _value_days(
+    store: Warehouse, requests: DataFrame, holdings: DataFrame, as_of: date, *carry: str
+) -> DataFrame:
+    """Value single days from the stored history and, where that ends early, its continuation."""
+    terms = valuation.portfolio_terms(store.read("tranches"), holdings)
+    value_steps = materialize(valuation.market_value_steps(holdings, steps.current_postings(store)))
+    stored = store.read("portfolio_valuations", matching=terms.select("portfolio_id"))
+    starts = valuation.resume_points(terms, stored)
+    history = stored.union(valuation.valuation_history(starts, value_steps, day_before(as_of)))
+    return valuation.value_on_request(requests, terms, value_steps, history, *carry)

@@ -94,7 +94,7 @@ def test_a_resumed_history_equals_one_run_and_single_valuations(spark, sample_di
 
     key = ["portfolio_id", "nav_date"]
     singles = (
-        adjustment_valuation_preview(spark, sample_dir, str(tmp_path))
+        adjustment_valuation_preview(spark, sample_dir)
         .join(resumed, key, "left_semi")
         .toArrow()
     )
