@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.dates import within, years_before
+from fundloom.functions.dates import report_period, within
 from fundloom.operators import panels, performance, series
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.series import NAVS, WEEKLY_NAVS, points, weekly_points
-from fundloom.plans import steps
+from fundloom.plans import fund_loads, steps
 from fundloom.session import materialize
 from fundloom.settings import MARKET_INDEX, RUN_DATE, STRATEGY_LABELS
 from fundloom.sources.warehouse import Warehouse
@@ -107,24 +107,56 @@ def fund_vs_benchmark(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
+    start: date | None = None,
+    end: date | None = None,
     as_of: date = RUN_DATE,
     years: int = 2,
     index_id: str = MARKET_INDEX,
 ) -> DataFrame:
-    """Every fund's NAV over the last years, beside a benchmark index that starts at 1."""
+    """Every fund's NAV in a period, by default the last years, beside a benchmark from 1."""
     store = Warehouse(spark, data_dir, warehouse_dir)
     navs, index_daily = store.read("fund_navs"), store.read("index_daily")
-    return panels.beside_benchmark(navs, index_daily, years_before(as_of, years), as_of, index_id)
+    period = report_period(start, end, as_of, years)
+    return panels.beside_benchmark(navs, index_daily, *period, index_id)
 
 
 def strategy_vs_benchmark(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """The alpha and fixed income strategy indices beside their benchmarks."""
+    """The alpha and fixed income strategy indices in a period, beside their benchmarks."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return panels.strategies_beside_benchmarks(
-        steps.current_strategy_index(store), store.read("index_daily")
-    )
+    index = steps.current_strategy_index(store).where(within("week_date", start, end))
+    return panels.strategies_beside_benchmarks(index, store.read("index_daily"))
+
+
+def market_review(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    start: date | None = date(2024, 3, 13),
+    end: date | None = date(2024, 12, 31),
+    as_of: date = RUN_DATE,
+) -> DataFrame:
+    """Compare the return and risk of all strategies between two dates, from the stored index.
+
+    The nightly fund load runs first only if no index is stored. A strategy repeats its latest value
+    in weeks that only others have. Its course, rebased to 1, is written to ``strategy_courses``.
+    """
+    store, index = Warehouse(spark, data_dir, warehouse_dir), performance.STRATEGY_INDEX
+    if not store.has_written("strategy_index"):
+        fund_loads.nightly_fund_load(spark, data_dir, store.root, as_of=as_of)
+    weeks = panels.on_shared_dates(store.read("strategy_index"), index)
+    period = weeks.where(within("week_date", start, end))
+    rebased = period.withColumn("rebased_value", index.rebased())
+    report = performance.performance_statistics(store.replace("strategy_courses", rebased), index)
+    headline = ("period_return", "cagr", "ann_vol", "max_drawdown", "sharpe")
+    return report.selectExpr("strategy", "periods AS weeks", "start_date", "end_date", *headline)
 
 
 def strategy_index_panel(
