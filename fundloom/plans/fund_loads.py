@@ -186,4 +186,4 @@ def strategy_mix_seeding(
     seeds = registry.seed_mixes(store.read("funds"), store.read("strategy_mix"), rank)
     # Ranks go first: once a fund has its row, a restarted run would no longer pick it.
     store.patch("funds", seeds.select("fund_id", "fund_rank"))
-    return store.append("strategy_mix", seeds)
+    return store.append("strategy_mix", seeds).drop("derived")

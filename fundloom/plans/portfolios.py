@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.dates import years_before
+from fundloom.functions.dates import report_period
 from fundloom.operators import holdings, lookthrough, panels, registry
+from fundloom.operators.merge import upsert
+from fundloom.operators.series import of_funds
 from fundloom.plans import steps
 from fundloom.session import materialize
 from fundloom.settings import MARKET_INDEX, RUN_DATE
@@ -61,13 +63,16 @@ def portfolio_panel(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
+    start: date | None = None,
+    end: date | None = None,
     as_of: date = RUN_DATE,
     years: int = 2,
     index_id: str = MARKET_INDEX,
 ) -> DataFrame:
     """Each portfolio's NAV aligned with the benchmark and with its tranches while it held them."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return panels.holdings_panel(*_panel_tables(store), years_before(as_of, years), as_of, index_id)
+    period = report_period(start, end, as_of, years)
+    return panels.holdings_panel(*_panel_tables(store), *period, index_id)
 
 
 def portfolio_return_panel(
@@ -75,13 +80,16 @@ def portfolio_return_panel(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
+    start: date | None = None,
+    end: date | None = None,
     as_of: date = RUN_DATE,
     years: int = 2,
     index_id: str = MARKET_INDEX,
 ) -> DataFrame:
     """Each portfolio beside its current tranches and the benchmark, rebased, on its own dates."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return panels.return_panel(*_panel_tables(store), years_before(as_of, years), as_of, index_id)
+    period = report_period(start, end, as_of, years)
+    return panels.return_panel(*_panel_tables(store), *period, index_id)
 
 
 def strategy_mix_timeline(
@@ -99,13 +107,19 @@ def strategy_lookthrough(
 ) -> DataFrame:
     """Derive each portfolio's strategy split over time from those of its funds, and store it.
 
-    It replaces the portfolio's earlier rows in ``strategy_mix``; other funds' rows stay.
+    It replaces the portfolio's earlier rows in ``strategy_mix``, marked as ``derived``; other
+    funds' rows stay. Only reported splits count, also for a portfolio that another holds. They move
+    to ``superseded_mixes`` when they are replaced, so running again gives the same result.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
     weights = materialize(holdings.fund_weights(store.read("holdings"), store.read("tranches")))
-    mixes = materialize(lookthrough.portfolio_mixes(weights, store.read("strategy_mix")))
-    rows = mixes.withColumnRenamed("portfolio_id", "fund_id")
-    store.replace_groups("strategy_mix", rows, rows.select("fund_id").distinct())
+    portfolios = weights.selectExpr("portfolio_id AS fund_id").distinct()
+    listed = store.read("strategy_mix").where("derived IS NOT TRUE").drop("derived")
+    reported = upsert(store.read("superseded_mixes"), listed, ["fund_id", "mix_date", "strategy"])
+    mixes = materialize(lookthrough.portfolio_mixes(weights, reported))
+    store.merge("superseded_mixes", of_funds(listed, portfolios))
+    rows = mixes.withColumnRenamed("portfolio_id", "fund_id").selectExpr("*", "true AS derived")
+    store.replace_groups("strategy_mix", rows, portfolios)
     return mixes
 
 

@@ -158,21 +158,51 @@ def test_a_look_through_replaces_only_its_portfolios_rows(store_of):
     )
     run(portfolios.strategy_lookthrough, store)
     assert rows_of(store.read("strategy_mix")) == [
-        ("a", "2024-01-01", "cta", 80),
-        ("p", "2024-01-05", "cta", 80),
+        ("a", "2024-01-01", "cta", 80, None),
+        ("p", "2024-01-05", "cta", 80, True),
     ]
 
 
-def test_a_landing_folder_in_any_encoding_becomes_the_next_batch(store_of, tmp_path):
-    landing = tmp_path / "landing"
-    folder = landing / "kind=statement" / "subject=a" / "write_mode=replace_insert"
-    folder.mkdir(parents=True)
-    (folder / "0007.csv").write_text("日期,净值\n2024年1月5日,1.5", encoding="gbk")
-    (folder / "notes.txt").write_text("no number")
+def test_a_look_through_of_nested_and_empty_portfolios_can_be_repeated(store_of):
+    lines = [("inner", "in_a", 10), ("outer", "in_inner", 10), ("empty", "in_a", 0)]
+    store = store_of(
+        holdings=[(n, owner, "2024-01-05", *line) for n, (owner, *line) in enumerate(lines)],
+        tranches=[("in_a", "a"), ("in_inner", "inner")],
+        strategy_mix=[
+            ("a", "2024-01-01", "cta", 80),
+            ("inner", "2024-01-01", "macro", 60),
+            ("empty", "2020-01-01", "macro", 100),
+        ],
+    )
+    derived = [("inner", "2024-01-05", "cta", 80), ("outer", "2024-01-05", "macro", 60)]
+    for _ in range(2):
+        assert rows_of(run(portfolios.strategy_lookthrough, store)) == derived
+        assert rows_of(store.read("strategy_mix").drop("derived"))[1:] == derived
+
+
+def test_no_landed_file_is_lost_whatever_its_name_encoding_or_batch(store_of, tmp_path):
+    def land(batch, files):
+        folder = tmp_path / batch / "kind=statement" / "subject=a" / "write_mode=replace_insert"
+        folder.mkdir(parents=True, exist_ok=True)
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+        return run(maintenance.land_files, store, folder=str(tmp_path / batch))
+
+    # The undecodable bytes are made up for the test.
+    first = {"0007.csv": "日期,净值\n2024年1月5日,1.5".encode("gbk"), "8.csv": b"\xff\xff", "notes": b"x"}
+    second = {"9.csv": "日期,净值\n2024年1月12日,1.6".encode()}
     store = store_of(landed_files=[landed(1, "statement", "date,nav\n2023-01-06,1", "a")])
-    batch = run(maintenance.land_files, store, folder=str(landing), encoding="GBK")
-    assert rows_of(batch.drop("landed_at")) == [(7, "statement", "a", "replace_insert", None)]
-    assert rows_of(run(uploads.nav_statement_import, store)) == [("a", "2024-01-05", 1.5, 1.5, 2)]
+    batch = land("first", first).drop("landed_at")
+    assert rows_of(batch) == [(7, "statement", "a", "replace_insert", None)]
+    land("second", second)
+    assert rows_of(run(uploads.nav_statement_import, store), "nav") == [(1,), (1.5,), (1.6,)]
+    misnamed, undecodable = rows_of(store.read("rejected_files"), "reason", "subject", "file_id")
+    assert misnamed[0] == "misnamed" and misnamed[1].endswith("/notes")
+    assert undecodable == ("undecodable", "a", 8)
+
+    assert rows_of(run(maintenance.retire_files, store, through=7), "file_id") == [(1,), (7,)]
+    assert land("first", first).isEmpty()
+    assert rows_of(store.read("landed_files"), "file_id") == [(9,)]
 
 
 def test_dividends_of_earlier_batches_stay_and_none_is_doubled(store_of):
