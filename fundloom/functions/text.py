@@ -76,9 +76,3 @@ def translate(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """The label of a code in a small fixed table; null for other codes."""
     table = F.create_map(*[F.lit(text) for pair in labels.items() for text in pair])
     return F.try_element_at(table, code)
-
-
-def first_matching(code: ColumnOrName, patterns: Mapping[str, str]) -> Column:
-    """The name of the first regular expression that a code matches, such as a contract family."""
-    code = as_column(code)
-    return F.coalesce(*[F.when(code.rlike(pattern), name) for name, pattern in patterns.items()])

@@ -51,19 +51,6 @@ def patched_rows(target: DataFrame, patch: DataFrame, keys: Sequence[str]) -> Da
     return target.drop(*replaced).join(patch, list(keys))
 
 
-def patch_columns(target: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with the columns of ``patch`` set on matching keys. No row is inserted."""
-    return without_keys(target, patch, keys).unionByName(patched_rows(target, patch, keys))
-
-
-def replace_range(target: DataFrame, updates: DataFrame, key: str, date: str) -> DataFrame:
-    """For each incoming series, replace everything from its first to its last incoming date."""
-    spans = updates.groupBy(key).agg(*named(_from=F.min(date), _to=F.max(date)))
-    outside = ~F.coalesce(F.col(date).between(F.col("_from"), F.col("_to")), F.lit(False))
-    kept = target.join(spans, key, "left").where(outside).drop("_from", "_to")
-    return kept.unionByName(updates, allowMissingColumns=True)
-
-
 def last_clearing(rows: DataFrame, clearings: DataFrame, key: str, date: str) -> DataFrame:
     """Add ``cleared_by``: the greatest ``file_id`` among the clearings that cover a row, or null.
 

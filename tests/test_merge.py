@@ -3,7 +3,7 @@ from datetime import timedelta
 
 from fundloom.operators import merge
 from fundloom.plans.uploads import nav_statement_import
-from tests.support import day, frame, landed, rows_of, write_tables
+from tests.support import day, frame, fridays, landed, rows_of, write_tables
 
 SCHEMA = "fund string, day int, nav double, note string"
 
@@ -27,8 +27,11 @@ def test_an_upsert_replaces_rows_whole():
 
 
 def test_a_range_replacement_clears_the_incoming_span():
-    merged = merge.replace_range(stored(), incoming(), "fund", "day")
-    assert (days_of(merged, "a"), days_of(merged, "b")) == ([1, 2, 4, 5], [3])
+    navs = frame("fund_navs", [(fund, when) for fund in "ab" for when in fridays(5)])
+    schema = "fund_id string, file_id long, date_from date, date_to date"
+    clearings = frame(schema, [("a", 7, "2024-01-12", "2024-01-26")])
+    cleared = merge.last_clearing(navs, clearings, "fund_id", "nav_date").where("cleared_by = 7")
+    assert rows_of(cleared, "fund_id", "nav_date") == [("a", str(d)) for d in fridays(5)[1:4]]
 
 
 def test_an_upsert_by_series_replaces_all_its_history():
@@ -38,7 +41,8 @@ def test_an_upsert_by_series_replaces_all_its_history():
 
 def test_a_patch_sets_only_its_columns_and_inserts_nothing():
     patch = incoming().union(frame("fund string, day int, nav double", [("c", 1, 9)]))
-    merged = merge.patch_columns(stored(), patch, ["fund", "day"])
+    patched = merge.patched_rows(stored(), patch, ["fund", "day"])
+    merged = merge.upsert(stored(), patched, ["fund", "day"])
     assert merged.count() == 6
     assert rows_of(merged.where("day IN (2, 4)")) == [("a", 2, 9, "old"), ("a", 4, None, "old")]
 
