@@ -1,5 +1,6 @@
-"""Every plan that plain SQL can restate returns the same rows as that SQL."""
+"""Every plan scales, and returns the same rows as its SQL if plain SQL can restate it."""
 
+import inspect
 import re
 from collections import defaultdict
 from threading import get_ident
@@ -13,6 +14,11 @@ from tests.support import assert_same_rows, configured, run_sql, side_by_side
 
 STATEMENTS = sql.statements()
 NAMES = [name for name in commands() if name in STATEMENTS]
+WITHOUT_OPTIONS = [
+    name
+    for name, job in commands().items()
+    if len(inspect.getfullargspec(job).kwonlyargs) == len(job.__kwdefaults__ or {})
+]
 
 # Operators that pair all rows, call Python row by row, or put a whole table in one window.
 UNSCALABLE = re.compile(
@@ -36,6 +42,7 @@ def large_data_results(spark, awkward_dir, request):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     written, make_writer = defaultdict(list), DataFrameWriter.__init__
 
@@ -61,11 +68,17 @@ def test_on_realistic_tables(realistic_results, sample_dir, name):
     assert_same_rows(result, run_sql(STATEMENTS[name], sample_dir))
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", WITHOUT_OPTIONS)
 def test_on_awkward_tables_with_the_plans_for_large_data(large_data_results, awkward_dir, name):
     result, plans = large_data_results[name].result()
-    assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
+    if name in STATEMENTS:
+        assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
     assert not UNSCALABLE.search(plans)
+    if name == "position_attribution_report":
+        assert len(re.findall(r"FileScan.*/positions\.parquet", plans)) == 2
+        assert re.findall(r"MapInArrow run\((.*?)\)", re.sub(r"#\d+L?", "", plans)) == [
+            "fund_id, days, counts, means, covariances"
+        ]
 
 
 def test_unscalable_plans_are_recognised(spark):
