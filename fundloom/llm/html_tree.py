@@ -24,8 +24,8 @@ _HINTS = {
     "sidebar": ("aside", "sidebar side aside widget rail complementary"),
     "notice": (
         "dialog",
-        "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo notice "
-        "cookie cookies consent gdpr alert popup modal overlay newsletter subscribe disclaimer",
+        "ad ads advert adverts advertisement advertising sponsor sponsored promo notice cookie "
+        "cookies consent gdpr alert popup modal overlay newsletter subscribe disclaimer",
     ),
     "form": ("form fieldset", "form login signup search"),
     "comments": ("", "comment comments reply replies respond responses discussion"),
@@ -50,7 +50,8 @@ _MODIFIERS = {"has", "with", "without", "no", "is", "tag", "category"}
 
 _BLOCKS = {*_TAG_ROLES, *"div section center details summary hgroup legend hr ul ol dl".split()}
 _BLOCKS |= {"table", "thead", "tbody", "tfoot", "tr"}
-_NEVER_OPENED = set("html head body area base col embed img input link meta source track wbr".split())
+_VOID = set("area base col embed img input link meta source track wbr".split())
+_NEVER_OPENED = _VOID | {"html", "head", "body"}
 _UNSEEN = set("template svg canvas object video audio select datalist button".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -87,7 +88,8 @@ class PageTrees:
     """The nodes of some pages, children before their parents and otherwise in page order.
 
     A leaf is one block of text. Its ancestors are the block elements around it, up to the page's
-    root, whose parent is -1. Elements without visible text have no node.
+    root, whose parent is -1. Elements without visible text have no node, nor have those that
+    merely wrap one other.
     """
 
     pages: np.ndarray
@@ -112,11 +114,13 @@ class PageTrees:
         """The roles of a node, its ancestors, its subtree and its page."""
         facts = self.facts
         of_page = facts["below"][self._roots()]
+        elsewhere = of_page & ~(facts["above"] | facts["below"])
         places = {"is": facts["roles"], "in": facts["above"]}
         hints = {f"{p}_{name}": places[p] & bit > 0 for p in places for name, bit in _ROLES.items()}
         for name in ("story", "main", "title"):
             hints[f"holds_{name}"] = facts["below"] & _ROLES[name] > 0
             hints[f"page_has_{name}"] = of_page & _ROLES[name] > 0
+            hints[f"beside_{name}"] = elsewhere & _ROLES[name] > 0
         return hints | {"nearest_cue": facts["cue"]}
 
     def _densities(self) -> dict[str, np.ndarray]:
@@ -285,10 +289,19 @@ class _TreeBuilder:
             self._run, self._run_link_chars = [], 0
             self._chars += len(text)
         self._blocks.pop()
-        if text != "":
-            self._add_node(block, text)
+        if text == "":
+            return
+        only_wraps = len(block.children) == 1 and not block.roles & (_CONTENT | _FURNITURE)
+        node = block.children[0] if only_wraps else self._add_node(block, text)
+        if self._blocks:
+            outer = self._blocks[-1]
+            outer.children.append(node)
+            outer.below |= block.below
+            outer.link_chars += block.link_chars
+            outer.stops += block.stops
+            outer.blocks += block.blocks
 
-    def _add_node(self, block: _Block, text: str | None) -> None:
+    def _add_node(self, block: _Block, text: str | None) -> int:
         node = len(self.parents)
         for child in block.children:
             self.parents[child] = node
@@ -297,13 +310,7 @@ class _TreeBuilder:
         chars, tags = self._chars - block.start, self._tags - block.first_tag
         hints = (block.roles, block.above, block.below, block.cue, block.depth, block.start)
         self.facts.append((*hints, chars, block.link_chars, block.stops, tags, block.blocks))
-        if self._blocks:
-            outer = self._blocks[-1]
-            outer.children.append(node)
-            outer.below |= block.below
-            outer.link_chars += block.link_chars
-            outer.stops += block.stops
-            outer.blocks += block.blocks
+        return node
 
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:

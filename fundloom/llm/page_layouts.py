@@ -21,6 +21,21 @@ _MARKS = {
     "comments": ("section", ["comments", "comment-list", "discussion"]),
 }
 
+# How often a page that marks its parts leaves these ones unmarked. For the others it is 5%.
+_UNMARKED = {"notice": 0.15, "comments": 0.2}
+
+# What stands around all of an article's paragraphs, around a few at a time, or around each.
+_WRAPPERS = [
+    *[("", "")] * 5,
+    ("<div>", "</div>"),
+    ("<section>", "</section>"),
+    ("<div class='text'>", "</div>"),
+    ("<div><div>", "</div></div>"),
+]
+
+# What interrupts an article's paragraphs: the outer tag, the inner one and the most inner ones.
+_INSETS = [("", "h2", 1), ("", "pre", 1), ("blockquote", "p", 2), ("ul", "li", 6), ("tr", "td", 5)]
+
 
 def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pages, each with its main text. The same seed gives the same pages."""
@@ -38,7 +53,8 @@ class _Page:
     def compose(self) -> tuple[str, str]:
         top = self._some(self._notice, self._header, self._menu, self._notice, self._sidebar)
         middle = self._some(self._menu, self._notice, share=0.15) + self._story()
-        middle += self._some(self._notice, self._menu, self._comments, self._form, share=0.25)
+        below = (self._notice, self._menu, self._teasers, self._comments, self._form)
+        middle += self._some(*below, share=0.2)
         if self._chance.random() < 0.5:
             middle = self._part("main", middle)
         bottom = self._some(self._sidebar, self._form, self._notice, share=0.3)
@@ -57,21 +73,26 @@ class _Page:
     def _story(self) -> str:
         if self._chance.random() < 0.03:
             return ""
-        parts = [self._some(lambda: self._kept("h1", self._text(1, 14)), share=0.85)]
+        title_tag = self._chance.choice(["h1"] * 6 + ["h2", "h2", "div"])
+        title = self._some(lambda: self._kept(title_tag, self._text(1, 14)), share=0.85)
         if self._chance.random() < 0.2:
-            parts = [self._part("header", parts[0])]
-        paragraphs = self._chance.choice([1, 1, 2, 3, 5, 8, 13, 40])
+            title = self._part("header", title)
+        extras = (self._sidebar, self._menu, self._form, self._footer, self._comments)
+        inside = title + self._body() + self._some(*extras, share=0.1 * (self._style != "bare"))
+        return inside if self._chance.random() < 0.08 else self._part("story", inside)
+
+    def _body(self) -> str:
+        paragraphs = self._chance.choice([1, 1, 2, 3, 5, 8, 13, 30])
         longest = self._chance.choice([3, 30, 90, 90, 250]) if self._style != "bare" else 120
         tag = self._chance.choice(["p"] * 5 + ["div"])
+        opening, closing = self._chance.choice(_WRAPPERS)
+        new_wrapper = self._chance.choice([0, 0.3, 1])
+        parts = []
         for _ in range(paragraphs):
             parts.append(self._paragraph(tag, longest))
             parts.append(self._some(self._inset, self._inset, self._notice, share=0.06))
-        if self._chance.random() < 0.25:
-            wrapper = self._chance.choice(["<div>", "<div class='text'>", "<div class='post-body'>"])
-            parts[1:] = [wrapper, *parts[1:], "</div>"]
-        extras = (self._sidebar, self._menu, self._form, self._footer, self._comments)
-        parts.append(self._some(*extras, share=0.1 * (self._style != "bare")))
-        return "".join(parts) if self._chance.random() < 0.08 else self._part("story", "".join(parts))
+            parts.append(self._some(lambda: closing + opening, share=new_wrapper))
+        return opening + "".join(parts) + closing
 
     def _paragraph(self, tag: str, longest: int) -> str:
         start, rest = self._text(1, 4), self._text(0, longest)
@@ -80,9 +101,7 @@ class _Page:
         return f"<{tag}>{marked.format(start)} {rest}</{tag}>"
 
     def _inset(self) -> str:
-        outer, inner, most = self._chance.choice(
-            [("", "h2", 1), ("", "pre", 1), ("blockquote", "p", 2), ("ul", "li", 6), ("tr", "td", 5)]
-        )
+        outer, inner, most = self._chance.choice(_INSETS)
         items = self._repeat(lambda: self._kept(inner, self._text(1, 15)), 1, most)
         items = f"<{outer}>{items}</{outer}>" if outer else items
         return f"<table>{items}</table>" if outer == "tr" else items
@@ -92,16 +111,22 @@ class _Page:
 
     def _header(self) -> str:
         name = self._chance.choice(["<h1>{}</h1>", "<a href='/'>{}</a>", "<div>{}</div>"])
-        return self._part("header", name.format(self._text(1, 4)) + self._some(self._blurb, self._menu))
+        inside = name.format(self._text(1, 4)) + self._some(self._blurb, self._menu)
+        return self._part("header", inside)
 
     def _footer(self) -> str:
         return self._part("footer", self._some(self._links, share=0.3) + self._blurb())
 
     def _sidebar(self) -> str:
-        teaser = f"<article><h3><a href='/'>{self._text(2, 8)}</a></h3>{self._blurb()}</article>"
-        inside = self._chance.choice([self._links(), self._links(), self._blurb(), teaser])
+        inside = self._chance.choice([self._links, self._links, self._blurb, self._teasers])()
         return self._part("sidebar", self._some(self._heading, self._blurb) + inside)
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._part("story", f"<h3>{self._link()}</h3><p>{self._text(5, 25)}</p>")
+
+        return f"<div>{self._some(self._heading)}{self._repeat(teaser, 2, 4)}</div>"
+
     def _notice(self) -> str:
         return self._part("notice", self._blurb() + self._some(self._link, share=0.3))
 
@@ -137,9 +162,9 @@ class _Page:
         return self._chance.choice([text, f"<p>{text}</p>"])
 
     def _part(self, role: str, inside: str) -> str:
-        """``inside``, in an element that marks its role as the page's style does, or now and then not."""
+        """``inside``, in an element that as a rule marks its role in the page's style."""
         tag, names = _MARKS[role]
-        if self._style == "bare" or self._chance.random() < 0.05:
+        if self._style == "bare" or self._chance.random() < _UNMARKED.get(role, 0.05):
             return f"<div>{inside}</div>"
         named = f" {self._chance.choice(['class', 'id'])}='{self._chance.choice(names)}'"
         if self._style == "classes":
