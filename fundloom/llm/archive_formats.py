@@ -62,6 +62,7 @@ _ARC_LINES = {
 }
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _LINE_BREAK = re.compile(r"[\r\n]")
+_GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
 
 
@@ -70,8 +71,10 @@ def parse_archive(
 ) -> Iterator[Record]:
     """The records of a file, gzipped or not. Broken compression ends it with a metadata record."""
     stream = io.BytesIO(content)
+    if content.startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        yield from parse(name, gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream)
+        yield from parse(name, stream)
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         note = f"The rest of {name} can't be decompressed: {error}".encode()
         yield _unreadable(name, -1, note)._replace(truncated="unspecified")
@@ -117,7 +120,8 @@ def warc_records(name: str, stream: BinaryIO) -> Iterator[Record]:
         length = int(declared) if re.fullmatch(r"[0-9]{1,15}", declared) else 0
         block = _read(stream, length)
         record = Record(*(headers.get(header.lower()) for header in _HEADERS))
-        head, payload = _split_http(block) if "application/http" in (record.content_type or "") else (b"", block)
+        is_http = "application/http" in (record.content_type or "")
+        head, payload = _split_http(block) if is_http else (b"", block)
         omitted = headers.get("warc-payload-digest", "").removeprefix("sha256:")
         yield record._replace(
             truncated=record.truncated or ("unspecified" if len(block) < length else None),
@@ -145,7 +149,8 @@ def warc_bytes(record: Record) -> bytes:
 
 
 def _converted(name: str, offset: int, header: re.Match, block: bytes) -> Record:
-    url, address, date, media_type, length = (part.decode(errors="replace") for part in header.groups())
+    fields = [field.decode(errors="replace") for field in header.groups()]
+    url, address, date, media_type, length = fields
     head, payload = _split_http(block)
     if url.startswith("filedesc:"):
         record_type, url = "warcinfo", ""
@@ -168,8 +173,14 @@ def _converted(name: str, offset: int, header: re.Match, block: bytes) -> Record
 
 def _unreadable(name: str, offset: int, content: bytes) -> Record:
     digest = _digest(content)
-    record = Record(_record_id(name, offset, digest), "metadata", _UNKNOWN_DATE)
-    return record._replace(content_type="application/octet-stream", payload_digest=digest, payload=content)
+    return Record(
+        _record_id(name, offset, digest),
+        "metadata",
+        _UNKNOWN_DATE,
+        content_type="application/octet-stream",
+        payload_digest=digest,
+        payload=content,
+    )
 
 
 def _record_id(*origin: str | int) -> str:

@@ -29,7 +29,8 @@ from fundloom.session import rename_parts
 MIN_REVISIT_BYTES = 100
 
 _BINARY = ("http_head", "payload")
-_SCHEMA = ", ".join(f"{name} {'binary' if name in _BINARY else 'string'}" for name in Record._fields)
+_FIELDS = [f"{name} {'binary' if name in _BINARY else 'string'}" for name in Record._fields]
+_SCHEMA = ", ".join([*_FIELDS, "payload_bytes long"])
 _RECORD_OVERHEAD = 512
 _GZIP = 31
 
@@ -72,7 +73,9 @@ def mark_revisits(
     First is by ``order``, nulls before the rest, and then by record id. A revisit keeps its HTTP
     head and its digest, drops the payload and refers to the first. Other columns are dropped.
     """
-    eligible = F.expr(f"record_type = 'response' AND truncated IS NULL AND payload_bytes >= {min_bytes}")
+    eligible = F.expr(
+        f"record_type = 'response' AND truncated IS NULL AND payload_bytes >= {min_bytes}"
+    )
     keyed = records.select(
         *Record._fields,
         F.when(eligible, F.col("payload_digest")).alias("content"),
@@ -94,7 +97,9 @@ def mark_revisits(
     }
     return (
         spread_join(keyed, originals, ["content"], ["record_id"], "left")
-        .withColumns({name: F.when(revisits, new).otherwise(F.col(name)) for name, new in changes.items()})
+        .withColumns(
+            {name: F.when(revisits, new).otherwise(F.col(name)) for name, new in changes.items()}
+        )
         .select(*Record._fields, F.octet_length("payload").cast("long").alias("payload_bytes"))
     )
 
@@ -151,7 +156,7 @@ def _read_archives(spark: SparkSession, path: str, parse: Callable) -> DataFrame
                 yield {**dict(zip(Record._fields, zip(*chunk))), "payload_bytes": sizes}
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return map_batches(for_tasks(files.select("path", "content")), records, f"{_SCHEMA}, payload_bytes long")
+    return map_batches(for_tasks(files.select("path", "content")), records, _SCHEMA)
 
 
 def _chunks(records: Iterable[Record]) -> Iterator[list[Record]]:

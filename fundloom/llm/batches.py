@@ -152,4 +152,4 @@ def balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     known = labelled.select("id", "label").dropna()
     counted = spread_join(known, known.groupBy("label").count(), ["label"], ["id"])
     place_in_label = F.expr("double(shiftrightunsigned(xxhash64(id), 11)) * count")
-    return F.broadcast(counted.orderBy(place_in_label, "id", "label").limit(size).drop("count"))
+    return F.broadcast(counted.orderBy(place_in_label, "id", "label").limit(size)[known.columns])

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for yes-or-no labels, flattened into arrays that score many rows at once."""
+"""Gradient-boosted trees for yes-or-no labels, as flat arrays that score many rows at once."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ class BoostedTrees:
         rows = np.arange(values.shape[1])
         inner = self.feature.shape[1]
         total = np.full(len(rows), self.bias)
-        for first, threshold, leaf in zip(self.feature * len(rows), self.threshold, self.leaf_value):
+        offsets = self.feature * len(rows)
+        for first, threshold, leaf in zip(offsets, self.threshold, self.leaf_value):
             node = np.zeros(len(rows), np.intp)
             for _ in range(inner.bit_length()):
                 node += node + 1 + (values.take(first.take(node) + rows) > threshold.take(node))

@@ -117,7 +117,7 @@ class BytePairs:
 
 
 class Tokenizer:
-    """Encodes and decodes the rows of DataFrames. Its vocabulary, a megabyte or so, is broadcast."""
+    """Encodes and decodes rows of DataFrames. Its vocabulary, a megabyte or so, is broadcast."""
 
     def __init__(self, spark: SparkSession, path: str | Path):
         self._pairs: Broadcast[BytePairs] = spark.sparkContext.broadcast(BytePairs.load(path))
@@ -159,7 +159,7 @@ class Tokenizer:
         return map_batches(pieces, encode, StructType([*others, _IDS]))
 
     def _join_leaves(self, leaves: DataFrame) -> DataFrame:
-        """One row per text. Repeated rows share their leaves and are multiplied again at the end."""
+        """One row per text. Repeated rows share their leaves, and are multiplied at the end."""
         pairs = self._pairs
 
         def join(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -199,7 +199,7 @@ def _halved(texts: DataFrame, leaf_chars: int) -> DataFrame:
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel":
         return False
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -208,10 +208,10 @@ def _is_plain_byte_level(spec: dict) -> bool:
         spec["normalizer"],
         splitter["add_prefix_space"],
         not splitter.get("use_regex", True),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].encode()) > _MARGIN
-            for token in spec["added_tokens"]
-        ),
+        model.get("dropout"),
+        model.get("continuing_subword_prefix"),
+        model.get("end_of_word_suffix"),
+        *(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")),
+        *(len(token["content"].encode()) > _MARGIN for token in added),
     ]
     return not any(options) and merged == sorted(set(merged))

@@ -92,7 +92,8 @@ class ChosenPaths:
         """
         own = sketches[members]
         if len(members) <= self.bucket_size:
-            yield tuple(members[side] for side in np.nonzero(agreement(own[:, None], own) >= self.likely))
+            left, right = np.nonzero(agreement(own[:, None], own) >= self.likely)
+            yield members[left], members[right]
             return
         random = np.random.default_rng(path)
         pivot = random.choice(members)

@@ -64,13 +64,13 @@ def embedding_classes(
     threshold: float = 0.98,
     index: GraphIndex = GraphIndex(),
 ) -> DataFrame:
-    """One row per vector: the integer ``key``, ``n_links``, ``component_id``, ``kept``, and
-    ``audited_recall``, the share of the audited vectors' true links that were found.
+    """One row per vector: the integer ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of one label and length link if their cosine, in double precision, reaches
-    ``threshold``; with ``label=None``, all labels are one. ``component_id`` is the smallest key that
-    links lead to, and ``kept`` marks that vector. A failed audit doubles the overlap and starts
-    again, and the third failure is an error.
+    ``threshold``; with ``label=None``, all labels are one. ``component_id`` is the smallest key
+    that links lead to, and ``kept`` marks that vector. A last column, ``audited_recall``, is the
+    share of the audited vectors' true links that were found. A failed audit doubles the overlap
+    and starts again, and the third failure is an error.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Rows without a key are left out, and rows that share a key are one vector,
@@ -95,8 +95,8 @@ def embedding_classes(
         )
         .where("n_links > 0")
     )
-    labelled = spread_join(vectors.select("id", "fingerprint"), shared, ["fingerprint"], ["id"], "left")
-    return labelled.select(
+    members = vectors.select("id", "fingerprint")
+    return spread_join(members, shared, ["fingerprint"], ["id"], "left").select(
         F.col("id").alias(key),
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(component, id) AS component_id"),
@@ -114,9 +114,10 @@ def _fingerprinted(embeddings: DataFrame, key: str, vector: str, label: str | No
     )
     usable = """label IS NOT NULL AND exists(vector, x -> x != 0)
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    fingerprint = F.array(F.xxhash64("label", "vector"), F.xxhash64("vector", "label"))
     described = F.struct(
         F.xxhash64("label", "vector").alias("version"),
-        F.expr(f"if({usable}, array(xxhash64(label, vector), xxhash64(vector, label)), NULL) AS fingerprint"),
+        F.when(F.expr(usable), fingerprint).alias("fingerprint"),
         F.xxhash64("label", F.size("vector")).alias("cell"),
         "vector",
     )
@@ -167,7 +168,8 @@ def _split_cells(rows: DataFrame, threshold: float, index: GraphIndex) -> DataFr
     """Move the rows of large cells to child cells. Centroids meet their rows slice by slice."""
     sample = rows.where(f"pmod(xxhash64(cell, id), size) < {index.sample_size}")
     fit = partial(_fit_centroids, threshold=threshold, index=index)
-    centroids = map_groups(spread(sample, "cell"), ["cell"], fit, "cell long, size long, centroids array<double>")
+    fitted_schema = "cell long, size long, centroids array<double>"
+    centroids = map_groups(spread(sample, "cell"), ["cell"], fit, fitted_schema)
     slices = f"ceil(size / {_ASSIGNED_TOGETHER})"
     sliced = rows.withColumn("slice", F.expr(f"pmod(xxhash64(id), {slices})"))
     copied = centroids.withColumn("slice", F.expr(f"explode(sequence(0, {slices} - 1))"))
@@ -219,7 +221,9 @@ def _nearby_centroids(
 def _search_shards(members: DataFrame, threshold: float, degree: int) -> DataFrame:
     """(node, parent, links, partners) per shard. ``links`` counts the partners' copies too."""
     build = partial(_adjacency_lists, degree=degree)
-    lists = map_groups(spread(members, "shard"), ["shard"], build, "shard long, id long, targets array<long>")
+    lists = map_groups(
+        spread(members, "shard"), ["shard"], build, "shard long, id long, targets array<long>"
+    )
     graph = lists.groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("targets"))).alias("targets"),
         F.collect_list("shard").alias("shards"),
@@ -258,7 +262,8 @@ def _search_shard(shard: pa.RecordBatch, threshold: float) -> Columns:
 
 def _met_earlier(shard_lists: pa.ListArray, shard: int) -> np.ndarray:
     """For every two lists of shards, whether they share one before ``shard``."""
-    owners, shards = pc.list_parent_indices(shard_lists).to_numpy(), shard_lists.flatten().to_numpy()
+    owners = pc.list_parent_indices(shard_lists).to_numpy()
+    shards = shard_lists.flatten().to_numpy()
     places, earlier = pd.factorize(shards[shards < shard])
     holds = np.zeros((len(shard_lists), len(earlier)), np.float32)
     holds[owners[shards < shard], places] = 1

@@ -50,7 +50,7 @@ def jaccard_classes(
 
     Two documents are linked if the exact Jaccard similarity of their sets of hashed shingles
     reaches the threshold. ``n_links`` counts a document's direct links, copies included;
-    ``class_id`` is the smallest key that links lead to; and ``kept`` marks the document of that key.
+    ``class_id`` is the smallest key that links lead to; and ``kept`` marks that document.
 
     A text shorter than a shingle is one shingle. Null and blank texts link with nothing. Rows
     without a key are left out, and rows that share a key are one document, with the text that has
@@ -99,7 +99,8 @@ def _classes(docs: DataFrame, key: str, text: str, paths: ChosenPaths) -> DataFr
         )
         .where("n_links > 0")
     )
-    return spread_join(documents.drop("sketch"), shared, ["fingerprint"], ["id"], "left").selectExpr(
+    members = documents.drop("sketch")
+    return spread_join(members, shared, ["fingerprint"], ["id"], "left").selectExpr(
         "id",
         "version",
         "size",
@@ -115,7 +116,8 @@ def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct("version", "size", "fingerprint", "sketch")).alias("first")
     documents = settle(sketched.groupBy("id").agg(first).select("id", "first.*"))
     first = F.min(F.struct("id", "version", "size", "sketch")).alias("first")
-    sets = documents.where("size > 0").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    sets = documents.where("size > 0").groupBy("fingerprint").agg(first, copies)
     return documents, settle(sets.select("fingerprint", "first.*", "copies"))
 
 

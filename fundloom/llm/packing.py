@@ -26,7 +26,9 @@ _PLACED = "piece long, doc_offset long, n_tokens long, bin_id long, bin_offset l
 
 
 def sequence_costs(
-    lengths: Iterable[int] = SEQUENCE_LENGTHS, overhead: float = 128, attention_parity: float = 32768
+    lengths: Iterable[int] = SEQUENCE_LENGTHS,
+    overhead: float = 128,
+    attention_parity: float = 32_768,
 ) -> dict[int, float]:
     """What one sequence of each length costs to train on, in tokens.
 

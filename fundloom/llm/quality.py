@@ -42,7 +42,7 @@ _CHARACTERS = {
     "n_stops": byte_set(b".,;:"),
 }
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_STATISTICS = tuple(dict.fromkeys([*_REPORTED, *_CHARACTERS, "n_lines", "n_distinct", "n_top_word"]))
+_STATISTICS = sorted({*_REPORTED, *_CHARACTERS, "n_lines", "n_distinct", "n_top_word"})
 
 
 def fit_quality_model(

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole stored table: ``documents``, ``pages`` or ``embeddings``."""
+"""Each corpus operator applied to a whole table: ``documents``, ``pages`` or ``embeddings``."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
@@ -98,7 +98,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, and whether the rules and a model fitted on ``labels`` keep it."""
+    """Each document's statistics, and whether the rules and a model of ``labels`` keep it."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
     return judge_quality(docs, model).drop("text")
