@@ -146,10 +146,12 @@ def map_groups(
 def balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows of (id, label), as evenly over the labels as their counts allow.
 
-    Rows are drawn by a hash of the id, so the sample doesn't depend on partitioning. It is marked
-    for broadcast, which its size bounds.
+    A hash of the id gives each row a random place within its label, so the sample doesn't depend
+    on partitioning, and only the first places need to be sorted. The sample is marked for
+    broadcast, which its size bounds.
     """
     known = labelled.select("id", "label").dropna()
-    counted = spread_join(known, known.groupBy("label").count(), ["label"], ["id"])
-    place_in_label = F.expr("double(shiftrightunsigned(xxhash64(id), 11)) * count")
-    return F.broadcast(counted.orderBy(place_in_label, "id", "label").limit(size)[known.columns])
+    counts = known.groupBy("label").count()
+    place = F.expr("shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) * count")
+    early = spread_join(known, counts, ["label"], ["id"]).where(place < 2 * size + 100)
+    return F.broadcast(early.orderBy(place, "id", "label").limit(size).select("id", "label"))

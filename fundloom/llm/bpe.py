@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -52,8 +51,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _IDS = StructField("ids", ArrayType(IntegerType()))
 
 
-@dataclass(frozen=True)
-class BytePairs:
+class BytePairs(NamedTuple):
     """A byte-level BPE vocabulary, and whether each token begins at the start of a character."""
 
     merger: tiktoken.Encoding
@@ -120,7 +118,9 @@ class Tokenizer:
     """Encodes and decodes rows of DataFrames. Its vocabulary, a megabyte or so, is broadcast."""
 
     def __init__(self, spark: SparkSession, path: str | Path):
-        self._pairs: Broadcast[BytePairs] = spark.sparkContext.broadcast(BytePairs.load(path))
+        # A broadcast names the classes in it, and executors need not have this package.
+        fields = spark.sparkContext.broadcast(tuple(BytePairs.load(path)))
+        self._pairs = lambda: BytePairs(*fields.value)
 
     def encode(
         self, docs: DataFrame, key: str = "doc_id", text: str = "text", leaf_chars: int = LEAF_CHARS
@@ -143,7 +143,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.array([pairs.value.decode(ids) for ids in id_arrays(lists)], pa.string())
+            return pa.array([pairs().decode(ids) for ids in id_arrays(lists)], pa.string())
 
         return decode(ids)
 
@@ -153,7 +153,7 @@ class Tokenizer:
         others = pieces.drop("text").schema
 
         def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
-            ids = _id_lists([pairs.value.encode(text) for text in as_strings(batch["text"])])
+            ids = _id_lists([pairs().encode(text) for text in as_strings(batch["text"])])
             yield {**{name: batch[name] for name in others.names}, "ids": ids}
 
         return map_batches(pieces, encode, StructType([*others, _IDS]))
@@ -163,7 +163,7 @@ class Tokenizer:
         pairs = self._pairs
 
         def join(batch: pa.RecordBatch) -> Iterator[Columns]:
-            ids = [pairs.value.concatenate(id_arrays(text.values)) for text in batch["leaves"]]
+            ids = [pairs().concatenate(id_arrays(text.values)) for text in batch["leaves"]]
             yield {"key": batch["key"], "count": batch["count"], "ids": _id_lists(ids)}
 
         in_order = F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"]
@@ -194,7 +194,7 @@ def _halved(texts: DataFrame, leaf_chars: int) -> DataFrame:
         return pa.array([halves(text) for text in as_strings(values)], pa.list_(pa.string()))
 
     cut = texts.select("key", F.sha2("text", 256).alias("digest"), leaves("text").alias("leaves"))
-    numbered = cut.select("key", "digest", F.posexplode("leaves").alias("leaf", "text"))
+    numbered = cut.select("key", "digest", F.posexplode_outer("leaves").alias("leaf", "text"))
     return numbered.groupBy(*numbered.columns).count()
 
 

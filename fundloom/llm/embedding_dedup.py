@@ -271,8 +271,9 @@ def _met_earlier(shard_lists: pa.ListArray, shard: int) -> np.ndarray:
 
 
 def _audit(points: DataFrame, found: DataFrame, threshold: float, size: int) -> float:
-    """The share of the true partners of ``size`` random points that were found; 1 if none exist."""
-    drawn = points.select("cell", "id", "vector").orderBy(F.xxhash64("id")).limit(size).toArrow()
+    """The share found of the true partners of about ``size`` random points; 1 if they have none."""
+    points = points.select("cell", "id", "vector")
+    drawn = points.where(f"pmod(xxhash64(id), {max(points.count(), 1)}) < {size}").toArrow()
     probes = dict(_by_cell(drawn))
 
     def true_partners(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -282,7 +283,7 @@ def _audit(points: DataFrame, found: DataFrame, threshold: float, size: int) ->
             linked = (vectors @ probe_vectors.T >= threshold) & (ids[:, None] != probe_ids)
             yield {"partners": [linked.sum()]}
 
-    truth = map_batches(points.select("cell", "id", "vector"), true_partners, "partners long")
+    truth = map_batches(points, true_partners, "partners long")
     probed = points.sparkSession.createDataFrame(pa.table({"node": drawn["id"]}))
     of_probes = found.join(F.broadcast(probed), "node", "left_semi")
     expected, reached = (rows.agg(F.sum("partners")).first()[0] or 0 for rows in (truth, of_probes))

@@ -3,7 +3,7 @@
 Rows are packed into blocks of a few megabytes. Each block counts its own windows and sends every
 distinct one, once, to the shard that its hash names. The shard adds up the counts and replies with
 the totals. A passage that a third of the corpus repeats thus costs one entry per block, and
-positions never travel, which keeps the shuffle near eight bytes per window.
+positions never travel. A block's entries for one shard share a row, at about nine bytes each.
 """
 
 from __future__ import annotations
