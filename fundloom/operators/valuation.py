@@ -19,7 +19,7 @@ from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import NAV_KEY, UPLOADED
 from fundloom.operators.series import Series, asof_join, of_funds
 from fundloom.operators.skew import fan_out_join, spread, spread_join
-from fundloom.session import reusable
+from fundloom.session import materialize, reusable
 from fundloom.settings import CASH
 
 FEES = ("manage_fee", "custodian_fee", "admin_fee", "storage_fee")
@@ -88,7 +88,9 @@ def postings_touched_by(tranches: DataFrame, arrived: DataFrame, navs: DataFrame
     ``navs`` already has the arrived ones. A NAV on a tranche's start date rebases all its postings.
     """
     openings = arrived.selectExpr("fund_id", "nav_date AS start_date")
-    rebased = spread_join(tranches, openings, openings.columns, ["tranche_id"], "left_semi")
+    rebased = materialize(
+        spread_join(tranches.drop("terms"), openings, openings.columns, ["tranche_id"], "left_semi")
+    )
     older = without_keys(of_funds(navs, rebased), arrived, NAV_KEY)
     of_arrived = tranche_postings(tranches, arrived, navs).withColumn("is_new", F.lit(True))
     of_older = tranche_postings(rebased, older, arrived).withColumn("is_new", F.lit(False))
@@ -179,7 +181,8 @@ def market_value_steps_from(
     in_force = (
         snapshots(holdings).join(resumes, "portfolio_id").where("next_date <= since IS NOT TRUE")
     )
-    lines = reusable(spread_join(holdings, in_force, SNAPSHOT_KEY, ["holding_id"]))
+    current = spread_join(holdings, in_force, SNAPSHOT_KEY, ["holding_id"])
+    lines = materialize(current.select(*SNAPSHOT_KEY, "tranche_id", "amount", "since"))
     needed = lines.groupBy("tranche_id").agg(F.min("since").alias("since"))
 
     def from_day(rows: DataFrame) -> DataFrame:

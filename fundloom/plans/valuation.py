@@ -34,8 +34,8 @@ def tranche_nav_posting(
 ) -> DataFrame:
     """Post each fund NAV to the fund's live tranches, in the NAV table and the valuation table.
 
-    Only new and changed postings are written. ``start`` and ``end`` confine the run to those NAV
-    dates. Returns all postings of the dates.
+    Only new and changed postings are written. ``start`` and ``end`` confine any run but the first
+    to those NAV dates. Returns all postings of the dates.
     """
     return _post(Warehouse(spark, data_dir, warehouse_dir), start, end)
 
@@ -191,6 +191,8 @@ def _missing_history(store: Warehouse, holdings: DataFrame, as_of: date) -> Data
 
 def _history_from(store: Warehouse, starts: DataFrame, last_day: date) -> DataFrame:
     starts = materialize(starts)
+    if starts.isEmpty():
+        return empty_table(store.spark, "portfolio_valuations")
     value_steps = valuation.market_value_steps_from(
         starts, store.read("holdings"), steps.current_postings(store)
     )
@@ -202,7 +204,7 @@ def _restate(store: Warehouse, new_postings: DataFrame) -> DataFrame:
     holdings, reposted = store.read("holdings"), new_postings.select("tranche_id").distinct()
     holders = spread_join(holdings, reposted, ["tranche_id"], ["holding_id"], "left_semi")
     portfolios = materialize(holders.select("portfolio_id").distinct())
-    held = reusable(spread_join(holdings, portfolios, ["portfolio_id"], ["holding_id"]))
+    held = materialize(spread_join(holdings, portfolios, ["portfolio_id"], ["holding_id"]))
     stored = store.read("portfolio_valuations", matching=portfolios)
     postings = store.read("tranche_valuations", matching=held.select("tranche_id"))
     days = materialize(valuation.days_to_restate(stored, held, postings, new_postings))

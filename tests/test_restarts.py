@@ -30,8 +30,14 @@ JOBS = [
     "tranche_nav_retraction",
     "portfolio_valuation_history",
     "dividend_load",
+    "strategy_lookthrough",
+    "nightly_valuation_run",
+    "load_and_attribute_funds",
 ]
 
+# This job chains loads that are stopped at each of their own writes, so a few stops will do.
+STRIDES = {"load_and_attribute_funds": 6}
+
 
 class Stopped(Exception):
     pass
@@ -51,7 +57,7 @@ def warehouses(spark, awkward_dir, tmp_path_factory, request):
 
     def run_both_ways(name):
         job, roots = commands()[name], [str(scratch / name / way) for way in ("clean", "bumpy")]
-        for allowed in count(1):
+        for allowed in count(1, STRIDES.get(name, 1)):
             writes_left[roots[1]] = allowed
             with suppress(Stopped):
                 job(spark, awkward_dir, roots[1])
