@@ -18,7 +18,7 @@ from fundloom.llm.components import component_roots
 
 SKETCH_SIZE = 128
 
-# A bucket that is still large after this many splits goes to the exact comparison as one cluster.
+# A bucket that is still large after this many splits goes to the exact comparison as a whole.
 MAX_SPLITS = 8
 
 
@@ -77,7 +77,7 @@ class ChosenPaths:
         chances = self._agreement_chances()
         return next(runs for runs in count(1) if chances @ missed**runs <= 1 - self.recall)
 
-    def clusters(self, sketches: np.ndarray, path: int, splits: int) -> np.ndarray:
+    def hubs(self, sketches: np.ndarray, path: int, splits: int) -> np.ndarray:
         """For each sketch of a bucket that ``splits`` made, the first that likely pairs lead to."""
         pairs = self._likely_pairs(sketches, np.arange(len(sketches)), (path % 2**64,), splits)
         return component_roots(*map(np.concatenate, zip(*pairs)), len(sketches))

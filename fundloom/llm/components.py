@@ -1,11 +1,13 @@
-"""Connected components of a graph whose edges are spread over the cluster."""
+"""Connected components of links that many tasks find, in groups of nodes that may overlap."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,19 @@ def component_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarra
     return roots
 
 
+def met_earlier(memberships: pa.ListArray, group: int) -> np.ndarray:
+    """Whether every two nodes, given the groups that each is in, share one before ``group``.
+
+    Counting a link only where its ends first meet counts it once, without ever listing links.
+    """
+    owners = pc.list_parent_indices(memberships).to_numpy()
+    groups = memberships.flatten().to_numpy()
+    places, earlier = pd.factorize(groups[groups < group])
+    holds = np.zeros((len(memberships), len(earlier)), np.float32)
+    holds[owners[groups < group], places] = 1
+    return holds @ holds.T > 0
+
+
 def _contract_group(edges: pa.RecordBatch) -> Columns:
     ends = np.stack([edges["node"].to_numpy(), edges["parent"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.batches import Columns, as_lists, column, map_batches, map_groups, settle
-from fundloom.llm.components import EDGES, component_roots, connected_components
+from fundloom.llm.components import EDGES, component_roots, connected_components, met_earlier
 from fundloom.llm.proximity_graph import RangeSearch, build_graph, radius
 from fundloom.operators.skew import spread, spread_join
 
@@ -129,7 +129,8 @@ def _audited_search(
     points: DataFrame, threshold: float, index: GraphIndex
 ) -> tuple[DataFrame, float]:
     for _ in range(_ATTEMPTS):
-        found = _search_shards(_shards(points, threshold, index), threshold, index.degree)
+        members = overlapping_shards(points, threshold, index)
+        found = _search_shards(members, threshold, index.degree)
         recall = _audit(points, found, threshold, index.audit_size)
         if recall >= index.min_recall:
             return found, recall
@@ -137,8 +138,8 @@ def _audited_search(
     raise RuntimeError(f"The audited recall is {recall:.3f}; raise the degree or the shard size.")
 
 
-def _shards(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """(shard, id, copies, vector), with each point in one shard or more.
+def overlapping_shards(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+    """(shard, id, copies, vector), with each of the ``points`` of a ``cell`` in one shard or more.
 
     A clump that is too large for a shard is cut into random blocks, and every two blocks make a
     shard, so all its pairs still meet.
@@ -190,16 +191,20 @@ def _split_cells(rows: DataFrame, threshold: float, index: GraphIndex) -> DataFr
 
 
 def _fit_centroids(sample: pa.RecordBatch, threshold: float, index: GraphIndex) -> Columns:
-    """Spherical k-means. Centroids within two radii merge, so no border runs through a clump."""
+    """Spherical k-means, in which the centroids of one clump merge, so no border cuts through it.
+
+    A centroid is in a clump if a good share of its vectors would link with it.
+    """
     vectors = _unit_vectors(sample.sort_by("id")["vector"])
     wanted = math.ceil(2 * index.overlap * sample["size"][0].as_py() / index.shard_size)
     centres = np.random.default_rng(0).permutation(vectors)[: min(wanted, _MAX_CENTROIDS)]
-    too_close = max(1 - 2 * radius(threshold) ** 2, 0.8)
     for _ in range(_KMEANS_STEPS):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        sums = (nearest == np.arange(len(centres))[:, None]) @ vectors + 1e-9 * centres
+        owns = (vectors @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]
+        sums = owns @ vectors + 1e-9 * centres
         centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = centres[~np.tril(centres @ centres.T > too_close, -1).any(axis=1)]
+        in_clump = (owns & (centres @ vectors.T >= threshold)).sum(axis=1) >= owns.sum(axis=1) / 4
+        within_two_radii = centres @ centres.T > 1 - 2 * radius(threshold) ** 2
+        centres = centres[~np.tril(within_two_radii & np.outer(in_clump, in_clump), -1).any(axis=1)]
     return {"cell": sample["cell"][:1], "size": sample["size"][:1], "centroids": [centres.ravel()]}
 
 
@@ -251,7 +256,7 @@ def _search_shard(shard: pa.RecordBatch, threshold: float) -> Columns:
     nodes = np.flatnonzero(linked.any(axis=1))
     linked = linked[np.ix_(nodes, nodes)]
     parents = nodes[component_roots(*np.nonzero(np.triu(linked)), len(nodes))]
-    linked &= ~_met_earlier(shard["shards"].take(nodes), shard["shard"][0].as_py())
+    linked &= ~met_earlier(shard["shards"].take(nodes), shard["shard"][0].as_py())
     return {
         "node": ids[nodes],
         "parent": ids[parents],
@@ -260,16 +265,6 @@ def _search_shard(shard: pa.RecordBatch, threshold: float) -> Columns:
     }
 
 
-def _met_earlier(shard_lists: pa.ListArray, shard: int) -> np.ndarray:
-    """For every two lists of shards, whether they share one before ``shard``."""
-    owners = pc.list_parent_indices(shard_lists).to_numpy()
-    shards = shard_lists.flatten().to_numpy()
-    places, earlier = pd.factorize(shards[shards < shard])
-    holds = np.zeros((len(shard_lists), len(earlier)), np.float32)
-    holds[owners[shards < shard], places] = 1
-    return holds @ holds.T > 0
-
-
 def _audit(points: DataFrame, found: DataFrame, threshold: float, size: int) -> float:
     """The share found of the true partners of about ``size`` random points; 1 if they have none."""
     points = points.select("cell", "id", "vector")

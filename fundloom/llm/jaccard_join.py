@@ -6,10 +6,12 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 1. Equal sets collapse into one, which is sketched as 128 shingles sampled by MinHash.
 2. Repeated runs split the sets on sampled shingles, recursively: first in Spark, until a bucket
    fits a task, and then in that task until it is small.
-3. Small buckets are compared by brute force on sketches. Likely pairs join into clusters.
-4. Each cluster is compared exactly, in tiles that return link counts and a spanning forest.
+3. Small buckets are compared by brute force on sketches. The sets that likely pairs connect within
+   a bucket join the *star* of the first among them.
+4. Each star is compared exactly, in tiles that return link counts and a spanning forest.
 
-No step lists the pairs of a group, and none caps a bucket or a cluster.
+Stars overlap rather than merge, so a long chain of similar documents stays many small comparisons.
+No step lists the pairs of a group, and none caps a bucket or a star.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from fundloom.llm.batches import (
     with_computed,
 )
 from fundloom.llm.chosen_paths import MAX_SPLITS, SKETCH_SIZE, ChosenPaths, agreement
-from fundloom.llm.components import EDGES, component_roots, connected_components
+from fundloom.llm.components import EDGES, component_roots, connected_components, met_earlier
 from fundloom.llm.words import Words, run_sums, scramble
 from fundloom.operators.skew import spread, spread_join
 
@@ -65,13 +67,13 @@ def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", paths: ChosenPaths = ChosenPaths()
 ) -> DataFrame:
     """The rows that ``jaccard_classes`` keeps, one per class, and all rows without a key."""
-    kept = _classes(docs, key, text, paths).where("id = class_id").select("id", "version", "size")
+    kept = _classes(docs, key, text, paths).where("id = class_id").drop("n_links")
     rows = docs.select(*_identity(key, text), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
     return (
         rows.join(kept, ["id", "version"], "left")
         .withColumn("copy", copy)
-        .where("id IS NULL OR size IS NOT NULL AND copy = 1")
+        .where("id IS NULL OR (id = class_id AND copy = 1)")
         .select("row.*")
     )
 
@@ -82,10 +84,10 @@ def _identity(key: str, text: str) -> list[Column]:
 
 
 def _classes(docs: DataFrame, key: str, text: str, paths: ChosenPaths) -> DataFrame:
-    texts = docs.select(*_identity(key, text), text_or_empty(text).alias("text")).dropna()
+    rows = docs.select(*_identity(key, text), text_or_empty(text).alias("text"))
+    texts = rows.where("id IS NOT NULL")
     documents, sets = _distinct_sets(texts, paths.shingle_words)
-    clusters = connected_components(_likely_edges(sets.select("id", "sketch"), paths))
-    compared = _compare_clusters(clusters, sets, texts, paths)
+    compared = _compare_stars(_stars(sets.select("id", "sketch"), paths), sets, texts, paths)
     classes = connected_components(compared.select("node", "parent"))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     shared = settle(
@@ -99,13 +101,9 @@ def _classes(docs: DataFrame, key: str, text: str, paths: ChosenPaths) -> DataFr
         )
         .where("n_links > 0")
     )
-    members = documents.drop("sketch")
+    members = documents.select("id", "version", "fingerprint")
     return spread_join(members, shared, ["fingerprint"], ["id"], "left").selectExpr(
-        "id",
-        "version",
-        "size",
-        "coalesce(class_id, id) AS class_id",
-        "coalesce(n_links, 0) AS n_links",
+        "id", "version", "coalesce(class_id, id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
 
@@ -149,8 +147,11 @@ def _sketches(texts: pa.Array, width: int) -> Columns:
     }
 
 
-def _likely_edges(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Edges that connect the sets of all likely pairs, far fewer than there are such pairs."""
+def _stars(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """(node, parent) edges such that every likely pair that the runs find has a parent in common.
+
+    A parent counts as its own.
+    """
     edges = []
     unsplit = sets.withColumn("path", F.lit(0).cast("long"))
     for splits in range(1, MAX_SPLITS + 1):
@@ -168,7 +169,7 @@ def _likely_edges(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         edges.append(near_pivot)
     else:
         edges.append(unsplit.selectExpr("id AS node", "pivot AS parent"))
-    return settle(reduce(DataFrame.unionByName, edges).distinct())
+    return reduce(DataFrame.unionByName, edges)
 
 
 def _split(sets: DataFrame, branches: int, stride: int) -> DataFrame:
@@ -201,7 +202,7 @@ def _shared_buckets(members: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 
 def _search_in_tasks(placed: DataFrame, paths: ChosenPaths, splits: int) -> DataFrame:
-    """Finish the search in each bucket that fits a task, and span its likely pairs by a forest."""
+    """Finish the search in each bucket that fits a task, and gather its likely pairs in stars."""
 
     def search(buckets: pa.RecordBatch) -> Iterator[Columns]:
         members = buckets["members"].flatten()
@@ -209,7 +210,7 @@ def _search_in_tasks(placed: DataFrame, paths: ChosenPaths, splits: int) -> Data
         bounds = pairwise(np.r_[0, np.cumsum(buckets["members"].value_lengths())])
         parents = ids.copy()
         for path, (start, end) in zip(buckets["path"].to_pylist(), bounds):
-            parents[start:end] = ids[start + paths.clusters(sketches[start:end], path, splits)]
+            parents[start:end] = ids[start + paths.hubs(sketches[start:end], path, splits)]
         yield {"node": ids[ids != parents], "parent": parents[ids != parents]}
 
     in_order = F.sort_array(F.collect_list(F.struct("id", "sketch")))
@@ -246,26 +247,28 @@ def _compare_with_pivots(large: DataFrame, paths: ChosenPaths) -> tuple[DataFram
     )
 
 
-def _compare_clusters(
-    clusters: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
+def _compare_stars(
+    stars: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
 ) -> DataFrame:
-    """(node, links, parent) per set and tile. A tile is two blocks of a cluster, or one alone."""
+    """(node, parent, links) per set and tile. A tile is two blocks of a star, or one alone."""
     members = settle(
-        clusters.selectExpr("node AS id", "component")
-        .join(sets, "id")
-        .select("id", "version", "component", "size", "copies")
+        stars.selectExpr("explode(array(node, parent)) AS id", "parent")
+        .groupBy("id")
+        .agg(F.collect_set("parent").alias("stars"))
+        .join(sets.select("id", "version", "size", "copies"), "id")
+        .withColumn("star", F.explode("stars"))
     )
     needed = f"ceil(greatest(count(*) / {paths.tile_sets}, sum(size) / {paths.tile_shingles}))"
-    blocks = members.groupBy("component").agg(F.expr(needed).alias("blocks"))
+    blocks = members.groupBy("star").agg(F.expr(needed).alias("blocks"))
+    tile = ["star", "low", "high"]
     tiled = (
-        spread_join(members, blocks, ["component"], ["id"])
+        spread_join(members, blocks, ["star"], ["id"])
         .join(never_broadcast(texts), ["id", "version"])
         .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("component", "low", "high", "block", "id", "copies", "text")
+        .select(*tile, "block", "id", "copies", "stars", "text")
     )
-    tile = ["component", "low", "high"]
     compare = partial(_compare_tile, paths=paths)
     return settle(map_groups(spread(tiled, *tile), tile, compare, f"{EDGES}, links long"))
 
@@ -279,7 +282,8 @@ def _compare_tile(tile: pa.RecordBatch, paths: ChosenPaths) -> Columns:
     sizes = np.bincount(owners, minlength=len(ids))
     common = _common_shingles(shingles, owners, left, right, len(ids))
     linked = common / (sizes[left, None] + sizes[right] - common) >= paths.threshold
-    linked &= left[:, None] != right
+    counted_elsewhere = met_earlier(tile["stars"], tile["star"][0].as_py())[np.ix_(left, right)]
+    linked &= (left[:, None] != right) & ~counted_elsewhere
     links = np.zeros(len(ids), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
     rows, columns = np.nonzero(linked)
