@@ -96,7 +96,8 @@ def _grow(
         value = np.clip(-slope / (curvature + _RIDGE), lower[:, None, None], upper[:, None, None])
         gain = -(2 * slope * value + (curvature + _RIDGE) * value**2).sum(axis=0)
         allowed = directions[:, None] * (value[1] - value[0]) >= 0
-        useful = np.where(allowed & (gain > gain[..., -1:] + 1e-6), gain, -np.inf)
+        # Rounding lets equally good splits tie, so that every machine picks the same one.
+        useful = np.where(allowed & (gain > gain[..., -1:] + 1e-6), gain.round(6), -np.inf)
         feature, cut = np.divmod(useful.reshape(len(nodes), -1).argmax(axis=1), _BINS)
         splits = np.isfinite(useful[nodes, feature, cut])
         cut[~splits] = _BINS - 1

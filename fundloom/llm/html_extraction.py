@@ -22,7 +22,7 @@ from fundloom.llm.boosting import BoostedTrees, fit_trees
 from fundloom.llm.html_tree import PageTrees
 from fundloom.llm.page_layouts import example_pages
 
-SAMPLE_PAGES = 500
+SAMPLE_PAGES = 700
 BLOCK_SEPARATOR = "\n\n"
 
 
@@ -72,7 +72,8 @@ def fit_on_examples(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
     for node, parent in enumerate(trees.parents):
         if labels[node] and parent >= 0:
             labels[parent] = True
-    return fit_trees(trees.features(), np.array(labels, float), trees=70, depth=5)
+    features = trees.features()
+    return fit_trees(features, np.array(labels, float), trees=120, depth=5, feature_share=0.3)
 
 
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:

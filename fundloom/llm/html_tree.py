@@ -108,7 +108,7 @@ class PageTrees:
 
     def features(self) -> dict[str, np.ndarray]:
         """What the model sees of each node."""
-        return self._hints() | self._densities() | self._siblings()
+        return self._hints() | self._densities() | self._neighbours() | self._siblings()
 
     def _hints(self) -> dict[str, np.ndarray]:
         """The roles of a node, its ancestors, its subtree and its page."""
@@ -138,29 +138,49 @@ class PageTrees:
             "share_after": 1 - (facts["start"] + chars) / chars[roots],
         }
 
-    def _siblings(self) -> dict[str, np.ndarray]:
-        facts, nodes = self.facts, np.arange(len(self.parents))
-        parent = np.where(self.parents < 0, nodes, self.parents)
-        family = np.where(self.parents < 0, -1 - nodes, self.parents)
+    def _neighbours(self) -> dict[str, np.ndarray]:
+        """A node's place among its siblings, and what stands right before and after it."""
+        facts = self.facts
+        family = np.where(self.parents < 0, -1 - self.pages, self.parents)
         order = np.argsort(family, kind="stable")
         place = np.argsort(order)
         first, end = (np.searchsorted(family[order], family, side) for side in ("left", "right"))
-        before, after = order[place - 1], order.take(place + 1, mode="clip")
-        links = facts["link_chars"] / facts["chars"]
+        traits = {
+            "link_density": facts["link_chars"] / facts["chars"],
+            "is_paragraph": facts["roles"] & _ROLES["paragraph"] > 0,
+        }
+        found = {"siblings_before": place - first, "siblings_after": end - 1 - place}
+        for side, other in (("previous", place - 1), ("next", place + 1)):
+            exists, sibling = (other >= first) & (other < end), order.take(other, mode="clip")
+            found |= {f"{side}_{n}": np.where(exists, t[sibling], -1) for n, t in traits.items()}
+        return found
+
+    def _siblings(self) -> dict[str, np.ndarray]:
+        """Totals over all the children of a node's parent, and how the node compares with them."""
+        facts, nodes, roots = self.facts, np.arange(len(self.parents)), self._roots()
+        parent = np.where(self.parents < 0, nodes, self.parents)
+
+        def of_children(values: np.ndarray) -> np.ndarray:
+            return np.bincount(parent, values * (self.parents >= 0), len(nodes))
+
+        def among_siblings(values: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+            return (of_children(values * weights) / np.maximum(of_children(weights), 1))[parent]
+
         plain = facts["chars"] - facts["link_chars"]
-        paragraphs = np.bincount(parent, facts["roles"] & _ROLES["paragraph"] > 0, len(nodes))
-        titles = np.bincount(parent, facts["roles"] & _ROLES["title"] > 0, len(nodes))
+        titles = of_children(facts["roles"] & _ROLES["title"] > 0)
+        own_text, richest = of_children(plain * (facts["blocks"] == 1)), np.zeros(len(nodes))
+        np.maximum.at(richest, roots, own_text)
         return {
-            "siblings_before": place - first,
-            "siblings_after": end - 1 - place,
-            "previous_link_density": np.where(place > first, links[before], -1),
-            "next_link_density": np.where(place < end - 1, links[after], -1),
-            "sibling_paragraph_share": paragraphs[parent] / (end - first),
+            "sibling_paragraph_share": among_siblings(facts["roles"] & _ROLES["paragraph"] > 0),
             "sibling_titles": titles[parent],
             "parent_sibling_titles": titles[parent[parent]],
+            "wrappers": facts["depth"] - facts["depth"][parent],
+            "deeper_than_siblings": facts["depth"] - among_siblings(facts["depth"], 1 + plain),
             "parent_share": facts["chars"] / facts["chars"][parent],
-            "parent_link_density": links[parent],
-            "parent_page_share": plain[parent] / (1 + plain[self._roots()]),
+            "parent_link_density": 1 - (plain / facts["chars"])[parent],
+            "parent_page_share": plain[parent] / (1 + plain[roots]),
+            "children_text": own_text / (1 + richest[roots]),
+            "sibling_text": own_text[parent] / (1 + richest[roots]),
         }
 
     def _roots(self) -> np.ndarray:

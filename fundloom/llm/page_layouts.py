@@ -47,18 +47,20 @@ def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self._chance, self._words = chance, words
-        self._style = chance.choice(["tags", "tags", "classes", "classes", "both", "bare"])
+        self._style = chance.choice(["tags", "classes", "bare"] * 2 + ["both"])
         self._main_blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
-        top = self._some(self._notice, self._header, self._menu, self._notice, self._sidebar)
-        middle = self._some(self._menu, self._notice, share=0.15) + self._story()
+        busy = self._chance.choice([0.1, 0.6, 1, 1, 1])
+        above = (self._notice, self._header, self._menu, self._notice, self._sidebar)
+        top = self._some(*above, share=0.5 * busy)
+        middle = self._some(self._menu, self._notice, share=0.15 * busy) + self._story()
         below = (self._notice, self._menu, self._teasers, self._comments, self._form)
-        middle += self._some(*below, share=0.2)
+        middle += self._some(*below, share=0.2 * busy)
         if self._chance.random() < 0.5:
             middle = self._part("main", middle)
-        bottom = self._some(self._sidebar, self._form, self._notice, share=0.3)
-        bottom += self._some(self._footer, share=0.9)
+        bottom = self._some(self._sidebar, self._form, self._notice, share=0.3 * busy)
+        bottom += self._some(self._footer, share=busy)
         frames = [
             *["{}{}{}"] * 6,
             "<div class='wrapper'>{}{}{}</div>",
@@ -79,7 +81,7 @@ class _Page:
             title = self._part("header", title)
         extras = (self._sidebar, self._menu, self._form, self._footer, self._comments)
         inside = title + self._body() + self._some(*extras, share=0.1 * (self._style != "bare"))
-        return inside if self._chance.random() < 0.08 else self._part("story", inside)
+        return inside if self._chance.random() < 0.12 else self._part("story", inside)
 
     def _body(self) -> str:
         paragraphs = self._chance.choice([1, 1, 2, 3, 5, 8, 13, 30])
@@ -90,7 +92,7 @@ class _Page:
         parts = []
         for _ in range(paragraphs):
             parts.append(self._paragraph(tag, longest))
-            parts.append(self._some(self._inset, self._inset, self._notice, share=0.06))
+            parts.append(self._some(self._inset, self._inset, self._advert, share=0.06))
             parts.append(self._some(lambda: closing + opening, share=new_wrapper))
         return opening + "".join(parts) + closing
 
@@ -130,6 +132,12 @@ class _Page:
     def _notice(self) -> str:
         return self._part("notice", self._blurb() + self._some(self._link, share=0.3))
 
+    def _advert(self) -> str:
+        """A notice between paragraphs, where only a mark or its links can tell it from one."""
+        if self._style == "bare":
+            return f"<div>{self._link()} | {self._link()}</div>"
+        return f"<div class='{self._chance.choice(_MARKS['notice'][1])}'>{self._blurb()}</div>"
+
     def _form(self) -> str:
         fields = self._repeat(lambda: f"<p><label>{self._text(1, 4)}</label><input></p>", 1, 3)
         return self._part("form", self._some(self._heading, self._blurb) + fields)
