@@ -21,7 +21,7 @@ from fundloom.llm.archive_formats import (
     warc_bytes,
     warc_records,
 )
-from fundloom.llm.batches import SLICE_BYTES, Columns, for_tasks, map_batches, settle
+from fundloom.llm.batches import BATCH_BYTES, Columns, for_tasks, map_batches, settle
 from fundloom.operators.skew import spread_join
 from fundloom.session import rename_parts
 
@@ -164,7 +164,7 @@ def _chunks(records: Iterable[Record]) -> Iterator[list[Record]]:
     for record in records:
         chunk.append(record)
         size += len(record.http_head) + len(record.payload) + _RECORD_OVERHEAD
-        if size >= SLICE_BYTES:
+        if size >= BATCH_BYTES:
             yield chunk
             chunk, size = [], 0
     if chunk:

@@ -18,13 +18,14 @@ from fundloom.session import materialize, reads_little
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
-# A task works on about this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 4 << 20
+# A task receives, and works on, about this much text at a time, or one text if that is longer. The
+# arrays made from a slice are some twenty times its size.
+BATCH_BYTES, SLICE_BYTES = 2 << 20, 1 << 20
 
 # Inputs under this many broadcast thresholds have too few file splits to keep all cores busy.
 _FEW_SPLITS = 4
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,8 +45,8 @@ def for_tasks(rows: DataFrame) -> DataFrame:
     Unless the session has its own limit on the bytes of an Arrow batch, it is given one.
     """
     spark = rows.sparkSession
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     if reads_little(rows, _FEW_SPLITS):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundloom.llm.batches import SLICE_BYTES, Columns, column, text_or_empty
+from fundloom.llm.batches import BATCH_BYTES, Columns, column, text_or_empty
 from fundloom.llm.window_counts import Blocks, Windows
 from fundloom.llm.words import Words, run_sums
 
@@ -52,7 +52,7 @@ def score_documents(
     text: str = "text",
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Learn n-grams of up to ``order`` tokens where ``learn_from`` is true, and score every row.
 

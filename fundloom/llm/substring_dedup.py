@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fundloom.llm.batches import SLICE_BYTES, Columns, as_lists, column
+from fundloom.llm.batches import BATCH_BYTES, Columns, as_lists, column
 from fundloom.llm.window_counts import Blocks, Windows
 from fundloom.llm.words import BLANKS, Words, byte_set
 
@@ -18,7 +18,7 @@ _IS_BLANK = byte_set(BLANKS)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS, block_bytes: int = SLICE_BYTES
+    docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Cut every run of ``window`` words that also starts anywhere else, in any row or its own.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.llm.batches import (
-    SLICE_BYTES,
+    BATCH_BYTES,
     Columns,
     as_lists,
     for_tasks,
@@ -81,7 +81,7 @@ class Blocks:
     shards: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, text: str, block_bytes: int = SLICE_BYTES) -> Blocks:
+    def pack(cls, rows: DataFrame, text: str, block_bytes: int = BATCH_BYTES) -> Blocks:
         """Pack whole rows into blocks that hold about ``block_bytes`` of the column ``text``."""
 
         def blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
