@@ -21,7 +21,7 @@ def position_attribution_report(
     Returns how each fund's net exposure correlates with its own return and with the market's.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    books, index_daily = _Books(store), store.read("index_daily")
+    books, index_daily = _Books(store, shared=True), store.read("index_daily")
     days = store.replace("daily_exposure", books.styles())
     industries = store.replace("industry_exposure", books.industries())
     store.replace(
@@ -76,20 +76,24 @@ def style_regression(
 ) -> DataFrame:
     """Regress each fund's long-book return on its style tilts; write the fit and its residuals."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    books = _Books(store)
+    books = _Books(store, shared=True)
     return _regress(store, books.styles(), books.long_book())
 
 
 class _Books:
-    """The funds' position lines, condensed once, and the daily results that come from them."""
+    """The funds' condensed position lines, and the daily results that come from them.
 
-    def __init__(self, store: Warehouse, with_bars: bool = True):
+    If they are ``shared`` by several results, the lines and the analysis days are worked out once.
+    """
+
+    def __init__(self, store: Warehouse, with_bars: bool = True, shared: bool = False):
         self._positions, self._index_daily = store.read("positions"), store.read("index_daily")
         bars = store.read("security_daily") if with_bars else None
-        self.lines = materialize(attribution.condensed_lines(self._positions, bars))
-        self._days = reusable(
-            attribution.priced_days(self.lines, store.read("fund_navs"), self._index_daily)
-        )
+        lines = attribution.condensed_lines(self._positions, bars)
+        self.lines = materialize(lines) if shared else lines
+        dated = self.lines if shared else self._positions
+        days = attribution.priced_days(dated, store.read("fund_navs"), self._index_daily)
+        self._days = reusable(days) if shared else days
 
     def on_analysis_days(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._days, DAY)
