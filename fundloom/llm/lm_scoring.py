@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.llm.batches import BATCH_BYTES, Columns, column, text_or_empty
-from fundloom.llm.window_counts import Blocks, Windows
+from fundloom.llm.window_counts import FAN_OUT, Blocks, Windows
 from fundloom.llm.words import Words, run_sums
 
 # The token before and after every text. It is hashed from a blank, which no word holds.
@@ -53,6 +53,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BATCH_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn n-grams of up to ``order`` tokens where ``learn_from`` is true, and score every row.
 
@@ -63,6 +64,7 @@ def score_documents(
 
     A null text is empty and has just the end token. Keys may be null or repeat, repeated rows count
     as often as they occur, and other columns are ignored. With nothing to learn from, scores are 0.
+    ``block_bytes`` and ``fan_out`` size the tasks and change no result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -70,7 +72,7 @@ def score_documents(
     rows = docs.select(
         column(key).alias("key"), text_or_empty(text).alias("text"), learned.alias("learned")
     )
-    blocks = Blocks.pack(rows, "text", block_bytes)
+    blocks = Blocks.pack(rows, "text", block_bytes, fan_out)
     counts = [blocks.count(n, partial(_counted_tokens, width=n)) for n in range(1, order + 1)]
     total, distinct = (n or 0 for n in counts[0].agg(F.sum("windows"), F.sum("kinds")).first())
     finish = partial(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from fundloom.llm.batches import BATCH_BYTES, Columns, as_lists, column
-from fundloom.llm.window_counts import Blocks, Windows
+from fundloom.llm.window_counts import FAN_OUT, Blocks, Windows
 from fundloom.llm.words import BLANKS, Words, byte_set
 
 WINDOW_WORDS = 35
@@ -18,7 +18,11 @@ _IS_BLANK = byte_set(BLANKS)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BATCH_BYTES
+    docs: DataFrame,
+    text: str = "text",
+    window: int = WINDOW_WORDS,
+    block_bytes: int = BATCH_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every run of ``window`` words that also starts anywhere else, in any row or its own.
 
@@ -29,12 +33,13 @@ def remove_repeated_passages(
     ``removed``, the intervals as word positions from 0, end excluded. These replace namesakes. An
     interval takes the blanks after it along; all other spacing stays. Null texts stay null, texts
     shorter than a window stay whole, and repeated rows repeat each other's windows.
+    ``block_bytes`` and ``fan_out`` size the tasks and change no result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     added = StructType.fromDDL(_ADDED)
     rows = docs.drop(*added.names).withColumn(text, column(text).cast("string"))
-    blocks = Blocks.pack(rows, text, block_bytes)
+    blocks = Blocks.pack(rows, text, block_bytes, fan_out)
     shards = blocks.shards
 
     def tokenize(block: pa.RecordBatch) -> tuple[Words, np.ndarray]:

@@ -2,12 +2,17 @@
 
 Rows are packed into blocks of a few megabytes. Each block counts its own windows and sends every
 distinct one, once, to the shard that its hash names. The shard adds up the counts and replies with
-the totals. A passage that a third of the corpus repeats thus costs one entry per block, and
-positions never travel. A block's entries for one shard share a row, at about nine bytes each.
+the totals, so positions never travel. A block's entries for one target share a row, at about nine
+bytes each.
+
+A passage that a third of the corpus repeats costs one entry per block. So that these never pile up
+in one task, a large corpus is counted through *relays*: salted groups that each add up the entries
+of a bounded number of senders for a range of shards, and pass the sums on.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -38,51 +43,88 @@ from fundloom.operators.skew import task_count
 # the corpus and not in size.
 SHARD_BYTES = 8 << 20
 
+# The most targets that a block or a relay sends to. Beyond 64 GB of text that takes one layer of
+# relays, and beyond 512 TB a second.
+FAN_OUT = 8192
+
+_REQUESTS = "sender long, target long, keys array<long>, counts array<{}>, shards array<int>"
+_REPLIES = "sender long, target long, totals binary, windows long, kinds long"
 
-class Windows:
-    """The windows of one width in a block. Equal windows are of one *kind*.
 
-    Across blocks, two windows count as equal if one 64-bit hash agrees and a second one names the
-    same shard. A window is mistaken for another with a chance near 1e-13, at any corpus size.
+class Tally:
+    """Hashed windows on their way to the shards. Equal ones are of one *kind* and travel once.
+
+    ``shards_at`` gives the shards of the entries at some places of ``keys``.
     """
 
-    def __init__(self, words: Words, width: int, shards: int):
-        self.starts = words.window_starts(width)
-        self.kinds, self._keys = pd.factorize(words.hashes(self.starts, width))
-        self.examples = np.empty(len(self._keys), np.int64)
-        self.examples[self.kinds] = self.starts
-        routes = words.hashes(self.examples, width, SECOND_BASE) >> 32
-        self._shards = (routes % shards).astype(np.min_scalar_type(shards))
-        self._by_shard = np.argsort(self._shards, kind="stable")
-
-    def requests(self, counted: np.ndarray) -> Columns:
-        """One row per shard, with its kinds and how many of each start at a ``counted`` word."""
-        counts = np.bincount(self.kinds[counted[self.starts]], minlength=len(self._keys))
-        shards, sizes = np.unique(self._shards, return_counts=True)
+    def __init__(self, keys: np.ndarray, shards_at: Callable[[np.ndarray], np.ndarray]):
+        self.kinds, self._keys = pd.factorize(keys)
+        self._places = np.empty(len(self._keys), np.int64)
+        self._places[self.kinds] = np.arange(len(keys))
+        shards = shards_at(self._places)
+        self._by_shard = np.argsort(shards, kind="stable")
+        self._shards = shards[self._by_shard]
+
+    def requests(self, sender: pa.Scalar, counts: np.ndarray, span: int) -> Columns:
+        """One row per target, a range of ``span`` shards, with its kinds and their counts."""
+        sums = np.bincount(self.kinds, counts, len(self._keys)).astype(np.int64)
+        sizes = np.bincount(self._shards // span)
+        targets = np.flatnonzero(sizes)
         return {
-            "shard": shards,
-            "keys": as_lists(self._keys[self._by_shard].view(np.int64), sizes),
-            "counts": as_lists(counts[self._by_shard].astype(np.int32), sizes),
+            "sender": pa.repeat(sender, len(targets)),
+            "target": targets,
+            "keys": as_lists(self._keys[self._by_shard].view(np.int64), sizes[targets]),
+            "counts": as_lists(sums[self._by_shard], sizes[targets]),
+            "shards": as_lists(self._shards, sizes[targets]) if span > 1 else [None] * len(targets),
         }
 
     def totals(self, replies: Sequence[bytes]) -> np.ndarray:
-        """The corpus-wide count of each kind, from the replies in the order of their shards."""
+        """The corpus-wide count of each kind, from the replies in the order of their targets."""
         totals = np.empty(len(self._keys), np.int64)
         unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, replies))
         totals[self._by_shard] = np.frombuffer(unpacked, "<i8")
         return totals
 
 
+class Windows(Tally):
+    """The windows of one width in a block.
+
+    Across blocks, two windows count as equal if one 64-bit hash agrees and a second one leads them
+    to one group. A window is mistaken for another with a chance near 1e-13, at any corpus size.
+    """
+
+    def __init__(self, words: Words, width: int, shards: int):
+        def shards_at(places: np.ndarray) -> np.ndarray:
+            routes = words.hashes(self.starts[places], width, SECOND_BASE) >> 32
+            return (routes % shards).astype(np.min_scalar_type(shards))
+
+        self.starts = words.window_starts(width)
+        super().__init__(words.hashes(self.starts, width), shards_at)
+
+    @property
+    def examples(self) -> np.ndarray:
+        """Where one window of each kind starts."""
+        return self.starts[self._places]
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Rows packed into numbered blocks. They are written once, so retried tasks see the same."""
+    """Rows packed into numbered blocks. They are written once, so retried tasks see the same.
+
+    A window reaches its shard in ``hops`` shuffles, each of which goes one of ``ways`` ways.
+    """
 
     table: DataFrame
-    shards: int
+    ways: int
+    hops: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, text: str, block_bytes: int = BATCH_BYTES) -> Blocks:
+    def pack(
+        cls, rows: DataFrame, text: str, block_bytes: int = BATCH_BYTES, fan_out: int = FAN_OUT
+    ) -> Blocks:
         """Pack whole rows into blocks that hold about ``block_bytes`` of the column ``text``."""
+        if fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
         def blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
             for part in slices(batch[text], block_bytes):
@@ -91,70 +133,104 @@ class Blocks:
         packed = map_batches(for_tasks(rows), blocks, "size long, rows binary")
         table = settle(packed.withColumn("block", F.monotonically_increasing_id()))
         size = table.agg(F.sum("size")).first()[0] or 0
-        return cls(table, max(math.ceil(size / SHARD_BYTES), 4 * task_count(rows)))
+        shards = max(math.ceil(size / SHARD_BYTES), 4 * task_count(rows))
+        hops = next(n for n in itertools.count(1) if fan_out**n >= shards)
+        return cls(table, next(n for n in itertools.count(1) if n**hops >= shards), hops)
+
+    @property
+    def shards(self) -> int:
+        return self.ways**self.hops
 
     def count(
         self, width: int, tokenize: Callable[[pa.RecordBatch], tuple[Words, np.ndarray]]
     ) -> DataFrame:
-        """Count the windows of ``width`` tokens over all blocks, and return the shards' replies.
+        """Count the windows of ``width`` tokens over all blocks, and return the replies to those.
 
         ``tokenize`` gives a block's tokens and, for each, whether a window that starts there adds
         to the counts; the others only ask. The columns ``windows`` and ``kinds`` sum to the numbers
         of counted windows and of distinct ones among them.
         """
-        shards = self.shards
+        shards, span = self.shards, self.shards // self.ways
 
         def requests(batch: pa.RecordBatch) -> Iterator[Columns]:
             for block, rows in zip(batch["block"], batch["rows"]):
                 words, counted = tokenize(_unpacked(rows))
-                sent = Windows(words, width, shards).requests(counted)
-                yield {**sent, "block": pa.repeat(block, len(sent["shard"]))}
+                windows = Windows(words, width, shards)
+                yield windows.requests(block, counted[windows.starts], span)
 
-        sent = map_batches(
-            self.table, requests, "shard int, block long, keys array<long>, counts array<int>"
-        )
-        schema = "block long, shard int, totals binary, windows long, kinds long"
-        return settle(map_groups(sent, ["shard"], _replies, schema))
+        return _answer(map_batches(self.table, requests, _REQUESTS.format("int")), span, self.ways)
 
     def resolve(
         self, counts: Sequence[DataFrame], finish: Callable[..., Columns], schema: StructType
     ) -> DataFrame:
         """The rows that ``finish`` makes of each block's rows and its replies from each count."""
         names = [f"replies_{number}" for number in range(len(counts))]
-        gathered = [
-            replies.groupBy("block").agg(
-                F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"].alias(name)
-            )
-            for name, replies in zip(names, counts)
-        ]
+        in_order = F.sort_array(F.collect_list(F.struct("target", "totals")))["totals"]
 
         def finished(batch: pa.RecordBatch) -> Iterator[Columns]:
             for rows, *replies in zip(batch["rows"], *(batch[name] for name in names)):
                 yield finish(_unpacked(rows), *(reply.as_py() or [] for reply in replies))
 
         joined = self.table
-        for replies in gathered:
-            joined = joined.join(never_broadcast(replies), "block", "left")
+        for name, replies in zip(names, counts):
+            gathered = replies.groupBy(F.col("sender").alias("block")).agg(in_order.alias(name))
+            joined = joined.join(never_broadcast(gathered), "block", "left")
         return map_batches(joined.select("rows", *names), finished, schema)
 
 
-def _replies(requests: pa.RecordBatch) -> Columns:
-    """Add up the counts of one shard, and tell each block the totals of the keys it sent."""
-    kinds, keys = pd.factorize(requests["keys"].flatten().to_numpy())
-    counts = requests["counts"].flatten().to_numpy()
-    totals = np.bincount(kinds, counts, len(keys)).astype("<i8")
+def _answer(sent: DataFrame, span: int, ways: int) -> DataFrame:
+    """One reply per request. A target of ``span`` shards has as many relays, unless it is one."""
+    if span == 1:
+        return settle(map_groups(sent, ["target"], _count_shard, _REPLIES))
+
+    def pass_on(requests: pa.RecordBatch) -> Columns:
+        requests, tally = _relayed(requests)
+        return tally.requests(requests["relay"][0], _entries(requests, "counts"), span // ways)
+
+    def pass_back(group: pa.Table, answers: pa.Table) -> pa.Table:
+        requests, tally = _relayed(pa.concat_batches(group.to_batches()))
+        totals = tally.totals(answers.sort_by("target")["totals"].to_pylist())
+        sums = (answers[name].to_numpy().sum() for name in ("windows", "kinds"))
+        return pa.table(_replies(requests, totals[tally.kinds], *sums))
+
+    relay = F.expr(f"target * {span} + pmod(xxhash64(sender), {span})")
+    held = settle(sent.withColumn("relay", relay))
+    onward = map_groups(held, ["relay"], pass_on, _REQUESTS.format("long"))
+    answered = _answer(onward, span // ways, ways).groupBy("sender")
+    return settle(held.groupBy("relay").cogroup(answered).applyInArrow(pass_back, _REPLIES))
+
+
+def _relayed(requests: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
+    """A relay's requests in a fixed order, so that their tally is the same there and back."""
+    requests = requests.sort_by("sender")
+    return requests, Tally(_entries(requests, "keys"), _entries(requests, "shards").take)
+
+
+def _count_shard(requests: pa.RecordBatch) -> Columns:
+    kinds, keys = pd.factorize(_entries(requests, "keys"))
+    totals = np.bincount(kinds, _entries(requests, "counts"), len(keys)).astype(np.int64)
+    return _replies(requests, totals[kinds], totals.sum(), np.count_nonzero(totals))
+
+
+def _replies(requests: pa.RecordBatch, totals: np.ndarray, windows: int, kinds: int) -> Columns:
+    """Tell each sender the ``totals`` of the keys it sent. The first reply carries the two sums."""
     ends = np.cumsum(requests["keys"].value_lengths().to_numpy())
+    parts = np.split(totals.astype("<i8", copy=False), ends[:-1])
     compress = zstandard.ZstdCompressor(level=1).compress
     first_row = np.arange(len(requests)) == 0
     return {
-        "block": requests["block"],
-        "shard": requests["shard"],
-        "totals": [compress(part.tobytes()) for part in np.split(totals[kinds], ends[:-1])],
-        "windows": first_row * totals.sum(),
-        "kinds": first_row * np.count_nonzero(totals),
+        "sender": requests["sender"],
+        "target": requests["target"],
+        "totals": [compress(part.tobytes()) for part in parts],
+        "windows": first_row * windows,
+        "kinds": first_row * kinds,
     }
 
 
+def _entries(requests: pa.RecordBatch, name: str) -> np.ndarray:
+    return requests[name].flatten().to_numpy()
+
+
 def _packed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
