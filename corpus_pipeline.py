@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm.batches import settle
+from fundloom.llm.batches import column, settle
 from fundloom.llm.jaccard_join import drop_near_duplicates
 from fundloom.llm.language_id import fit_language_model, keep_languages
 from fundloom.llm.quality import fit_quality_model, keep_good_documents
@@ -36,7 +36,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages and update ``n_chars``. A document that loses all its words goes."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
+    others = [column(name) for name in docs.columns if name != "text"]
     cut = remove_repeated_passages(docs.select("text", F.struct(*others).alias("others")))
     changed = {
         "text": F.col("text"),

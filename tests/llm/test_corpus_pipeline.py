@@ -6,7 +6,7 @@ from fundloom.llm.queries import read_corpus_table
 from tests.llm.support import DOCUMENTS, prose, write_corpus
 from tests.support import rows_of
 
-CLASHING = ("id", "row", "kept", "score", "n_words", "removed", "others", "size", "a.b")
+CLASHING = ("id", "row", "kept", "score", "n_words", "removed", "others", "size", "a.b", "c``d")
 
 
 @pytest.fixture(scope="module")
