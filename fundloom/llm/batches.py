@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,23 +111,30 @@ def with_computed(
     return for_tasks(rows).withColumns({name: found[name] for name in result.names})
 
 
-def map_batches(
+def map_partitions(
     rows: DataFrame,
-    produce: Callable[[pa.RecordBatch], Iterable[Columns]],
+    produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """The rows that ``produce`` yields, in chunks of named columns, for each batch of ``rows``."""
+    """The rows that ``produce`` yields, in chunks of named columns, from each task's batches."""
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in produce(batch):
-                yield pa.record_batch(chunk, layout)
+        return (pa.record_batch(chunk, layout) for chunk in produce(batches))
 
     return rows.mapInArrow(run, result)
 
 
+def map_batches(
+    rows: DataFrame,
+    produce: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str | StructType,
+) -> DataFrame:
+    """The rows that ``produce`` yields, in chunks of named columns, for each batch of ``rows``."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(produce, batches)), schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

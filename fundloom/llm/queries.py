@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.batches import text_or_empty
 from fundloom.llm.bpe import Tokenizer, id_arrays
+from fundloom.llm.collocations import mine_collocations
 from fundloom.llm.embedding_dedup import embedding_classes
 from fundloom.llm.html_extraction import extract_main_text
 from fundloom.llm.jaccard_join import jaccard_classes
 from fundloom.llm.language_id import fit_language_model, identify_languages
 from fundloom.llm.lm_scoring import score_documents
+from fundloom.llm.mixing import mix_sources
 from fundloom.llm.packing import pack_sequences
 from fundloom.llm.quality import fit_quality_model, judge_quality
 from fundloom.llm.substring_dedup import remove_repeated_passages
+from fundloom.llm.whitening import fit_whitening, whiten
 from fundloom.llm.words import BLANK_RUN
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The weights of the sources in the mix, repeating over them in order of name.
+SOURCE_WEIGHTS = (1, 2, 3)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with whatever columns it has."""
@@ -115,3 +121,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_language_model(docs.where(~held_out(3)))
     return identify_languages(docs, model).select("doc_id", held_out(3), "lang_pred", "score")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's whitened coordinate on each of the 16 main components."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    fit = fit_whitening(vectors)
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    coordinates = whiten(vectors, fit).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources that is as large as they are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, SOURCE_WEIGHTS).per_document()
