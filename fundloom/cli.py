@@ -18,6 +18,7 @@ from fundloom.plans import (
     fund_loads,
     maintenance,
     market_loads,
+    nav_history,
     portfolios,
     returns,
     risk,
@@ -32,6 +33,7 @@ from fundloom.streaming import jobs as streams
 _MODULES = (
     fund_loads,
     uploads,
+    nav_history,
     market_loads,
     trading_days,
     valuation,

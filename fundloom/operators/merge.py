@@ -51,6 +51,20 @@ def patched_rows(target: DataFrame, patch: DataFrame, keys: Sequence[str]) -> Da
     return target.drop(*replaced).join(patch, list(keys))
 
 
+def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn ``stored`` into ``wanted``, with the columns of the former.
+
+    A key that is added ``is_new``, and one that must be deleted ``is_gone`` and has no values.
+    """
+    values = F.struct(*[column for column in stored.columns if column not in keys])
+    return (
+        stored.select(*keys, values.alias("_old"))
+        .join(wanted.select(*keys, values.alias("_new")), list(keys), "full")
+        .where("_old IS DISTINCT FROM _new")
+        .selectExpr(*keys, "_new.*", "_old IS NULL AS is_new", "_new IS NULL AS is_gone")
+    )
+
+
 def last_clearing(rows: DataFrame, clearings: DataFrame, key: str, date: str) -> DataFrame:
     """Add ``cleared_by``: the greatest ``file_id`` among the clearings that cover a row, or null.
 

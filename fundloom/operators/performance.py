@@ -14,7 +14,7 @@ from fundloom.functions.numeric import (
     positive,
     yearly_return,
 )
-from fundloom.operators.series import NAVS, Series, near_marks, points, weekly_last
+from fundloom.operators.series import NAVS, Series, points, weekly_last
 
 WEEKS_PER_YEAR = 50
 REPORT_RISK_FREE_RATE = 0.02
@@ -159,6 +159,73 @@ def fund_statistics(
             drawdown=f"round(max(1 - point / peak), {STORED_DECIMALS})",
         )
     )
+    return _stored_statistics(totals, risk_free_rate, gross_return)
+
+
+def advance_statistics(state: DataFrame, navs: DataFrame) -> DataFrame:
+    """The ``statistics_state`` of the funds in ``navs``, which all follow the fund's ``state``.
+
+    It has the last NAV, the first and last positive one, the peak and worst drawdown, and the
+    moments of the returns, which are merged without cancellation (Chan, Golub and LeVeque, 1979).
+    """
+    series = NAVS.of("point")
+    earlier = state.select("fund_id", F.struct("*").alias("was"))
+    previous = F.coalesce(F.last("point", True).over(series.before), "was.last_point.value")
+    dated = "if(point IS NULL, NULL, struct(nav_date AS day, point AS value))"
+    added = (
+        navs.where("nav_acc IS NOT NULL")
+        .select("fund_id", "nav_date", "nav_acc", positive("nav_acc").alias("point"))
+        .join(earlier, "fund_id", "left")
+        .withColumn("gain", change("point", previous))
+        .withColumn("peak", F.greatest(series.peak(), "was.peak"))
+        .groupBy("fund_id")
+        .agg(
+            *named(
+                was="first(was)",
+                last_date="max(nav_date)",
+                latest_nav_acc="max_by(nav_acc, nav_date)",
+                first_point=f"min({dated})",
+                last_point=f"max({dated})",
+                peak="max(peak)",
+                drawdown="max(1 - point / peak)",
+                added="count(gain)",
+                shift="zeroifnull(avg(gain) - zeroifnull(first(was.mean_gain)))",
+                squared_gaps="zeroifnull(var_pop(gain) * count(gain))",
+                gains="count(gain) + zeroifnull(first(was.gains))",
+            )
+        )
+    )
+    share = "added / greatest(gains, 1)"
+    return added.selectExpr(
+        "fund_id",
+        "last_date",
+        "latest_nav_acc",
+        "coalesce(was.first_point, first_point) AS first_point",
+        "coalesce(last_point, was.last_point) AS last_point",
+        "peak",
+        "greatest(drawdown, was.drawdown) AS drawdown",
+        "gains",
+        f"zeroifnull(was.mean_gain) + shift * ({share}) AS mean_gain",
+        f"""zeroifnull(was.squared_gaps) + squared_gaps + (gains - added) * {share} * shift * shift
+        AS squared_gaps""",
+    )
+
+
+def statistics_of(state: DataFrame, risk_free_rate: float = STORED_RISK_FREE_RATE) -> DataFrame:
+    """The ``fund_statistics`` of all the NAVs that a ``statistics_state`` covers."""
+    totals = state.selectExpr(
+        "fund_id",
+        "last_date AS latest_nav_date",
+        "latest_nav_acc",
+        "datediff(last_point.day, first_point.day) AS days",
+        "last_point.value / first_point.value AS growth",
+        f"round(sqrt(try_divide(squared_gaps, gains)), {STORED_DECIMALS}) AS deviation",
+        f"round(drawdown, {STORED_DECIMALS}) AS drawdown",
+    )
+    return _stored_statistics(totals, risk_free_rate, gross_return=False)
+
+
+def _stored_statistics(totals: DataFrame, risk_free_rate: float, gross_return: bool) -> DataFrame:
     volatility = F.expr(
         f"round(deviation * sqrt(try_divide({DAYS_PER_YEAR}, days)), {STORED_DECIMALS})"
     )
@@ -193,37 +260,30 @@ def stale_funds(funds: DataFrame, navs: DataFrame) -> DataFrame:
 
 
 def advance_drawdowns(state: DataFrame, navs: DataFrame) -> DataFrame:
-    """Move a drawdown state ``(fund_id, last_date, peak, max_drawdown)`` over newer NAVs.
+    """The ``drawdown_state`` of the funds that have points in ``navs`` after their ``state``.
 
-    Only points after a fund's ``last_date`` are read, and they are measured against the stored
-    peak, so the result equals a full computation. ``stored_drawdown`` and ``new_points`` tell what
-    changed. Drawdowns are positive.
+    The ``new_points`` are measured against the stored peak, so the result equals a full
+    computation. Drawdowns are positive.
     """
     stored = state.selectExpr(
         "fund_id", "last_date", "peak AS stored_peak", "max_drawdown AS stored_drawdown"
     )
-    arrived = (
-        near_marks(points(navs), stored, "fund_id", "nav_date")
+    return (
+        points(navs)
+        .join(stored, "fund_id", "left")
         .where("last_date IS NULL OR nav_date > last_date")
         .withColumn("peak", F.greatest("stored_peak", NAVS.peak()))
         .groupBy("fund_id")
         .agg(
             *named(
+                last_date="max(nav_date)",
+                peak="max(peak)",
+                max_drawdown="max(greatest(1 - nav_acc / peak, stored_drawdown))",
+                stored_drawdown="max(stored_drawdown)",
                 new_points="count(*)",
-                new_date="max(nav_date)",
-                new_peak="max(peak)",
-                new_drawdown="max(1 - nav_acc / peak)",
             )
         )
     )
-    return stored.join(arrived, "fund_id", "full").selectExpr(
-        "fund_id",
-        "coalesce(new_date, last_date) AS last_date",
-        "coalesce(new_peak, stored_peak) AS peak",
-        "greatest(new_drawdown, stored_drawdown) AS max_drawdown",
-        "stored_drawdown",
-        "coalesce(new_points, 0) AS new_points",
-    )
 
 
 def strategy_index(navs: DataFrame, funds: DataFrame) -> DataFrame:

@@ -16,12 +16,6 @@ from fundloom.functions import ColumnOrName, named
 from fundloom.functions.dates import week_friday
 from fundloom.functions.numeric import change, or_zero
 from fundloom.operators.skew import spread_join
-from fundloom.session import materialize, reads_little
-
-FUNDS_PER_FILTER = 50
-
-# Trading days are at most this many calendar days apart, on average over a few weeks.
-_DAYS_PER_WARM_UP_ROW = 2
 
 
 @dataclass(frozen=True)
@@ -104,32 +98,6 @@ def of_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:
     return rows.join(funds.select("fund_id").distinct(), "fund_id", "left_semi")
 
 
-def narrowed_to(rows: DataFrame, funds: DataFrame) -> DataFrame:
-    """All rows, or only those of ``funds`` if these are few enough to name in the scan's filter.
-
-    Used before a join with a small batch, this lets the scan skip most of a table in key order.
-    """
-    if reads_little(rows):
-        return rows
-    codes = [code for (code,) in funds.select("fund_id").distinct().take(FUNDS_PER_FILTER + 1)]
-    return rows.where(F.col("fund_id").isin(codes)) if len(codes) <= FUNDS_PER_FILTER else rows
-
-
-def in_span_of(rows: DataFrame, batch: DataFrame, date: str) -> DataFrame:
-    """All rows of a small table, or else those from the first to the last date of ``batch``.
-
-    The dates go into the scan's filter, so a recent batch skips most of a long history.
-    """
-    if reads_little(rows):
-        return rows
-    first, last = batch.agg(F.min(F.unix_date(date)), F.max(F.unix_date(date))).first()
-    return rows.where(F.col(date).between(_epoch_day(first), _epoch_day(last)))
-
-
-def _epoch_day(day: int | None) -> Column:
-    return F.date_from_unix_date(F.lit(day).cast("int"))
-
-
 def weekly_last(rows: DataFrame, series: Series) -> DataFrame:
     """The last row of every Monday-Sunday week, with that week's Friday added as ``week_date``."""
     week = week_friday(series.date)
@@ -174,38 +142,6 @@ def after_last_date(rows: DataFrame, stored: DataFrame, key: str, date: str) ->
     return marked.where(f"last_date IS NULL OR {date} > last_date")
 
 
-def near_marks(
-    rows: DataFrame, marks: DataFrame, key: str, date: str, warm_up: int = 0
-) -> DataFrame:
-    """The rows that an update from each series' ``last_date`` needs, joined to their ``marks``.
-
-    These are the later rows and ``warm_up`` rows before them; a few more may come along. Most
-    series need only recent dates, which the scan filters for. Older rows are joined just for the
-    series that are new, lag behind, or must reach across a gap for their warm-up.
-    """
-    if reads_little(rows):
-        return rows.join(marks, key, "left")
-    marks = materialize(marks)
-    usual = marks.agg(F.percentile_approx(F.unix_date("last_date"), 0.25)).first()[0]
-    if usual is None:
-        return rows.join(marks, key, "left")
-    is_recent = F.col(date) > _epoch_day(usual - _DAYS_PER_WARM_UP_ROW * warm_up)
-    recent = rows.where(is_recent).join(marks, key, "left")
-    supply = recent.groupBy(key).agg(
-        *named(_new=f"any({date} > last_date)", _warm=f"count_if({date} <= last_date)")
-    )
-    reaching_back = materialize(
-        rows.where(~is_recent)
-        .groupBy(key)
-        .agg(F.max(date).alias("_older"))
-        .join(marks, key, "left")
-        .join(supply, key, "left")
-        .where(f"last_date IS NULL OR _older > last_date OR _new AND _warm < {warm_up}")
-        .select(*marks.columns)
-    )
-    return recent.unionByName(rows.where(~is_recent).join(reaching_back, key))
-
-
 def on_dates_of(rows: DataFrame, others: DataFrame, date: str) -> DataFrame:
     """The rows whose date occurs in ``others``. This thins out a long history before a shuffle.
 

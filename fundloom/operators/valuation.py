@@ -6,18 +6,17 @@ Fees are balances: each valuation accrues them afresh from the portfolio's start
 from __future__ import annotations
 
 from datetime import date
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import named
+from fundloom.functions.arrays import scan
 from fundloom.functions.dates import days_from
 from fundloom.operators.holdings import SNAPSHOT_KEY, snapshot_lines, snapshots
 from fundloom.operators.merge import last_per_key, without_keys
-from fundloom.operators.navs import NAV_KEY, UPLOADED
-from fundloom.operators.series import Series, asof_join, of_funds
+from fundloom.operators.navs import UPLOADED
+from fundloom.operators.series import Series, asof_join
 from fundloom.operators.skew import fan_out_join, spread, spread_join
 from fundloom.session import materialize, reusable
 from fundloom.settings import CASH
@@ -82,30 +81,21 @@ def tranche_postings(
     )
 
 
-def postings_touched_by(tranches: DataFrame, arrived: DataFrame, navs: DataFrame) -> DataFrame:
-    """The postings of the ``arrived`` NAVs, marked ``is_new``, and the older ones that they rebase.
+def posted_navs(postings: DataFrame, tranches: DataFrame, *carry: str) -> DataFrame:
+    """The postings of tranches that have a code of their own, as rows of the NAV table.
 
-    ``navs`` already has the arrived ones. A NAV on a tranche's start date rebases all its postings.
+    A code that any tranche names as its fund is that fund's. Posted rows thus never overwrite a NAV
+    that is itself posted, and never count as one.
     """
-    openings = arrived.selectExpr("fund_id", "nav_date AS start_date")
-    rebased = materialize(
-        spread_join(tranches.drop("terms"), openings, openings.columns, ["tranche_id"], "left_semi")
-    )
-    older = without_keys(of_funds(navs, rebased), arrived, NAV_KEY)
-    of_arrived = tranche_postings(tranches, arrived, navs).withColumn("is_new", F.lit(True))
-    of_older = tranche_postings(rebased, older, arrived).withColumn("is_new", F.lit(False))
-    return of_arrived.union(of_older)
-
-
-def posted_navs(postings: DataFrame, tranches: DataFrame) -> DataFrame:
-    """The postings of tranches that have a code of their own, as rows of the NAV table."""
-    own_codes = tranches.where("tranche_id != fund_id").select("tranche_id")
+    subscribed = tranches.selectExpr("fund_id AS tranche_id").distinct()
+    own_codes = without_keys(tranches.select("tranche_id"), subscribed, ["tranche_id"])
     return postings.join(own_codes, "tranche_id", "left_semi").selectExpr(
         "tranche_id AS fund_id",
         "nav_date",
         "tranche_nav AS nav",
         "tranche_nav AS nav_acc",
         f"{UPLOADED} AS source_mark",
+        *carry,
     )
 
 
@@ -196,6 +186,23 @@ def market_value_steps_from(
     return market_value_steps(lines, from_day(recent.join(needed, "tranche_id")))
 
 
+def first_reached(holdings: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per portfolio, the first day ``since`` which it holds a tranche on or after its change.
+
+    ``changed`` has the date ``since`` which the postings of each ``tranche_id`` have changed.
+    """
+    lines = holdings.where(F.col("tranche_id") != CASH)
+    return (
+        spread_join(lines, changed, ["tranche_id"], ["holding_id"])
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.min("since").alias("since"))
+        .join(snapshots(holdings), SNAPSHOT_KEY)
+        .where("next_date <= since IS NOT TRUE")
+        .groupBy("portfolio_id")
+        .agg(F.min(F.greatest("since", "rebalance_date")).alias("since"))
+    )
+
+
 def days_to_restate(
     valuations: DataFrame, holdings: DataFrame, postings: DataFrame, new: DataFrame
 ) -> DataFrame:
@@ -286,12 +293,26 @@ def _accrued(fee: str, on_assets: str, on_shares: str) -> str:
     return f"{fee}_rate * {base} * (datediff(nav_date, start_date) + 1) / day_count"
 
 
+def _with_fee_parts(days: DataFrame) -> DataFrame:
+    """Add the two numbers by which a day's net assets follow from those of the day before."""
+    fees_on_shares = " + ".join(_accrued(fee, "0", "prior_shares") for fee in FEES)
+    return days.selectExpr(
+        "*",
+        f"market_value + cash - other_fee - ({fees_on_shares}) AS before_asset_fees",
+        f"{' + '.join(_accrued(fee, '1', '0') for fee in FEES)} AS asset_fee_share",
+    )
+
+
+def _net_assets(prior: Column, day: Column | DataFrame) -> Column:
+    return day["before_asset_fees"] - day["asset_fee_share"] * prior
+
+
 def strike_navs(days: DataFrame, *carry: str) -> DataFrame:
     """Valuation rows from each day's terms, prior balances, shares, cash and market value."""
     fees = [f"{_accrued(fee, 'prior_net_assets', 'prior_shares')} AS {fee}" for fee in FEES]
+    days = _with_fee_parts(days).selectExpr("*", *fees, "market_value + cash AS gross_assets")
     return (
-        days.selectExpr("*", *fees, "market_value + cash AS gross_assets")
-        .selectExpr("*", f"gross_assets - ({' + '.join(FEES)} + other_fee) AS net_assets")
+        days.withColumn("net_assets", _net_assets(F.col("prior_net_assets"), days))
         .selectExpr("*", "coalesce(try_divide(net_assets, shares), 0) AS nav")
         .select(*carry, *VALUATION_COLUMNS)
     )
@@ -315,8 +336,11 @@ def value_on_request(
     return strike_navs(days.fillna(0, ["market_value", "other_fee"]).withColumns(balances), *carry)
 
 
-def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> DataFrame:
-    """Value each portfolio on every calendar day from its ``resume_points`` to ``last_day``."""
+def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date | Column) -> DataFrame:
+    """Value each portfolio on every calendar day from its ``resume_points`` to ``last_day``.
+
+    Resuming from a stored day gives the very same numbers as one run from the start.
+    """
     entry = "get(filter(adjustments, entry -> entry.entry_date = nav_date), 0)"
     calendar = (
         spread(starts, "portfolio_id")
@@ -340,29 +364,26 @@ def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date) -> Da
         )
         .drop("entry", "prior_cash")
     )
-    fees_on_shares = " + ".join(_accrued(fee, "0", "prior_shares") for fee in FEES)
-    linked = days.selectExpr(
-        "*",
-        f"market_value + cash - other_fee - ({fees_on_shares}) AS before_asset_fees",
-        f"{' + '.join(_accrued(fee, '1', '0') for fee in FEES)} AS asset_fee_share",
-    )
-    schema = linked.schema.toNullable()
-    return strike_navs(linked.groupBy("portfolio_id").applyInArrow(_chain_net_assets, schema))
+    return strike_navs(_chain_net_assets(days))
 
 
-def _chain_net_assets(days: pa.Table) -> pa.Table:
-    """Set ``prior_net_assets`` on each of one portfolio's days from the day before.
+def _chain_net_assets(days: DataFrame) -> DataFrame:
+    """Set ``prior_net_assets`` on each of a portfolio's days from the day before.
 
-    No window can do this: the closed form of the recurrence divides by a product that underflows.
+    No window can do this, since the closed form of the recurrence divides by a product that
+    underflows. The days, which the calendar bounds, are scanned as an array instead.
     """
-    days = days.sort_by("nav_date")
-    steps = zip(days["before_asset_fees"].to_numpy(), days["asset_fee_share"].to_numpy())
-    balances = accumulate(
-        steps,
-        lambda prior, step: step[0] - step[1] * prior,
-        initial=days["prior_net_assets"][0].as_py(),
+    daily = ("nav_date", "shares", "prior_shares", "cash", "other_fee", "market_value")
+    fixed = [name for name in days.columns if name not in ("portfolio_id", *daily)]
+    day = F.struct(*daily, "before_asset_fees", "asset_fee_share")
+    packed = _with_fee_parts(days).groupBy("portfolio_id").agg(
+        F.sort_array(F.collect_list(day)).alias("days"),
+        *[F.first(name).alias(name) for name in fixed],
     )
-    position = days.schema.get_field_index("prior_net_assets")
-    return days.set_column(
-        position, "prior_net_assets", pa.array(list(balances)[:-1], pa.float64())
+    priors = scan("days", F.col("prior_net_assets"), _net_assets).alias("prior")
+    return (
+        packed.select("portfolio_id", *fixed, F.inline(F.arrays_zip("days", priors)))
+        .where("days IS NOT NULL")
+        .withColumn("prior_net_assets", F.col("prior"))
+        .select("portfolio_id", *fixed, *[f"days.{name}" for name in daily])
     )

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fundloom.functions.dates import day_before
+from fundloom.functions.dates import OPEN_END, day_before
 from fundloom.operators import documents, factors
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.holdings import current_funds, scheme_members
 from fundloom.operators.skew import fan_out_join
-from fundloom.plans import fund_loads, market_loads, steps
+from fundloom.plans import fund_loads, increments, market_loads, steps
 from fundloom.session import materialize
 from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
@@ -23,7 +22,7 @@ def stock_factors(
 ) -> DataFrame:
     """Rebuild the table of every stock's five daily style factors."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return store.replace("stock_factors", factors.stock_factors(store.read("security_daily")))
+    return increments.update_factors(store, OPEN_END, afresh=True)
 
 
 def stock_factor_update(
@@ -36,16 +35,14 @@ def stock_factor_update(
 ) -> DataFrame:
     """Append the factors of the days that the factor table lacks, and return them.
 
-    The first run starts by building the table up to ``first_cut``.
+    The first run starts by building the table up to ``first_cut``. Later ones read only the new
+    bars and ``factor_marks``, which keeps each stock's last 20. A stock whose older bars have
+    changed is computed again.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    bars = store.read("security_daily")
     if not store.has_written("stock_factors"):
-        early = bars.where(F.col("trade_date") <= min(first_cut, day_before(as_of)))
-        store.replace("stock_factors", factors.stock_factors(early))
-    return store.append(
-        "stock_factors", factors.new_stock_factors(bars, store.read("stock_factors"), as_of)
-    )
+        increments.update_factors(store, min(first_cut, day_before(as_of)))
+    return increments.update_factors(store, day_before(as_of))
 
 
 def factor_zscores(

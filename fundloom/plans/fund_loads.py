@@ -12,7 +12,7 @@ from fundloom.operators import performance, registry
 from fundloom.operators.merge import upsert
 from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, dated_feed, unseen_navs
 from fundloom.operators.series import WEEKLY_NAVS, weekly_points
-from fundloom.plans import steps
+from fundloom.plans import increments, steps
 from fundloom.session import reusable
 from fundloom.settings import RUN_DATE
 from fundloom.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def nightly_fund_load(
     store = Warehouse(spark, data_dir, warehouse_dir)
     new_funds = steps.register_funds(store)
     feed = dated_feed(store.read("nav_feed")).where(F.col("trade_date") < as_of)
-    unseen = unseen_navs(feed, store.read("fund_navs"))
+    unseen = unseen_navs(feed, store.read_around("fund_navs", feed))
     added = store.append("fund_navs", unseen.join(store.read("funds"), "fund_id", "left_semi"))
     store.patch("funds", feed.groupBy("fund_id").agg(*named(latest_trade_date="max(trade_date)")))
     steps.refresh_managers(store, as_of)
@@ -72,7 +72,8 @@ def feed_promotion(
 ) -> DataFrame:
     """Append and return the feed's first report of every NAV that the NAV table lacks."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    unseen = unseen_navs(store.read("nav_feed"), store.read("fund_navs"))
+    feed = dated_feed(store.read("nav_feed"))
+    unseen = unseen_navs(feed, store.read_around("fund_navs", feed))
     return store.append("fund_navs", unseen).select(*NAV_COLUMNS)
 
 
@@ -111,26 +112,23 @@ def drawdown_update(
 ) -> DataFrame:
     """Bring each fund's stored peak and maximum drawdown up to date from its newer NAVs alone.
 
-    The first run starts by storing the state as of ``first_cut``. Returns the drawdown before and
-    after the update.
+    The first run starts by storing the state as of ``first_cut``. A fund whose older NAVs have
+    changed is measured again. Returns the drawdown before and after the update.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs = store.read("fund_navs")
-
-    def advance(over: DataFrame) -> DataFrame:
-        return store.replace(
-            "drawdown_state", performance.advance_drawdowns(store.read("drawdown_state"), over)
-        )
-
     if not store.has_written("drawdown_state"):
-        advance(navs.where(F.col("nav_date") <= first_cut))
+        increments.update_drawdowns(store, first_cut)
+    before = store.read("drawdown_state").selectExpr("fund_id", "max_drawdown AS stored_drawdown")
+    advanced = increments.update_drawdowns(store).select("fund_id", "new_points")
     rounded = {
         name: F.round(name, performance.STORED_DECIMALS)
         for name in ("stored_drawdown", "max_drawdown")
     }
     return (
-        advance(navs)
-        .withColumns(rounded)
+        store.read("drawdown_state")
+        .join(before, "fund_id", "left")
+        .join(advanced, "fund_id", "left")
+        .withColumns(rounded | {"new_points": F.zeroifnull("new_points")})
         .select("fund_id", "stored_drawdown", "new_points", "peak", "max_drawdown")
     )
 

@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.functions.dates import UNKNOWN_DATE
-from fundloom.operators import coverage, factors, market
+from fundloom.functions.dates import OPEN_END, UNKNOWN_DATE, day_before
+from fundloom.operators import coverage, market
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.market import of_kind
 from fundloom.operators.merge import patched_rows, without_keys
 from fundloom.operators.series import after_last_date
-from fundloom.plans import steps
+from fundloom.plans import increments, steps
 from fundloom.session import materialize, reusable
 from fundloom.settings import MARKET_ZONE, RUN_DATE
 from fundloom.sources import replies, scores
@@ -56,10 +56,7 @@ def nightly_stock_load(
     calendar = TradingCalendar.of(store.read("index_daily"))
     due = coverage.stock_tails(stocks, store.read("security_daily"), calendar, as_of)
     added = _append_bars(store, "stock", _due_bars(files, "stock_bars", STOCK_FIELDS, due))
-    store.append(
-        "stock_factors",
-        factors.new_stock_factors(store.read("security_daily"), store.read("stock_factors"), as_of),
-    )
+    increments.update_factors(store, day_before(as_of))
     return added
 
 
@@ -142,13 +139,10 @@ def stock_history_backfill(
     )
     fields = {column: field for column, field in STOCK_FIELDS.items() if column != "ev_to_ebitda"}
     due = _due_bars(store.read("landed_files"), "stock_bars", fields, gaps)
+    added = _append_bars(store, "stock", due)
     if store.has_written("stock_factors"):
-        # Factors go first: once the bars are in, a restarted run no longer finds their stocks.
-        due = materialize(due)
-        stored = store.read("security_daily", matching=due.select("sec_id"))
-        whole = stored.unionByName(due.withColumn("kind", F.lit("stock")), allowMissingColumns=True)
-        store.merge("stock_factors", factors.stock_factors(whole))
-    return _append_bars(store, "stock", due)
+        increments.update_factors(store, OPEN_END)
+    return added
 
 
 def stock_ratio_backfill(

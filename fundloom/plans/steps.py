@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundloom.functions.dates import OPEN_END
 from fundloom.operators import (
     alignment,
     bootstrap,
@@ -20,9 +19,9 @@ from fundloom.operators import (
 from fundloom.operators.documents import entities, entity_columns
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import repair_unit_breaks, unit_breaks
-from fundloom.operators.series import narrowed_to
-from fundloom.session import materialize
-from fundloom.sources import replies
+from fundloom.plans.increments import current_factors
+from fundloom.session import materialize, reusable
+from fundloom.sources import replies, uploads
 from fundloom.sources.replies import day, text
 from fundloom.sources.warehouse import Warehouse
 
@@ -34,10 +33,35 @@ def screen_replies(store: Warehouse, *kinds: str) -> DataFrame:
     return files
 
 
-def register_funds(store: Warehouse) -> DataFrame:
-    """Append the funds that the vendor describes and the master lacks."""
-    files = screen_replies(store, "fund_info", "fund_list")
-    described = replies.snapshot_rows(
+def screen_statements(store: Warehouse, files: DataFrame) -> DataFrame:
+    """Set the statements and lines that won't load aside, and return the lines that will."""
+    lines = validate_statement_lines(store, files)
+    store.merge("rejected_files", uploads.rejected_statements(files, lines))
+    return uploads.statement_navs(lines)
+
+
+def validate_statement_lines(store: Warehouse, files: DataFrame) -> DataFrame:
+    """Set the lines that won't load aside, and return all lines with their verdicts."""
+    lines = materialize(uploads.statement_lines(files))
+    store.merge("rejected_lines", uploads.rejected_statement_lines(lines))
+    return lines
+
+
+def screen_workbooks(
+    store: Warehouse, files: DataFrame, skip_rows: int = uploads.SHEET_HEADING_ROWS
+) -> DataFrame:
+    """Set the workbooks and sheet rows that won't load aside, and return the rows that will."""
+    sheets = store.read("tranches").selectExpr("tranche_id AS sheet", "fund_id").dropna()
+    store.merge("rejected_files", uploads.unreadable_workbooks(files))
+    rows = reusable(uploads.sheet_rows(files, sheets, skip_rows))
+    invalid = rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason")
+    store.merge("rejected_sheet_rows", invalid)
+    return rows.where("reason IS NULL").drop("cells")
+
+
+def described_funds(files: DataFrame) -> DataFrame:
+    """Every fund in the vendor's descriptions, once per ``file_id``."""
+    return replies.snapshot_rows(
         files,
         "fund_info",
         "fund_id",
@@ -46,6 +70,12 @@ def register_funds(store: Warehouse) -> DataFrame:
         inception_date=day("INCEPTION_DATE"),
         maturity_date=day("MATURITY_DATE"),
     )
+
+
+def register_funds(store: Warehouse) -> DataFrame:
+    """Append the funds that the vendor describes and the master lacks."""
+    files = screen_replies(store, "fund_info", "fund_list")
+    described = described_funds(files)
     listings = replies.list_rows(files, "fund_list", fund_id=text("CODE"))
     strategies = last_per_key(listings, ["fund_id"], "file_id").selectExpr(
         "fund_id", "subject AS strategy"
@@ -76,15 +106,6 @@ def current_strategy_index(store: Warehouse) -> DataFrame:
     return performance.strategy_index(store.read("fund_navs"), store.read("funds"))
 
 
-def current_factors(store: Warehouse) -> DataFrame:
-    """The factors of all current bars: the stored ones, and those of any days that they lack."""
-    bars = store.read("security_daily")
-    if not store.has_written("stock_factors"):
-        return factors.stock_factors(bars)
-    stored = store.read("stock_factors")
-    return stored.unionByName(materialize(factors.new_stock_factors(bars, stored, OPEN_END)))
-
-
 def current_postings(store: Warehouse) -> DataFrame:
     """The posted tranche valuations or, before the first posting, what it would post."""
     if store.has_written("tranche_valuations"):
@@ -94,7 +115,7 @@ def current_postings(store: Warehouse) -> DataFrame:
 
 def refresh_statistics(store: Warehouse, funds: DataFrame) -> DataFrame:
     """Recompute the stored statistics of the registered ones among ``funds``."""
-    history = narrowed_to(store.read("fund_navs", matching=funds.select("fund_id")), funds)
+    history = store.read_series("fund_navs", funds)
     refreshed = store.patch("funds", performance.fund_statistics(history))
     return refreshed.select("fund_id", *performance.FUND_STATISTICS)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.navs import NAV_COLUMNS, NAV_KEY, UPLOADED, upload_changes, with_replaced
 from fundloom.plans import steps
-from fundloom.session import materialize, reusable
 from fundloom.sources import uploads
 from fundloom.sources.warehouse import Warehouse
 
@@ -18,7 +17,7 @@ def statement_line_validation(
 ) -> DataFrame:
     """Check every line of the uploaded statements, and quarantine those that won't load."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    return _validated_lines(store).drop("mode", "line")
+    return steps.validate_statement_lines(store, store.read("landed_files")).drop("mode", "line")
 
 
 def nav_statement_import(
@@ -66,30 +65,16 @@ def workbook_nav_import(
     Returns the upserted rows, and whether each ``replaced`` a stored one.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    files = store.read("landed_files")
-    sheets = store.read("tranches").selectExpr("tranche_id AS sheet", "fund_id").dropna()
-    store.merge("rejected_files", uploads.unreadable_workbooks(files))
-    rows = reusable(uploads.sheet_rows(files, sheets, skip_rows))
-    invalid = rows.select("file_id", "sheet", "row_no", "reason", "cells").dropna(subset="reason")
-    store.merge("rejected_sheet_rows", invalid)
-
-    valid = rows.where("reason IS NULL").drop("cells").withColumn("source_mark", F.lit(UPLOADED))
+    rows = steps.screen_workbooks(store, store.read("landed_files"), skip_rows)
+    valid = rows.withColumn("source_mark", F.lit(UPLOADED))
     latest = last_per_key(valid, NAV_KEY, "file_id", "sheet", "row_no").select(*NAV_COLUMNS)
-    written = store.merge("fund_navs", with_replaced(latest, store.read("fund_navs")))
+    written = store.merge("fund_navs", with_replaced(latest, store.read_around("fund_navs", rows)))
     steps.refresh_statistics(store, written)
     return written.select(*NAV_COLUMNS, "replaced")
 
 
-def _validated_lines(store: Warehouse) -> DataFrame:
-    lines = materialize(uploads.statement_lines(store.read("landed_files")))
-    store.merge("rejected_lines", uploads.rejected_statement_lines(lines))
-    return lines
-
-
 def _import_statements(store: Warehouse) -> DataFrame:
-    lines = _validated_lines(store)
-    store.merge("rejected_files", uploads.rejected_statements(store.read("landed_files"), lines))
-    incoming = uploads.statement_navs(lines)
+    incoming = steps.screen_statements(store, store.read("landed_files"))
     clearings = uploads.statement_clearings(incoming)
     changes = upload_changes(store.read("fund_navs"), incoming, clearings)
     marked = changes.withColumn("source_mark", F.lit(UPLOADED))

@@ -5,23 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions import among
 from fundloom.functions.dates import day_before, within
 from fundloom.operators import valuation
-from fundloom.operators.merge import without_keys
-from fundloom.operators.navs import NAV_KEY, unseen_navs
-from fundloom.operators.series import of_funds
 from fundloom.operators.skew import spread_join
-from fundloom.plans import steps
+from fundloom.plans import fund_loads, revaluation, steps, uploads
 from fundloom.session import materialize, reusable
 from fundloom.settings import RUN_DATE
-from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
 
 _DAY = ["portfolio_id", "nav_date"]
+_VALUES = ("market_value", "net_assets", "nav", "stored_nav")
 
 
 def tranche_nav_posting(
@@ -37,7 +33,8 @@ def tranche_nav_posting(
     Only new and changed postings are written. ``start`` and ``end`` confine any run but the first
     to those NAV dates. Returns all postings of the dates.
     """
-    return _post(Warehouse(spark, data_dir, warehouse_dir), start, end)
+    postings = revaluation.post(Warehouse(spark, data_dir, warehouse_dir), start, end)
+    return postings.where(within("nav_date", start, end))
 
 
 def tranche_nav_retraction(
@@ -45,18 +42,13 @@ def tranche_nav_retraction(
 ) -> DataFrame:
     """Withdraw the retracted NAVs from all tranches of their funds, in both tables.
 
-    If nothing has been posted yet, that is done first. Returns the valuations that remain.
+    If nothing has been posted yet, that is done first. No later posting brings a withdrawn NAV
+    back, and stored portfolio valuations are restated at once. Returns the postings that remain.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    if not store.has_written("tranche_valuations"):
-        _post(store)
-    requests = store.read("landed_files").where("kind = 'retraction'")
-    withdrawn = valuation.retracted_postings(
-        requests.selectExpr("subject AS fund_id", "business_date AS nav_date"),
-        store.read("tranches"),
-    )
-    store.delete("fund_navs", withdrawn.withColumnRenamed("tranche_id", "fund_id"))
-    store.delete("tranche_valuations", withdrawn)
+    revaluation.ensure_posted(store)
+    revaluation.withdraw(store)
+    revaluation.restate(store)
     return store.read("tranche_valuations").drop("unit_nav")
 
 
@@ -75,34 +67,68 @@ def portfolio_valuation_history(
 ) -> DataFrame:
     """Extend each portfolio's daily fees, net assets and NAV up to the day before ``as_of``.
 
-    A portfolio resumes after its last stored valuation. Returns the whole valuation table.
+    Whatever is stored is first brought in line with the NAVs, and each portfolio then resumes after
+    its last stored valuation. Returns the whole valuation table.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    store.append("portfolio_valuations", _missing_history(store, store.read("holdings"), as_of))
+    if store.has_written("tranche_valuations") or store.has_written("portfolio_valuations"):
+        revaluation.revalue(store)
+    revaluation.extend(store, as_of)
     return store.read("portfolio_valuations")
 
 
-def nightly_valuation_run(
+def revalue_portfolios(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """Carry every NAV change since the last revaluation through to postings and valuations.
+
+    Added, replaced, rescaled and deleted NAVs all count, however old and whichever job or stream
+    wrote them. Only postings and days that come out differently are written, so running again
+    writes nothing. Returns the restated valuations.
+    """
+    return revaluation.revalue(Warehouse(spark, data_dir, warehouse_dir))
+
+
+def revalue_changed_navs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Post only the feed's new NAVs to their tranches, and restate the valuations that they touch.
+    """Run every job that changes NAVs, then restate the portfolio valuations that they touch.
+
+    Postings and valuations are first stored as they stand. The fund load, the statement and
+    workbook imports, the repair of unit breaks and the retractions follow, and one revaluation
+    catches up with them all. Returns every day of every portfolio beside its former ``stored_nav``.
+    """
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    before = _valued_as_it_stands(store, as_of).selectExpr(*_DAY, "nav AS stored_nav")
+    fund_loads.nightly_fund_load(spark, data_dir, store.root, as_of=as_of)
+    uploads.nav_statement_import(spark, data_dir, store.root)
+    uploads.workbook_nav_import(spark, data_dir, store.root)
+    steps.repair_navs(store)
+    revaluation.withdraw(store)
+    revaluation.revalue(store)
+    return store.read("portfolio_valuations").join(before, _DAY).select(*_DAY, *_VALUES)
 
-    The postings and valuations are first stored as they stand. A portfolio is then restated from
-    the first stored day on which a tranche that it holds has a new latest posting, back-dated ones
-    included. New NAVs wait in ``pending_navs`` until that is done, so a stopped run loses none.
 
-    Returns the restated days, with the number of such ``new_postings`` and the ``stored_nav``.
+def nightly_valuation_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Load the feed, post only the new NAVs to their tranches, and restate what they touch.
+
+    The postings and valuations are first stored as they stand. A NAV is new until it is posted,
+    whichever job loaded it. Returns each portfolio's days from the first on which a tranche that it
+    holds has a new latest posting, with the number of such ``new_postings`` and the ``stored_nav``.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    unseen = unseen_navs(store.read("nav_feed"), store.read("fund_navs"))
-    store.append("pending_navs", without_keys(unseen, store.read("pending_navs"), NAV_KEY))
-    if not store.has_written("tranche_valuations"):
-        _post(store)
-    store.append("portfolio_valuations", _missing_history(store, store.read("holdings"), as_of))
-    restated = _restate(store, _post_arrived(store, store.read("pending_navs")))
-    store.replace("pending_navs", empty_table(spark, "pending_navs"))
-    values = ("market_value", "net_assets", "nav", "stored_nav")
-    return restated.select(*_DAY, "new_postings", *values)
+    before = _valued_as_it_stands(store, as_of)
+    fund_loads.feed_promotion(spark, data_dir, store.root)
+    added = revaluation.repost(store)
+    revaluation.restate(store)
+
+    holdings, reposted = store.read("holdings"), added.select("tranche_id").distinct()
+    postings = store.read("tranche_valuations", matching=reposted)
+    holders = spread_join(holdings, reposted, ["tranche_id"], ["holding_id"], "left_semi")
+    stored = before.join(holders.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
+    days = valuation.days_to_restate(stored, holdings, postings, added)
+    restated = store.read("portfolio_valuations").join(days, _DAY)
+    return restated.select(*_DAY, "new_postings", *_VALUES)
 
 
 def requested_valuations(
@@ -150,69 +176,10 @@ def adjustment_valuation_preview(
     return _value_days(store, entries.withColumnRenamed("entry_date", "nav_date"), holdings, as_of)
 
 
-def _post(store: Warehouse, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Post the NAVs of a period or, the first time, all of them."""
-    navs, asked = store.read("fund_navs"), within("nav_date", start, end)
-    due = asked if store.has_written("tranche_valuations") else F.lit(True)
-    tranches = store.read("tranches")
-    postings = materialize(valuation.tranche_postings(tranches, navs.where(due), navs))
-    _write_postings(store, postings, due)
-    return postings.where(asked)
-
-
-def _post_arrived(store: Warehouse, arrived: DataFrame) -> DataFrame:
-    """Load NAVs and write the postings that they add or change. Returns the added ones."""
-    funds = arrived.select("fund_id")
-    store.merge_changed("fund_navs", arrived, store.read("fund_navs", matching=funds))
-    tranches = of_funds(store.read("tranches"), funds)
-    navs = store.read("fund_navs", matching=funds)
-    postings = materialize(valuation.postings_touched_by(tranches, arrived, navs))
-    _write_postings(store, postings, F.lit(True))
-    return postings.where("is_new")
-
-
-def _write_postings(store: Warehouse, postings: DataFrame, period: Column) -> None:
-    navs = valuation.posted_navs(postings, store.read("tranches"))
-    # Valuations go last, since having them is what tells other jobs that posting is complete.
-    for table, rows, code in (
-        ("fund_navs", navs, "fund_id"),
-        ("tranche_valuations", postings, "tranche_id"),
-    ):
-        stored = store.read(table, matching=rows.select(code)).where(period)
-        store.merge_changed(table, rows, stored)
-
-
-def _missing_history(store: Warehouse, holdings: DataFrame, as_of: date) -> DataFrame:
-    """The daily valuations after each portfolio's last stored one and before ``as_of``."""
-    terms = valuation.portfolio_terms(store.read("tranches"), holdings)
-    starts = valuation.resume_points(terms, store.read("portfolio_valuations"))
-    return _history_from(store, starts.where(F.col("next_date") < as_of), day_before(as_of))
-
-
-def _history_from(store: Warehouse, starts: DataFrame, last_day: date) -> DataFrame:
-    starts = materialize(starts)
-    if starts.isEmpty():
-        return empty_table(store.spark, "portfolio_valuations")
-    value_steps = valuation.market_value_steps_from(
-        starts, store.read("holdings"), steps.current_postings(store)
-    )
-    return valuation.valuation_history(starts, value_steps, last_day)
-
-
-def _restate(store: Warehouse, new_postings: DataFrame) -> DataFrame:
-    """Replace the stored valuations that the new postings reach, going on from the day before."""
-    holdings, reposted = store.read("holdings"), new_postings.select("tranche_id").distinct()
-    holders = spread_join(holdings, reposted, ["tranche_id"], ["holding_id"], "left_semi")
-    portfolios = materialize(holders.select("portfolio_id").distinct())
-    held = materialize(spread_join(holdings, portfolios, ["portfolio_id"], ["holding_id"]))
-    stored = store.read("portfolio_valuations", matching=portfolios)
-    postings = store.read("tranche_valuations", matching=held.select("tranche_id"))
-    days = materialize(valuation.days_to_restate(stored, held, postings, new_postings))
-    terms = valuation.portfolio_terms(store.read("tranches"), days)
-    starts = valuation.resume_points(terms, without_keys(stored, days, _DAY))
-    last_day = days.agg(F.max("nav_date")).first()[0]
-    restated = _history_from(store, starts, last_day).join(days, _DAY)
-    return store.merge("portfolio_valuations", restated)
+def _valued_as_it_stands(store: Warehouse, as_of: date) -> DataFrame:
+    revaluation.ensure_posted(store)
+    revaluation.extend(store, as_of)
+    return store.read("portfolio_valuations")
 
 
 def _value_days(

@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -64,6 +65,12 @@ def last_modified(spark: SparkSession, pattern: str) -> int:
     return max((status.getModificationTime() for status in found), default=0)
 
 
+def create_file(spark: SparkSession, location: str) -> None:
+    """Make an empty file, and the folders that lead to it, unless it exists."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def rename_parts(spark: SparkSession, folder: str, old_suffix: str, new_suffix: str) -> None:
     """Change the suffix of the files that Spark has just written into ``folder``."""
     for location in matching_paths(spark, f"{folder}/part-*{old_suffix}"):

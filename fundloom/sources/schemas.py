@@ -7,11 +7,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, the columns that identify a row, and its file format."""
+    """A table's columns as DDL, the columns that identify a row, and its file format.
+
+    A table of dated series names its ``date`` column and starts its key with the series' code. It
+    is partitioned by month, and each month into ``shards`` by code.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
     format: str = "parquet"
+    date: str | None = None
+    shards: int = 1
 
 
 def _typed(data_type: str, names: str) -> str:
@@ -50,6 +56,8 @@ INPUT_TABLES = {
 
         feed_trade_date date, feed_received_at timestamp""",
         ("fund_id", "nav_date"),
+        date="nav_date",
+        shards=4,
     ),
     "nav_feed": Table(
         """fund_id string, trade_date date, nav_date date, nav double, nav_acc double,
@@ -102,6 +110,7 @@ INPUT_TABLES = {
         scores struct<momentum double, reversal double, size double>,
         settle_price double, open_interest double, next_conversion_date date""",
         ("sec_id", "trade_date"),
+        date="trade_date",
     ),
     "index_daily": Table(
         """index_id string, trade_date date, close_price double, day_return double,
@@ -141,6 +150,7 @@ OUTPUT_TABLES = {
         "entity_type string, entity_id string, fund_id string, weeks int, reason string",
         ("entity_type", "entity_id", "fund_id"),
     ),
+    "rejected_scenarios": Table("portfolio_id string, reason string", ("portfolio_id",)),
     "untested_schemes": Table(
         "scheme_id bigint, analysis string, reason string", ("scheme_id", "analysis")
     ),
@@ -153,9 +163,19 @@ OUTPUT_TABLES = {
     "staged_navs": Table(
         "fund_id string, nav_date date, nav double, nav_acc double", ("fund_id", "nav_date")
     ),
-    "pending_navs": Table(
-        "fund_id string, nav_date date, nav double, nav_acc double, source_mark int",
-        ("fund_id", "nav_date"),
+    "withdrawn_navs": Table(
+        "fund_id string, nav_date date, nav_acc double", ("fund_id", "nav_date")
+    ),
+    "latest_nav_dates": Table("fund_id string, last_date date", ("fund_id",)),
+    "statistics_state": Table(
+        """fund_id string, last_date date, latest_nav_acc double,
+        first_point struct<day date, value double>, last_point struct<day date, value double>,
+        peak double, drawdown double, gains bigint, mean_gain double, squared_gaps double""",
+        ("fund_id",),
+    ),
+    "nav_notices": Table(
+        """fund_id string, nav_date date, arrived_at timestamp, file_id bigint, display_name string,
+        nav_acc double"""
     ),
     "superseded_mixes": Table(
         "fund_id string, mix_date date, strategy string, pct double",
@@ -204,18 +224,26 @@ OUTPUT_TABLES = {
         """sec_id string, trade_date date,
         momentum double, size double, pe double, turnover double, volatility double""",
         ("sec_id", "trade_date"),
+        date="trade_date",
+    ),
+    "factor_marks": Table(
+        """sec_id string, last_date date, bars array<struct<trade_date date, close_price double,
+        turnover double, pe_ttm double, float_cap double>>""",
+        ("sec_id",),
     ),
     # Valuation.
     "tranche_valuations": Table(
         """tranche_id string, nav_date date, tranche_nav double, shares double, unit_nav double,
         market_value double""",
         ("tranche_id", "nav_date"),
+        date="nav_date",
     ),
     "portfolio_valuations": Table(
         """portfolio_id string, nav_date date, shares double, market_value double, cash double,
         manage_fee double, custodian_fee double, admin_fee double, storage_fee double,
         other_fee double, gross_assets double, net_assets double, nav double""",
         ("portfolio_id", "nav_date"),
+        date="nav_date",
     ),
     # Attribution.
     "daily_exposure": Table(
@@ -241,6 +269,16 @@ OUTPUT_TABLES = {
     "style_residuals": Table(
         "fund_id string, nav_date date, fitted double, residual double", ("fund_id", "nav_date")
     ),
+    # Scenarios.
+    "scenario_paths": Table(
+        "portfolio_id string, fund_id string, path_no int, step int, value double",
+        ("portfolio_id", "fund_id", "path_no", "step"),
+    ),
+    "scenario_fund_bands": Table(
+        "portfolio_id string, fund_id string, step int, "
+        + _typed("double", "q05 q15 q25 q50 q75 q85 q95"),
+        ("portfolio_id", "fund_id", "step"),
+    ),
     # Allocation.
     "request_lines": Table(
         """scheme_id bigint, request_type string, line_type string, position int, fund_id string,
@@ -267,6 +305,7 @@ OUTPUT_TABLES = {
     "bootstrap_documents": _DOCUMENTS,
     "copula_documents": _DOCUMENTS,
     "exposure_documents": _DOCUMENTS,
+    "scenario_documents": _DOCUMENTS,
     "scheme_bootstrap_documents": _DOCUMENTS,
     "scheme_copula_documents": _DOCUMENTS,
 }

@@ -3,20 +3,29 @@
 The input folder is never changed. Each write goes to a new numbered folder of its table, such as
 ``fund_navs/000000003-merge``, and counts once Spark has put ``_SUCCESS`` there. A stopped write is
 therefore invisible, and a load of a few rows writes only those rows however large the table is.
-Merges are folded together as they pile up, so reads don't slow down with every batch. A table takes
-one writer at a time.
+
+Dated tables are written in partitions, of which a read opens only those it needs. Merges are
+applied on reading while they are small enough to broadcast. Beyond that, the months they touch are
+overwritten, so a read never shuffles the table. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import calendar
 import logging
+from collections import deque
+from collections.abc import Collection
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions import named
 from fundloom.operators.merge import last_per_key, patched_rows, upsert
-from fundloom.session import fresh_folder, last_modified, matching_paths, table_sizes
+from fundloom.session import fresh_folder, last_modified, matching_paths, reads_little, table_sizes
+from fundloom.sources import partitions
+from fundloom.sources.partitions import PARTITION_COLUMNS, PARTITION_GLOB, Partition, Selection
 from fundloom.sources.schemas import INPUT_TABLES, TABLES
 from fundloom.sources.tables import conform, empty_table, read_table
 
@@ -25,27 +34,67 @@ log = logging.getLogger(__name__)
 # This many merges are folded into one, or into the table once they are this share of its bytes.
 MERGES_PER_FOLD, COMPACTION_SHARE = 8, 0.2
 
+# Reads broadcast the keys of merges of up to this many bytes. Larger ones go into the table.
+MERGE_BYTES = 8 << 20
+
+# The most codes that a scan's filter names.
+CODES_PER_FILTER = 50
+
+REPORTS_KEPT = 1_000
+
+
+class Write(NamedTuple):
+    """A numbered folder of a table.
 
-class _Write(NamedTuple):
+    Jobs write the kinds ``append``, ``merge`` and ``replace``. The others change no row: a ``fold``
+    restates the merges, an ``overwrite`` the months that they touch, and a ``compaction`` all rows.
+    """
+
+    number: int
     kind: str
+    label: str
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> Write:
+        number, _, rest = folder.rpartition("/")[2].partition("-")
+        kind, _, label = rest.partition("-")
+        return cls(int(number), kind, label, folder)
+
     @property
     def is_merge(self) -> bool:
         return self.kind in ("merge", "fold")
 
+    @property
+    def is_whole(self) -> bool:
+        return self.kind in ("replace", "compaction")
+
+    @property
+    def is_change(self) -> bool:
+        return self.kind in ("append", "merge", "replace")
+
+
+class Report(NamedTuple):
+    """What a write to a dated table wrote, as observed on the way. Deletions have no date."""
+
+    table: str
+    kind: str
+    rows: int
+    last_date: date | None
+
 
 class Warehouse:
     """The tables of ``data_dir`` with all the changes that jobs have written under ``root``.
 
     Without a ``root``, changes go to a new folder under ``spark.checkpoint.dir``: a trial run.
     Writers return the rows they wrote, read back from the files. Columns that the table doesn't
-    declare come back too, but never show in ``read``.
+    declare come back too, but never show in ``read``. Writes to dated tables add to ``reports``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.reports: deque[Report] = deque(maxlen=REPORTS_KEPT)
         self._root = root
 
     @property
@@ -54,36 +103,84 @@ class Warehouse:
         self._root = self._root or fresh_folder(self.spark, "warehouse")
         return self._root
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as it stands now. Later writes don't change the DataFrame.
+    def read(
+        self,
+        name: str,
+        matching: DataFrame | None = None,
+        *,
+        codes: Collection[str] | None = None,
+        start: date | None = None,
+        end: date | None = None,
+        version: int | None = None,
+    ) -> DataFrame:
+        """A table as it stands now, or after the write ``version``. Later writes don't change it.
 
         ``matching`` holds values of some key columns. Only the rows with those are read, and they
-        are picked before any change is applied.
+        are picked before any change is applied. Of a dated table, ``codes`` and the days from
+        ``start`` to ``end`` also choose the partitions to open.
         """
+        table, selection = TABLES[name], Selection(codes, start, end)
 
         def picked(rows: DataFrame) -> DataFrame:
+            rows = selection.applied_to(rows, table)
             if matching is None:
                 return rows
             wanted = rows.join(matching.distinct(), matching.columns, "left_semi")
             return wanted.select(*rows.columns)
 
-        writes = self._current_writes(name)
-        merges = [write for write in writes if write.is_merge]
-        rows = picked(self._unmerged(name, [write for write in writes if not write.is_merge]))
+        writes = self._current_writes(name, version)
+        merges = [write.folder for write in writes if write.is_merge]
+        unmerged = [write for write in writes if not write.is_merge]
+        rows = picked(self._unmerged(name, unmerged, selection))
         if not merges:
             return rows.drop("_write", "_deleted")
 
         # A merge displaces the rows written before it, so appends never add to the join's cost.
-        key, changes = TABLES[name].key, picked(self._scan(name, merges))
-        same_key = [rows[column] == changes[column] for column in key]
+        merged = self.scan(name, merges)
+        changes = picked(merged)
+        displacing = F.broadcast(changes) if _size(merged) <= MERGE_BYTES else changes
+        same_key = [rows[column] == changes[column] for column in table.key]
         is_later = changes["_write"] > F.zeroifnull(rows["_write"])
-        kept = rows.join(changes, [*same_key, is_later], "left_anti")
-        latest = last_per_key(changes, key, "_write") if len(merges) > 1 else changes
+        kept = rows.join(displacing, [*same_key, is_later], "left_anti")
+        latest = last_per_key(changes, table.key, "_write") if len(merges) > 1 else changes
         return kept.unionByName(latest.where("_deleted IS NOT TRUE")).drop("_write", "_deleted")
 
+    def read_series(self, name: str, series: DataFrame, **period: date | None) -> DataFrame:
+        """The rows of the codes that occur in ``series``. A few codes open only their shards."""
+        wanted = series.select(TABLES[name].key[0]).dropna()
+        rows = self.read(name, wanted, **period)
+        if reads_little(rows):
+            return rows
+        codes = [code for (code,) in wanted.distinct().take(CODES_PER_FILTER + 1)]
+        return self.read(name, codes=codes, **period) if len(codes) <= CODES_PER_FILTER else rows
+
+    def read_around(self, name: str, batch: DataFrame) -> DataFrame:
+        """At least the rows with the keys of ``batch``, from just the months that it spans."""
+        if reads_little(rows := self.read(name)):
+            return rows
+        start, end = batch.agg(F.min(TABLES[name].date), F.max(TABLES[name].date)).first()
+        return self.read_series(name, batch, start=start or date.max, end=end)
+
+    def writes(self, name: str) -> list[Write]:
+        """All completed writes of a table, oldest first."""
+        marks = self.paths(name, "[0-9]*/_SUCCESS")
+        return [Write.at(mark.removesuffix("/_SUCCESS")) for mark in marks]
+
+    def scan(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some folders, with their ``_write`` and whether they are ``_deleted``."""
+        table = TABLES[name]
+        schema = f"{table.schema}, _write bigint, _deleted boolean"
+        return self.spark.read.load(folders, table.format, schema, recursiveFileLookup=True)
+
+    def paths(self, name: str, pattern: str) -> list[str]:
+        """The paths within a table's folder that match a glob pattern, in order."""
+        if self._root is None:
+            return []
+        return matching_paths(self.spark, f"{self.root}/{name}/{pattern}")
+
     def has_written(self, name: str) -> bool:
         """Whether any write to the table has completed."""
-        return bool(self._current_writes(name))
+        return bool(self.writes(name))
 
     def is_newer(self, name: str, *sources: str) -> bool:
         """Whether the table was written, and after the last write to any of ``sources``."""
@@ -97,18 +194,32 @@ class Warehouse:
         """Add rows whose keys the table doesn't have."""
         return self._write(name, rows, "append")
 
+    def append_once(self, name: str, rows: DataFrame, label: str) -> DataFrame:
+        """Append ``rows`` unless a write with this label has completed. Returns its rows."""
+        done = [write.folder for write in self.writes(name) if write.label == label]
+        if done:
+            return self.scan(name, done).drop("_write", "_deleted")
+        return self._write(name, rows, "append", label)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(name, rows, "replace")
 
-    def merge(self, name: str, rows: DataFrame, delete_if: str | None = None) -> DataFrame:
+    def merge(
+        self, name: str, rows: DataFrame, delete_if: str | None = None, label: str = ""
+    ) -> DataFrame:
         """Upsert ``rows``, one per key; one whose column ``delete_if`` is true deletes its key."""
         changes = rows.withColumn("_deleted", F.col(delete_if)) if delete_if else rows
-        return self._write(name, changes, "merge")
+        written = self._write(name, changes, "merge", label)
+        self._fold(name)
+        return written
 
-    def merge_changed(self, name: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def merge_changed(
+        self, name: str, rows: DataFrame, stored: DataFrame, label: str = ""
+    ) -> DataFrame:
         """Upsert the ``rows`` that differ from ``stored``, the part of the table they are for."""
-        return self.merge(name, conform(rows, name).select(*stored.columns).subtract(stored))
+        changed = conform(rows, name).select(*stored.columns).subtract(stored)
+        return self.merge(name, changed, label=label)
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
         """In one write, replace by ``rows`` whatever matches a row of ``groups`` in its columns.
@@ -119,83 +230,139 @@ class Warehouse:
             return self.replace(name, rows)
         outdated = self.read(name).join(groups, groups.columns, "left_semi")
         changes = upsert(self._deletions(name, outdated), rows, TABLES[name].key)
-        return self._write(name, changes, "merge").where("_deleted IS NULL").drop("_deleted")
+        return self.merge(name, changes).where("_deleted IS NULL").drop("_deleted")
 
     def patch(self, name: str, patch: DataFrame) -> DataFrame:
         """Set the columns of ``patch`` on the stored rows with its keys, inserting none."""
         return self.merge(name, patched_rows(self.read(name), patch, TABLES[name].key))
 
-    def delete(self, name: str, keys: DataFrame) -> None:
+    def delete(self, name: str, keys: DataFrame, label: str = "") -> None:
         """Delete the rows with these keys."""
-        self._write(name, self._deletions(name, keys), "merge")
+        self.merge(name, self._deletions(name, keys), label=label)
 
     def compact(self, name: str) -> list[str]:
-        """Rewrite a table as one folder in key order, so that reads needn't apply its changes.
+        """Rewrite a table as one folder in key order, and return its ``superseded`` folders."""
+        rows, table = self.read(name), TABLES[name]
+        ordered = rows.orderBy(*table.key) if table.key and not table.date else rows
+        self._write(name, ordered, "compaction")
+        return self.superseded(name)
+
+    def superseded(self, name: str, version: int | None = None) -> list[str]:
+        """The folders that no read of the table needs, now or from ``version`` on.
 
-        Returns the folders that are no longer read. They can be removed once no job is running.
+        They can be removed once no job is running.
         """
-        superseded = self._folders(name, "*")
-        rows, key = self.read(name), TABLES[name].key
-        self.replace(name, rows.orderBy(*key) if key else rows)
-        return superseded
+        needed = self._current_writes(name, version)
+        earlier = [Write.at(folder) for folder in self.paths(name, "[0-9]*")] if needed else []
+        return [write.folder for write in earlier if write < needed[-1] and write not in needed]
 
     def _fold(self, name: str) -> None:
-        """Write piled-up merges as one, or the whole table if that costs little more."""
-        merges = [write for write in self._current_writes(name) if write.is_merge]
-        if len(merges) < MERGES_PER_FOLD:
+        """Write piled-up merges as one, or apply them if they are large or the table is small."""
+        table = TABLES[name]
+        merges = [write.folder for write in self._current_writes(name) if write.is_merge]
+        changes = self.scan(name, merges)
+        size = _size(changes)
+        if size <= MERGE_BYTES and len(merges) < MERGES_PER_FOLD:
             return
-        changes = self._scan(name, merges)
-        if sum(table_sizes(changes)) >= COMPACTION_SHARE * sum(table_sizes(self.read(name))):
+        if size <= MERGE_BYTES and size < COMPACTION_SHARE * _size(self.read(name)):
+            self._write(name, last_per_key(changes, table.key, "_write"), "fold")
+        elif table.date:
+            self._overwrite_months(name, changes)
+        else:
             self.compact(name)
+
+    def _overwrite_months(self, name: str, changes: DataFrame) -> None:
+        """Rewrite the months that ``changes`` touch.
+
+        Deletions stay on as marks, so a month without rows has a folder to displace its older ones.
+        """
+        table, month = TABLES[name], partitions.month_of(TABLES[name])
+        span = changes.agg(F.collect_set(month), F.min(table.date), F.max(table.date))
+        months, first, last = span.first()
+        rows = changes.where("_deleted").drop("_write")
+        if months:
+            touched = self.read(name, start=first.replace(day=1), end=_month_end(last))
+            rows = rows.unionByName(touched.where(month.isin(months)), allowMissingColumns=True)
+        self._write(name, rows, "overwrite")
+
+    def _write(self, name: str, rows: DataFrame, kind: str, label: str = "") -> DataFrame:
+        taken = self.paths(name, "[0-9]*")
+        number = Write.at(taken[-1]).number + 1 if taken else 1
+        write = Write.at(f"{self.root}/{name}/{number:09d}-{kind}{'-' if label else ''}{label}")
+        output = rows = conform(rows, name)
+        table, seen = TABLES[name], Observation()
+        layout = list(PARTITION_COLUMNS) if table.date and not write.is_merge else None
+        if kind in ("append", "merge"):
+            output = output.selectExpr("*", f"{number}L AS _write")
+        if layout:
+            output = _observed(partitions.partitioned(output, table), table.date, seen)
+            output = output.sortWithinPartitions(*layout, *table.key)
+        elif table.date:
+            output = _observed(output, table.date, seen)
+        writer = output.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(write.folder, table.format, partitionBy=layout)
+        if table.date:
+            self.reports.append(report := Report(name, kind, **seen.get))
+            log.info("Wrote %s: %d rows up to %s", write.folder, report.rows, report.last_date)
         else:
-            self._write(name, last_per_key(changes, TABLES[name].key, "_write"), "fold")
-
-    def _write(self, name: str, rows: DataFrame, kind: str) -> DataFrame:
-        if kind == "merge":
-            self._fold(name)
-        taken = self._folders(name, "*")
-        number = 1 + int(taken[-1].rpartition("/")[2].partition("-")[0]) if taken else 1
-        folder = f"{self.root}/{name}/{number:09d}-{kind}"
-        rows, file_format = conform(rows, name), TABLES[name].format
-        is_change = kind in ("append", "merge")
-        numbered = rows.selectExpr("*", f"{number}L AS _write") if is_change else rows
-        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, file_format)
-        log.info("Wrote %s", folder)
-        return self.spark.read.load(folder, file_format, rows.schema)
-
-    def _current_writes(self, name: str) -> list[_Write]:
-        """The completed writes that no replacement or fold has superseded, oldest first."""
+            log.info("Wrote %s", write.folder)
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return reader.load(write.folder, table.format, rows.schema)
+
+    def _current_writes(self, name: str, version: int | None = None) -> list[Write]:
+        """The completed writes that no later one has superseded as a whole, oldest first."""
         writes = []
-        for mark in self._folders(name, "*/_SUCCESS"):
-            folder = mark.removesuffix("/_SUCCESS")
-            write = _Write(folder.rpartition("-")[2], folder)
-            if write.kind == "replace":
+        for write in self.writes(name):
+            if version is not None and write.number > version:
+                break
+            if write.is_whole:
                 writes.clear()
-            elif write.kind == "fold":
+            elif not write.is_change:
                 writes = [earlier for earlier in writes if not earlier.is_merge]
             writes.append(write)
         return writes
 
-    def _folders(self, name: str, suffix: str) -> list[str]:
-        if self._root is None:
-            return []
-        return matching_paths(self.spark, f"{self.root}/{name}/[0-9]{suffix}")
-
-    def _unmerged(self, name: str, writes: list[_Write]) -> DataFrame:
-        """The last replacement, or else the input table, with the appends that follow it."""
-        if name in INPUT_TABLES and not any(write.kind == "replace" for write in writes):
+    def _unmerged(self, name: str, writes: list[Write], selection: Selection) -> DataFrame:
+        """The last whole table written, or else the input table, with what was added to it."""
+        table = TABLES[name]
+        if name in INPUT_TABLES and not any(write.is_whole for write in writes):
             given = read_table(self.spark, self.data_dir, name)
         else:
             given = empty_table(self.spark, name)
+        folders, overwritten = [write.folder for write in writes], set()
+        if table.date:
+            folders, overwritten = self._partitions(writes, selection)
+        if overwritten:
+            given = given.where(~partitions.month_of(table).isin(overwritten))
         given = given.selectExpr("*", "0L AS _write", "false AS _deleted")
-        return given.union(self._scan(name, writes)) if writes else given
-
-    def _scan(self, name: str, writes: list[_Write]) -> DataFrame:
-        table, folders = TABLES[name], [write.folder for write in writes]
-        schema = f"{table.schema}, _write bigint, _deleted boolean"
-        return self.spark.read.load(folders, table.format, schema)
+        if not folders:
+            return given
+        return given.union(self.scan(name, folders).where("_deleted IS NOT TRUE"))
+
+    def _partitions(self, writes: list[Write], selection: Selection) -> tuple[list[str], set[int]]:
+        """The partition folders to open, and the months that have been overwritten."""
+        folders, overwritten = [], set()
+        for write in reversed(writes):
+            found = matching_paths(self.spark, f"{write.folder}/{PARTITION_GLOB}")
+            current = [part for part in map(Partition.at, found) if part.month not in overwritten]
+            folders += [part.folder for part in current if selection.reaches(part)]
+            if write.kind == "overwrite":
+                overwritten |= {part.month for part in current}
+        return folders, overwritten
 
     @staticmethod
     def _deletions(name: str, keys: DataFrame) -> DataFrame:
         return keys.select(*TABLES[name].key, F.lit(True).alias("_deleted"))
+
+
+def _observed(rows: DataFrame, day: str, seen: Observation) -> DataFrame:
+    live = "_deleted IS NOT TRUE" if "_deleted" in rows.columns else "true"
+    return rows.observe(seen, *named(rows="count(*)", last_date=f"max(if({live}, {day}, NULL))"))
+
+
+def _size(rows: DataFrame) -> int:
+    return sum(table_sizes(rows))
+
+
+def _month_end(day: date) -> date:
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -8,7 +8,7 @@ from fundloom.operators.navs import NAV_COLUMNS
 from fundloom.operators.performance import FUND_STATISTICS
 from fundloom.sources.tables import stream_table
 from fundloom.sources.warehouse import Warehouse
-from fundloom.streaming import navs
+from fundloom.streaming import intake, navs
 
 
 def watch_feed(
@@ -57,3 +57,24 @@ def watch_statistics(
     arriving = stream_table(spark, inbox, "fund_navs", files_per_batch)
     navs.maintain_statistics(arriving, store, interval).awaitTermination()
     return store.read("funds").select("fund_id", *FUND_STATISTICS)
+
+
+def watch_intake(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files_inbox: str,
+    feed_inbox: str,
+    interval: str | None = None,
+) -> DataFrame:
+    """Register funds, import uploads and load the feed as they arrive, announcing each NAV.
+
+    ``files_inbox`` receives rows of ``landed_files``, and ``feed_inbox`` rows of ``nav_feed``. Each
+    batch takes all that has arrived in both, in time order. Returns all notices.
+    """
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    files = stream_table(spark, files_inbox, "landed_files")
+    feed = stream_table(spark, feed_inbox, "nav_feed")
+    intake.run_intake(files, feed, store, interval).awaitTermination()
+    return store.read("nav_notices")

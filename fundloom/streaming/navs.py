@@ -1,27 +1,23 @@
 """Streams that load NAVs, announce them and keep the funds' statistics current.
 
-None uses a watermark, since a NAV counts however late it is. Their state is the warehouse table
-itself, and every batch is a keyed merge, so a batch that is delivered again changes nothing.
-Progress is kept in the warehouse, and a restarted stream goes on from there. Without an
-``interval``, a stream works off what has arrived and stops.
+None uses a watermark, since a NAV counts however late it is. Their state lies in warehouse tables,
+where batch jobs share it, and a batch that is delivered again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from fundloom.operators import intake
 from fundloom.operators.merge import last_per_key
 from fundloom.operators.navs import NAV_KEY, dated_feed, first_reports, winning_reports
 from fundloom.operators.registry import code_names
-from fundloom.operators.series import in_span_of, narrowed_to
-from fundloom.plans.steps import refresh_statistics
+from fundloom.plans.increments import update_statistics
 from fundloom.sources.warehouse import Warehouse
+from fundloom.streaming.batches import run_batches
 
-NOTICE_SCHEMA = "fund_id string, nav_date date, display_name string, nav_acc double"
+_NOTICE = ("fund_id", "nav_date", "display_name", "nav_acc")
 
 
 def ingest_feed(feed: DataFrame, store: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -31,63 +27,41 @@ def ingest_feed(feed: DataFrame, store: Warehouse, interval: str | None = None)
     didn't come from this stream are never changed.
     """
 
-    def merge(batch: DataFrame) -> None:
-        touched = store.read("fund_navs", matching=batch.select("fund_id"))
-        stored = in_span_of(narrowed_to(touched, batch), dated_feed(batch), "nav_date")
+    def merge(batch: DataFrame, _label: str) -> None:
+        stored = store.read_around("fund_navs", dated_feed(batch))
         store.merge("fund_navs", winning_reports(first_reports(batch), stored))
 
-    return _start(_each_batch(feed, merge), store, "nav_ingest", interval)
+    return run_batches(feed, merge, store, "nav_ingest", interval)
 
 
 def maintain_statistics(
     navs: DataFrame, store: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of NAV rows, and refresh the statistics of the funds each batch touches.
+    """Upsert a stream of NAV rows, and update the statistics of the funds each batch touches.
 
-    A back-dated NAV changes every later peak, so those funds are recomputed from all their NAVs.
-    Of conflicting rows within one batch, the one with the greater values is kept.
+    NAVs that arrive in order are folded into their fund's state, and no history is read. A
+    back-dated one changes every later peak, so its fund alone is computed again. Of conflicting
+    rows within one batch, the one with the greater values is kept.
     """
 
-    def refresh(batch: DataFrame) -> None:
-        refresh_statistics(
-            store, store.merge("fund_navs", last_per_key(batch, NAV_KEY, "nav_acc", "nav"))
-        )
+    def refresh(batch: DataFrame, _label: str) -> None:
+        store.merge("fund_navs", last_per_key(batch, NAV_KEY, "nav_acc", "nav"))
+        update_statistics(store)
 
-    return _start(_each_batch(navs, refresh), store, "fund_statistics", interval)
+    update_statistics(store)
+    return run_batches(navs, refresh, store, "fund_statistics", interval)
 
 
 def announce_navs(navs: DataFrame, store: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append a notice for every row of a stream of inserted NAVs, with the name of its code."""
-    names = code_names(store.read("funds"), store.read("tranches"))
-    named_navs = navs.join(names, F.col("fund_id") == F.col("code"), "left")
-    rows = named_navs.selectExpr("fund_id", "nav_date", "staff_name AS display_name", "nav_acc")
-    return _start(
-        rows.writeStream.format("parquet").option("path", _notice_folder(store)),
-        store,
-        "nav_notices",
-        interval,
-    )
-
-
-def notices(store: Warehouse) -> DataFrame:
-    """All notices that ``announce_navs`` has committed."""
-    return store.spark.read.schema(NOTICE_SCHEMA).parquet(_notice_folder(store))
+    """Append a notice for every row of a stream of inserted NAVs, under its code's present name."""
 
+    def announce(batch: DataFrame, label: str) -> None:
+        names = code_names(store.read("funds"), store.read("tranches"))
+        store.append_once("nav_notices", intake.notices(batch, names).select(*_NOTICE), label)
 
-def _notice_folder(store: Warehouse) -> str:
-    return f"{store.root}/nav_notices"
+    return run_batches(navs, announce, store, "nav_notices", interval)
 
 
-def _each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
-
-
-def _start(
-    writer: DataStreamWriter, store: Warehouse, name: str, interval: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        writer.option("checkpointLocation", f"{store.root}/stream_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+def notices(store: Warehouse) -> DataFrame:
+    """All notices that have been written."""
+    return store.read("nav_notices").select(*_NOTICE)

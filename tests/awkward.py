@@ -510,6 +510,7 @@ class AwkwardTables(random.Random):
                 self.mostly(subject),
                 write_mode=self.choice(modes),
                 business_date=self.mostly(self.recent_day()),
+                landed_at=instant("2024-12-31 23:00") + timedelta(hours=number * 7 % 4),
             )
 
     def valuation_requests(self):

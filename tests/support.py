@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,50 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def with_tables(data_dir: str, folder: Path, **tables: pa.Table) -> str:
+    """A data folder like ``data_dir``, but with these tables in place of its own."""
+    folder.mkdir()
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in tables:
+            pq.write_table(tables[path.stem], folder / path.name)
+        else:
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
+def rows_written(root) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def record_writes(monkeypatch) -> list[DataFrame]:
+    """A list that gets every DataFrame which is written from now on."""
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer, rows):
+        written.append(rows)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    return written
+
+
+@contextmanager
+def unreadable(*places: Path) -> Iterator[None]:
+    """Blank out a test's own Parquet files for a while, so that whatever opens one fails."""
+    paths = [path for place in places for path in (place, *place.rglob("*.parquet"))]
+    contents = {path: path.read_bytes() for path in paths if path.is_file()}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def landed(file_id: int, kind: str, body: str, subject: str | None = None, **more) -> dict:
     return {"file_id": file_id, "kind": kind, "body": body, "subject": subject, **more}
 

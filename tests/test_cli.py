@@ -25,7 +25,7 @@ def test_jobs_share_a_warehouse(tmp_path, capsys):
     assert "superseded_folder" in capsys.readouterr().out
     assert sorted(path.name for path in (tmp_path / "written" / "funds").iterdir()) == [
         "000000001-merge",
-        "000000002-replace",
+        "000000002-compaction",
     ]
 
 

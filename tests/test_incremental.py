@@ -1,47 +1,33 @@
 """Jobs that work only on what is new must end where a full computation ends."""
 
 import json
-import re
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from fundloom.operators import factors, performance
+from fundloom.operators import factors
 from fundloom.operators.navs import NAV_COLUMNS
-from fundloom.operators.series import in_span_of
 from fundloom.plans import factors as factor_jobs
 from fundloom.plans import fund_loads, market_loads, returns, sql, steps, valuation
 from fundloom.sources.warehouse import Warehouse
 from tests.awkward import days_between
-from tests.support import assert_same_rows, day, frame, fridays, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    fridays,
+    rows_of,
+    rows_written,
+    run_sql,
+    unreadable,
+    with_tables,
+    write_tables,
+)
 
 DAY = ["portfolio_id", "nav_date"]
 
 
-def rows_written(root) -> int:
-    return sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet"))
-
-
-def with_tables(data_dir: str, folder: Path, **tables) -> str:
-    """A data folder like ``data_dir``, but with these tables in place of its own."""
-    folder.mkdir()
-    for path in Path(data_dir).glob("*.parquet"):
-        if path.stem in tables:
-            pq.write_table(tables[path.stem], folder / path.name)
-        else:
-            (folder / path.name).symlink_to(path)
-    return str(folder)
-
-
-def pushed_filters(rows) -> str:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
-
-
 @pytest.fixture
 def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -110,32 +96,56 @@ def test_a_posting_writes_only_what_has_changed(spark, tmp_path):
     assert rows_written(store.root) == 21
 
 
-def test_factor_updates_filter_the_scan_yet_reach_new_lagging_and_halted_stocks(
+def test_factor_updates_open_no_old_bars_yet_reach_new_lagging_and_halted_stocks(
     spark, tmp_path, as_if_large
 ):
     days, rng = days_between("2024-01-01", "2024-12-31"), np.random.default_rng(1)
     traded = dict.fromkeys([*"abcdefgh", "new", "lagging"], days)
     traded["halted"] = days[:40] + days[-3:]
-    rows = [
-        (code, when, "stock", *rng.uniform(1, 2, 5)) for code, own in traded.items() for when in own
-    ]
-    bars = Warehouse(spark, write_tables(tmp_path, security_daily=rows)).read("security_daily")
-    first_missing = "if(sec_id = 'lagging', DATE '2024-03-01', DATE '2024-12-29')"
-    is_stored = F.expr(f"sec_id != 'new' AND trade_date < {first_missing}")
-    everything = factors.stock_factors(bars)
-    update = factors.new_stock_factors(bars, everything.where(is_stored), day("2025-01-01"))
-    assert "GreaterThan(trade_date,2024-11-18)" in pushed_filters(update)
-    assert_same_rows(update.toArrow(), everything.where(~is_stored).toArrow())
-
-
-def test_drawdown_updates_and_stream_batches_filter_the_scan(spark, tmp_path, as_if_large):
-    rows = [("a", when, 1, 1) for when in fridays(9)]
-    navs = Warehouse(spark, write_tables(tmp_path, fund_navs=rows)).read("fund_navs")
-    state = frame("drawdown_state", [("a", "2024-02-02", 2, 0)])
-    advanced = performance.advance_drawdowns(state, navs)
-    assert "GreaterThan(nav_date,2024-02-02)" in pushed_filters(advanced)
-    near_batch = in_span_of(navs, frame("fund_navs", rows[-2:]), "nav_date")
-    assert "GreaterThanOrEqual(nav_date,2024-02-23)" in pushed_filters(near_batch)
+    first_missing = {"new": days[0], "lagging": day("2024-03-01")}
+    stored, late = [], []
+    for code, own in traded.items():
+        for when in own:
+            is_late = when >= first_missing.get(code, day("2024-12-29"))
+            (late if is_late else stored).append((code, when, "stock", *rng.uniform(1, 2, 5)))
+    data_dir = write_tables(tmp_path / "data", security_daily=stored)
+    store = Warehouse(spark, data_dir, str(tmp_path / "written"))
+
+    def update():
+        return factor_jobs.stock_factor_update(spark, data_dir, store.root).toArrow()
+
+    def in_full():
+        return factors.stock_factors(store.read("security_daily"))
+
+    before = factor_jobs.stock_factors(spark, data_dir, store.root)
+    store.append("security_daily", frame("security_daily", late))
+    with unreadable(tmp_path / "data" / "security_daily.parquet"):
+        added = update()
+        assert update().num_rows == 0
+    assert_same_rows(added, in_full().join(before, ["sec_id", "trade_date"], "anti").toArrow())
+
+    store.merge("security_daily", frame("security_daily", [("a", days[99], "stock", None)]))
+    store.delete("security_daily", frame("security_daily", [("b", when) for when in days]))
+    assert set(update()["sec_id"].to_pylist()) == {"a"}
+    assert_same_rows(store.read("stock_factors").toArrow(), in_full().toArrow())
+
+
+def test_drawdown_updates_open_no_old_navs_unless_those_change(spark, tmp_path, as_if_large):
+    rows = [(fund, when, 1, 2) for fund in "ab" for when in fridays(9 if fund == "a" else 40)]
+    data_dir = write_tables(tmp_path / "data", fund_navs=rows)
+    store = Warehouse(spark, data_dir, str(tmp_path / "written"))
+
+    def update(*navs):
+        store.merge("fund_navs", frame("fund_navs", list(navs)))
+        found = fund_loads.drawdown_update(spark, data_dir, store.root)
+        return rows_of(found, "fund_id", "new_points", "max_drawdown")
+
+    assert update() == [("a", 0, 0), ("b", 14, 0)]
+    with unreadable(tmp_path / "data" / "fund_navs.parquet"):
+        lagging, usual = ("a", "2024-03-08", 1, 1), ("b", "2024-12-06", 1, 1.5)
+        found = update(lagging, usual, ("c", "2023-01-06", 1, 1))
+    assert found == [("a", 1, 0.5), ("b", 1, 0.25), ("c", 1, 0)]
+    assert update(("b", "2024-01-05", 1, 6)) == [("a", 0, 0.5), ("b", 41, 0.75), ("c", 0, 0)]
 
 
 def test_loading_and_attributing_equals_a_full_computation(spark, sample_dir, tmp_path):

@@ -6,18 +6,18 @@ from collections import defaultdict
 from threading import get_ident
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from fundloom.cli import commands
-from fundloom.plans import returns, sql
-from tests.support import assert_same_rows, configured, run_sql, side_by_side
+from fundloom.plans import returns, sql, valuation
+from tests.support import assert_same_rows, configured, physical_plan, run_sql, side_by_side
 
 STATEMENTS = sql.statements()
 NAMES = [name for name in commands() if name in STATEMENTS]
 WITHOUT_OPTIONS = [
     name
     for name, job in commands().items()
-    if len(inspect.getfullargspec(job).kwonlyargs) == len(job.__kwdefaults__ or {})
+    if all(p.default is not p.empty for p in list(inspect.signature(job).parameters.values())[2:])
 ]
 
 # Operators that pair all rows, call Python row by row, or put a whole table in one window.
@@ -27,10 +27,6 @@ UNSCALABLE = re.compile(
 )
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def realistic_results(spark, sample_dir, request):
     yield from side_by_side(request, lambda name: commands()[name](spark, sample_dir).toArrow())
@@ -74,6 +70,8 @@ def test_on_awkward_tables_with_the_plans_for_large_data(large_data_results, awk
     if name in STATEMENTS:
         assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
     assert not UNSCALABLE.search(plans)
+    if commands()[name].__module__ == valuation.__name__:
+        assert not re.search("Python|Pandas|InArrow", plans)
     if name == "position_attribution_report":
         assert len(re.findall(r"FileScan.*/positions\.parquet", plans)) == 2
         assert re.findall(r"MapInArrow run\((.*?)\)", re.sub(r"#\d+L?", "", plans)) == [

@@ -33,6 +33,7 @@ JOBS = [
     "strategy_lookthrough",
     "nightly_valuation_run",
     "load_and_attribute_funds",
+    "nav_history_store",
 ]
 
 # This job chains loads that are stopped at each of their own writes, so a few stops will do.

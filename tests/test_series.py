@@ -163,15 +163,6 @@ def test_asof_join_agrees_with_a_search(strict):
     assert rows_of(joined) == [(*row, search(*row[1:])) for row in left]
 
 
-def test_a_history_is_narrowed_only_for_a_few_funds(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    history = spark.range(500).selectExpr("string(id) AS fund_id", "id")
-    few, many = (history.where(F.col("id") < series.FUNDS_PER_FILTER + more) for more in (0, 1))
-    assert rows_of(series.narrowed_to(history, few.union(few))) == rows_of(few)
-    assert series.narrowed_to(history, many).count() == 500
-    assert series.narrowed_to(history, few.limit(0)).count() == 0
-
-
 def test_unit_breaks_are_repaired_once_each():
     funds = navs(a=[10400, 105, None, 1.06], b=[1.0, 0.5])
     repaired = repair_unit_breaks(funds)

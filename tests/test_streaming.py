@@ -1,10 +1,22 @@
+import random
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.operators.performance import fund_statistics
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming import jobs
-from tests.support import frame, instant, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    fridays,
+    instant,
+    rows_of,
+    rows_written,
+    unreadable,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -94,3 +106,59 @@ def test_every_nav_gets_one_notice_across_restarts(deliver):
         ("t", "Tranche T", 2),
         ("x", None, 3),
     ]
+
+
+def test_navs_in_order_read_no_history_and_a_back_dated_one_only_its_own(deliver, tmp_path):
+    rng, days = random.Random(2), fridays(30, "2024-02-02")
+    values = [None, 0.0, -1.0, *(rng.uniform(0.8, 1.4) for _ in range(20))]
+    rows = [(fund, when, 1, rng.choice(values)) for when in days for fund in "ab"]
+    rows += [(fund, "2024-12-06", 1, 1.2) for fund in "ab"]
+
+    def assert_current(batch, so_far):
+        found = deliver(jobs.watch_statistics, "fund_navs", batch)
+        assert_same_rows(found.toArrow(), fund_statistics(frame("fund_navs", so_far)).toArrow())
+
+    assert_current(rows[:20], rows[:20])
+    for start, end in pairwise((20, 22, 50, 62)):
+        with unreadable(tmp_path / "data/fund_navs.parquet", tmp_path / "written/fund_navs"):
+            assert_current(rows[start:end], rows[:end])
+    states = rows_written(tmp_path / "written" / "statistics_state")
+    assert_current([late := ("b", "2024-01-12", 1, 3.0)], [*rows, late])
+    assert rows_written(tmp_path / "written" / "statistics_state") == states + 1
+
+
+def test_statistics_take_in_what_other_jobs_changed_and_survive_a_stop(spark, deliver, tmp_path):
+    rows = [(fund, when, 1, 1 + when.day / 50) for fund in "ab" for when in fridays(12)[4:]]
+    deliver(jobs.watch_statistics, "fund_navs", rows[:4] + rows[8:])
+    store = Warehouse(spark, str(tmp_path / "data"), str(tmp_path / "written"))
+    store.delete("fund_navs", frame("fund_navs", rows[8:]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "patch", lambda *_: 1 / 0)
+        deliver(jobs.watch_statistics, "fund_navs", rows[4:6])
+    found = deliver(jobs.watch_statistics, "fund_navs", rows[6:8])
+    expected = fund_statistics(frame("fund_navs", rows[:8]))
+    assert rows_of(found) == [pytest.approx(*rows_of(expected)), ("b", *[None] * 5)]
+
+
+def test_a_fund_registered_while_the_stream_runs_is_named_and_a_replay_adds_nothing(
+    spark, tmp_path, monkeypatch
+):
+    data_dir, root, inbox = write_tables(tmp_path / "data"), str(tmp_path / "w"), tmp_path / "in"
+    for when in fridays(2):
+        frame("fund_navs", [("n", when, 1, 1)]).coalesce(1).write.parquet(str(inbox), "append")
+    append_once = Warehouse.append_once
+
+    def then_register_or_stop(store, name, rows, label):
+        append_once(store, name, rows, label)
+        if store.has_written("funds"):
+            raise RuntimeError("stopped")
+        store.append("funds", frame("funds", [("n", "New")]))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "append_once", then_register_or_stop)
+        jobs.watch_notices(spark, data_dir, root, inbox=str(inbox), files_per_batch=1)
+    notices = jobs.watch_notices(spark, data_dir, root, inbox=str(inbox), files_per_batch=1)
+    assert rows_of(notices, "nav_date", "display_name") == [
+        ("2024-01-05", None),
+        ("2024-01-12", "New"),
+    ]

@@ -1,6 +1,7 @@
 """What jobs leave in the warehouse besides the rows they return."""
 
 import json
+import os
 
 import pytest
 
@@ -213,3 +214,19 @@ def test_dividends_of_earlier_batches_stay_and_none_is_doubled(store_of):
     for _ in range(2):
         table = run(market_loads.dividend_load, store)
         assert rows_of(table, "ex_date") == [("2023-06-01",), ("2024-06-03",)]
+
+
+def test_a_second_landing_opens_only_the_new_files(store_of, tmp_path):
+    store, folder = store_of(), tmp_path / "in" / "kind=statement" / "subject=a%2Fb+c"
+    (folder / "file_id=2").mkdir(parents=True)
+    (folder / "1.csv").write_text("first")
+    assert run(maintenance.land_files, store, folder=str(tmp_path / "in")).count() == 1
+
+    # Made up for the test: bytes that would be rejected if the file were opened again.
+    (folder / "1.csv").write_bytes(b"\xff\xff")
+    (folder / "file_id=2" / "any.csv").write_text("second")
+    os.utime(folder / "file_id=2" / "any.csv", (10**9, 10**9))
+    landed_now = run(maintenance.land_files, store, folder=str(tmp_path / "in"))
+    assert rows_of(landed_now, "file_id", "subject") == [(2, "a/b+c")]
+    assert rows_of(store.read("landed_files"), "body") == [("first",), ("second",)]
+    assert store.read("rejected_files").isEmpty()
