@@ -156,7 +156,7 @@ def _weight(weights: Weights) -> Column:
 
 
 def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
-    """Add the ``words`` to take, the ``blocks`` in one pass, and the ``quota`` of blocks to draw."""
+    """Add the ``words`` to take, the ``blocks`` in one pass, and the ``quota`` of blocks."""
     blocks_for = f"({{}} + {block_words - 1}) DIV {block_words}".format
     size = "greatest(source_size, 1)"
     return targets.selectExpr(

@@ -59,7 +59,8 @@ def odd_rows() -> list[tuple]:
 
     rows = [(lang, text(150)) for lang in ("en", "de", None, "und", "", "a b\nc") for _ in range(6)]
     rows += [("en", None), ("en", ""), ("fr", " .. "), ("en", text(40_000)), ("de", "ho " * 30)]
-    return rows + [("en", "New York City. new york, Old Town")] * 12 + [("de", "end"), ("de", "x")] * 9
+    rows += [("en", "New York City. new york, Old Town")] * 12
+    return rows + [("de", "end"), ("de", "x")] * 9
 
 
 @pytest.mark.parametrize("fan_out", [2, 2048])

@@ -6,13 +6,12 @@ from itertools import accumulate, cycle
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundloom.llm import queries
 from fundloom.llm.draws import hypergeometric, permuted
 from fundloom.llm.mixing import mix_sources, split_quotas
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, record_writes, rows_of
 
 SOURCED = "doc_id long, text string, source string"
 SMALL = {"block_words": 7, "blocks_per_shard": 10}
@@ -41,7 +40,8 @@ def plain_targets(rows) -> tuple[Counter, dict]:
 def odd_rows() -> list[tuple]:
     rows = [(n, "w " * (n % 23), "hot") for n in range(120)]
     rows += [(200, "x\ty\nz\x1c", "Z"), (201, None, "empty"), (202, "", "é"), (203, "a b", None)]
-    return [*rows, *[(204, "same " * 9, "")] * 3, (205, "long " * 900, "\U0001f642"), (206, "q", "￮")]
+    rows += [(204, "same " * 9, "")] * 3
+    return [*rows, (205, "long " * 900, "\U0001f642"), (206, "q", "￮")]
 
 
 def assert_meets_targets(found, rows):
@@ -65,16 +65,12 @@ def test_the_stored_documents_meet_their_targets_on_every_run(spark, corpus_dir)
 def test_odd_rows_are_mixed_natively_into_disjoint_blocks(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("fundloom.operators.skew.ROWS_PER_SLICE", 8)
-    plans, make_writer = [], DataFrameWriter.__init__
-    monkeypatch.setattr(
-        DataFrameWriter, "__init__", lambda self, rows: plans.append(rows) or make_writer(self, rows)
-    )
+    plans = record_writes(monkeypatch)
     rows = odd_rows()
     mix = mix_sources(frame(f"{SOURCED}, size int, target int, row int", rows), (1, 2, 3), **SMALL)
     assert_meets_targets(rows_of(mix.per_document()), rows)
     for planned in (*plans, mix.per_document()):
-        plan = planned._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
+        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(planned))
 
     places, words, blocks = Counter(), Counter(), defaultdict(set)
     for piece in mix.pieces.collect():
