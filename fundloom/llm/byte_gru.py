@@ -3,22 +3,35 @@
 Gates and candidates use the softsign x / (1 + |x|) in place of the logistic function and tanh,
 since NumPy computes it four times as fast. Arrays run (time, gate, lane, unit), and the gates are
 update, reset and candidate.
+
+Each direction carries its state through a whole text. To do that at NumPy's speed, texts are laid
+end to end and folded into lanes that advance side by side. A lane first starts from zero, and is
+then read again from the state that its predecessor ended in, until it rejoins its first course.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-# The symbol that fills a lane after the end of its text. It leaves the state as it is.
+from fundloom.llm.words import run_sums
+
+# The symbol between texts and after the last. It sets the state to zero.
 PADDING = 256
 
-# Texts are read in consecutive lanes of this many bytes, which advance side by side.
-LANE_BYTES = 128
+# So many symbols are held at once, in at most this many lanes of at least this length.
+SEGMENT_BYTES, _LANES, _SHORTEST_LANE = 1 << 20, 512, 256
+
+# A lane that is read again is compared with its old course after every stride. Closer states than
+# this differ by rounding alone.
+_STRIDE, _REJOINED = 16, 1e-6
 
-_LANES_AT_ONCE = 512
-_SHUT = -1e9
+_SATURATED = 1e30
+
+# A training step unrolls this many stretches of this length.
+LANES_PER_STEP, STRETCH_BYTES = 64, 40
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class ByteGru:
         """Small random weights, with units that forget at different speeds."""
         inputs = random.normal(0, 0.1, (2, 3, PADDING + 1, units))
         inputs[:, 0] -= np.linspace(0, 4, units)
-        inputs[:, 0, PADDING] = _SHUT
+        inputs[:, :, PADDING] = [[_SATURATED], [-_SATURATED], [0]]
         recurrent = random.normal(0, units**-0.5, (2, 3, units, units))
         readout = random.normal(0, units**-0.5, (2, classes, units))
         return cls(*(w.astype(np.float32) for w in (inputs, recurrent, readout, np.zeros(classes))))
@@ -48,24 +61,43 @@ class ByteGru:
         """The class probabilities of each symbol of ``lanes``, as (class, time, lane)."""
         return self._probabilities(self._states(0, lanes), self._states(1, lanes[::-1]), lanes)
 
+    def label_stream(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """The class probabilities of one sequence of any length, by segments of (class, symbol)."""
+        segments = np.split(symbols, range(SEGMENT_BYTES, len(symbols), SEGMENT_BYTES))
+        from_left = np.zeros(self.inputs.shape[-1], self.inputs.dtype)
+        from_right = [from_left]
+        for segment in segments[:0:-1]:
+            from_right.append(self._chained(1, _folded(segment), from_right[-1])[-1, -1].copy())
+        for segment in segments:
+            lanes = _folded(segment)
+            forward = self._chained(0, lanes, from_left)
+            backward = self._chained(1, lanes, from_right.pop())[:, ::-1]
+            chances = self._probabilities(forward, backward, lanes)
+            from_left = forward[-1, -1].copy()
+            yield chances.swapaxes(1, 2).reshape(len(chances), -1)[:, : len(segment)]
+
     def pool(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each text's class probabilities, as the mean over all its bytes; 0 if it has none."""
-        sizes = np.diff(offsets)
-        lanes_of_text = -(-sizes // LANE_BYTES)
-        owners = np.repeat(np.arange(len(sizes)), lanes_of_text)
-        number = np.arange(len(owners)) - (np.cumsum(lanes_of_text) - lanes_of_text)[owners]
-        starts = offsets[owners] + number * LANE_BYTES
-        totals = np.zeros((len(sizes), len(self.bias)))
-        for first in range(0, len(owners), _LANES_AT_ONCE):
-            part = slice(first, first + _LANES_AT_ONCE)
-            lanes = cut_lanes(data, starts[part], offsets[owners[part] + 1], LANE_BYTES)
-            np.add.at(totals, owners[part], self.label_positions(lanes).sum(axis=1).T)
-        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
-
-    def gradients(self, lanes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The slopes of the mean cross-entropy of all bytes, by backpropagation through time."""
+        symbols = np.insert(data.astype(np.int16), offsets[1:], PADDING)
+        bounds = offsets + np.arange(len(offsets))
+        totals = np.zeros((len(self.bias), len(offsets) - 1))
+        for number, chances in enumerate(self.label_stream(symbols)):
+            own_bounds = np.clip(bounds - number * SEGMENT_BYTES, 0, chances.shape[1])
+            totals += [run_sums(row.astype(float), own_bounds) for row in chances]
+        return (totals / np.maximum(totals.sum(axis=0), 1e-9)).T
+
+    def gradients(
+        self, lanes: np.ndarray, labels: np.ndarray, memory: np.ndarray | None = None
+    ) -> list[np.ndarray]:
+        """The slopes of the mean cross-entropy of all bytes, by backpropagation through time.
+
+        ``memory`` has the states that each direction starts from, and receives those it ends in.
+        """
         symbols, traces = (lanes, lanes[::-1]), ([], [])
-        states = [self._states(way, symbols[way], traces[way]) for way in (0, 1)]
+        starts = (0, 0) if memory is None else memory
+        states = [self._states(way, symbols[way], starts[way], traces[way]) for way in (0, 1)]
+        if memory is not None:
+            memory[:] = [own[-1] for own in states]
         real = lanes != PADDING
         wanted = np.arange(len(self.bias))[:, None, None] == labels
         error = (self._probabilities(*states, lanes) - (wanted & real)) / int(real.sum())
@@ -76,10 +108,34 @@ class ByteGru:
             slopes.append((*unrolled, np.tensordot(ordered, states[way], 2)))
         return [*map(np.stack, zip(*slopes)), error.sum(axis=(1, 2))]
 
-    def _states(self, way: int, lanes: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def _chained(self, way: int, lanes: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The states of one direction, in its order, when each lane continues the one before."""
+        lanes = lanes[::-1, ::-1] if way else lanes
+        starts = np.zeros((lanes.shape[1], len(start)), start.dtype)
+        starts[0] = start
+        states = self._states(way, lanes, starts)
+        stale = np.arange(1, lanes.shape[1])
+        while len(stale):
+            carried = states[-1, stale - 1]
+            for time in range(0, len(lanes), _STRIDE):
+                stretch = (slice(time, time + _STRIDE), stale)
+                course = self._states(way, lanes[stretch], carried)
+                differs = np.abs(course[-1] - states[stretch][-1]).max(axis=1) > _REJOINED
+                states[stretch] = course
+                stale, carried = stale[differs], course[-1, differs]
+                if not len(stale):
+                    break
+            # A lane that never rejoined ends differently now, so its successor is read again.
+            stale = stale[stale + 1 < lanes.shape[1]] + 1
+        return states
+
+    def _states(
+        self, way: int, lanes: np.ndarray, start: np.ndarray | int = 0, trace: list | None = None
+    ) -> np.ndarray:
         """The state after each symbol. ``trace`` gathers what the backward pass needs."""
         inputs, recurrent = self.inputs[way], self.recurrent[way]
         states = np.zeros((len(lanes) + 1, lanes.shape[1], inputs.shape[-1]), inputs.dtype)
+        states[0] = start
         for symbols, before, after in zip(lanes, states, states[1:]):
             driven, carried = inputs.take(symbols, axis=1), before @ recurrent
             gates = _softsign(np.add(driven[:2], carried[:2], out=driven[:2]))
@@ -134,20 +190,27 @@ def train_gru(
     labels: np.ndarray,
     units: int,
     steps: int,
-    lanes_per_step: int = 64,
-    lane_bytes: int = 40,
+    lanes_per_step: int = LANES_PER_STEP,
+    lane_bytes: int = STRETCH_BYTES,
     learning_rate: float = 0.06,
 ) -> ByteGru:
-    """Train by Adam on random stretches of non-empty texts, whose labels number the classes."""
+    """Train by Adam on random stretches of non-empty texts, whose labels number the classes.
+
+    Every other lane starts from the state that its last stretch left, in whatever language. The
+    network thus learns to work in mid-text, and not to cling to an earlier verdict.
+    """
     random = np.random.default_rng(0)
     network = ByteGru.untrained(labels.max() + 1, units, random)
     means, squares = ([np.zeros_like(w) for w in network.weights] for _ in range(2))
     chances = 1 / np.bincount(labels)[labels]
     drawn = random.choice(len(labels), (steps, lanes_per_step), p=chances / chances.sum())
+    memory = np.zeros((2, lanes_per_step, units), np.float32)
     for step, texts in enumerate(drawn, start=1):
+        memory[:, ::2] = 0
         starts, ends = offsets[texts], offsets[texts + 1]
         starts = random.integers(starts, np.maximum(starts, ends - lane_bytes), endpoint=True)
-        slopes = network.gradients(cut_lanes(data, starts, ends, lane_bytes), labels[texts])
+        slopes = network.gradients(cut_lanes(data, starts, ends, lane_bytes), labels[texts], memory)
+        slopes[0][:, :, PADDING] = 0
         unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         rate = learning_rate * unbiased * min(1, 2 * (1 - (step - 1) / steps))
         for weight, slope, mean, square in zip(network.weights, slopes, means, squares):
@@ -163,6 +226,13 @@ def cut_lanes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
     return np.where(at < ends, data.take(at, mode="clip"), np.intp(PADDING))
 
 
+def _folded(symbols: np.ndarray) -> np.ndarray:
+    """A sequence as consecutive lanes, (time, lane). A full segment needs no padding."""
+    length = max(_SHORTEST_LANE, -(-len(symbols) // _LANES))
+    padded = np.pad(symbols, (0, -len(symbols) % length), constant_values=PADDING)
+    return np.ascontiguousarray(padded.reshape(-1, length).T, np.intp)
+
+
 def _softsign(values: np.ndarray) -> np.ndarray:
     """The softsign of ``values``, in their place."""
     scale = np.abs(values)

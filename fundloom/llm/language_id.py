@@ -2,44 +2,62 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.batches import Columns, balanced_sample, column, text_or_empty, with_computed
-from fundloom.llm.byte_gru import ByteGru, train_gru
-from fundloom.llm.words import text_bytes
+from fundloom.llm.byte_gru import LANES_PER_STEP, STRETCH_BYTES, ByteGru, train_gru
+from fundloom.llm.words import byte_set, run_sums, text_bytes
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 8_000
-EXCERPT_CHARS = 512
 MIN_SCORE = 0.5
 
+# A language is familiar if it predicts a text's letters better than a blind guess among this many.
+BLIND_CHOICES = 48
+
 _LETTER = r"\p{L}"
 
+# For spelling, A to Z are lower case, and every byte that can't belong to a letter is 0.
+_SPELLED = np.frombuffer(bytes(range(256)).lower(), np.uint8) * byte_set(
+    string.ascii_letters.encode() + bytes(range(128, 256))
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the network that tells them apart unless there are none."""
+    """The learned languages, and the network that tells them apart unless there are none.
+
+    The network must pick one of them for any text. ``spelling`` tells whether that pick is any
+    good: per language and pair of bytes, how many bits likelier the second is than a blind guess.
+    """
 
     languages: tuple[str, ...]
     network: ByteGru | None
+    spelling: np.ndarray | None = None
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text and its probability."""
+        """The likeliest language of each text, its probability, and the text's familiarity."""
         if self.network is None:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        chances = self.network.pool(*text_bytes(texts))
+            zeros = dict.fromkeys(("score", "familiarity"), np.zeros(len(texts)))
+            return {"lang_pred": [UNDETERMINED] * len(texts), **zeros}
+        data, offsets = text_bytes(texts)
+        chances = self.network.pool(data, offsets)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        likeliest = np.take(self.languages, chances.argmax(axis=1))
+        likeliest = chances.argmax(axis=1)
+        pairs = _letter_pairs(data, offsets, likeliest)
+        letters = np.maximum(run_sums(pairs % 256 > 0, offsets), 1)
         return {
-            "lang_pred": np.where(has_letter, likeliest, UNDETERMINED),
+            "lang_pred": np.where(has_letter, np.take(self.languages, likeliest), UNDETERMINED),
             "score": chances.max(axis=1) * has_letter,
+            "familiarity": run_sums(self.spelling.take(pairs), offsets) / letters * has_letter,
         }
 
 
@@ -49,45 +67,62 @@ def fit_language_model(
     text: str = "text",
     language: str = "lang",
     sample_size: int = SAMPLE_SIZE,
-    excerpt_chars: int = EXCERPT_CHARS,
     units: int = 8,
     steps: int = 300,
 ) -> LanguageModel:
-    """Train on one random excerpt of ``excerpt_chars`` from each of at most ``sample_size`` rows.
+    """Train on at most ``sample_size`` rows, drawing stretches from anywhere in their whole texts.
 
     The sample is balanced over the languages, and ``key`` serves only to draw it. Rows without a
-    key, a language or a letter teach nothing. The defaults suit a handful of languages; more need
-    more ``units`` per direction and more ``steps``.
+    key, a language or a letter teach nothing, and repeated rows count once. The defaults suit a
+    handful of languages; more need more ``units`` per direction and more ``steps``.
     """
     rows = docs.select(
         column(key).alias("id"),
         column(language).cast("string").alias("label"),
         text_or_empty(text).alias("text"),
     )
-    start = f"1 + pmod(hash(id), greatest(1, length(text) - {excerpt_chars - 1}))"
-    sample = (
-        rows.join(balanced_sample(rows, sample_size), ["id", "label"], "left_semi")
-        .selectExpr("id", "label", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
-        .orderBy(F.xxhash64("id"), "label", "excerpt")
-        .limit(sample_size)
-        .toArrow()
-    )
-    sample = sample.filter(pc.match_substring_regex(sample["excerpt"], _LETTER))
+    sample = training_stretches(rows, sample_size, steps * LANES_PER_STEP).toArrow()
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    network = train_gru(*text_bytes(sample["excerpt"].combine_chunks()), labels, units, steps)
-    return LanguageModel(tuple(languages), network)
+    data, offsets = text_bytes(sample["stretch"].combine_chunks())
+    network = train_gru(data, offsets, labels, units, steps)
+    return LanguageModel(tuple(languages), network, _spelling(data, offsets, labels))
+
+
+def training_stretches(rows: DataFrame, sample_size: int, count: int) -> DataFrame:
+    """About ``count`` stretches of bytes, equally many per label, from a sample of the rows.
+
+    Every place in a sampled text is equally likely. They are cut where the texts lie, so long
+    texts never travel.
+    """
+    of_label = F.count("*").over(Window.partitionBy("label"))
+    labels = F.size(F.collect_set("label").over(Window.partitionBy()))
+    sample = balanced_sample(rows, sample_size).distinct()
+    chosen = F.broadcast(sample.withColumn("draws", F.ceil(count / (labels * of_label))))
+    start = f"1 + pmod(xxhash64(id, draw), greatest(1, octet_length(text) - {STRETCH_BYTES - 1}))"
+    cut = f"transform(sequence(1, draws), draw -> substr(binary(text), {start}, {STRETCH_BYTES}))"
+    stretches = F.when(F.col("text").rlike(_LETTER), F.expr(cut))
+    return (
+        rows.join(chosen, ["id", "label"])
+        .select("id", "label", F.explode(stretches).alias("stretch"))
+        .distinct()
+        .orderBy(F.xxhash64("id", "stretch"), "label", "stretch")
+        .limit(count + sample_size)
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability pooled over every byte of the text.
+    """Add ``lang_pred``, its ``score`` pooled over every byte of the text, and ``familiarity``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned nothing. A tie goes to the first language by name. Rows are judged alone, so repeated
-    ones agree, and the added columns replace namesakes.
+    Familiarity is in bits per letter, and negative where the text isn't spelled like the predicted
+    language at all. A text that is null or has no letter is ``und`` with both numbers 0, as is
+    every text if the model has learned nothing. A tie goes to the first language by name. Rows are
+    judged alone, so repeated ones agree up to rounding, and an empty table stays empty. The added
+    columns replace namesakes.
     """
-    return with_computed(docs, text_or_empty(text), model.predict, "lang_pred string, score double")
+    added = "lang_pred string, score double, familiarity double"
+    return with_computed(docs, text_or_empty(text), model.predict, added)
 
 
 def keep_languages(
@@ -97,8 +132,33 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, that score ``min_score`` in one of ``languages``, by default in any."""
+    """The rows, unchanged, that score ``min_score`` in one of ``languages``, by default in any.
+
+    Texts in an unknown language or script go, however sure the network is: they aren't familiar.
+    A model that has learned nothing can't tell, and keeps every text that has a letter.
+    """
+    if model.network is None:
+        return docs.where(text_or_empty(text).rlike(_LETTER))
     rows = docs.select(text_or_empty(text).alias("text"), F.struct("*").alias("row"))
     wanted = F.col("lang_pred").isin(*(model.languages if languages is None else languages))
-    judged = identify_languages(rows, model)
+    judged = identify_languages(rows, model).where("familiarity > 0")
     return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
+
+
+def _letter_pairs(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each byte, its cell in a table by language, previous symbol and own symbol."""
+    symbols = _SPELLED[data].astype(np.int32)
+    previous = np.r_[np.int32(0), symbols]
+    previous[offsets] = 0
+    languages = np.repeat(labels.astype(np.int32), np.diff(offsets))
+    return languages << 16 | previous[:-1] << 8 | symbols
+
+
+def _spelling(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A bigram model of each language's letters, which falls back on their plain frequencies."""
+    cells = np.bincount(_letter_pairs(data, offsets, labels), minlength=labels.max() + 1 << 16)
+    pairs = cells.reshape(-1, 256, 256)[..., 1:]
+    singles = pairs.sum(axis=1, keepdims=True) + 0.5
+    smoothed = pairs + singles / singles.sum(axis=2, keepdims=True)
+    bits = np.log2(BLIND_CHOICES * smoothed / smoothed.sum(axis=2, keepdims=True))
+    return np.pad(bits, [(0, 0), (0, 0), (1, 0)]).ravel()

@@ -1,3 +1,7 @@
+import base64
+import random
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +9,13 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import queries
 from fundloom.llm.byte_gru import PADDING, ByteGru
-from fundloom.llm.language_id import fit_language_model, identify_languages, keep_languages
+from fundloom.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+    training_stretches,
+)
+from fundloom.llm.words import text_bytes
 from tests.llm.support import DOCUMENTS, LETTERS, TEXTS, prose
 from tests.support import frame, rows_of
 
@@ -45,6 +55,61 @@ def test_every_position_is_labelled_and_the_whole_text_is_pooled(model):
     assert mixed["lang_pred"] == ["cc"] and 0.6 < mixed["score"][0] < 0.8
 
 
+def plain_network(network: ByteGru, text: bytes) -> np.ndarray:
+    """The class probabilities of each byte, computed one byte after the other."""
+    scores = np.tile(network.bias.astype(float), (len(text), 1))
+    for way, places in enumerate((range(len(text)), reversed(range(len(text))))):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            driven, carried = network.inputs[way, :, text[place]], state @ network.recurrent[way]
+            update, reset = (0.5 + 0.5 * x / (1 + abs(x)) for x in driven[:2] + carried[:2])
+            candidate = driven[2] + reset * carried[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
+            scores[place] += network.readout[way] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("forgets", [True, False])
+def test_long_texts_equal_a_plain_byte_by_byte_network(model, monkeypatch, forgets):
+    monkeypatch.setattr("fundloom.llm.byte_gru.SEGMENT_BYTES", 4096)
+    network = ByteGru(*(weights.copy() for weights in model.network.weights))
+    network.inputs[:, 0, :PADDING] -= 0 if forgets else 400
+    texts = [f"{prose(1, 900, 'aa')} {prose(2, 800, 'cc')}", "", "x", prose(3, 300, "bb")]
+    expected = [plain_network(network, text.encode()) for text in texts]
+    labelled = np.hstack(list(network.label_stream(np.array(list(texts[0].encode())))))
+    assert labelled.shape[1] > 10_000
+    np.testing.assert_allclose(labelled.T, expected[0], atol=1e-4)
+    means = [chances.sum(axis=0) / max(len(chances), 1) for chances in expected]
+    np.testing.assert_allclose(network.pool(*text_bytes(pa.array(texts))), means, atol=1e-5)
+
+
+def test_training_draws_from_all_over_a_long_text():
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    rows = frame("id long, label string, text string", [(1, "x", text)])
+    drawn = training_stretches(rows, sample_size=9, count=500)
+    assert {chr(row.stretch[0]) for row in drawn.collect()} == set(text)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(model):
+    undecided = replace(model.network, readout=0 * model.network.readout, bias=np.zeros(3))
+    judged = replace(model, network=undecided).predict(pa.array([prose(1, 9, "cc")]))
+    assert (judged["lang_pred"][0], judged["score"][0]) == ("aa", pytest.approx(1 / 3))
+
+
+def test_foreign_languages_and_scripts_are_not_kept(spark, sample_dir):
+    foreign = [
+        "Сегодня мы пошли в парк и долго гуляли вдоль реки, потому что погода была хорошая.",
+        "今天天气很好，我们一起去公园散步，然后在河边的小饭馆吃了午饭。",
+        "Kävelimme tänään puistossa pitkään joen vartta, koska sää oli kaunis ja aurinko paistoi.",
+        "Σήμερα πήγαμε στο πάρκο και περπατήσαμε δίπλα στο ποτάμι.",
+        base64.b64encode(random.Random(1).randbytes(300)).decode(),
+    ]
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    learned = fit_language_model(docs)
+    assert keep_languages(frame(TEXTS, list(enumerate(foreign))), learned).isEmpty()
+    assert keep_languages(docs, learned).count() > 0.99 * docs.count()
+
+
 def test_texts_without_letters_are_undetermined(model):
     rows = [(1, None), (2, ""), (3, "12 ?! 🙂"), (4, prose(9, 9, "bb"))]
     judged = identify_languages(frame(f"{TEXTS}, score string", rows), model)
@@ -63,7 +128,9 @@ def test_only_wanted_languages_are_kept_unchanged(model):
 def test_a_model_of_nothing_determines_nothing():
     model = fit_language_model(frame(DOCUMENTS, []))
     judged = identify_languages(frame(TEXTS, [(1, "word")]), model)
-    assert rows_of(judged) == [(1, "word", "und", 0)]
+    assert rows_of(judged) == [(1, "word", "und", 0, 0)]
+    docs = frame(TEXTS, [(1, "word"), (2, "12"), (3, None)])
+    assert rows_of(keep_languages(docs, model)) == [(1, "word")]
     assert keep_languages(frame(TEXTS, []), model).isEmpty()
 
 
