@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
+from fundloom.llm.gzip_members import GzipMembers, is_gzipped
+
 
 class Record(NamedTuple):
     """A WARC record. Its block is ``http_head``, empty outside HTTP, followed by ``payload``.
@@ -62,59 +63,81 @@ _ARC_LINES = {
 }
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _LINE_BREAK = re.compile(r"[\r\n]")
-_GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
 
 
-def parse_archive(
-    name: str, content: bytes, parse: Callable[[str, BinaryIO], Iterator[Record]]
-) -> Iterator[Record]:
-    """The records of a file, gzipped or not. Broken compression ends it with a metadata record."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        yield from parse(name, stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        note = f"The rest of {name} can't be decompressed: {error}".encode()
+@dataclass
+class Place:
+    """How far a parser has come in the file ``name``, and the ARC ``version`` in force there."""
+
+    name: str
+    offset: int = 0
+    version: int | None = None
+
+
+Parser = Callable[[Place, BinaryIO], Iterator[Record]]
+
+
+def parse_archive(name: str, content: bytes | BinaryIO, parse: Parser) -> Iterator[Record]:
+    """The records of a file, gzipped or not, given whole or as a seekable stream.
+
+    A damaged gzip member costs no other. Records that can be saved from it are marked
+    ``truncated``, a metadata record tells of the damage, and reading goes on at the next member.
+    """
+    source, place = io.BytesIO(content) if isinstance(content, bytes) else content, Place(name)
+    if not is_gzipped(name, source):
+        yield from parse(place, source)
+        return
+    start = 0
+    while start is not None:
+        members = GzipMembers(source, start)
+        for record in parse(place, io.BufferedReader(members)):
+            if not members.is_suspect:
+                yield record
+            elif record.record_type != "metadata":
+                yield record._replace(truncated="unspecified")
+        if members.damage is None:
+            return
+        note = f"{name} is damaged at byte {members.member_start}: {members.damage}".encode()
         yield _unreadable(name, -1, note)._replace(truncated="unspecified")
+        start = members.next_sound_member()
 
 
-def arc_records(name: str, stream: BinaryIO) -> Iterator[Record]:
+def arc_records(place: Place, stream: BinaryIO) -> Iterator[Record]:
     """The WARC equivalent of each ARC record, which is cut out by its declared length.
 
     A ``filedesc`` record sets the version of the header lines after it. Lines that stand where a
     header should are kept as a metadata record, and reading goes on at the next header.
     """
-    version, offset, stray = 1, 0, []
+    stray = []
     while line := stream.readline():
         describes_file = line.startswith(b"filedesc:")
-        layouts = _ARC_LINES.values() if describes_file else [_ARC_LINES[version]]
-        header = next(filter(None, (layout.fullmatch(line) for layout in layouts)), None)
+        header = _arc_header(line, None if describes_file else place.version)
         if header:
             if stray:
-                yield _unreadable(name, offset, b"".join(stray))
+                yield _unreadable(place.name, place.offset, b"".join(stray))
             block, stray = _read(stream, int(header[5])), []
             if describes_file:
-                version = 2 if block.startswith(b"2") else 1
-            yield _converted(name, offset, header, block)
-            offset += len(block)
+                place.version = 2 if block.startswith(b"2") else 1
+            yield _converted(place.name, place.offset, header, block)
+            place.offset += len(block)
         elif stray or line.strip():
             stray.append(line)
-        offset += len(line)
+        place.offset += len(line)
     if stray:
-        yield _unreadable(name, offset, b"".join(stray))
+        yield _unreadable(place.name, place.offset, b"".join(stray))
 
 
-def warc_records(name: str, stream: BinaryIO) -> Iterator[Record]:
+def warc_records(place: Place, stream: BinaryIO) -> Iterator[Record]:
     """The records of a WARC file. Digests are computed from the payloads that are there."""
     stray = []
     while line := stream.readline():
+        place.offset += len(line)
         if not line.startswith(b"WARC/"):
             stray += [line] if stray or line.strip() else []
             continue
         if stray:
-            yield _unreadable(name, stream.tell(), b"".join(stray))
+            yield _unreadable(place.name, place.offset, b"".join(stray))
         headers, stray = _read_headers(stream), []
         declared = headers.get("content-length", "")
         length = int(declared) if re.fullmatch(r"[0-9]{1,15}", declared) else 0
@@ -130,7 +153,7 @@ def warc_records(name: str, stream: BinaryIO) -> Iterator[Record]:
             payload=payload,
         )
     if stray:
-        yield _unreadable(name, stream.tell(), b"".join(stray))
+        yield _unreadable(place.name, place.offset, b"".join(stray))
 
 
 def warc_bytes(record: Record) -> bytes:
@@ -148,6 +171,12 @@ def warc_bytes(record: Record) -> bytes:
     return b"WARC/1.1\r\n%s\r\n%s\r\n\r\n" % (lines.encode(), block)
 
 
+def _arc_header(line: bytes, version: int | None) -> re.Match | None:
+    """A header line of that version or, where no file description has named one, of either."""
+    layouts = [_ARC_LINES[number] for number in ([version] if version else (2, 1))]
+    return next(filter(None, (layout.fullmatch(line) for layout in layouts)), None)
+
+
 def _converted(name: str, offset: int, header: re.Match, block: bytes) -> Record:
     fields = [field.decode(errors="replace") for field in header.groups()]
     url, address, date, media_type, length = fields

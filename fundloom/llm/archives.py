@@ -1,33 +1,53 @@
 """Convert legacy ARC web archives to WARC, store repeated payloads once, and read WARC back.
 
 Records are rows with the fields of ``archive_formats.Record``, and ``payload_bytes``. Spark's own
-readers and writers move all files, so they may lie on any file system, and a retried task leaves
-no partial archive. A task holds one compressed file at a time, which must be under 2 GB.
+readers and writers move the files, so they may lie on any file system, and a retried task leaves
+no partial archive. A file too large to be one row is read in byte ranges instead, through Arrow's
+file systems: local, HDFS, S3, GCS or Azure.
 """
 
 from __future__ import annotations
 
+import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm.archive_formats import (
+    Parser,
     Record,
     arc_records,
     parse_archive,
     warc_bytes,
     warc_records,
 )
-from fundloom.llm.batches import BATCH_BYTES, Columns, for_tasks, map_batches, settle
-from fundloom.operators.skew import spread_join
+from fundloom.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    for_tasks,
+    map_batches,
+    map_partitions,
+    settle,
+)
+from fundloom.operators.skew import deal, spread_join
 from fundloom.session import rename_parts
 
 # A revisit record is longer than a payload below this size.
 MIN_REVISIT_BYTES = 100
 
+# Output is rolled over to a new file at about this size, and files up to twice that are one row.
+FILE_BYTES = 64 << 20
+WHOLE_FILE_BYTES = 2 * FILE_BYTES
+
+# Members reach Spark's writer in rows of about this size.
+_ROW_BYTES = 1 << 20
+
 _BINARY = ("http_head", "payload")
 _FIELDS = [f"{name} {'binary' if name in _BINARY else 'string'}" for name in Record._fields]
 _SCHEMA = ", ".join([*_FIELDS, "payload_bytes long"])
@@ -53,7 +73,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     Each gets an identifier from its file's name and its place there, an ISO date, a digest and a
     type: ``warcinfo`` for a file description, ``response`` for HTTP and DNS, else ``resource``.
     Damage stops nothing. A record cut short is marked ``truncated``, stray bytes become
-    ``metadata``, and an impossible date becomes 1970-01-01. Empty files have no records.
+    ``metadata``, and an impossible date becomes 1970-01-01. Empty files and folders have no
+    records. A damaged gzip member costs no other record.
     """
     return _read_archives(spark, path, arc_records)
 
@@ -104,14 +125,37 @@ def mark_revisits(
     )
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 1) -> None:
-    """Write one ``.warc.gz`` file per partition into the new folder ``path``."""
+def resolve_revisits(records: DataFrame, name: Column) -> DataFrame:
+    """Describe each capture by the full payload, which a revisit finds through its reference.
+
+    Gives the record's ``name``, its ``record_type``, ``payload_bytes`` and ``payload_digest``, and
+    in ``refers_to`` the name of the response that it revisits. If that response isn't among the
+    records, the last three are null.
+    """
+    about = ("payload_bytes", "payload_digest")
+    described = settle(
+        records.where("record_type IN ('response', 'resource', 'revisit')").select(
+            name.alias("name"), "record_type", *about, F.expr("nvl(refers_to, record_id) holder")
+        )
+    )
+    whole = described.where("record_type != 'revisit'")
+    holders = whole.selectExpr("holder", "name AS refers_to", *about)
+    revisits = described.where("record_type = 'revisit'").drop(*about)
+    resolved = spread_join(revisits, holders, ["holder"], ["name"], "left")
+    return whole.unionByName(resolved, allowMissingColumns=True).drop("holder")
+
+
+def write_warc(
+    records: DataFrame, path: str, compression_level: int = 1, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write ``.warc.gz`` files of up to about ``file_bytes`` into the new folder ``path``."""
 
     def serialized(batch: pa.RecordBatch) -> Iterator[bytes]:
         fields = (values.to_numpy(zero_copy_only=False) for values in batch.columns)
         return (warc_bytes(Record(*row)) for row in zip(*fields))
 
-    write_members(records.select(*Record._fields), serialized, path, ".warc.gz", compression_level)
+    fields = records.select(*Record._fields)
+    write_members(fields, serialized, path, ".warc.gz", compression_level, file_bytes)
 
 
 def write_members(
@@ -120,6 +164,7 @@ def write_members(
     path: str,
     suffix: str,
     compression_level: int = 1,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write each serialized record as a gzip member of its own, as archive tools expect.
 
@@ -127,16 +172,25 @@ def write_members(
     16 MB ends in a zero byte, so that byte is left for the writer to add. A larger member is
     followed by an empty one.
     """
-
-    def member(record: bytes) -> bytes:
-        packed = zlib.compress(record, compression_level, _GZIP)
-        return (packed + zlib.compress(b"", wbits=_GZIP) if packed[-1] else packed)[:-1]
-
-    def members(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"member": [member(record) for record in serialize(batch)]}
-
-    packed = map_batches(rows, members, "member binary")
-    packed.selectExpr("string(member)").write.text(path, compression="none", lineSep="\0")
+    row_bytes = min(_ROW_BYTES, file_bytes)
+
+    def closed(members: bytearray) -> Columns:
+        ending = zlib.compress(b"", wbits=_GZIP) if members[-1] else b""
+        return {"members": [bytes((members + ending)[:-1])]}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        members = bytearray()
+        for batch in batches:
+            for record in serialize(batch):
+                members += zlib.compress(record, compression_level, _GZIP)
+                if len(members) >= row_bytes:
+                    yield closed(members)
+                    members = bytearray()
+        if members:
+            yield closed(members)
+
+    writer = map_partitions(rows, pack, "members binary").selectExpr("string(members)").write
+    writer.option("maxRecordsPerFile", file_bytes // row_bytes).text(path, "none", lineSep="\0")
     rename_parts(rows.sparkSession, path, ".txt", suffix)
 
 
@@ -147,16 +201,23 @@ def http_header(name: str) -> Column:
     return F.get(values, 0)
 
 
-def _read_archives(spark: SparkSession, path: str, parse: Callable) -> DataFrame:
+def _read_archives(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     def records(files: pa.RecordBatch) -> Iterator[Columns]:
-        for location, content in zip(files["path"], files["content"]):
-            name = location.as_py().rpartition("/")[2]
-            for chunk in _chunks(parse_archive(name, content.as_py(), parse)):
-                sizes = [len(record.payload) for record in chunk]
-                yield {**dict(zip(Record._fields, zip(*chunk))), "payload_bytes": sizes}
+        for location, content in zip(files["path"].to_pylist(), files["content"]):
+            with io.BytesIO(content.as_py()) if content.is_valid else _opened(location) as source:
+                for chunk in _chunks(parse_archive(location.rpartition("/")[2], source, parse)):
+                    sizes = [len(record.payload) for record in chunk]
+                    yield {**dict(zip(Record._fields, zip(*chunk))), "payload_bytes": sizes}
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return map_batches(for_tasks(files.select("path", "content")), records, _SCHEMA)
+    small = for_tasks(files.where(f"length <= {WHOLE_FILE_BYTES}").select("path", "content"))
+    large = files.where(f"length > {WHOLE_FILE_BYTES}").selectExpr("path", "binary(NULL)")
+    return map_batches(small.union(deal(large, "path")), records, _SCHEMA)
+
+
+def _opened(location: str) -> BinaryIO:
+    file_system, path = FileSystem.from_uri(quote(location, safe="/:@"))
+    return io.BufferedReader(file_system.open_input_file(path), 4 * _ROW_BYTES)
 
 
 def _chunks(records: Iterable[Record]) -> Iterator[list[Record]]:

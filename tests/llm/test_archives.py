@@ -1,8 +1,12 @@
 import gzip
 import hashlib
+import random
 import re
 import zlib
 
+import pytest
+from pyspark.sql import functions as F
+
 from fundloom.llm import archives
 from fundloom.llm.archive_formats import arc_records, parse_archive, warc_bytes, warc_records
 from tests.support import rows_of
@@ -107,3 +111,52 @@ def test_a_folder_without_archives(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     records = archives.convert_arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
     assert records.isEmpty()
+
+
+@pytest.mark.parametrize("spot", [0, 2, 3, 20, 60, -7, -1])
+@pytest.mark.parametrize("damaged", [0, 3, 100])
+def test_one_bad_member_costs_no_other_record(damaged, spot):
+    line = "http://p{}.example/ 192.0.2.1 20000101000000 text/html 200 - - 123456789 b.arc"
+    records = [SECOND, *(record(line.format(n), HEAD + TRAP) for n in range(100))]
+    members = [bytearray(gzip.compress(own)) for own in records]
+    members[damaged][spot] ^= 0xF0
+    found = list(parse_archive("test.arc.gz", b"".join(members), arc_records))
+    expected = [row[1:] for row in parsed(b"".join(records))]
+    assert [row[1:] for row in found if not row.truncated] == [
+        *expected[:damaged],
+        *expected[damaged + 1 :],
+    ]
+    assert sum(row.payload.startswith(b"test.arc.gz is damaged") for row in found) == 1
+
+
+def test_records_under_a_wrong_checksum_come_back_marked():
+    content = bytearray(gzip.compress(FIRST + page("a", "20000101", TRAP) * 3))
+    content[-6] ^= 1
+    assert [row.truncated for row in parsed(bytes(content))] == ["unspecified"] * 5
+
+
+def test_output_rolls_over_and_large_files_are_read_in_ranges(
+    spark, tmp_path, monkeypatch, configure
+):
+    chance = random.Random(1)
+    payloads = [chance.randbytes(chance.choice([20, 3000])) for _ in range(40)]
+    pages = dict(enumerate(chance.choices(payloads, k=200)))
+    members = [gzip.compress(page(f"p{n}", "20000101", body)) for n, body in pages.items()]
+    (source := tmp_path / "a rc").mkdir()
+    (source / "large%41.arc.gz").write_bytes(b"".join(members[:150]))
+    (source / "plain.arc").write_bytes(gzip.decompress(b"".join(members[150:198])))
+    (source / "small.arc.gz").write_bytes(b"".join(members[198:]))
+    monkeypatch.setattr(archives, "WHOLE_FILE_BYTES", 20_000)
+    configure("spark.sql.sources.binaryFile.maxLength", "20000")
+
+    number = F.regexp_extract("target_uri", r"\d+", 0).cast("int")
+    marked = archives.mark_revisits(archives.read_arc(spark, str(source)), [number])
+    archives.write_warc(marked, str(tmp_path / "warc"), file_bytes=10_000)
+    assert max(path.stat().st_size for path in (tmp_path / "warc").iterdir()) < 15_000
+    firsts, expected = {}, []
+    for n, body in pages.items():
+        first = firsts.setdefault(body, n) if len(body) >= 100 else n
+        kind, reference = ("response", None) if first == n else ("revisit", first)
+        expected.append((n, kind, len(body), hashlib.sha256(body).hexdigest(), reference))
+    read_back = archives.read_warc(spark, str(tmp_path / "warc"))
+    assert rows_of(archives.resolve_revisits(read_back, number)) == expected
