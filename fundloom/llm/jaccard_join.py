@@ -8,7 +8,8 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
    fits a task, and then in that task until it is small.
 3. Small buckets are compared by brute force on sketches. The sets that likely pairs connect within
    a bucket join the *star* of the first among them.
-4. Each star is compared exactly, in tiles that return link counts and a spanning forest.
+4. Each star is compared exactly, in tiles that return link counts and a spanning forest. In a
+   crowded star, as texts with one template make, rare shingles first rule out most of the pairs.
 
 Stars overlap rather than merge, so a long chain of similar documents stays many small comparisons.
 No step lists the pairs of a group, and none caps a bucket or a star.
@@ -38,6 +39,7 @@ from fundloom.llm.batches import (
 )
 from fundloom.llm.chosen_paths import MAX_SPLITS, SKETCH_SIZE, ChosenPaths, agreement
 from fundloom.llm.components import EDGES, component_roots, connected_components, met_earlier
+from fundloom.llm.rare_shingles import sparse_sets
 from fundloom.llm.words import Words, run_sums, scramble
 from fundloom.operators.skew import spread, spread_join
 
@@ -56,7 +58,7 @@ def jaccard_classes(
 
     A text shorter than a shingle is one shingle. Null and blank texts link with nothing. Rows
     without a key are left out, and rows that share a key are one document, with the text that has
-    the least hash. Other columns are ignored.
+    the least hash. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, key, text, paths).select(
         F.col("id").alias(key), "class_id", "n_links", F.expr("id = class_id AS kept")
@@ -250,22 +252,34 @@ def _compare_with_pivots(large: DataFrame, paths: ChosenPaths) -> tuple[DataFram
 def _compare_stars(
     stars: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
 ) -> DataFrame:
-    """(node, parent, links) per set and tile. A tile is two blocks of a star, or one alone."""
+    """(node, parent, links) per set and tile. A tile is two blocks of a star, or one alone.
+
+    The blocks of a star's sparse sets come after those of its dense ones, and meet only these.
+    """
+    found = stars.selectExpr("explode(array(node, parent)) AS id", f"{_number('parent')} AS star")
     members = settle(
-        stars.selectExpr("explode(array(node, parent)) AS id", "parent")
+        _thinned(settle(found.distinct()), sets, texts, paths)
         .groupBy("id")
-        .agg(F.collect_set("parent").alias("stars"))
+        .agg(F.collect_set(F.struct("star", "dense")).alias("places"))
         .join(sets.select("id", "version", "size", "copies"), "id")
-        .withColumn("star", F.explode("stars"))
+        .selectExpr("id", "version", "size", "copies", "places.star AS stars", "inline(places)")
     )
-    needed = f"ceil(greatest(count(*) / {paths.tile_sets}, sum(size) / {paths.tile_shingles}))"
-    blocks = members.groupBy("star").agg(F.expr(needed).alias("blocks"))
+
+    def blocks_of(chosen: str) -> Column:
+        count, size = f"count_if({chosen})", f"sum(if({chosen}, size, 0))"
+        load = f"greatest({count} / {paths.tile_sets}, {size} / {paths.tile_shingles})"
+        return F.ceil(F.expr(load))
+
+    blocks = members.groupBy("star").agg(
+        blocks_of("dense").alias("of_dense"), blocks_of("NOT dense").alias("of_sparse")
+    )
+    block = "if(dense, pmod(xxhash64(id), of_dense), of_dense + pmod(xxhash64(id), of_sparse))"
     tile = ["star", "low", "high"]
     tiled = (
-        spread_join(members, blocks, ["star"], ["id"])
+        spread_join(members, blocks.where("of_dense > 0"), ["star"], ["id"])
         .join(never_broadcast(texts), ["id", "version"])
-        .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, of_dense + if(dense, of_sparse, 0) - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*tile, "block", "id", "copies", "stars", "text")
     )
@@ -273,6 +287,38 @@ def _compare_stars(
     return settle(map_groups(spread(tiled, *tile), tile, compare, f"{EDGES}, links long"))
 
 
+def _number(parent: str) -> str:
+    """SQL for the number of a parent's star, which isn't negative."""
+    return f"shiftrightunsigned(xxhash64({parent}), 1)"
+
+
+def _thinned(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
+) -> DataFrame:
+    """(id, star, dense), where two sets of a star that aren't ``dense`` needn't be compared in it.
+
+    If those link, they share one of the added stars, whose negative numbers make them count first.
+    """
+    sizes = members.groupBy("star").count()
+    crowded = sizes.where(f"count > {paths.tile_sets}").selectExpr("star", "true AS crowded")
+    if crowded.isEmpty():
+        return members.withColumn("dense", F.lit(True))
+
+    def shingled(batch: pa.RecordBatch) -> Iterator[Columns]:
+        shingles, owners = _shingle_sets(batch["text"], paths.shingle_words)
+        yield {"id": batch["id"].take(owners), "shingle": shingles.view(np.int64)}
+
+    members = spread_join(members, crowded, ["star"], ["id"], "left", counts=sizes)
+    crowd = settle(sets.drop("sketch").join(members.where("crowded"), "id", "semi"))
+    own_texts = spread(texts.join(crowd, ["id", "version"], "semi"), "id").dropDuplicates(["id"])
+    shingles = settle(map_batches(own_texts, shingled, "id long, shingle long"))
+    sparse, groups = sparse_sets(shingles, crowd, paths.threshold, paths.bucket_size)
+    marked = members.join(sparse.withColumn("sparse", F.lit(True)), "id", "left")
+    return marked.selectExpr("id", "star", "(crowded AND sparse) IS NOT TRUE AS dense").union(
+        groups.selectExpr("id", f"~{_number('star')}", "true")
+    )
+
+
 def _compare_tile(tile: pa.RecordBatch, paths: ChosenPaths) -> Columns:
     ids, once = np.unique(tile["id"].to_numpy(), return_index=True)
     tile = tile.take(once)

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from fundloom.llm import queries
+from fundloom.llm import jaccard_join, queries
 from fundloom.llm.chosen_paths import ChosenPaths
 from fundloom.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.support import TEXTS, classes_of, prose, run_statement, words
@@ -69,3 +69,29 @@ def test_one_row_of_each_class_stays_with_its_columns():
 
 def test_an_empty_table():
     assert jaccard_classes(frame(TEXTS, [])).isEmpty()
+
+
+def test_templated_texts_of_any_lengths_keep_every_link():
+    chance, template = random.Random(2), words(0, 100)
+    slots = [words(1000 + n, 6) for n in range(60)]
+    texts = [template + words(n, chance.randint(0, 40)) for n in range(1, 150)]
+    texts += [template + sum(chance.choices(slots, k=3), []) for _ in range(150)]
+    texts += [edited(text, 1, chance) for text in texts[:40]]
+    paths = ChosenPaths(bucket_size=12, tile_sets=30)
+    assert joined(texts, paths) == brute_force(texts, 0.8)
+
+
+def test_copies_of_templated_texts_grow_no_faster_than_the_input(monkeypatch):
+    copies, map_groups = [], jaccard_join.map_groups
+
+    def counting(tiled, *arguments):
+        copies.append(tiled.count())
+        return map_groups(tiled, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    for count in (300, 1200):
+        texts = [words(0, 104) + words(n, 25) for n in range(1, count)]
+        texts += [text[:-1] for text in texts[::10]]
+        found = joined(texts, ChosenPaths(tile_sets=40))
+        assert sum(links for *_, links in found) == 2 * count // 10
+    assert copies[1] <= 4 * copies[0] and copies[1] < 1200
