@@ -1,7 +1,8 @@
 """Link the near-duplicate vectors of each label through a sharded proximity graph.
 
 1. Equal vectors collapse into one.
-2. Each label is split by k-means, recursively, into overlapping shards of bounded size.
+2. Each label is split by k-means, recursively, into overlapping shards of bounded size. A vector
+   descends along a beam of its best cells, so it has equally many copies at any depth.
 3. Each shard builds a robust-pruned graph, and a vector's adjacency lists are united.
 4. In each shard, every vector is searched for from the medoid, and its range is expanded.
 5. Sampled vectors are compared with all others by brute force, to audit the recall.
@@ -14,15 +15,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions import named
 from fundloom.llm.batches import Columns, as_lists, column, map_batches, map_groups, settle
 from fundloom.llm.components import EDGES, component_roots, connected_components, met_earlier
 from fundloom.llm.proximity_graph import RangeSearch, build_graph, radius
@@ -31,6 +33,7 @@ from fundloom.operators.skew import spread, spread_join
 _MAX_CENTROIDS = 128
 _KMEANS_STEPS = 8
 _ATTEMPTS = 3
+_CARRIED = ("id", "copies", "vector")
 
 # A cell that keeps over this share of its parent is a clump, which k-means can't split further.
 _CLUMP_SHARE = 0.8
@@ -43,9 +46,10 @@ _ASSIGNED_TOGETHER = 20_000
 class GraphIndex:
     """The settings of the index.
 
-    A shard holds about ``shard_size`` vectors at most. Near a border, a vector joins up to
-    ``overlap`` cells, whose centroids are fitted on about ``sample_size`` vectors. ``degree`` edges
-    leave a vector per shard. The audit takes ``audit_size`` vectors and demands ``min_recall``.
+    A shard holds about ``shard_size`` vectors at most. Near borders, a vector joins up to
+    ``overlap`` cells in all, whose centroids are fitted on about ``sample_size`` vectors. In each
+    shard, ``degree`` edges leave a vector. The audit takes ``audit_size`` vectors and demands
+    ``min_recall``.
     """
 
     shard_size: int = 2048
@@ -74,7 +78,7 @@ def embedding_classes(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Rows without a key are left out, and rows that share a key are one vector,
-    the one with the least hash. Other columns are ignored.
+    the one with the least hash. Other columns are ignored, and an empty table gives no rows.
     """
     vectors = settle(_fingerprinted(embeddings, key, vector, label))
     points = settle(
@@ -144,20 +148,26 @@ def overlapping_shards(points: DataFrame, threshold: float, index: GraphIndex) -
     A clump that is too large for a shard is cut into random blocks, and every two blocks make a
     shard, so all its pairs still meet.
     """
-    rows = points.selectExpr("cell", "id", "copies", "vector", "double('inf') AS parent_size")
-    finished = []
+    rows = points.selectExpr("cell", *_CARRIED, "0D AS detour", "double('inf') AS parent_size")
+    splits = F.expr(f"size > {index.shard_size} AND size <= {_CLUMP_SHARE} * parent_size")
+    nearest_first = Window.partitionBy("id").orderBy("detour", "cell")
     while True:
-        sizes = rows.groupBy("cell").agg(F.count("*").alias("size"))
-        rows = settle(spread_join(rows, sizes, ["cell"], ["id"]))
-        splits = F.expr(f"size > {index.shard_size} AND size <= {_CLUMP_SHARE} * parent_size")
-        finished.append(rows.where(~splits))
-        if rows.where(splits).isEmpty():
+        cells = rows.groupBy("cell").agg(*named(size="count(*)", parent_size="min(parent_size)"))
+        cells = settle(cells.select("cell", "size", splits.alias("splits")))
+        counts = cells.selectExpr("cell", "size AS count")
+        rows = spread_join(rows, cells, ["cell"], ["id"], counts=counts)
+        if cells.where("splits").isEmpty():
             break
-        rows = settle(_split_cells(rows.where(splits), threshold, index))
+        moved = _split_cells(rows.where("splits"), threshold, index)
+        rows = settle(
+            moved.union(rows.where("NOT splits").select(*moved.columns))
+            .withColumn("choice", F.row_number().over(nearest_first))
+            .where(F.col("choice") <= index.overlap)
+            .drop("choice")
+        )
     blocks = f"greatest(2, ceil(2 * size / {index.shard_size}))"
     sharded = (
-        reduce(DataFrame.unionByName, finished)
-        .withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})"))
+        rows.withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})"))
         .withColumn("other", F.expr(f"explode(sequence(0, {blocks} - 1))"))
         .where("other != block")
         .withColumn("shard", F.expr("xxhash64(cell, least(block, other), greatest(block, other))"))
@@ -166,7 +176,10 @@ def overlapping_shards(points: DataFrame, threshold: float, index: GraphIndex) -
 
 
 def _split_cells(rows: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """Move the rows of large cells to child cells. Centroids meet their rows slice by slice."""
+    """Move the rows of large cells to child cells. Centroids meet their rows slice by slice.
+
+    A row's ``detour`` adds up the squared distances to the borders that it has been sent across.
+    """
     sample = rows.where(f"pmod(xxhash64(cell, id), size) < {index.sample_size}")
     fit = partial(_fit_centroids, threshold=threshold, index=index)
     fitted_schema = "cell long, size long, centroids array<double>"
@@ -174,19 +187,23 @@ def _split_cells(rows: DataFrame, threshold: float, index: GraphIndex) -> DataFr
     slices = f"ceil(size / {_ASSIGNED_TOGETHER})"
     sliced = rows.withColumn("slice", F.expr(f"pmod(xxhash64(id), {slices})"))
     copied = centroids.withColumn("slice", F.expr(f"explode(sequence(0, {slices} - 1))"))
+    kept = ["cell", "size", *_CARRIED, "detour"]
 
     def assign(members: pa.Table, fitted: pa.Table) -> pa.Table:
         vectors = _unit_vectors(members["vector"].combine_chunks())
         centres = fitted["centroids"][0].values.to_numpy().reshape(-1, vectors.shape[1])
-        chosen, children = _nearby_centroids(vectors, centres, threshold, index.overlap)
-        moved = members.select(["cell", "size", "id", "copies", "vector"]).take(chosen)
-        return moved.append_column("child", pa.array(children, pa.int64()))
+        chosen, children, beyond = _nearby_centroids(vectors, centres, threshold, index.overlap)
+        moved = members.select(kept).take(chosen)
+        return moved.append_column("child", [children]).append_column("beyond", [beyond])
 
-    schema = rows.selectExpr("cell", "size", "id", "copies", "vector", "id AS child").schema
+    schema = rows.selectExpr(*kept, "id AS child", "detour AS beyond").schema
     keys = ["cell", "slice"]
     moved = sliced.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(assign, schema)
     return moved.selectExpr(
-        "xxhash64(cell, child) AS cell", "id", "copies", "vector", "double(size) AS parent_size"
+        "xxhash64(cell, child) AS cell",
+        *_CARRIED,
+        "detour + beyond * beyond AS detour",
+        "double(size) AS parent_size",
     )
 
 
@@ -210,8 +227,8 @@ def _fit_centroids(sample: pa.RecordBatch, threshold: float, index: GraphIndex)
 
 def _nearby_centroids(
     vectors: np.ndarray, centres: np.ndarray, threshold: float, overlap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """(vector, centroid) for the nearest, and for the next ones whose border is near.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, centroid, distance to its border) for the nearest, and the next ones that are near.
 
     Of two linked vectors on either side of a border, one is within half a radius of it.
     """
@@ -220,7 +237,7 @@ def _nearby_centroids(
     lead = cosines.max(axis=1, keepdims=True) - np.take_along_axis(cosines, ranked, 1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[ranked[:, :1], ranked]
     near = lead <= apart * radius(threshold) / 2
-    return np.nonzero(near)[0], ranked[near]
+    return np.nonzero(near)[0], ranked[near], lead[near] / np.maximum(apart[near], 1e-12)
 
 
 def _search_shards(members: DataFrame, threshold: float, degree: int) -> DataFrame:
