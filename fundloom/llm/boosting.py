@@ -53,16 +53,18 @@ def fit_trees(
     depth: int = 4,
     learning_rate: float = 0.25,
     feature_share: float = 0.5,
+    rows_per_tree: int | None = None,
 ) -> BoostedTrees:
     """Fit by Newton steps on the logistic loss, each tree on a random share of the features.
 
     ``monotone`` maps a feature to 1 if the score may never fall as it grows, or to -1 if it may
-    never rise. Without rows, the model says 0.5 for everything.
+    never rise. With ``rows_per_tree``, each tree is grown on about that many rows, drawn by the
+    size of their errors and weighted to stand for all. Without rows, the model always says 0.5.
     """
     names = tuple(features)
     values = _matrix(features, names)
     edges = np.stack([_bin_edges(row) for row in values])
-    bins = np.stack([np.searchsorted(cuts, row) for cuts, row in zip(edges, values)])
+    bins = np.array([np.searchsorted(cuts, row) for cuts, row in zip(edges, values)], np.uint8)
     directions = np.array([(monotone or {}).get(name, 0) for name in names])
     bias = float(np.log((np.sum(labels) + 1) / (len(labels) - np.sum(labels) + 1)))
     scores = np.full(len(labels), bias)
@@ -71,18 +73,37 @@ def fit_trees(
     for _ in range(trees):
         offered = random.permutation(len(names))[: max(1, round(feature_share * len(names)))]
         chance = _logistic(scores)
-        feature, cut, leaves, leaf_of_row = _grow(
-            bins[offered], directions[offered], chance - labels, chance * (1 - chance), depth
-        )
-        scores += learning_rate * leaves[leaf_of_row]
+        slopes, curvatures, own = chance - labels, chance * (1 - chance), bins[offered]
+        rows, weights = _hard_rows(slopes, rows_per_tree, random)
+        weighted = weights * slopes[rows], weights * curvatures[rows]
+        feature, cut, leaves = _grow(own[:, rows], directions[offered], *weighted, depth)
+        scores += learning_rate * leaves[_leaf_of_rows(own, feature, cut)]
         grown.append((offered[feature], edges[offered[feature], cut], learning_rate * leaves))
     return BoostedTrees(names, *map(np.stack, zip(*grown)), bias)
 
 
+def _hard_rows(
+    slopes: np.ndarray, count: int | None, random: np.random.Generator
+) -> tuple[np.ndarray | slice, np.ndarray | float]:
+    if count is None or count >= len(slopes):
+        return slice(None), 1.0
+    errors = np.abs(slopes) + np.abs(slopes).mean() / 4 + 1e-12
+    chances = np.minimum(1, count * errors / errors.sum())
+    rows = np.flatnonzero(random.random(len(slopes)) < chances)
+    return rows, 1 / chances[rows]
+
+
+def _leaf_of_rows(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    rows, node = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.intp)
+    for _ in range(len(feature).bit_length()):
+        node += node + 1 + (bins.take((feature * len(rows)).take(node) + rows) > cut.take(node))
+    return node - len(feature)
+
+
 def _grow(
     bins: np.ndarray, directions: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One tree: the feature and bin of each split, the leaf values, and each row's leaf.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One tree: the feature and bin of each split, and the leaf values.
 
     Every node has bounds on the values below it. A split on a monotone feature parts the bounds
     halfway between its two sides, so no later split can undo their order.
@@ -109,7 +130,7 @@ def _grow(
         node = 2 * node + (bins[feature[node], np.arange(len(node))] > cut[node])
         features.append(feature)
         cuts.append(cut)
-    return np.concatenate(features), np.concatenate(cuts), sides.ravel(), node
+    return np.concatenate(features), np.concatenate(cuts), sides.ravel()
 
 
 def _side_sums(bins: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from fundloom.llm.boosting import BoostedTrees, fit_trees
 from fundloom.llm.html_tree import PageTrees
 from fundloom.llm.page_layouts import example_pages
 
-SAMPLE_PAGES = 700
+SAMPLE_PAGES = 2_500
 BLOCK_SEPARATOR = "\n\n"
 
 
@@ -36,8 +36,8 @@ def extract_main_text(
     white space within a block becomes one space, and blocks are joined by an empty line.
 
     Pages are read whole. Null and empty pages, and those without an article, give the empty text;
-    broken markup is closed as browsers do. Rows are handled alone, so repeated ones agree, and the
-    added columns replace namesakes.
+    broken markup is closed as browsers do. Rows are handled alone, so repeated ones agree, and an
+    empty table stays empty. The added columns replace namesakes.
     """
     trees = model or layout_model()
 
@@ -72,8 +72,8 @@ def fit_on_examples(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
     for node, parent in enumerate(trees.parents):
         if labels[node] and parent >= 0:
             labels[parent] = True
-    features = trees.features()
-    return fit_trees(features, np.array(labels, float), trees=120, depth=5, feature_share=0.3)
+    shape = {"trees": 150, "depth": 6, "feature_share": 0.3, "rows_per_tree": 8_000}
+    return fit_trees(trees.features(), np.array(labels, float), **shape)
 
 
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:

@@ -10,45 +10,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-# The roles that markup can hint at: the tags, then the words in class, id and role attributes.
-_HINTS = {
-    "story": ("article", "article articlebody post entry story blog prose"),
-    "main": ("main", "main content body text primary"),
-    "menu": (
-        "nav menu",
-        "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar share sharing "
-        "social related recommended tags",
-    ),
-    "header": ("header", "header masthead topbar banner"),
-    "footer": ("footer address", "footer foot contentinfo copyright colophon legal"),
-    "sidebar": ("aside", "sidebar side aside widget rail complementary"),
-    "notice": (
-        "dialog",
-        "ad ads advert adverts advertisement advertising sponsor sponsored promo notice cookie "
-        "cookies consent gdpr alert popup modal overlay newsletter subscribe disclaimer",
-    ),
-    "form": ("form fieldset", "form login signup search"),
-    "comments": ("", "comment comments reply replies respond responses discussion"),
-    "title": ("h1", ""),
-    "heading": ("h2 h3 h4 h5 h6", ""),
-    "paragraph": ("p", ""),
-    "item": ("li dt dd td th", ""),
-    "inset": ("blockquote pre figure figcaption caption", ""),
-}
-_ROLES = {name: 1 << bit for bit, name in enumerate(_HINTS)}
-_TAG_ROLES, _WORD_ROLES = (
-    {hint: _ROLES[name] for name, hints in _HINTS.items() for hint in hints[side].split()}
-    for side in (0, 1)
-)
-_CONTENT = _ROLES["story"] | _ROLES["main"]
-_FURNITURE = sum(
-    _ROLES[name] for name in ("menu", "header", "footer", "sidebar", "notice", "form", "comments")
+from fundloom.llm.html_names import (
+    CONTENT,
+    FURNITURE,
+    ROLES,
+    TAG_ROLES,
+    TOKEN_BITS,
+    Names,
+    read_attributes,
 )
 
-# Class names such as has-sidebar or tag-cookies say what an element has, not what it is.
-_MODIFIERS = {"has", "with", "without", "no", "is", "tag", "category"}
-
-_BLOCKS = {*_TAG_ROLES, *"div section center details summary hgroup legend hr ul ol dl".split()}
+_BLOCKS = {*TAG_ROLES, *"div section center details summary hgroup legend hr ul ol dl".split()}
 _BLOCKS |= {"table", "thead", "tbody", "tfoot", "tr"}
 _VOID = set("area base col embed img input link meta source track wbr".split())
 _NEVER_OPENED = _VOID | {"html", "head", "body"}
@@ -73,14 +45,12 @@ _MARKUP = re.compile(
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Digits beyond these change nothing in a character reference, and Python won't parse thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_FACTS = "roles above below cue depth start chars link_chars stops tags blocks".split()
+_FACTS = """roles above below tagged doubtful tokens cue depth start
+    chars link_chars stops tags blocks""".split()
 
 
 @dataclass(frozen=True)
@@ -108,7 +78,8 @@ class PageTrees:
 
     def features(self) -> dict[str, np.ndarray]:
         """What the model sees of each node."""
-        return self._hints() | self._densities() | self._neighbours() | self._siblings()
+        groups = (self._hints, self._tokens, self._densities, self._neighbours, self._siblings)
+        return {name: values for group in groups for name, values in group().items()}
 
     def _hints(self) -> dict[str, np.ndarray]:
         """The roles of a node, its ancestors, its subtree and its page."""
@@ -116,13 +87,21 @@ class PageTrees:
         of_page = facts["below"][self._roots()]
         elsewhere = of_page & ~(facts["above"] | facts["below"])
         places = {"is": facts["roles"], "in": facts["above"]}
-        hints = {f"{p}_{name}": places[p] & bit > 0 for p in places for name, bit in _ROLES.items()}
+        hints = {f"{p}_{name}": places[p] & bit > 0 for p in places for name, bit in ROLES.items()}
         for name in ("story", "main", "title"):
-            hints[f"holds_{name}"] = facts["below"] & _ROLES[name] > 0
-            hints[f"page_has_{name}"] = of_page & _ROLES[name] > 0
-            hints[f"beside_{name}"] = elsewhere & _ROLES[name] > 0
+            hints[f"holds_{name}"] = facts["below"] & ROLES[name] > 0
+            hints[f"page_has_{name}"] = of_page & ROLES[name] > 0
+            hints[f"beside_{name}"] = elsewhere & ROLES[name] > 0
+        kinds = {"furniture": FURNITURE, "content": CONTENT}
+        sources = {"is": "roles", "in": "above", "tagged": "tagged", "maybe": "doubtful"}
+        for prefix, fact in sources.items():
+            hints |= {f"{prefix}_{kind}": facts[fact] & bits > 0 for kind, bits in kinds.items()}
         return hints | {"nearest_cue": facts["cue"]}
 
+    def _tokens(self) -> dict[str, np.ndarray]:
+        """The hashed words of the nearest named element, so that a site's own can be learned."""
+        return {f"token_{bit}": self.facts["tokens"] >> bit & 1 for bit in range(TOKEN_BITS)}
+
     def _densities(self) -> dict[str, np.ndarray]:
         facts, roots = self.facts, self._roots()
         chars, plain = facts["chars"], facts["chars"] - facts["link_chars"]
@@ -147,7 +126,7 @@ class PageTrees:
         first, end = (np.searchsorted(family[order], family, side) for side in ("left", "right"))
         traits = {
             "link_density": facts["link_chars"] / facts["chars"],
-            "is_paragraph": facts["roles"] & _ROLES["paragraph"] > 0,
+            **{f"is_{n}": facts["roles"] & ROLES[n] > 0 for n in ("paragraph", "section")},
         }
         found = {"siblings_before": place - first, "siblings_after": end - 1 - place}
         for side, other in (("previous", place - 1), ("next", place + 1)):
@@ -167,12 +146,15 @@ class PageTrees:
             return (of_children(values * weights) / np.maximum(of_children(weights), 1))[parent]
 
         plain = facts["chars"] - facts["link_chars"]
-        titles = of_children(facts["roles"] & _ROLES["title"] > 0)
+        titles = of_children(facts["roles"] & ROLES["title"] > 0)
+        headings = of_children(facts["roles"] & ROLES["heading"] > 0)
         own_text, richest = of_children(plain * (facts["blocks"] == 1)), np.zeros(len(nodes))
         np.maximum.at(richest, roots, own_text)
         return {
-            "sibling_paragraph_share": among_siblings(facts["roles"] & _ROLES["paragraph"] > 0),
+            "sibling_paragraph_share": among_siblings(facts["roles"] & ROLES["paragraph"] > 0),
             "sibling_titles": titles[parent],
+            "sibling_headings": headings[parent],
+            "headings": headings,
             "parent_sibling_titles": titles[parent[parent]],
             "wrappers": facts["depth"] - facts["depth"][parent],
             "deeper_than_siblings": facts["depth"] - among_siblings(facts["depth"], 1 + plain),
@@ -196,6 +178,8 @@ class _Block:
     roles: int = 0
     above: int = 0
     below: int = 0
+    doubtful: int = 0
+    tokens: int = 0
     cue: int = 0
     depth: int = 0
     start: int = 0
@@ -213,12 +197,15 @@ class _TreeBuilder:
         self.parents: list[int] = []
         self.texts: list[str | None] = []
         self.facts: list[tuple] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        self._open: list[tuple[str, bool, bool, int]] = []
         self._places: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[_Block] = []
         self._run: list[str] = []
         self._linked = self._unseen = False
         self._run_link_chars = self._chars = self._tags = 0
+        self._names: dict[str, Names] = {}
+        # The furniture roles of the open inline elements, and those that cover the whole run.
+        self._inline_roles, self._run_roles = 0, FURNITURE
 
     def add_page(self, page: str) -> int:
         """Add the nodes of a page, and say how many they are."""
@@ -243,6 +230,8 @@ class _TreeBuilder:
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._run.append(text)
+        if self._run_roles and text.strip():
+            self._run_roles &= self._inline_roles
         if self._linked:
             self._run_link_chars += len(text.strip())
 
@@ -252,19 +241,21 @@ class _TreeBuilder:
             return self._add_text(" ")
         if tag in _NEVER_OPENED or (tag in _UNSEEN and attributes.endswith("/")):
             return
-        roles, hidden = _read_attributes(attributes) if attributes else (0, False)
+        if (names := self._names.get(attributes)) is None:
+            names = self._names[attributes] = read_attributes(attributes)
         if tag in _BLOCKS:
             while self._blocks[-1].tag == "p" or self._blocks[-1].tag in _ENDS.get(tag, ()):
                 self._close_from(self._blocks[-1].place)
         elif tag == "a":
             self._end_tag("a")
         self._places[tag].append(len(self._open))
-        self._open.append((tag, self._linked, self._unseen))
-        if tag in _BLOCKS or (roles & _FURNITURE and self._blocks[-1].tag not in ("p", "pre")):
+        self._open.append((tag, self._linked, self._unseen, self._inline_roles))
+        if tag in _BLOCKS:
             self._finish_run()
-            self._open_block(tag, roles | _TAG_ROLES.get(tag, 0))
+            self._open_block(tag, names.roles | self._inline_roles | TAG_ROLES.get(tag, 0), names)
+        self._inline_roles = 0 if tag in _BLOCKS else self._inline_roles | names.roles & FURNITURE
         self._linked |= tag == "a" and "href" in attributes.lower()
-        self._unseen |= hidden or tag in _UNSEEN
+        self._unseen |= names.hidden or tag in _UNSEEN
         if tag == "hr":
             self._end_tag(tag)
 
@@ -280,17 +271,16 @@ class _TreeBuilder:
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
-            tag, self._linked, self._unseen = self._open.pop()
+            tag, self._linked, self._unseen, self._inline_roles = self._open.pop()
             if self._places[tag].pop() == self._blocks[-1].place:
                 self._close_block()
 
-    def _open_block(self, tag: str, roles: int) -> None:
+    def _open_block(self, tag: str, roles: int, names: Names = Names()) -> None:
         outer = self._blocks[-1]
-        cue = -1 if roles & _FURNITURE else 1 if roles & _CONTENT else outer.cue
-        place, above = len(self._open) - 1, outer.above | outer.roles
-        self._blocks.append(
-            _Block(tag, place, roles, above, roles, cue, outer.depth + 1, self._chars, self._tags)
-        )
+        hints = (roles, outer.above | outer.roles, roles, outer.doubtful | names.doubtful)
+        nearest = (names.tokens or outer.tokens, _cue(roles, outer.cue))
+        position = (outer.depth + 1, self._chars, self._tags)
+        self._blocks.append(_Block(tag, len(self._open) - 1, *hints, *nearest, *position))
 
     def _finish_run(self) -> None:
         """Give text that stands beside other blocks a block of its own."""
@@ -306,12 +296,15 @@ class _TreeBuilder:
             text = " ".join("".join(self._run).split())
             block.link_chars = min(self._run_link_chars, len(text))
             block.stops, block.blocks = text.count(".") + text.count(","), 1
-            self._run, self._run_link_chars = [], 0
+            if self._run_roles:
+                block.roles |= self._run_roles
+                block.cue = _cue(block.roles, block.cue)
+            self._run, self._run_link_chars, self._run_roles = [], 0, FURNITURE
             self._chars += len(text)
         self._blocks.pop()
         if text == "":
             return
-        only_wraps = len(block.children) == 1 and not block.roles & (_CONTENT | _FURNITURE)
+        only_wraps = len(block.children) == 1 and not block.roles & (CONTENT | FURNITURE)
         node = block.children[0] if only_wraps else self._add_node(block, text)
         if self._blocks:
             outer = self._blocks[-1]
@@ -328,21 +321,15 @@ class _TreeBuilder:
         self.parents.append(-1)
         self.texts.append(text)
         chars, tags = self._chars - block.start, self._tags - block.first_tag
-        hints = (block.roles, block.above, block.below, block.cue, block.depth, block.start)
-        self.facts.append((*hints, chars, block.link_chars, block.stops, tags, block.blocks))
+        hints = (block.roles, block.above, block.below, TAG_ROLES.get(block.tag, 0), block.doubtful)
+        place = (block.tokens, block.cue, block.depth, block.start)
+        totals = (chars, block.link_chars, block.stops, tags, block.blocks)
+        self.facts.append((*hints, *place, *totals))
         return node
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The roles that an element's attributes hint at, and whether they hide it."""
-    roles, hidden = 0, False
-    for name, *quoted in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(quoted)
-        if name in ("class", "id", "role", "itemprop"):
-            for token in value.split():
-                words = [word.lower() for word in _NAME_WORD.findall(token)]
-                if _MODIFIERS.isdisjoint(words):
-                    roles |= sum({_WORD_ROLES.get(word, 0) for word in words})
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            hidden = True
-    return (roles & ~_CONTENT if roles & _FURNITURE else roles), hidden
+def _cue(roles: int, inherited: int) -> int:
+    """1 for content, -1 for furniture and 0 for both. Without either, the outer cue holds."""
+    if not roles & (CONTENT | FURNITURE):
+        return inherited
+    return bool(roles & CONTENT) - bool(roles & FURNITURE)

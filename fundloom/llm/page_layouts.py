@@ -2,11 +2,13 @@
 
 The words are random, so a model learns only from structure. Pages mark their parts with semantic
 tags, with class names, with both or not at all, and articles range from a line to many paragraphs.
+As on real pages, names are compounded, come beside meaningless ones, and at times mislead.
 """
 
 from __future__ import annotations
 
 import random
+from functools import partial
 
 # For each part of a page: its semantic tag, and class names that sites give it.
 _MARKS = {
@@ -18,9 +20,15 @@ _MARKS = {
     "sidebar": ("aside", ["sidebar", "widget", "side"]),
     "notice": ("div", ["ad", "advert", "cookie-notice", "promo", "sponsored", "newsletter"]),
     "form": ("form", ["login", "search-form"]),
-    "comments": ("section", ["comments", "comment-list", "discussion"]),
+    "comments": ("section", ["comments", "comment", "comment-list", "replies", "discussion"]),
 }
 
+# How sites vary a name. The second place takes a meaningless word.
+_VARIANTS = [*["{}"] * 8, "{}box", "{}-wrap", "{} {}", "{1} {0}", "{1}-{0}"]
+
+# Topics that an article's own sections and headings are named after, and that sound like furniture.
+_TOPICS = ["discussion", "related-{}", "side-{}", "{}-search", "social-{}", "legal-{}", "{}-share"]
+
 # How often a page that marks its parts leaves these ones unmarked. For the others it is 5%.
 _UNMARKED = {"notice": 0.15, "comments": 0.2}
 
@@ -51,7 +59,7 @@ class _Page:
         self._main_blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
-        busy = self._chance.choice([0.1, 0.6, 1, 1, 1])
+        busy = self._chance.choice([0, 0.1, 0.6, 1, 1, 1, 1])
         above = (self._notice, self._header, self._menu, self._notice, self._sidebar)
         top = self._some(*above, share=0.5 * busy)
         middle = self._some(self._menu, self._notice, share=0.15 * busy) + self._story()
@@ -79,12 +87,27 @@ class _Page:
         title = self._some(lambda: self._kept(title_tag, self._text(1, 14)), share=0.85)
         if self._chance.random() < 0.2:
             title = self._part("header", title)
-        extras = (self._sidebar, self._menu, self._form, self._footer, self._comments)
-        inside = title + self._body() + self._some(*extras, share=0.1 * (self._style != "bare"))
+        comments = partial(self._comments, in_story=True)
+        extras = (self._sidebar, self._menu, self._form, self._footer, self._advert, comments)
+        body = self._sections() if self._chance.random() < 0.15 else self._body()
+        inside = title + body + self._some(*extras, share=0.1 * (self._style != "bare"))
         return inside if self._chance.random() < 0.12 else self._part("story", inside)
 
-    def _body(self) -> str:
-        paragraphs = self._chance.choice([1, 1, 2, 3, 5, 8, 13, 30])
+    def _sections(self) -> str:
+        """A body in sections, of which either the section or its heading is named by its topic."""
+        tag = self._chance.choice(["section", "section", "div", None])
+
+        def section() -> str:
+            topic = self._chance.choice([*_TOPICS, *["{}"] * 7]).format(self._word())
+            heading, body = self._kept("h2", self._text(1, 5)), self._body(most=3)
+            if tag is None:
+                return heading.replace("<h2>", f"<h2 id='{topic}'>") + body
+            return f"<{tag} id='{topic}'>{heading}{body}</{tag}>"
+
+        return self._some(partial(self._body, most=3)) + self._repeat(section, 1, 4)
+
+    def _body(self, most: int = 30) -> str:
+        paragraphs = min(most, self._chance.choice([1, 1, 2, 3, 5, 8, 13, 30]))
         longest = self._chance.choice([3, 30, 90, 90, 250]) if self._style != "bare" else 120
         tag = self._chance.choice(["p"] * 5 + ["div"])
         opening, closing = self._chance.choice(_WRAPPERS)
@@ -136,13 +159,13 @@ class _Page:
         """A notice between paragraphs, where only a mark or its links can tell it from one."""
         if self._style == "bare":
             return f"<div>{self._link()} | {self._link()}</div>"
-        return f"<div class='{self._chance.choice(_MARKS['notice'][1])}'>{self._blurb()}</div>"
+        return f"<div class='{self._name(_MARKS['notice'][1])}'>{self._blurb()}</div>"
 
     def _form(self) -> str:
         fields = self._repeat(lambda: f"<p><label>{self._text(1, 4)}</label><input></p>", 1, 3)
         return self._part("form", self._some(self._heading, self._blurb) + fields)
 
-    def _comments(self) -> str:
+    def _comments(self, in_story: bool = False) -> str:
         shape = self._chance.choice(
             [
                 "<div>{}<p>{}</p></div>",
@@ -152,7 +175,11 @@ class _Page:
             ]
         )
         posts = self._repeat(lambda: shape.format(self._some(self._link), self._text(2, 90)), 1, 5)
-        return self._part("comments", self._some(self._heading) + posts)
+        inside = self._some(self._heading) + posts
+        if not in_story:
+            return self._part("comments", inside)
+        tag = self._chance.choice(["div", "section"])
+        return f"<{tag} class='{self._name(_MARKS['comments'][1][:-1])}'>{inside}</{tag}>"
 
     def _links(self) -> str:
         if self._chance.random() < 0.3:
@@ -174,13 +201,23 @@ class _Page:
         tag, names = _MARKS[role]
         if self._style == "bare" or self._chance.random() < _UNMARKED.get(role, 0.05):
             return f"<div>{inside}</div>"
-        named = f" {self._chance.choice(['class', 'id'])}='{self._chance.choice(names)}'"
+        attribute, name = self._chance.choice(["class", "id"]), self._name(names)
+        if role == "story" and self._chance.random() < 0.15:
+            misleading = self._chance.choice(["comments", "sidebar", "ads", "sponsored"])
+            attribute, name = "class", f"{name} {misleading}-{self._word()}"
+        named = f" {attribute}='{name}'"
         if self._style == "classes":
             tag = "div"
         elif self._style == "tags" and tag not in ("div", "section"):
             named = ""
         return f"<{tag}{named}>{inside}</{tag}>"
 
+    def _name(self, names: list[str]) -> str:
+        return self._chance.choice(_VARIANTS).format(self._chance.choice(names), self._word())
+
+    def _word(self) -> str:
+        return "".join(self._chance.choices(self._words, k=2))
+
     def _kept(self, tag: str, text: str) -> str:
         self._main_blocks.append(text)
         return f"<{tag}>{text}</{tag}>"

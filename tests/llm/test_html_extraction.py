@@ -94,6 +94,46 @@ def test_the_article_is_found_in_other_layouts(layout):
     assert main_texts([LAYOUTS[layout]], layout_model()) == [STORY_TEXT]
 
 
+MISLEADING = {
+    "a state": ("<article class='post comments-open'>{story}</article>", ""),
+    "two roles": ("<article class='post sponsored-by-nobody'>{story}</article>", ""),
+    "a discussion": (
+        "<article>{story}<section id='discussion'><h2>Outlook</h2><p>{other}</section></article>",
+        f"\n\nOutlook\n\n{OTHER}",
+    ),
+    "related work": (
+        "<article>{story}<section id='related-work'><h2>Others</h2><p>{other}</section></article>",
+        f"\n\nOthers\n\n{OTHER}",
+    ),
+    "side effects": (
+        "<article>{story}<h2 id='side-effects'>Side effects</h2><p>{other}</article>",
+        f"\n\nSide effects\n\n{OTHER}",
+    ),
+    "an inline name": (
+        "<article>{story}<ol><li>Open a <span class='menu'>File</span> list.<li>Go.</ol></article>",
+        "\n\nOpen a File list.\n\nGo.",
+    ),
+    "an inline advert": ("<article>{story}<span class='ad'>Buy it now</span></article>", ""),
+    "a comment list": ("<article>{story}<ol class='commentlist'><li>{other}</ol></article>", ""),
+    "an advert box": ("<article>{story}<div class='adbox'>{other}</div></article>", ""),
+    "unseen names": (
+        "<div class='js-x blogpost'>{story}<div class='usercommentthread'><p>{other}</div></div>",
+        "",
+    ),
+    "comments": (
+        "<article>{story}<section id='comments'><h2>Comments</h2><p>{other}</section></article>",
+        "",
+    ),
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+def test_names_are_weighed_rather_than_believed(case):
+    middle, more_text = MISLEADING[case]
+    page = f"<nav>{LINKS}</nav>{middle.format(story=STORY, other=OTHER)}<footer>The Daily</footer>"
+    assert main_texts([page], layout_model()) == [STORY_TEXT + more_text]
+
+
 def test_held_out_example_pages():
     pages, wanted = zip(*example_pages(200, seed=1))
     found, true = (
