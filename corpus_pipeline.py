@@ -3,6 +3,7 @@
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables, and works
 on all that the stage before it kept. All but the last return the columns of ``docs``. An empty
 table passes through every stage, and further columns travel along unchanged, whatever their names.
+Texts are read whole, however long they are.
 """
 
 from __future__ import annotations
@@ -19,23 +20,36 @@ from fundloom.llm.substring_dedup import remove_repeated_passages
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in none of the corpus' languages."""
+    """Drop the documents that are null, have no letter, or are in none of the corpus' languages.
+
+    The languages are learned from ``lang``. Where that is null throughout, there are none to go by,
+    and every text with a letter stays. Repeated rows stay or go together.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves, or resemble those labelled bad."""
+    """Drop the documents that are too short, repeat themselves, or resemble those labelled bad.
+
+    Null and empty texts are too short. Repeated rows stay or go together, and an even score stays.
+    """
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, model)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id, once."""
+    """Of each class of exact and near copies, keep the document with the smallest id, once.
+
+    Null and empty texts are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and update ``n_chars``. A document that loses all its words goes."""
+    """Cut repeated passages and update ``n_chars``. A document that loses all its words goes.
+
+    Null and empty texts stay as they are. Repeated rows repeat each other's passages.
+    """
     others = [column(name) for name in docs.columns if name != "text"]
     cut = remove_repeated_passages(docs.select("text", F.struct(*others).alias("others")))
     changed = {
@@ -48,7 +62,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a training sequence."""
+    """Give every token of every document its place in a training sequence.
+
+    A null or empty text gets one row without a bin, and a very long one several pieces. Each
+    repeated row is packed, and equally long documents go in order of id.
+    """
     return pack_texts(docs, load_tokenizer(spark))
 
 
