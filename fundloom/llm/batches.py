@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,14 +55,22 @@ def for_tasks(rows: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, release the shuffle files behind them, and read back."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         # Rows can take megabytes, so Parquet must look at the size of its pages from the first on.
         return materialize(rows, {"parquet.page.size.row.check.min": "1"})
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on. Of writes that overlap, only the one that did so switches it back."""
+    was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    if not was_on:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if not was_on:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ class Tokenizer:
         """``key`` and ``ids`` for every row, without truncation, padding or added tokens.
 
         Only texts of over ``leaf_chars`` are halved and shuffled. Null and empty texts have no ids.
-        Keys may be null or repeat, repeated rows stay repeated, and other columns are ignored.
+        Keys may be null or repeat, repeated rows stay repeated, and other columns are ignored. An
+        empty table gives no rows.
         """
         rows = for_tasks(docs.select(column(key).alias("key"), text_or_empty(text).alias("text")))
         long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)

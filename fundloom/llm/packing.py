@@ -55,7 +55,7 @@ def pack_sequences(
     One row per piece: ``key``, ``piece`` (from 0), ``doc_offset``, ``n_tokens``, ``bin_id``,
     ``bin_offset`` and ``capacity``. A document whose length is null or not positive gets one row
     with 0 tokens and no bin. Ties go by key, so partitioning changes nothing. Keys may be null or
-    repeat, each repeated row is packed, and other columns are ignored.
+    repeat, each repeated row is packed, other columns are ignored, and no rows give no rows.
     """
     costs = dict(sorted((sequence_costs() if costs is None else costs).items()))
     if not costs or min(costs) < 1:

@@ -56,7 +56,8 @@ def fit_quality_model(
     """Fit the trees on at most ``sample_size`` documents, whose label is 1 if good and 0 if bad.
 
     The sample is balanced between the two. Null keys and labels are ignored, and with no labelled
-    document the model passes everything.
+    document the model passes everything. Each row of ``labels`` is one example, so a repeated label
+    weighs more and conflicting ones cancel out.
     """
     texts = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
     known = labels.select(column(key).alias("id"), column(label).cast("boolean").alias("label"))
@@ -79,7 +80,7 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, text: str = "text") -> D
     model's score, the probability that it is good, is at least 0.5.
 
     Null and empty texts count 0 throughout and fail. Rows are judged alone, so repeated ones get
-    the same verdict. The added columns replace namesakes.
+    the same verdict, and an empty table stays empty. The added columns replace namesakes.
     """
 
     def judge(texts: pa.Array) -> Columns:

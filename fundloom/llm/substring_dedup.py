@@ -33,7 +33,7 @@ def remove_repeated_passages(
     ``removed``, the intervals as word positions from 0, end excluded. These replace namesakes. An
     interval takes the blanks after it along; all other spacing stays. Null texts stay null, texts
     shorter than a window stay whole, and repeated rows repeat each other's windows.
-    ``block_bytes`` and ``fan_out`` size the tasks and change no result.
+    An empty table stays empty. ``block_bytes`` and ``fan_out`` size the tasks and change no result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

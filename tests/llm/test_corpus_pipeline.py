@@ -4,7 +4,7 @@ import corpus_pipeline
 from fundloom.llm.batches import settle
 from fundloom.llm.queries import read_corpus_table
 from tests.llm.support import DOCUMENTS, prose, write_corpus
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 CLASHING = ("id", "row", "kept", "score", "n_words", "removed", "others", "size", "a.b", "c``d")
 
@@ -62,3 +62,18 @@ def test_a_run_packs_what_the_stages_keep(spark, odd_dir, stages):
 def test_an_empty_corpus(spark, tmp_path):
     tables = {"documents": (DOCUMENTS, []), "labels": ("doc_id long, quality int", [])}
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, **tables)).isEmpty()
+
+
+ODD = [(1, None), (2, ""), *[(3, prose(1, 50))] * 2, (4, prose(2, 20_000)), (None, prose(3, 50))]
+KEPT_OF_ODD = [*[[None, 3, 3, 4]] * 2, [None, 1, 2, 3, 4], [None, 1, 2, 4], [None, 1, 2, 3, 3, 4]]
+
+
+@pytest.mark.parametrize(("number", "ids"), list(enumerate(KEPT_OF_ODD)))
+def test_each_stage_alone_on_odd_rows_without_any_labels(spark, tmp_path, number, ids):
+    data_dir = write_corpus(tmp_path, labels=("doc_id long, quality int", []))
+    result = corpus_pipeline.STAGES[number][1](spark, frame(DOCUMENTS, ODD), data_dir)
+    if "text" in result.columns:
+        assert rows_of(result, "doc_id", "text") == [(key, dict(ODD)[key]) for key in ids]
+    else:
+        firsts = result.where("piece = 0").selectExpr("doc_id", "bin_id IS NULL")
+        assert rows_of(firsts) == [(key, key in (1, 2)) for key in ids]

@@ -17,6 +17,36 @@ def assert_sound(packed, costs):
         assert set(pieces.capacity) == {min(fitting, key=costs.get)}
 
 
+def plain_best_fit(lengths: list[int], costs: dict) -> list[tuple]:
+    """Each piece's bin, offset and final capacity, by looking at every bin and every capacity."""
+    capacities, contents, places = [], [], []
+    for done, length in enumerate(lengths):
+        rooms = [capacity - sum(held) for capacity, held in zip(capacities, contents)]
+        fitting = [(room, number) for number, room in enumerate(rooms) if room >= length]
+        if not fitting:
+            prices = {}
+            for capacity in (capacity for capacity in costs if capacity >= length):
+                gap = capacity % length
+                homeless = sum(small for small in lengths if small <= gap) - sum(rooms)
+                expected = capacity - gap + max(0, min(gap, homeless))
+                prices[capacity] = costs[capacity] / min(expected, sum(lengths[done:]))
+            fitting = [(0, len(contents))]
+            capacities.append(min(prices, key=prices.get))
+            contents.append([])
+        _, number = min(fitting)
+        places.append((number, sum(contents[number])))
+        contents[number].append(length)
+    final = [min((c for c in costs if c >= sum(held)), key=costs.get) for held in contents]
+    return [(number, offset, final[number]) for number, offset in places]
+
+
+def test_a_pool_is_packed_as_a_plain_best_fit_packs_it():
+    sizes = sorted(np.random.default_rng(3).integers(1, 41, 400).tolist(), reverse=True)
+    packed = pack_sequences(frame(LENGTHS, list(enumerate(sizes))), costs=COSTS)
+    found = rows_of(packed, "doc_id", "bin_id", "bin_offset", "capacity")
+    assert [row[1:] for row in found] == plain_best_fit(sizes, COSTS)
+
+
 def test_a_piece_goes_to_the_tightest_bin_rather_than_the_first():
     assert best_fit([7, 4, 4, 2], {10: 1}) == ([0, 1, 1, 1], [0, 0, 4, 8], [10, 10])
 
