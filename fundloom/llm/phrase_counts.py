@@ -31,7 +31,7 @@ from fundloom.operators.skew import task_count
 MAX_WORDS = 3
 
 # A run stands for at most this much text, and a shard for this much.
-BLOCK_BYTES, SHARD_BYTES = 4 << 20, 6 << 20
+BLOCK_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
 
 # The most runs that a block, or a merge on the way, is cut into.
 FAN_OUT = 2048
