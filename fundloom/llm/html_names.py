@@ -41,6 +41,12 @@ _FILLERS = frozenset(
     page panel posts right section site slot top unit wrap wrapper""".split()
 )
 
+# Hints that are also everyday words, so that an id which has other words too may name a topic.
+_EVERYDAY = frozenset(
+    """alert consent cookie cookies discussion foot form legal menu navigation notice rail
+    recommended related responses search share sharing side social tags""".split()
+)
+
 # Names such as has-sidebar, tag-cookies or comments-open say what an element has, not what it is.
 _MODIFIERS = frozenset("has with without no is tag category open closed enabled disabled".split())
 
@@ -68,8 +74,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Names(NamedTuple):
     """What an element's attributes say.
 
-    ``roles`` are hinted at by names that mean nothing else. ``doubtful`` ones come from names with
-    other words too, such as related-work or side-effects, which may well be a topic.
+    ``roles`` are hinted at by names that mean nothing else. ``doubtful`` ones come from ids such as
+    related-work or side-effects, which may well name a topic.
     """
 
     roles: int = 0
@@ -91,13 +97,18 @@ def read_attributes(attributes: str) -> Names:
             if _MODIFIERS.isdisjoint(words):
                 hinted = reduce(or_, (_WORD_ROLES.get(word, 0) for word in words), 0)
                 hinted &= ~CONTENT if hinted & FURNITURE else -1
-                if name != "id" or all(word in _WORD_ROLES or word in _FILLERS for word in words):
-                    roles |= hinted
-                else:
+                if name == "id" and _may_be_a_topic(words):
                     doubtful |= hinted
+                else:
+                    roles |= hinted
     return Names(roles, doubtful, tokens, hidden)
 
 
+def _may_be_a_topic(words: list[str]) -> bool:
+    hints = {word for word in words if word in _WORD_ROLES}
+    return hints <= _EVERYDAY and not _FILLERS.issuperset(set(words) - hints)
+
+
 def _parts(word: str) -> list[str]:
     """A word as the hints and fillers that it is made of, or else whole."""
     if word in _WORD_ROLES or word in _FILLERS:

@@ -25,6 +25,7 @@ _BLOCKS |= {"table", "thead", "tbody", "tfoot", "tr"}
 _VOID = set("area base col embed img input link meta source track wbr".split())
 _NEVER_OPENED = _VOID | {"html", "head", "body"}
 _UNSEEN = set("template svg canvas object video audio select datalist button".split())
+_CONTROLS = {"input", "label", "select", "button"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # The open blocks that a start tag ends. Every block ends a paragraph.
@@ -50,7 +51,7 @@ _MARKUP = re.compile(
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _FACTS = """roles above below tagged doubtful tokens cue depth start
-    chars link_chars stops tags blocks""".split()
+    chars link_chars stops tags controls blocks""".split()
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,7 @@ class PageTrees:
             "block_length": chars / facts["blocks"],
             "text_density": chars / (1 + facts["tags"]),
             "link_density": facts["link_chars"] / chars,
+            "control_density": facts["controls"] / facts["blocks"],
             "stop_density": facts["stops"] / chars,
             "page_share": plain / (1 + plain[roots]),
             "share_before": facts["start"] / chars[roots],
@@ -126,6 +128,9 @@ class PageTrees:
         first, end = (np.searchsorted(family[order], family, side) for side in ("left", "right"))
         traits = {
             "link_density": facts["link_chars"] / facts["chars"],
+            "block_length": facts["chars"] / facts["blocks"],
+            "holds_title": facts["below"] & ROLES["title"] > 0,
+            "is_furniture": facts["roles"] & FURNITURE > 0,
             **{f"is_{n}": facts["roles"] & ROLES[n] > 0 for n in ("paragraph", "section")},
         }
         found = {"siblings_before": place - first, "siblings_after": end - 1 - place}
@@ -160,6 +165,8 @@ class PageTrees:
             "deeper_than_siblings": facts["depth"] - among_siblings(facts["depth"], 1 + plain),
             "parent_share": facts["chars"] / facts["chars"][parent],
             "parent_link_density": 1 - (plain / facts["chars"])[parent],
+            "parent_control_density": (facts["controls"] / facts["blocks"])[parent],
+            "grandparent_page_share": plain[parent[parent]] / (1 + plain[roots]),
             "parent_page_share": plain[parent] / (1 + plain[roots]),
             "children_text": own_text / (1 + richest[roots]),
             "sibling_text": own_text[parent] / (1 + richest[roots]),
@@ -184,6 +191,7 @@ class _Block:
     depth: int = 0
     start: int = 0
     first_tag: int = 0
+    first_control: int = 0
     link_chars: int = 0
     stops: int = 0
     blocks: int = 0
@@ -202,7 +210,7 @@ class _TreeBuilder:
         self._blocks: list[_Block] = []
         self._run: list[str] = []
         self._linked = self._unseen = False
-        self._run_link_chars = self._chars = self._tags = 0
+        self._run_link_chars = self._chars = self._tags = self._controls = 0
         self._names: dict[str, Names] = {}
         # The furniture roles of the open inline elements, and those that cover the whole run.
         self._inline_roles, self._run_roles = 0, FURNITURE
@@ -237,6 +245,7 @@ class _TreeBuilder:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         self._tags += 1
+        self._controls += tag in _CONTROLS
         if tag == "br":
             return self._add_text(" ")
         if tag in _NEVER_OPENED or (tag in _UNSEEN and attributes.endswith("/")):
@@ -279,7 +288,7 @@ class _TreeBuilder:
         outer = self._blocks[-1]
         hints = (roles, outer.above | outer.roles, roles, outer.doubtful | names.doubtful)
         nearest = (names.tokens or outer.tokens, _cue(roles, outer.cue))
-        position = (outer.depth + 1, self._chars, self._tags)
+        position = (outer.depth + 1, self._chars, self._tags, self._controls)
         self._blocks.append(_Block(tag, len(self._open) - 1, *hints, *nearest, *position))
 
     def _finish_run(self) -> None:
@@ -323,7 +332,8 @@ class _TreeBuilder:
         chars, tags = self._chars - block.start, self._tags - block.first_tag
         hints = (block.roles, block.above, block.below, TAG_ROLES.get(block.tag, 0), block.doubtful)
         place = (block.tokens, block.cue, block.depth, block.start)
-        totals = (chars, block.link_chars, block.stops, tags, block.blocks)
+        controls = self._controls - block.first_control
+        totals = (chars, block.link_chars, block.stops, tags, controls, block.blocks)
         self.facts.append((*hints, *place, *totals))
         return node
 

@@ -116,6 +116,7 @@ MISLEADING = {
     "an inline advert": ("<article>{story}<span class='ad'>Buy it now</span></article>", ""),
     "a comment list": ("<article>{story}<ol class='commentlist'><li>{other}</ol></article>", ""),
     "an advert box": ("<article>{story}<div class='adbox'>{other}</div></article>", ""),
+    "a longer id": ("<article>{story}<div id='reader-comments'><p>{other}</div></article>", ""),
     "unseen names": (
         "<div class='js-x blogpost'>{story}<div class='usercommentthread'><p>{other}</div></div>",
         "",
