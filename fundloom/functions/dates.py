@@ -26,6 +26,16 @@ def day_before(day: date) -> date:
     return day - timedelta(days=1)
 
 
+def week_start(day: date) -> date:
+    """The Monday of a day's week."""
+    return day - timedelta(day.weekday())
+
+
+def week_end(day: date) -> date:
+    """The Sunday of a day's week, if the calendar reaches that far."""
+    return day + min(timedelta(6 - day.weekday()), date.max - day)
+
+
 def years_before(day: date, years: int) -> date:
     """The same day some whole years earlier; 29 February may become the 28th."""
     year = day.year - years

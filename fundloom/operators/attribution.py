@@ -62,12 +62,14 @@ def _capital_sums() -> list[Column]:
     )
 
 
-def condensed_lines(positions: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+def condensed_lines(
+    positions: DataFrame, bars: DataFrame | None = None, by_industry: bool = True
+) -> DataFrame:
     """The sums of the position lines of each fund, day and ``sec_type``, and their ``count``.
 
-    With ``bars``, long lines are also kept apart by ``industry`` and hedges by ``index_id``, and
-    each style has the sum of the lines' weighted scores. A security in most lines is split by
-    adaptive execution, which can do so because both sides of the join are plain tables.
+    With ``bars``, each style has the sum of the lines' weighted scores, and ``by_industry`` keeps
+    long lines apart by ``industry`` and hedges by ``index_id``. A security in most lines is split
+    by adaptive execution, which can do so because both sides of the join are plain tables.
     """
     sums = named(
         count="count(*)",
@@ -82,7 +84,7 @@ def condensed_lines(positions: DataFrame, bars: DataFrame | None = None) -> Data
     kinds = named(industry=_of_type("industry", LONG), index_id=hedged_index)
     return (
         positions.join(described, ["sec_id", "nav_date"], "left")
-        .groupBy(*DAY, "sec_type", *kinds)
+        .groupBy(*DAY, "sec_type", *(kinds if by_industry else ()))
         .agg(*sums, *named(**{style: f"sum(weight * scores.{style})" for style in STYLES}))
     )
 

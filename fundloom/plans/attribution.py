@@ -44,7 +44,7 @@ def position_style_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The daily momentum, reversal and size tilt of each fund's long book."""
-    styles = _Books(Warehouse(spark, data_dir, warehouse_dir)).styles()
+    styles = _Books(Warehouse(spark, data_dir, warehouse_dir), by_industry=False).styles()
     return styles.select(*DAY, "long_weight", *STYLES)
 
 
@@ -76,7 +76,7 @@ def style_regression(
 ) -> DataFrame:
     """Regress each fund's long-book return on its style tilts; write the fit and its residuals."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    books = _Books(store, shared=True)
+    books = _Books(store, by_industry=False, shared=True)
     return _regress(store, books.styles(), books.long_book())
 
 
@@ -86,10 +86,16 @@ class _Books:
     If they are ``shared`` by several results, the lines and the analysis days are worked out once.
     """
 
-    def __init__(self, store: Warehouse, with_bars: bool = True, shared: bool = False):
+    def __init__(
+        self,
+        store: Warehouse,
+        with_bars: bool = True,
+        by_industry: bool = True,
+        shared: bool = False,
+    ):
         self._positions, self._index_daily = store.read("positions"), store.read("index_daily")
         bars = store.read("security_daily") if with_bars else None
-        lines = attribution.condensed_lines(self._positions, bars)
+        lines = attribution.condensed_lines(self._positions, bars, by_industry)
         self.lines = materialize(lines) if shared else lines
         dated = self.lines if shared else self._positions
         days = attribution.priced_days(dated, store.read("fund_navs"), self._index_daily)

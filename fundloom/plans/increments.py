@@ -23,6 +23,7 @@ from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
 
 _FACTOR_KEY = list(TABLES["stock_factors"].key)
+_LATEST_DATES = {"fund_navs": "latest_nav_dates", "security_daily": "latest_bar_dates"}
 
 
 class Increment:
@@ -53,12 +54,13 @@ class Increment:
         self.state = empty_table(store.spark, state_name)
         self._until = until if self.is_first else max(until, feed.horizon or until)
         unseen = store.read(name) if self.is_first else self._arrived(name)
-        self._waiting = unseen.where(F.col(day) > self._until)
+        is_due = F.col(day) <= self._until
+        self._waiting = unseen.where(~is_due).select(day)
         if self.is_first:
-            self.rows = store.read(name, end=until)
+            self.rows = unseen.where(is_due)
             return
 
-        arrived = reusable(unseen.where(F.col(day) <= self._until))
+        arrived = reusable(unseen.where(is_due))
         spans = arrived.groupBy(code).agg(
             *named(first_changed=f"min({day})", last_gone=f"max({day}) FILTER (WHERE is_gone)")
         )
@@ -71,9 +73,11 @@ class Increment:
         self.rows = arrived.where("NOT is_gone").drop("is_gone")
         if restarts:
             self.restarted = materialize(touched.where(restart_if).select(code))
-            history = store.read_series(name, self.restarted, end=self._until)
-            self.rows = without_keys(self.rows, self.restarted, [code]).unionByName(history)
+            history = store.read_series(name, self.restarted)
+            others = without_keys(self.rows, self.restarted, [code])
+            self.rows = others.unionByName(history.where(is_due))
             self.state = without_keys(self.state, self.restarted, [code])
+            self._waiting = self._waiting.union(history.where(~is_due).select(day))
 
     def save(self, state: DataFrame) -> DataFrame:
         """Store the new state of the series in ``rows``, and return it."""
@@ -124,13 +128,13 @@ def update_drawdowns(store: Warehouse, until: date = OPEN_END) -> DataFrame:
     return state
 
 
-def update_latest_dates(store: Warehouse) -> DataFrame:
-    """Each fund's ``last_date`` in the NAV table. Only losing that very row calls for history."""
-    new = Increment(store, "fund_navs", "latest_nav_dates", restart_if="last_gone >= last_date")
-    known = new.state.selectExpr("fund_id", "last_date AS nav_date")
-    new.save(last_dates(known.union(new.rows.select(*known.columns)), "fund_id", "nav_date"))
+def update_latest_dates(store: Warehouse, name: str) -> DataFrame:
+    """The key of each series' latest row in a table. Only losing that row calls for history."""
+    (code, day), marks = TABLES[name].key, _LATEST_DATES[name]
+    new = Increment(store, name, marks, restart_if="last_gone >= last_date")
+    new.save(last_dates(new.rows.select(code, day).union(new.state), code, day))
     new.commit()
-    return store.read("latest_nav_dates")
+    return store.read(marks).toDF(code, day)
 
 
 def update_factors(store: Warehouse, until: date, afresh: bool = False) -> DataFrame:

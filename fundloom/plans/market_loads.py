@@ -1,6 +1,7 @@
 """Jobs that load the vendor's replies about stocks, futures, indices and the calendar.
 
-They only ever append bars: a stored bar doesn't change, even where a reply restates it.
+They only ever append bars: a stored bar doesn't change, even where a reply restates it. The nightly
+loads go on from stored high-water marks, and open no older bar.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def nightly_stock_load(
     files = steps.screen_replies(store, "stock_list", "stock_info", "stock_bars")
     stocks = steps.refresh_stock_master(store, files)
     calendar = TradingCalendar.of(store.read("index_daily"))
-    due = coverage.stock_tails(stocks, store.read("security_daily"), calendar, as_of)
+    latest = increments.update_latest_dates(store, "security_daily")
+    due = coverage.stock_tails(stocks, latest, calendar, as_of)
     added = _append_bars(store, "stock", _due_bars(files, "stock_bars", STOCK_FIELDS, due))
     increments.update_factors(store, day_before(as_of))
     return added
@@ -67,9 +69,8 @@ def nightly_futures_load(
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = steps.screen_replies(store, "contract_bars")
     contracts = of_kind(store.read("securities"), "future")
-    due = coverage.contract_tails(
-        contracts, store.read("security_daily"), as_of, unknown_start=UNKNOWN_DATE
-    )
+    latest = increments.update_latest_dates(store, "security_daily")
+    due = coverage.contract_tails(contracts, latest, as_of, unknown_start=UNKNOWN_DATE)
     return _append_bars(store, "future", _due_bars(files, "contract_bars", CONTRACT_FIELDS, due))
 
 

@@ -49,8 +49,8 @@ def latest_nav_dates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each fund's latest NAV date, from a stored table that follows the changes to the NAVs."""
-    latest = increments.update_latest_dates(Warehouse(spark, data_dir, warehouse_dir))
-    return latest.withColumnRenamed("last_date", "latest_nav_date")
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    return increments.update_latest_dates(store, "fund_navs").toDF("fund_id", "latest_nav_date")
 
 
 def read_nav_history(

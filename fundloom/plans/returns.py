@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.dates import report_period, within
+from fundloom.functions.dates import report_period, week_end, week_start, within
 from fundloom.operators import panels, performance, series
 from fundloom.operators.calendar import TradingCalendar
 from fundloom.operators.series import NAVS, WEEKLY_NAVS, points, weekly_points
@@ -27,7 +27,8 @@ def performance_report(
     risk_free_rate: float = performance.REPORT_RISK_FREE_RATE,
 ) -> DataFrame:
     """The eighteen return and risk statistics of every fund, from its weekly NAVs in a period."""
-    navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs")
+    whole_weeks = {"start": start and week_start(start), "end": end and week_end(end)}
+    navs = Warehouse(spark, data_dir, warehouse_dir).read("fund_navs", **whole_weeks)
     weekly = weekly_points(navs).where(within("week_date", start, end))
     report = performance.performance_statistics(weekly, WEEKLY_NAVS, weeks_per_year, risk_free_rate)
     return report.drop("periods", "end_date")
@@ -115,9 +116,9 @@ def fund_vs_benchmark(
 ) -> DataFrame:
     """Every fund's NAV in a period, by default the last years, beside a benchmark from 1."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    navs, index_daily = store.read("fund_navs"), store.read("index_daily")
-    period = report_period(start, end, as_of, years)
-    return panels.beside_benchmark(navs, index_daily, *period, index_id)
+    start, end = report_period(start, end, as_of, years)
+    navs = store.read("fund_navs", start=start, end=end)
+    return panels.beside_benchmark(navs, store.read("index_daily"), start, end, index_id)
 
 
 def strategy_vs_benchmark(

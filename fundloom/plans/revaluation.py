@@ -7,6 +7,7 @@ from the stored rows. It doesn't matter which job made a change, or when these s
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ from fundloom.sources.changes import ChangeFeed
 from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 POSTING_KEY = ["tranche_id", "nav_date"]
 
 # The consumers of the two feeds. Posting labels its own writes to the NAV table with its name.
@@ -137,6 +140,14 @@ def extend(store: Warehouse, as_of: date) -> None:
         feed.commit()
 
 
+def reported_postings(store: Warehouse) -> DataFrame:
+    """The ``steps.current_postings`` for a report, with a warning if NAVs have changed since."""
+    is_stored = store.has_written("tranche_valuations")
+    if is_stored and ChangeFeed(store, "fund_navs", _POSTING).has_changes:
+        log.warning("NAVs were written after the last posting. Run revalue_portfolios first.")
+    return steps.current_postings(store)
+
+
 def _touched(feed: ChangeFeed, series: DataFrame) -> tuple[DataFrame, date | None]:
     """The touched series, stored for reuse, and their earliest ``since`` if there are any."""
     if not feed.has_changes:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -87,7 +87,8 @@ def register_funds(store: Warehouse) -> DataFrame:
 def refresh_managers(store: Warehouse, as_of: date) -> DataFrame:
     """Update the manager register, then link the funds that have no manager id yet."""
     funds = store.read("funds")
-    activity = registry.manager_activity(funds, store.read("fund_navs"), as_of)
+    recent = store.read("fund_navs", start=as_of - timedelta(registry.ACTIVE_DAYS))
+    activity = registry.manager_activity(funds, recent, as_of)
     firms = store.merge("managers", registry.sync_managers(store.read("managers"), activity, funds))
     store.patch("funds", registry.manager_links(funds, firms))
     return firms
@@ -160,6 +161,13 @@ def exposures_of(store: Warehouse, funds: DataFrame | None, **options) -> DataFr
     return factors.exposure_history(navs, current_factors(store), bars, index_daily, **options)
 
 
+def last_years_returns(store: Warehouse, members: DataFrame, key: str, as_of: date) -> DataFrame:
+    """The groups' ``alignment.copula_returns``, from just the months that they cover."""
+    start = as_of - timedelta(alignment.COPULA_HISTORY_DAYS)
+    navs = store.read("fund_navs", start=start, end=as_of)
+    return alignment.copula_returns(members, navs, key, as_of)
+
+
 def fit_and_record(store: Warehouse, members: DataFrame, key: str) -> DataFrame:
     """Fit the volatility of the groups' funds, and replace their rows in ``failed_fits``."""
     returns = alignment.bootstrap_returns(members, store.read("fund_navs"), key)

@@ -76,7 +76,7 @@ def workbook_nav_import(
 def _import_statements(store: Warehouse) -> DataFrame:
     incoming = steps.screen_statements(store, store.read("landed_files"))
     clearings = uploads.statement_clearings(incoming)
-    changes = upload_changes(store.read("fund_navs"), incoming, clearings)
+    changes = upload_changes(store.read_series("fund_navs", clearings), incoming, clearings)
     marked = changes.withColumn("source_mark", F.lit(UPLOADED))
     store.merge("fund_navs", marked, delete_if="is_cleared")
     return steps.refresh_statistics(store, incoming)

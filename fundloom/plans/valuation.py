@@ -57,7 +57,7 @@ def portfolio_market_value(
 ) -> DataFrame:
     """The value of every portfolio's holdings on each calendar day before ``as_of``."""
     store = Warehouse(spark, data_dir, warehouse_dir)
-    postings = steps.current_postings(store)
+    postings = revaluation.reported_postings(store)
     value_steps = valuation.market_value_steps(store.read("holdings"), postings)
     return valuation.daily_market_values(value_steps, day_before(as_of))
 
@@ -187,7 +187,8 @@ def _value_days(
 ) -> DataFrame:
     """Value single days from the stored history and, where that ends early, its continuation."""
     terms = valuation.portfolio_terms(store.read("tranches"), holdings)
-    value_steps = materialize(valuation.market_value_steps(holdings, steps.current_postings(store)))
+    postings = revaluation.reported_postings(store)
+    value_steps = materialize(valuation.market_value_steps(holdings, postings))
     stored = store.read("portfolio_valuations", matching=terms.select("portfolio_id"))
     starts = valuation.resume_points(terms, stored)
     history = stored.union(valuation.valuation_history(starts, value_steps, day_before(as_of)))

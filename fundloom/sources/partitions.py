@@ -47,7 +47,7 @@ class Selection:
 
     def reaches(self, partition: Partition) -> bool:
         """Whether the partition can hold a selected row."""
-        first, last = (_month(day) for day in (self.start or date.min, self.end or date.max))
+        first, last = (_month(day) if day else partition.month for day in (self.start, self.end))
         if not first <= partition.month <= last:
             return False
         return self.codes is None or any(
@@ -70,7 +70,7 @@ def month_of(table: Table) -> Column:
 
 def partitioned(rows: DataFrame, table: Table) -> DataFrame:
     """Add the partition columns and bring each partition together, cutting large ones to size."""
-    shard = F.concat(F.crc32(table.key[0]) % table.shards, F.lit(f"of{table.shards}"))
+    shard = F.concat(F.zeroifnull(F.crc32(table.key[0])) % table.shards, F.lit(f"of{table.shards}"))
     placed = rows.withColumns({"month": F.zeroifnull(month_of(table)), "shard": shard})
     if reads_little(rows):
         return spread(placed, *PARTITION_COLUMNS)

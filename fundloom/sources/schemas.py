@@ -205,6 +205,7 @@ OUTPUT_TABLES = {
     ),
     # Market data.
     "trading_calendar": Table("trade_date date", ("trade_date",)),
+    "latest_bar_dates": Table("sec_id string, last_date date", ("sec_id",)),
     "history_gaps": _RANGES,
     "ratio_gaps": _RANGES,
     "dividends": Table(

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from fundloom.operators import factors
@@ -129,6 +130,24 @@ def test_factor_updates_open_no_old_bars_yet_reach_new_lagging_and_halted_stocks
     assert set(update()["sec_id"].to_pylist()) == {"a"}
     assert_same_rows(store.read("stock_factors").toArrow(), in_full().toArrow())
 
+    store.delete("security_daily", frame("security_daily", [("c", days[50])]))
+    factor_jobs.stock_factor_update(spark, data_dir, store.root, as_of=days[200])
+    update()
+    assert_same_rows(store.read("stock_factors").toArrow(), in_full().toArrow())
+
+
+def test_a_second_night_of_stock_loads_opens_no_older_bar(spark, sample_dir, tmp_path):
+    bars = pq.read_table(f"{sample_dir}/security_daily.parquet")
+    data_dir = with_tables(sample_dir, tmp_path / "data", security_daily=bars)
+    store = Warehouse(spark, data_dir, str(tmp_path / "written"))
+    first = market_loads.nightly_stock_load(spark, data_dir, store.root, as_of=day("2024-12-27"))
+    with unreadable(tmp_path / "data" / "security_daily.parquet"):
+        second = market_loads.nightly_stock_load(spark, data_dir, store.root)
+    expected = run_sql(sql.statements()["nightly_stock_load"], data_dir)
+    assert_same_rows(first.union(second).toArrow(), expected)
+    in_full = factors.stock_factors(store.read("security_daily"))
+    assert_same_rows(store.read("stock_factors").toArrow(), in_full.toArrow())
+
 
 def test_drawdown_updates_open_no_old_navs_unless_those_change(spark, tmp_path, as_if_large):
     rows = [(fund, when, 1, 2) for fund in "ab" for when in fridays(9 if fund == "a" else 40)]

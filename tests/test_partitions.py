@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from fundloom.plans import maintenance, nav_history
+from fundloom.plans import maintenance, nav_history, returns
 from fundloom.sources.changes import ChangeFeed
 from fundloom.sources.warehouse import Warehouse
 from tests.support import day, frame, fridays, physical_plan, rows_of, unreadable, write_tables
@@ -154,3 +154,9 @@ def test_latest_dates_need_history_only_when_the_latest_row_goes(store, tmp_path
     store.delete("fund_navs", navs(("F4", WEEKS[-1]), ("new", "2020-01-03")))
     del expected["new"]
     assert latest() == expected | {"F4": "2024-06-21"}
+
+
+def test_reports_on_a_period_open_only_its_months(store):
+    store.compact("fund_navs")
+    report = run(returns.performance_report, store, start=day("2024-03-01"), end=day("2024-04-12"))
+    assert opened(report, "month") == {"202402", "202403", "202404"}
