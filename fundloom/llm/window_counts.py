@@ -47,6 +47,9 @@ SHARD_BYTES = 8 << 20
 # relays, and beyond 512 TB a second.
 FAN_OUT = 8192
 
+# Tasks grow in number with the shards, whatever the session's number of shuffle partitions.
+_SHARDS_PER_TASK = 4
+
 _REQUESTS = "sender long, target long, keys array<long>, counts array<{}>, shards array<int>"
 _REPLIES = "sender long, target long, totals binary, windows long, kinds long"
 
@@ -133,7 +136,7 @@ class Blocks:
         packed = map_batches(for_tasks(rows), blocks, "size long, rows binary")
         table = settle(packed.withColumn("block", F.monotonically_increasing_id()))
         size = table.agg(F.sum("size")).first()[0] or 0
-        shards = max(math.ceil(size / SHARD_BYTES), 4 * task_count(rows))
+        shards = max(math.ceil(size / SHARD_BYTES), _SHARDS_PER_TASK * task_count(rows))
         hops = next(n for n in itertools.count(1) if fan_out**n >= shards)
         return cls(table, next(n for n in itertools.count(1) if n**hops >= shards), hops)
 
@@ -158,7 +161,8 @@ class Blocks:
                 windows = Windows(words, width, shards)
                 yield windows.requests(block, counted[windows.starts], span)
 
-        return _answer(map_batches(self.table, requests, _REQUESTS.format("int")), span, self.ways)
+        sent = map_batches(self.table, requests, _REQUESTS.format("int"))
+        return _answer(sent, span, self.ways, shards // _SHARDS_PER_TASK)
 
     def resolve(
         self, counts: Sequence[DataFrame], finish: Callable[..., Columns], schema: StructType
@@ -178,10 +182,11 @@ class Blocks:
         return map_batches(joined.select("rows", *names), finished, schema)
 
 
-def _answer(sent: DataFrame, span: int, ways: int) -> DataFrame:
+def _answer(sent: DataFrame, span: int, ways: int, tasks: int) -> DataFrame:
     """One reply per request. A target of ``span`` shards has as many relays, unless it is one."""
     if span == 1:
-        return settle(map_groups(sent, ["target"], _count_shard, _REPLIES))
+        by_shard = sent.repartition(tasks, "target")
+        return settle(map_groups(by_shard, ["target"], _count_shard, _REPLIES))
 
     def pass_on(requests: pa.RecordBatch) -> Columns:
         requests, tally = _relayed(requests)
@@ -194,9 +199,9 @@ def _answer(sent: DataFrame, span: int, ways: int) -> DataFrame:
         return pa.table(_replies(requests, totals[tally.kinds], *sums))
 
     relay = F.expr(f"target * {span} + pmod(xxhash64(sender), {span})")
-    held = settle(sent.withColumn("relay", relay))
+    held = settle(sent.withColumn("relay", relay)).repartition(tasks, "relay")
     onward = map_groups(held, ["relay"], pass_on, _REQUESTS.format("long"))
-    answered = _answer(onward, span // ways, ways).groupBy("sender")
+    answered = _answer(onward, span // ways, ways, tasks).groupBy("sender")
     return settle(held.groupBy("relay").cogroup(answered).applyInArrow(pass_back, _REPLIES))
 
 
