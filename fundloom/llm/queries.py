@@ -129,7 +129,10 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable vector's whitened coordinate on each of the 16 main components."""
+    """Each usable vector's whitened coordinate on each of the 16 main components.
+
+    ``deviation`` is null where it doesn't fit a long; ``whiten`` itself gives 38 digits.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     fit = fit_whitening(vectors)
     explained = F.lit(fit.explained.tolist()).cast("array<double>")

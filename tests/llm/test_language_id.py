@@ -97,6 +97,7 @@ def test_a_tie_goes_to_the_first_language_by_name(model):
 
 
 def test_foreign_languages_and_scripts_are_not_kept(spark, sample_dir):
+    # The sentences and the encoded bytes are made up for the test.
     foreign = [
         "Сегодня мы пошли в парк и долго гуляли вдоль реки, потому что погода была хорошая.",
         "今天天气很好，我们一起去公园散步，然后在河边的小饭馆吃了午饭。",
