@@ -44,9 +44,12 @@ def post(store: Warehouse, start: date | None = None, end: date | None = None) -
     stored_navs = store.read("fund_navs", navs.select("fund_id"), **period)
     store.merge_changed("fund_navs", navs, stored_navs, _POSTING)
     # Valuations go last, since having them is what tells other jobs that posting is complete.
-    store.merge_changed("tranche_valuations", postings, store.read("tranche_valuations", **period))
     if is_first:
+        store.append("tranche_valuations", postings)
         feed.commit()
+    else:
+        stored = store.read("tranche_valuations", **period)
+        store.merge_changed("tranche_valuations", postings, stored)
     return postings
 
 
