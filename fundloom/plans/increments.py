@@ -128,13 +128,28 @@ def update_drawdowns(store: Warehouse, until: date = OPEN_END) -> DataFrame:
     return state
 
 
+def latest_dates(store: Warehouse, name: str) -> DataFrame:
+    """The key of each series' latest row in a table, from its stored marks and later changes."""
+    new, marks = _advanced_marks(store, name)
+    code, stored = marks.columns[:1], store.read(_LATEST_DATES[name])
+    if new.restarted is not None:
+        stored = without_keys(stored, new.restarted, code)
+    return (marks if new.is_first else upsert(stored, marks, code)).toDF(*TABLES[name].key)
+
+
 def update_latest_dates(store: Warehouse, name: str) -> DataFrame:
-    """The key of each series' latest row in a table. Only losing that row calls for history."""
-    (code, day), marks = TABLES[name].key, _LATEST_DATES[name]
-    new = Increment(store, name, marks, restart_if="last_gone >= last_date")
-    new.save(last_dates(new.rows.select(code, day).union(new.state), code, day))
+    """Store and return the ``latest_dates``."""
+    new, marks = _advanced_marks(store, name)
+    new.save(marks)
     new.commit()
-    return store.read(marks).toDF(code, day)
+    return store.read(_LATEST_DATES[name]).toDF(*TABLES[name].key)
+
+
+def _advanced_marks(store: Warehouse, name: str) -> tuple[Increment, DataFrame]:
+    """The new marks of the changed series. Only losing the latest row calls for history."""
+    code, day = TABLES[name].key
+    new = Increment(store, name, _LATEST_DATES[name], restart_if="last_gone >= last_date")
+    return new, last_dates(new.rows.select(code, day).union(new.state), code, day)
 
 
 def update_factors(store: Warehouse, until: date, afresh: bool = False) -> DataFrame:

@@ -55,7 +55,7 @@ def nightly_stock_load(
     files = steps.screen_replies(store, "stock_list", "stock_info", "stock_bars")
     stocks = steps.refresh_stock_master(store, files)
     calendar = TradingCalendar.of(store.read("index_daily"))
-    latest = increments.update_latest_dates(store, "security_daily")
+    latest = increments.latest_dates(store, "security_daily")
     due = coverage.stock_tails(stocks, latest, calendar, as_of)
     added = _append_bars(store, "stock", _due_bars(files, "stock_bars", STOCK_FIELDS, due))
     increments.update_factors(store, day_before(as_of))
@@ -69,7 +69,7 @@ def nightly_futures_load(
     store = Warehouse(spark, data_dir, warehouse_dir)
     files = steps.screen_replies(store, "contract_bars")
     contracts = of_kind(store.read("securities"), "future")
-    latest = increments.update_latest_dates(store, "security_daily")
+    latest = increments.latest_dates(store, "security_daily")
     due = coverage.contract_tails(contracts, latest, as_of, unknown_start=UNKNOWN_DATE)
     return _append_bars(store, "future", _due_bars(files, "contract_bars", CONTRACT_FIELDS, due))
 
@@ -247,6 +247,6 @@ def _due_bars(files: DataFrame, kind: str, fields: dict[str, str], due: DataFram
 
 
 def _append_bars(store: Warehouse, kind: str, bars: DataFrame) -> DataFrame:
-    return (
-        store.append("security_daily", bars.withColumn("kind", F.lit(kind))).select(*bars.columns)
-    )
+    added = store.append("security_daily", bars.withColumn("kind", F.lit(kind)))
+    increments.update_latest_dates(store, "security_daily")
+    return added.select(*bars.columns)

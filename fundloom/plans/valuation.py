@@ -71,7 +71,8 @@ def portfolio_valuation_history(
     its last stored valuation. Returns the whole valuation table.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    if store.has_written("tranche_valuations") or store.has_written("portfolio_valuations"):
+    may_be_stale = store.has_written("portfolio_valuations") and store.has_written("fund_navs")
+    if may_be_stale or store.has_written("tranche_valuations"):
         revaluation.revalue(store)
     revaluation.extend(store, as_of)
     return store.read("portfolio_valuations")
