@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions import named
 from fundloom.llm.batches import (
     Columns,
     column,
@@ -152,7 +153,7 @@ def _sketches(texts: pa.Array, width: int) -> Columns:
 def _stars(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """(node, parent) edges such that every likely pair that the runs find has a parent in common.
 
-    A parent counts as its own.
+    A parent counts as its own. ``agreement`` is that of the two sketches.
     """
     edges = []
     unsplit = sets.withColumn("path", F.lit(0).cast("long"))
@@ -170,7 +171,7 @@ def _stars(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         near_pivot, unsplit = _compare_with_pivots(placed.where("pivot IS NOT NULL"), paths)
         edges.append(near_pivot)
     else:
-        edges.append(unsplit.selectExpr("id AS node", "pivot AS parent"))
+        edges.append(unsplit.selectExpr("id AS node", "pivot AS parent", "agreement"))
     return reduce(DataFrame.unionByName, edges)
 
 
@@ -210,13 +211,16 @@ def _search_in_tasks(placed: DataFrame, paths: ChosenPaths, splits: int) -> Data
         members = buckets["members"].flatten()
         ids, sketches = members.field("id").to_numpy(), _sketch_matrix(members.field("sketch"))
         bounds = pairwise(np.r_[0, np.cumsum(buckets["members"].value_lengths())])
-        parents = ids.copy()
+        hubs = np.arange(len(ids))
         for path, (start, end) in zip(buckets["path"].to_pylist(), bounds):
-            parents[start:end] = ids[start + paths.hubs(sketches[start:end], path, splits)]
-        yield {"node": ids[ids != parents], "parent": parents[ids != parents]}
+            hubs[start:end] = start + paths.hubs(sketches[start:end], path, splits)
+        nodes = np.flatnonzero(ids != ids[hubs])
+        agreeing = agreement(sketches[nodes], sketches[hubs[nodes]])
+        yield {"node": ids[nodes], "parent": ids[hubs[nodes]], "agreement": agreeing}
 
     in_order = F.sort_array(F.collect_list(F.struct("id", "sketch")))
-    return map_batches(placed.groupBy("path").agg(in_order.alias("members")), search, EDGES)
+    buckets = placed.groupBy("path").agg(in_order.alias("members"))
+    return map_batches(buckets, search, f"{EDGES}, agreement long")
 
 
 def _sketch_matrix(sketches: pa.Array) -> np.ndarray:
@@ -244,7 +248,7 @@ def _compare_with_pivots(large: DataFrame, paths: ChosenPaths) -> tuple[DataFram
     likely, close = (F.col("agreement") >= least for least in (paths.likely, paths.close))
     unfinished = compared.where(~likely).select("path").distinct()
     return (
-        compared.where(likely).selectExpr("id AS node", "pivot AS parent"),
+        compared.where(likely).selectExpr("id AS node", "pivot AS parent", "agreement"),
         settle(spread_join(compared.where(~close), unfinished, ["path"], ["id"], "left_semi")),
     )
 
@@ -256,7 +260,11 @@ def _compare_stars(
 
     The blocks of a star's sparse sets come after those of its dense ones, and meet only these.
     """
-    found = stars.selectExpr("explode(array(node, parent)) AS id", f"{_number('parent')} AS star")
+    found = stars.selectExpr(
+        "explode(array(node, parent)) AS id",
+        f"{_number('parent')} AS star",
+        f"agreement >= {paths.threshold * SKETCH_SIZE} AS seems_linked",
+    )
     members = settle(
         _thinned(settle(found.distinct()), sets, texts, paths)
         .groupBy("id")
@@ -298,9 +306,11 @@ def _thinned(
     """(id, star, dense), where two sets of a star that aren't ``dense`` needn't be compared in it.
 
     If those link, they share one of the added stars, whose negative numbers make them count first.
+    Where a quarter of a crowd seems linked with its first set, too few tiles can be spared to try.
     """
-    sizes = members.groupBy("star").count()
-    crowded = sizes.where(f"count > {paths.tile_sets}").selectExpr("star", "true AS crowded")
+    sizes = members.groupBy("star").agg(*named(count="count(*)", linked="count_if(seems_linked)"))
+    is_crowded = f"count > greatest({paths.tile_sets}, 4 * linked)"
+    crowded = sizes.where(is_crowded).selectExpr("star", "true AS crowded")
     if crowded.isEmpty():
         return members.withColumn("dense", F.lit(True))
 
