@@ -112,7 +112,7 @@ def update_statistics(store: Warehouse) -> None:
     if not new.is_first and not new.is_empty:
         # The master goes first: a fund that lost all its NAVs is found only while it has a state.
         state = materialize(state)
-        statistics = performance.statistics_of(state)
+        statistics = performance.statistics_of(upsert(new.state, state, ["fund_id"]))
         if new.restarted is not None:
             statistics = upsert(new.restarted, statistics, ["fund_id"])
         store.patch("funds", statistics)
