@@ -81,15 +81,24 @@ def tranche_postings(
     )
 
 
-def posted_navs(postings: DataFrame, tranches: DataFrame, *carry: str) -> DataFrame:
-    """The postings of tranches that have a code of their own, as rows of the NAV table.
+def own_codes(tranches: DataFrame) -> DataFrame:
+    """The ``tranche_id`` of the tranches that have a code of their own.
 
     A code that any tranche names as its fund is that fund's. Posted rows thus never overwrite a NAV
     that is itself posted, and never count as one.
     """
     subscribed = tranches.selectExpr("fund_id AS tranche_id").distinct()
-    own_codes = without_keys(tranches.select("tranche_id"), subscribed, ["tranche_id"])
-    return postings.join(own_codes, "tranche_id", "left_semi").selectExpr(
+    return without_keys(tranches.select("tranche_id"), subscribed, ["tranche_id"])
+
+
+def posted_navs(postings: DataFrame, tranches: DataFrame, *carry: str) -> DataFrame:
+    """The postings of the tranches with ``own_codes``, as rows of the NAV table."""
+    return as_navs(postings.join(own_codes(tranches), "tranche_id", "left_semi"), *carry)
+
+
+def as_navs(postings: DataFrame, *carry: str) -> DataFrame:
+    """Postings as rows of the NAV table, with the columns ``carry``."""
+    return postings.selectExpr(
         "tranche_id AS fund_id",
         "nav_date",
         "tranche_nav AS nav",

@@ -1,8 +1,9 @@
-"""The steps that keep stored postings and portfolio valuations in line with the NAV table.
+"""The steps that keep stored postings and valuations in line with NAVs, terms and holdings.
 
-Postings follow the change feed of the NAVs, and valuations that of the postings. Each step works
-out what the touched series should be from their first changed day on, and writes only what differs
-from the stored rows. It doesn't matter which job made a change, or when these steps run.
+Postings follow the change feed of the NAVs, and valuations that of the postings. Both also record
+the clauses of the terms and holdings that they rest on, and follow amendments to those. Each step
+works out what the touched series should be from their first changed day on, and writes only what
+differs from the stored rows. It doesn't matter which job made a change, or when these steps run.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from fundloom.functions.dates import day_before
 from fundloom.operators import valuation
 from fundloom.operators.merge import differences, upsert, without_keys
 from fundloom.operators.navs import NAV_KEY
-from fundloom.operators.series import of_funds
 from fundloom.operators.skew import spread_join
+from fundloom.operators.terms import OWN_CODE, posting_clauses, valuation_clauses
 from fundloom.plans import steps
 from fundloom.session import materialize, reusable
+from fundloom.sources.amendments import Amendments
 from fundloom.sources.changes import ChangeFeed
 from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
@@ -28,6 +30,7 @@ from fundloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 POSTING_KEY = ["tranche_id", "nav_date"]
+VALUATION_KEY = ["portfolio_id", "nav_date"]
 
 # The consumers of the two feeds. Posting labels its own writes to the NAV table with its name.
 _POSTING, _VALUATION = "posting", "valuation"
@@ -39,6 +42,11 @@ def post(store: Warehouse, start: date | None = None, end: date | None = None) -
     is_first = not store.has_written("tranche_valuations")
     period = {} if is_first else {"start": start, "end": end}
     tranches = store.read("tranches")
+    if is_first:
+        store.replace("posting_clauses", posting_clauses(tranches))
+        _doubt_valuations(store)
+    else:
+        _begin_posting(store)
     postings = materialize(_postings(store, tranches, store.read("fund_navs", **period)))
     navs = valuation.posted_navs(postings, tranches)
     stored_navs = store.read("fund_navs", navs.select("fund_id"), **period)
@@ -60,26 +68,28 @@ def ensure_posted(store: Warehouse) -> None:
 
 
 def repost(store: Warehouse) -> DataFrame:
-    """Add, replace and delete the postings that NAV changes touch. Returns the keys it added."""
+    """Add, replace and delete the postings that changed NAVs and terms touch.
+
+    Returns the keys that it added.
+    """
     ensure_posted(store)
+    amended = _begin_posting(store)
     feed, tranches = ChangeFeed(store, "fund_navs", _POSTING), store.read("tranches")
     added = empty_table(store.spark, "tranche_valuations")
-    funds, first_day = _touched(feed, of_funds(feed.first_dates(), tranches))
+    codes = tranches.select("tranche_id", "fund_id")
+    repriced = spread_join(codes, feed.first_dates(), ["fund_id"], ["tranche_id"])
+    touched, first_day = _touched(feed, repriced.drop("fund_id"), amended)
     if first_day:
-        terms = spread_join(tranches, funds, ["fund_id"], ["tranche_id"])
-        navs = store.read_series("fund_navs", funds, start=first_day).join(funds, "fund_id")
-        stored = store.read("tranche_valuations", start=first_day)
-        outdated = stored.join(terms.select("tranche_id", "since"), "tranche_id")
-        changes = materialize(
-            differences(
-                outdated.where("nav_date >= since").drop("since"),
-                _postings(store, terms, navs.where("nav_date >= since")),
-                POSTING_KEY,
-            )
-        )
+        terms = tranches.join(touched, "tranche_id")
+        funds = terms.groupBy("fund_id").agg(F.min("since").alias("since"))
+        navs = _since(store.read_series("fund_navs", funds, start=first_day), funds)
+        outdated = _since(store.read("tranche_valuations", start=first_day), touched)
+        wanted = _since(_postings(store, terms, navs), touched)
+        changes = materialize(differences(outdated, wanted, POSTING_KEY))
         posted_navs = valuation.posted_navs(changes, tranches, "is_gone")
         store.merge("fund_navs", posted_navs, "is_gone", _POSTING)
         added = store.merge("tranche_valuations", changes, "is_gone").where("is_new")
+    amended.commit()
     feed.commit()
     return added.select(*POSTING_KEY)
 
@@ -103,39 +113,64 @@ def withdraw(store: Warehouse) -> None:
 
 
 def restate(store: Warehouse) -> DataFrame:
-    """Value each portfolio again from the first day that a changed posting reaches.
+    """Value each portfolio again from the first day that a changed posting or clause reaches.
 
-    It goes on from the stored day before. Returns the days that came out differently.
+    It goes on from the stored day before, and ends on the last stored day. Days before a postponed
+    start are deleted, as are all days of a portfolio that has lost its terms or all its holdings.
+    Returns the other days that came out differently.
     """
     feed, holdings = ChangeFeed(store, "tranche_valuations", _VALUATION), store.read("holdings")
     restated = empty_table(store.spark, "portfolio_valuations")
     if not store.has_written("portfolio_valuations"):
         return restated
-    portfolios, first_day = _touched(feed, valuation.first_reached(holdings, feed.first_dates()))
+    amended = _valuation_amendments(store)
+    amended.begin()
+    repriced = valuation.first_reached(holdings, feed.first_dates())
+    portfolios, first_day = _touched(feed, repriced, amended)
     if first_day:
         recent = store.read_series("portfolio_valuations", portfolios, start=day_before(first_day))
-        stored = recent.join(portfolios, "portfolio_id")
-        outdated = stored.where("nav_date >= since").drop("since")
+        outdated = _since(recent, portfolios)
+        eves = recent.join(portfolios, "portfolio_id").where("nav_date = date_sub(since, 1)")
         ends = outdated.groupBy("portfolio_id").agg(F.max("nav_date").alias("last_day"))
-        terms = valuation.portfolio_terms(store.read("tranches"), portfolios)
-        starts = valuation.resume_points(terms, stored.where("nav_date = date_sub(since, 1)"))
-        days = _history_from(store, starts.join(ends, "portfolio_id"), F.col("last_day"))
-        restated = store.merge_changed("portfolio_valuations", days, outdated)
+        terms = valuation.portfolio_terms(store.read("tranches"), holdings)
+        starts = valuation.resume_points(terms.join(ends, "portfolio_id"), eves)
+        days = _history_from(store, starts, F.col("last_day"))
+        changes = differences(outdated, days, VALUATION_KEY)
+        restated = store.merge("portfolio_valuations", changes, "is_gone").where("NOT is_gone")
+    amended.commit()
     feed.commit()
-    return restated
+    return restated.select(*valuation.VALUATION_COLUMNS)
 
 
 def revalue(store: Warehouse) -> DataFrame:
-    """Carry all NAV changes through to the stored valuations, and return the days that changed."""
+    """Carry all changes through to the stored valuations, and return the days that changed."""
     repost(store)
     return restate(store)
 
 
+def may_be_stale(store: Warehouse) -> bool:
+    """Whether ``revalue`` could change any stored posting or valuation."""
+    if store.has_written("tranche_valuations"):
+        return True
+    return store.has_written("portfolio_valuations") and (
+        store.has_written("fund_navs")
+        or _posting_amendments(store).has_changes
+        or _valuation_amendments(store).has_changes
+    )
+
+
 def extend(store: Warehouse, as_of: date) -> None:
     """Append the daily valuations after each portfolio's last stored one and before ``as_of``."""
     feed = ChangeFeed(store, "tranche_valuations", _VALUATION)
     is_first = not store.has_written("portfolio_valuations")
-    terms = valuation.portfolio_terms(store.read("tranches"), store.read("holdings"))
+    tranches, holdings = store.read("tranches"), store.read("holdings")
+    if is_first:
+        store.replace("valuation_clauses", valuation_clauses(tranches, holdings))
+        if not store.has_written("tranche_valuations"):
+            store.replace("posting_clauses", posting_clauses(tranches))
+    else:
+        _valuation_amendments(store).begin()
+    terms = valuation.portfolio_terms(tranches, holdings)
     starts = valuation.resume_points(terms, store.read("portfolio_valuations"))
     due = starts.where(F.col("next_date") < as_of)
     store.append("portfolio_valuations", _history_from(store, due, day_before(as_of)))
@@ -151,14 +186,55 @@ def reported_postings(store: Warehouse) -> DataFrame:
     return steps.current_postings(store)
 
 
-def _touched(feed: ChangeFeed, series: DataFrame) -> tuple[DataFrame, date | None]:
-    """The touched series, stored for reuse, and their earliest ``since`` if there are any."""
-    if not feed.has_changes:
-        return series, None
-    series = materialize(series)
+def _posting_amendments(store: Warehouse) -> Amendments:
+    return Amendments(store, "posting_clauses", posting_clauses(store.read("tranches")))
+
+
+def _valuation_amendments(store: Warehouse) -> Amendments:
+    clauses = valuation_clauses(store.read("tranches"), store.read("holdings"))
+    return Amendments(store, "valuation_clauses", clauses)
+
+
+def _doubt_valuations(store: Warehouse) -> None:
+    """Have all stored valuations checked again: no feed covers postings that were never stored."""
+    if store.has_written("valuation_clauses"):
+        store.replace("valuation_clauses", store.read("valuation_clauses").drop("value"))
+
+
+def _begin_posting(store: Warehouse) -> Amendments:
+    """Find the amended terms, and settle first whose postings stand in the NAV table.
+
+    A tranche that is removed, or whose code another names as its fund, takes its posted rows out of
+    that table, where they would pass for NAVs. One that gets its code back puts them in.
+    """
+    amended = _posting_amendments(store)
+    amended.begin()
+    codes = amended.rows.where(F.col("clause") == OWN_CODE).select("tranche_id")
+    if amended.has_changes and not codes.isEmpty():
+        postings = store.read_series("tranche_valuations", codes)
+        posted = valuation.as_navs(postings)
+        stored = store.read_series("fund_navs", posted).select(*posted.columns).intersect(posted)
+        wanted = valuation.posted_navs(postings, store.read("tranches"))
+        store.merge("fund_navs", differences(stored, wanted, NAV_KEY), "is_gone", _POSTING)
+    return amended
+
+
+def _touched(
+    feed: ChangeFeed, repriced: DataFrame, amended: Amendments
+) -> tuple[DataFrame, date | None]:
+    """The series that the feed has ``repriced`` or that are amended, and their first ``since``."""
+    if not (feed.has_changes or amended.has_changes):
+        return repriced, None
+    both = repriced.unionByName(amended.first_dates())
+    series = materialize(both.groupBy(both.columns[0]).agg(F.min("since").alias("since")))
     return series, series.agg(F.min("since")).first()[0]
 
 
+def _since(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of some ``series (code, since)``, each from that day on."""
+    return rows.join(series, series.columns[0]).where("nav_date >= since").drop("since")
+
+
 def _postings(store: Warehouse, tranches: DataFrame, navs: DataFrame) -> DataFrame:
     """The postings of those ``navs`` that haven't been withdrawn."""
     openings = store.read("fund_navs").select(*NAV_KEY, "nav_acc")

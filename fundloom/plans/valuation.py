@@ -11,6 +11,7 @@ from fundloom.functions import among
 from fundloom.functions.dates import day_before, within
 from fundloom.operators import valuation
 from fundloom.operators.skew import spread_join
+from fundloom.operators.terms import BALANCES, enter_balances, requested_entries
 from fundloom.plans import fund_loads, revaluation, steps, uploads
 from fundloom.session import materialize, reusable
 from fundloom.settings import RUN_DATE
@@ -67,23 +68,23 @@ def portfolio_valuation_history(
 ) -> DataFrame:
     """Extend each portfolio's daily fees, net assets and NAV up to the day before ``as_of``.
 
-    Whatever is stored is first brought in line with the NAVs, and each portfolio then resumes after
-    its last stored valuation. Returns the whole valuation table.
+    Whatever is stored is first brought in line with the NAVs, terms and holdings, and each
+    portfolio then resumes after its last stored valuation. Returns the whole valuation table.
     """
     store = Warehouse(spark, data_dir, warehouse_dir)
-    may_be_stale = store.has_written("portfolio_valuations") and store.has_written("fund_navs")
-    if may_be_stale or store.has_written("tranche_valuations"):
+    if revaluation.may_be_stale(store):
         revaluation.revalue(store)
     revaluation.extend(store, as_of)
     return store.read("portfolio_valuations")
 
 
 def revalue_portfolios(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """Carry every NAV change since the last revaluation through to postings and valuations.
+    """Carry every change since the last revaluation through to postings and valuations.
 
     Added, replaced, rescaled and deleted NAVs all count, however old and whichever job or stream
-    wrote them. Only postings and days that come out differently are written, so running again
-    writes nothing. Returns the restated valuations.
+    wrote them. So do changed tranches, fee terms and holdings, even in a swapped input file. Only
+    postings and days that come out differently are written, so running again writes nothing.
+    Returns the restated valuations.
     """
     return revaluation.revalue(Warehouse(spark, data_dir, warehouse_dir))
 
@@ -161,6 +162,31 @@ def requested_valuations(
     return valued.unionByName(refused, allowMissingColumns=True)
 
 
+def book_requested_balances(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    request_ids: Sequence[int] | None = None,
+    as_of: date = RUN_DATE,
+) -> DataFrame:
+    """Enter the shares, cash and other fees of valuation requests for good, and restate from there.
+
+    Of several requests for one day, the latest that gives a balance sets it. Requests for portfolios
+    without terms, and for days before their start or from ``as_of`` on, are ignored. Booking again
+    changes nothing. Returns every day of every portfolio beside its former ``stored_nav``.
+    """
+    store = Warehouse(spark, data_dir, warehouse_dir)
+    before = _valued_as_it_stands(store, as_of).selectExpr(*_DAY, "nav AS stored_nav")
+    requests = store.read("valuation_requests").where(among("request_id", request_ids))
+    entries = requested_entries(requests.where(within("nav_date", None, day_before(as_of))))
+    holders = store.read("holdings").selectExpr("portfolio_id AS tranche_id")
+    store.patch("tranches", enter_balances(store.read("tranches", holders), entries))
+    revaluation.revalue(store)
+    valued = store.read("portfolio_valuations").join(before, _DAY, "left")
+    return valued.select(*_DAY, *BALANCES, *_VALUES)
+
+
 def adjustment_valuation_preview(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
 ) -> DataFrame:

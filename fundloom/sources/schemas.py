@@ -246,6 +246,14 @@ OUTPUT_TABLES = {
         ("portfolio_id", "nav_date"),
         date="nav_date",
     ),
+    "posting_clauses": Table(
+        "tranche_id string, clause string, since date, value string",
+        ("tranche_id", "clause", "since"),
+    ),
+    "valuation_clauses": Table(
+        "portfolio_id string, clause string, since date, value string",
+        ("portfolio_id", "clause", "since"),
+    ),
     # Attribution.
     "daily_exposure": Table(
         """fund_id string, nav_date date, long_value double, short_value double,
