@@ -4,7 +4,7 @@ Each source's documents are laid end to end in a random order and cut into block
 words. Its target becomes an exact quota of blocks. A tree then halves the output shards again and
 again, and each node splits its quotas between its halves by a multivariate hypergeometric draw, as
 one shuffle of all blocks would. Each shard draws its own stretch of every source's permuted blocks
-and shuffles only those. Everything is a Spark expression, and no text is moved.
+and shuffles only those. Everything is a Spark expression, and no text moves until it is asked for.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS, BLOCKS_PER_SHARD = 2_048, 4_096
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WHITE_SPACE = " \t\n\v\f\r"
 
 # After this many levels of the tree, its nodes are written out and dealt to more tasks.
 _LEVELS_PER_STAGE = 4
@@ -46,6 +47,7 @@ class Mixture:
     sources: DataFrame
     pieces: DataFrame
     _layout: DataFrame
+    _documents: DataFrame
 
     def per_document(self) -> DataFrame:
         """Each input row's ``size``, its source's size and target, and the words ``taken``."""
@@ -56,6 +58,34 @@ class Mixture:
             .select("doc_id", "size", "source_size", "target", "taken")
         )
 
+    def texts(self) -> DataFrame:
+        """The ``pieces`` with their ``text``, from first word to last, white space unchanged.
+
+        This reads the input again, so it must not have changed. A document is split into words
+        once, however many pieces it gives.
+        """
+        places = self.pieces.drop("row").columns
+        spans = self.pieces.groupBy("row").agg(F.collect_list(F.struct(*places)).alias("spans"))
+        wanted = settle(self._layout.select("row", "digest").join(never_broadcast(spans), "row"))
+        distinct = never_broadcast(self._documents.select("digest", "text").distinct())
+        found = spread_join(wanted, distinct, ["digest"], ["row"])
+        spaced_words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_WHITE_SPACE}]*"), 0)
+
+        def with_text(span: Column) -> Column:
+            words = F.slice("text", span["first_word"].cast("int") + 1, span["n_words"].cast("int"))
+            return span.withField("text", F.rtrim(F.array_join(words, ""), F.lit(_WHITE_SPACE)))
+
+        return (
+            evaluate_once(found, text=spaced_words)
+            .select("row", F.inline(F.transform("spans", with_text)))
+            .select(*self.pieces.columns, "text")
+        )
+
+    def write_shards(self, folder: str) -> None:
+        """Write the ``texts`` into a new folder, as one Parquet file per shard in reading order."""
+        ordered = spread(self.texts(), "shard").sortWithinPartitions("shard", "position", "offset")
+        ordered.write.parquet(folder, partitionBy="shard")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -81,25 +111,26 @@ def mix_sources(
     an empty table gives an empty mix. The result depends on the rows and the seed alone. The table
     of sources, unlike anything about documents, passes through one task.
     """
-    sized = settle(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            column(key).alias("doc_id"),
-            # As a struct, a null source joins like any other.
-            F.struct(column(source).cast("string").alias("name")).alias("source"),
-            F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long").alias("size"),
-        )
+    content = text_or_empty(text)
+    documents = docs.select(
+        column(key).alias("doc_id"),
+        # As a struct, a null source joins like any other.
+        F.struct(column(source).cast("string").alias("name")).alias("source"),
+        F.regexp_count(content, F.lit(_WORD)).cast("long").alias("size"),
+        F.struct(column(key).alias("key"), F.xxhash64(content).alias("hash")).alias("digest"),
+        content.alias("text"),
     )
+    sized = settle(documents.drop("text").withColumn("row", F.monotonically_increasing_id()))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = settle(_quotas(_targets(totals, weights, share, max_repeats), block_words))
     about = sources.select("source", "source_no", "source_size", "source_start", "target")
     placed = spread_join(sized, about, ["source"], ["row"]).drop("source")
-    order = ["source_no", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size"]
+    order = ["source_no", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size", "digest.hash"]
     layout = settle(running_total(placed, order, "size", "end"))
     stretches = split_quotas(sources, blocks_per_shard, seed)
     pieces = _pieces(layout, _drawn_blocks(stretches, sources, block_words, seed), block_words)
     described = sources.selectExpr("source.name AS source", "source_size", "weight", "target")
-    return Mixture(described, pieces, layout)
+    return Mixture(described, pieces, layout, documents)
 
 
 def split_quotas(quotas: DataFrame, blocks_per_shard: int, seed: int = 0) -> DataFrame:

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,38 @@ def test_every_key_gives_its_own_permutation(spark, size):
     assert sorted(first) == sorted(second) == list(range(size))
     if size > 2:
         assert np.abs(np.corrcoef([first, second, range(size)]) - np.eye(3)).max() < 0.1
+
+
+def test_shard_files_hold_the_very_words_in_reading_order(configure, monkeypatch, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("fundloom.operators.skew.ROWS_PER_SLICE", 2)
+    rows = [(1, "".join(f" é{n}\t\n" for n in range(300))), (2, None), (3, " \v"), (4, "x\xa0 ")]
+    rows += [(5, "a b"), (5, "c d"), *[(None, "one\r\n\r\ntwo  three\f")] * 9]
+    docs = frame(SOURCED, rows).withColumns({"digest": F.lit(0), "row": F.lit(0)})
+    mixture, written = mix_sources(docs, [1], share=2, **SMALL), record_writes(monkeypatch)
+    mixture.write_shards(str(tmp_path / "mix"))
+    assert not re.search("Python|Pandas|InArrow", "".join(map(physical_plan, written)))
+
+    passes = defaultdict(list)
+    for shard in (tmp_path / "mix").glob("shard=*"):
+        (path,) = shard.glob("*.parquet")
+        pieces = pq.read_table(path).to_pylist()
+        assert pieces == sorted(pieces, key=lambda piece: (piece["position"], piece["offset"]))
+        for piece in pieces:
+            key, text = piece["doc_id"], piece["text"]
+            assert size_of(text) == piece["n_words"] and text == text.strip(" \t\n\v\f\r")
+            assert any(text in whole for doc_id, whole in rows if doc_id == key)
+            passes[key, piece["row"], piece["epoch"]].append((piece["first_word"], text))
+
+    def words(text: str) -> tuple[bytes, ...]:
+        return tuple(text.encode().split())
+
+    rebuilt = Counter(
+        (key, words(" ".join(text for _, text in sorted(parts))))
+        for (key, _, _), parts in passes.items()
+    )
+    assert rebuilt == Counter((key, words(text)) for key, text in rows * 2 if size_of(text))
+
+
+def test_an_empty_mix_has_no_texts():
+    assert mix_sources(frame(SOURCED, []), [1]).texts().isEmpty()
