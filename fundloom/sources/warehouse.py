@@ -6,7 +6,8 @@ therefore invisible, and a load of a few rows writes only those rows however lar
 
 Dated tables are written in partitions, of which a read opens only those it needs. Merges are
 applied on reading while they are small enough to broadcast. Beyond that, the months they touch are
-overwritten, so a read never shuffles the table. A table takes one writer at a time.
+overwritten, so a read never shuffles the table. Small appends are bundled as they pile up, so years
+of daily loads leave a read few folders to open. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import logging
 from collections import deque
 from collections.abc import Collection
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +36,9 @@ log = logging.getLogger(__name__)
 # This many merges are folded into one, or into the table once they are this share of its bytes.
 MERGES_PER_FOLD, COMPACTION_SHARE = 8, 0.2
 
+# Once a table ends in this many appends, the small ones are written again as one.
+APPENDS_PER_BUNDLE = 16
+
 # Reads broadcast the keys of merges of up to this many bytes. Larger ones go into the table.
 MERGE_BYTES = 8 << 20
 
@@ -47,7 +52,8 @@ class Write(NamedTuple):
     """A numbered folder of a table.
 
     Jobs write the kinds ``append``, ``merge`` and ``replace``. The others change no row: a ``fold``
-    restates the merges, an ``overwrite`` the months that they touch, and a ``compaction`` all rows.
+    restates the merges, an ``overwrite`` the months that they touch, a ``bundle`` the appends from
+    the number in its label on, and a ``compaction`` all rows.
     """
 
     number: int
@@ -73,6 +79,15 @@ class Write(NamedTuple):
     def is_change(self) -> bool:
         return self.kind in ("append", "merge", "replace")
 
+    @property
+    def is_append(self) -> bool:
+        return self.kind in ("append", "bundle")
+
+    @property
+    def first_number(self) -> int:
+        """The number of the first append in a bundle, or else the write's own."""
+        return int(self.label.removeprefix("from")) if self.kind == "bundle" else self.number
+
 
 class Report(NamedTuple):
     """What a write to a dated table wrote, as observed on the way. Deletions have no date."""
@@ -190,16 +205,18 @@ class Warehouse:
 
         return self.has_written(name) and written_at(name) > max(map(written_at, sources))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows whose keys the table doesn't have."""
-        return self._write(name, rows, "append")
+        written = self._write(name, rows, "append", label)
+        self._bundle(name)
+        return written
 
     def append_once(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Append ``rows`` unless a write with this label has completed. Returns its rows."""
         done = [write.folder for write in self.writes(name) if write.label == label]
         if done:
             return self.scan(name, done).drop("_write", "_deleted")
-        return self._write(name, rows, "append", label)
+        return self.append(name, rows, label)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -256,6 +273,23 @@ class Warehouse:
         earlier = [Write.at(folder) for folder in self.paths(name, "[0-9]*")] if needed else []
         return [write.folder for write in earlier if write < needed[-1] and write not in needed]
 
+    def _bundle(self, name: str) -> None:
+        """Write piled-up appends as one. Rows keep their ``_write``, so merges apply as before.
+
+        An early append that outweighs all later ones stays as it is. A row is thus written again
+        only when its folder at least doubles, and a large first load is left alone.
+        """
+        unmerged = [write for write in self._current_writes(name) if not write.is_merge]
+        appends = list(takewhile(lambda write: write.is_append, reversed(unmerged)))[::-1]
+        if len(appends) < APPENDS_PER_BUNDLE:
+            return
+        sizes = [_size(self.scan(name, [write.folder])) for write in appends]
+        while len(appends) > 2 and sizes[0] > sum(sizes[1:]):
+            appends, sizes = appends[1:], sizes[1:]
+        rows = self.scan(name, [write.folder for write in appends]).drop("_deleted")
+        packed = rows if TABLES[name].date else rows.hint("rebalance")
+        self._write(name, packed, "bundle", f"from{appends[0].first_number}")
+
     def _fold(self, name: str) -> None:
         """Write piled-up merges as one, or apply them if they are large or the table is small."""
         table = TABLES[name]
@@ -317,6 +351,8 @@ class Warehouse:
                 break
             if write.is_whole:
                 writes.clear()
+            elif write.kind == "bundle":
+                writes = [old for old in writes if old.is_merge or old.number < write.first_number]
             elif not write.is_change:
                 writes = [earlier for earlier in writes if not earlier.is_merge]
             writes.append(write)

@@ -160,3 +160,36 @@ def test_reports_on_a_period_open_only_its_months(store):
     store.compact("fund_navs")
     report = run(returns.performance_report, store, start=day("2024-03-01"), end=day("2024-04-12"))
     assert opened(report, "month") == {"202402", "202403", "202404"}
+
+
+def test_piled_up_appends_are_bundled_without_changing_rows_or_feeds(store, monkeypatch):
+    monkeypatch.setattr("fundloom.sources.warehouse.APPENDS_PER_BUNDLE", 4)
+    store.append("fund_navs", navs(*[(f"{fund}b", when, 1.0) for fund in FUNDS for when in WEEKS]))
+    ChangeFeed(store, "fund_navs", "reader").commit()
+    days = [f"2024-07-0{number}" for number in range(1, 6)]
+    with unreadable(Path(store.root, "fund_navs", "000000001-append")):
+        store.append("fund_navs", navs(("F1", days[0], 9.0), ("F2", days[0], 9.0)))
+        store.delete("fund_navs", navs(("F1", days[0]), ("F2", days[0])))
+        for when in days * 2:
+            store.append_once("fund_navs", navs(("F1", when, 2.0)), when)
+
+    july = store.read("fund_navs", start=day(days[0]))
+    assert rows_of(july, "fund_id", "nav_date", "nav") == [("F1", when, 2.0) for when in days]
+    folders = set(re.findall(r"/(\d{9})-(append|bundle)", " ".join(july.inputFiles())))
+    assert {kind for _, kind in folders} == {"bundle"} and len(folders) <= 2
+    assert store.read("fund_navs").count() == 2 * len(FUNDS) * len(WEEKS) + len(days)
+    changes = rows_of(ChangeFeed(store, "fund_navs", "reader").rows(), "fund_id", "is_gone")
+    assert changes == [("F1", False)] * len(days) + [("F2", True)]
+    assert not store.superseded("fund_navs", ChangeFeed.oldest_needed(store, "fund_navs"))
+
+
+def test_a_bundle_does_not_bring_back_an_overwritten_month(store, monkeypatch):
+    monkeypatch.setattr("fundloom.sources.warehouse.APPENDS_PER_BUNDLE", 2)
+    monkeypatch.setattr("fundloom.sources.warehouse.MERGE_BYTES", 0)
+    store.append("fund_navs", navs(("F1", "2024-07-01", 1.0)))
+    store.merge("fund_navs", navs(("F1", "2024-07-01", 2.0)))
+    for fund in ("F2", "F3"):
+        store.append("fund_navs", navs((fund, "2024-07-01", 3.0)))
+    assert store.writes("fund_navs")[-1].kind == "bundle"
+    july = store.read("fund_navs", start=day("2024-07-01"))
+    assert rows_of(july, "fund_id", "nav") == [("F1", 2.0), ("F2", 3.0), ("F3", 3.0)]
