@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import named
 from fundloom.functions.dates import OPEN_END
 from fundloom.operators import factors, performance
-from fundloom.operators.merge import upsert, without_keys
+from fundloom.operators.merge import last_per_key, upsert, without_keys
 from fundloom.operators.series import last_dates
 from fundloom.session import materialize, reusable
 from fundloom.sources.changes import ChangeFeed
@@ -22,6 +22,9 @@ from fundloom.sources.schemas import TABLES
 from fundloom.sources.tables import empty_table
 from fundloom.sources.warehouse import Warehouse
 
+# Late NAVs seldom reach back further than this, so older postings are carried forward as settled.
+SETTLED_AFTER = timedelta(45)
+
 _FACTOR_KEY = list(TABLES["stock_factors"].key)
 _LATEST_DATES = {"fund_navs": "latest_nav_dates", "security_daily": "latest_bar_dates"}
 
@@ -152,6 +155,34 @@ def _advanced_marks(store: Warehouse, name: str) -> tuple[Increment, DataFrame]:
     return new, last_dates(new.rows.select(code, day).union(new.state), code, day)
 
 
+def postings_from(store: Warehouse, day: date) -> DataFrame:
+    """At least the postings after ``day`` and each tranche's last one up to it, with their values.
+
+    Of the settled months, only one carried posting per tranche is read. A ``day`` that reaches back
+    into them gets the whole table.
+    """
+    name, key = "tranche_valuations", ["tranche_id", "nav_date"]
+    columns, feed = [*key, "market_value"], ChangeFeed(store, name, "carried_postings")
+    settled = feed.horizon
+    if day < (settled or date.min + SETTLED_AFTER):
+        return store.read(name).select(*columns)
+    until = max(day - SETTLED_AFTER, settled or date.min)
+    rows = store.read(name, start=settled and settled + timedelta(1), end=until).select(*columns)
+    if settled:
+        carried = store.read("carried_postings")
+        changed = feed.rows().where(F.col("nav_date") <= settled)
+        # A run that stopped before its commit has left postings that the feed doesn't vouch for.
+        ahead = carried.where(F.col("nav_date") > settled)
+        lost = materialize(carried.join(changed.where("is_gone"), key, "left_semi").union(ahead))
+        kept = upsert(carried, changed.where("NOT is_gone").select(*columns), key)
+        rows = rows.union(without_keys(kept, lost, key[:1]))
+        if not lost.isEmpty():
+            rows = rows.union(store.read_series(name, lost, end=settled).select(*columns))
+    carried = store.replace("carried_postings", last_per_key(rows, key[:1], "nav_date"))
+    feed.commit(until)
+    return carried.union(store.read(name, start=until + timedelta(1)).select(*columns))
+
+
 def update_factors(store: Warehouse, until: date, afresh: bool = False) -> DataFrame:
     """Extend the factor table to ``until`` from each stock's last bars, and return the new rows.
 

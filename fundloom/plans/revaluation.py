@@ -20,8 +20,8 @@ from fundloom.operators.merge import differences, upsert, without_keys
 from fundloom.operators.navs import NAV_KEY
 from fundloom.operators.skew import spread_join
 from fundloom.operators.terms import OWN_CODE, posting_clauses, valuation_clauses
-from fundloom.plans import steps
-from fundloom.session import materialize, reusable
+from fundloom.plans import increments, steps
+from fundloom.session import materialize, reads_little, reusable
 from fundloom.sources.amendments import Amendments
 from fundloom.sources.changes import ChangeFeed
 from fundloom.sources.tables import empty_table
@@ -42,12 +42,14 @@ def post(store: Warehouse, start: date | None = None, end: date | None = None) -
     is_first = not store.has_written("tranche_valuations")
     period = {} if is_first else {"start": start, "end": end}
     tranches = store.read("tranches")
+    openings = _openings(store, tranches, store.read("fund_navs"))
     if is_first:
+        openings = store.replace("opening_navs", openings)
         store.replace("posting_clauses", posting_clauses(tranches))
         _doubt_valuations(store)
     else:
         _begin_posting(store)
-    postings = materialize(_postings(store, tranches, store.read("fund_navs", **period)))
+    postings = materialize(_postings(store, tranches, store.read("fund_navs", **period), openings))
     navs = valuation.posted_navs(postings, tranches)
     stored_navs = store.read("fund_navs", navs.select("fund_id"), **period)
     store.merge_changed("fund_navs", navs, stored_navs, _POSTING)
@@ -84,7 +86,10 @@ def repost(store: Warehouse) -> DataFrame:
         funds = terms.groupBy("fund_id").agg(F.min("since").alias("since"))
         navs = _since(store.read_series("fund_navs", funds, start=first_day), funds)
         outdated = _since(store.read("tranche_valuations", start=first_day), touched)
-        wanted = _since(_postings(store, terms, navs), touched)
+        reopened = terms.where("since <= start_date")
+        if not reopened.isEmpty():
+            store.merge("opening_navs", _openings(store, reopened, navs))
+        wanted = _since(_postings(store, terms, navs, store.read("opening_navs")), touched)
         changes = materialize(differences(outdated, wanted, POSTING_KEY))
         posted_navs = valuation.posted_navs(changes, tranches, "is_gone")
         store.merge("fund_navs", posted_navs, "is_gone", _POSTING)
@@ -235,22 +240,28 @@ def _since(rows: DataFrame, series: DataFrame) -> DataFrame:
     return rows.join(series, series.columns[0]).where("nav_date >= since").drop("since")
 
 
-def _postings(store: Warehouse, tranches: DataFrame, navs: DataFrame) -> DataFrame:
+def _openings(store: Warehouse, tranches: DataFrame, navs: DataFrame) -> DataFrame:
+    """The NAVs that the tranches start from: of ``navs``, else the withdrawn one, else null."""
+    started_on = tranches.selectExpr("fund_id", "start_date AS nav_date").dropna().distinct()
+    found = navs.select(*NAV_KEY, "nav_acc").join(started_on, NAV_KEY, "left_semi")
+    return started_on.join(upsert(store.read("withdrawn_navs"), found, NAV_KEY), NAV_KEY, "left")
+
+
+def _postings(
+    store: Warehouse, tranches: DataFrame, navs: DataFrame, openings: DataFrame
+) -> DataFrame:
     """The postings of those ``navs`` that haven't been withdrawn."""
-    openings = store.read("fund_navs").select(*NAV_KEY, "nav_acc")
-    if store.has_written("withdrawn_navs"):
-        withdrawn = store.read("withdrawn_navs")
-        started_on = tranches.selectExpr("fund_id", "start_date AS nav_date")
-        stored = store.read("fund_navs", started_on).select(*withdrawn.columns)
-        navs, openings = without_keys(navs, withdrawn, NAV_KEY), upsert(withdrawn, stored, NAV_KEY)
-    return valuation.tranche_postings(tranches, navs, openings)
+    valid = without_keys(navs, store.read("withdrawn_navs"), NAV_KEY)
+    return valuation.tranche_postings(tranches, valid, openings)
 
 
 def _history_from(store: Warehouse, starts: DataFrame, last_day: date | Column) -> DataFrame:
     starts = materialize(starts)
-    if starts.isEmpty():
+    first_day = starts.agg(F.min("next_date")).first()[0]
+    if first_day is None:
         return empty_table(store.spark, "portfolio_valuations")
-    value_steps = valuation.market_value_steps_from(
-        starts, store.read("holdings"), steps.current_postings(store)
-    )
+    postings = steps.current_postings(store)
+    if store.has_written("tranche_valuations") and not reads_little(postings):
+        postings = increments.postings_from(store, first_day)
+    value_steps = valuation.market_value_steps_from(starts, store.read("holdings"), postings)
     return valuation.valuation_history(starts, value_steps, last_day)

@@ -246,6 +246,10 @@ OUTPUT_TABLES = {
         ("portfolio_id", "nav_date"),
         date="nav_date",
     ),
+    "opening_navs": Table("fund_id string, nav_date date, nav_acc double", ("fund_id", "nav_date")),
+    "carried_postings": Table(
+        "tranche_id string, nav_date date, market_value double", ("tranche_id",)
+    ),
     "posting_clauses": Table(
         "tranche_id string, clause string, since date, value string",
         ("tranche_id", "clause", "since"),

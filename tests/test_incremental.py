@@ -88,13 +88,14 @@ def test_a_posting_writes_only_what_has_changed(spark, tmp_path):
         fund_navs=[("a", when, 1, 2) for when in fridays(9)],
     )
     store = Warehouse(spark, data_dir, str(tmp_path / "written"))
+    clauses_and_opening = 3
     for _ in range(2):
         assert valuation.tranche_nav_posting(spark, data_dir, store.root).count() == 9
-        assert rows_written(store.root) == 18
+        assert rows_written(store.root) == 18 + clauses_and_opening
     store.append("fund_navs", frame("fund_navs", [("a", "2024-06-07", 1, 3)]))
     new = valuation.tranche_nav_posting(spark, data_dir, store.root, start=day("2024-06-01"))
     assert rows_of(new, "nav_date", "tranche_nav") == [("2024-06-07", 1.5)]
-    assert rows_written(store.root) == 21
+    assert rows_written(store.root) == 21 + clauses_and_opening
 
 
 def test_factor_updates_open_no_old_bars_yet_reach_new_lagging_and_halted_stocks(

@@ -2,16 +2,18 @@
 
 from contextlib import suppress
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from fundloom.operators.navs import NAV_COLUMNS
-from fundloom.plans import fund_loads, sql, uploads, valuation
+from fundloom.plans import fund_loads, increments, sql, uploads, valuation
 from fundloom.sources.changes import ChangeFeed
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming import jobs
 from tests.support import (
     assert_same_rows,
+    day,
     frame,
     fridays,
     landed,
@@ -19,6 +21,7 @@ from tests.support import (
     rows_written,
     run_sql,
     side_by_side,
+    unreadable,
     with_tables,
     write_tables,
 )
@@ -180,3 +183,47 @@ def test_a_revaluation_can_be_stopped_at_any_write_or_commit(spark, store, tmp_p
             break
     assert allowed > 2
     assert_equals_full_computation(store, tmp_path / "final")
+
+
+def test_a_recent_change_opens_no_old_navs_postings_or_valuations(spark, tmp_path, configure):
+    terms = {"start_date": "2024-01-05", "shares_confirmed": 10, "invest_amount": 5}
+    funds, weeks = {"p": "p", "in_a": "a", "in_dormant": "dormant"}, {"a": 50, "dormant": 6}
+    data_dir = write_tables(
+        tmp_path / "data",
+        tranches=[{"tranche_id": code, "fund_id": fund, **terms} for code, fund in funds.items()],
+        holdings=[(1, "p", "2024-01-05", "in_a"), (2, "p", "2024-01-05", "in_dormant")],
+        fund_navs=[(fund, d, d.day, d.day) for fund in weeks for d in fridays(weeks[fund])],
+    )
+    store = Warehouse(spark, data_dir, str(tmp_path / "written"))
+    store.compact("fund_navs")
+    valuation.tranche_nav_posting(spark, data_dir, store.root)
+    valuation.portfolio_valuation_history(spark, data_dir, store.root)
+    increments.postings_from(store, day("2024-12-13"))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store.append("fund_navs", frame("fund_navs", [("a", "2024-12-20", 40, 40)]))
+    with unreadable(*Path(store.root).glob("*/*/month=20240?")):
+        assert valuation.revalue_portfolios(spark, data_dir, store.root).count() == 12
+    newest = store.read("tranche_valuations", start=day("2024-12-20"))
+    assert rows_of(newest, "tranche_nav") == [(8,)]
+    assert_equals_full_computation(store, tmp_path / "final")
+
+
+def test_carried_postings_follow_old_changes_even_after_a_stop(spark, tmp_path):
+    store = Warehouse(spark, write_tables(tmp_path / "data"), str(tmp_path / "written"))
+    name, dates = "tranche_valuations", ["2024-01-05", "2024-02-02", "2024-07-05"]
+    store.append(name, frame(name, [(code, d, 1, 1, 1, 1) for code in "abc" for d in dates[:2]]))
+    store.append(name, frame(name, [("c", dates[2], 1, 1, 1, 3)]))
+    increments.postings_from(store, day("2024-06-01"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ChangeFeed, "commit", lambda *_: None)
+        increments.postings_from(store, day("2024-12-01"))
+
+    store.delete(name, frame(name, [("a", dates[1]), ("c", dates[2])]))
+    store.merge(name, frame(name, [("b", dates[1], 1, 1, 1, None)]))
+    assert rows_of(increments.postings_from(store, day("2024-12-01"))) == [
+        ("a", dates[0], 1),
+        ("b", dates[1], None),
+        ("c", dates[1], 1),
+    ]
+    assert increments.postings_from(store, day(dates[0])).count() == 5
