@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions import evaluate_once
@@ -35,6 +35,10 @@ GRID_LIMIT = 2**60
 # Exact sums travel as digits of this many bits, which Spark adds up as decimals.
 _DIGIT_BITS = 62
 
+# A stored fit has one row per dimension. Its sums are text, since they may have any length.
+_STORED_FIT = """dimension int, sum string, axes array<double>, variances array<double>, count long,
+    total_variance double, identity_error double, scale double, offset long"""
+
 _ROWS_AT_ONCE = 1024
 _LARGEST_DECIMAL = 10**38 - 1
 
@@ -111,7 +115,7 @@ def fit_whitening(
     lengths = distinct.groupBy(F.size("x").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
     if not count:
-        return Whitening(grid, 0, np.zeros(0, object), np.zeros((0, 0)), np.zeros(0), 0.0)
+        return _empty_fit(grid)
     points = distinct.where(F.size("x") == length)
     cells = points.selectExpr("posexplode(x) AS (cell, digits)", "0 AS place")
     sums = _exact_totals(cells, length)
@@ -148,6 +152,37 @@ def whiten(
     return map_batches(usable, project, schema).withColumnRenamed("key", key)
 
 
+def save_whitening(spark: SparkSession, fit: Whitening, folder: str) -> None:
+    """Write a fit to a new folder, so that later jobs can ``whiten`` into the very same space."""
+    shared = (fit.variances.tolist(), fit.count, fit.total_variance, fit.identity_error)
+    rows = [
+        (dimension, str(total), axes, *shared, float(fit.grid.scale), fit.grid.offset)
+        for dimension, (total, axes) in enumerate(zip(fit.sums, fit.axes.tolist()))
+    ]
+    spark.createDataFrame(rows, _STORED_FIT).coalesce(1).write.parquet(folder)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The fit that ``save_whitening`` wrote, bit for bit. An empty one whitens no row."""
+    rows = sorted(spark.read.schema(_STORED_FIT).parquet(folder).collect())
+    if not rows:
+        return _empty_fit(Grid())
+    first = rows[0]
+    return Whitening(
+        Grid(first.scale, first.offset),
+        first["count"],
+        np.array([int(row.sum) for row in rows], object),
+        np.array([row.axes for row in rows]),
+        np.array(first.variances),
+        first.total_variance,
+        first.identity_error,
+    )
+
+
+def _empty_fit(grid: Grid) -> Whitening:
+    return Whitening(grid, 0, np.zeros(0, object), np.zeros((0, 0)), np.zeros(0), 0.0)
+
+
 def _covariance(points: DataFrame, count: int, sums: np.ndarray) -> np.ndarray:
     """The covariance matrix, with the count as divisor, from sums of squares alone.
 
