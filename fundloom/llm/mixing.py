@@ -4,7 +4,7 @@ Each source's documents are laid end to end in a random order and cut into block
 words. Its target becomes an exact quota of blocks. A tree then halves the output shards again and
 again, and each node splits its quotas between its halves by a multivariate hypergeometric draw, as
 one shuffle of all blocks would. Each shard draws its own stretch of every source's permuted blocks
-and shuffles only those. Everything is a Spark expression, and no text moves until it is asked for.
+and shuffles only those. Everything is a Spark expression, and no text moves until asked for.
 """
 
 from __future__ import annotations
