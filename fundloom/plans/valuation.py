@@ -172,7 +172,7 @@ def book_requested_balances(
 ) -> DataFrame:
     """Enter the shares, cash and other fees of valuation requests for good, and restate from there.
 
-    Of several requests for one day, the latest that gives a balance sets it. Requests for portfolios
+    Of several requests for one day, the latest that gives a balance sets it. Those for portfolios
     without terms, and for days before their start or from ``as_of`` on, are ignored. Booking again
     changes nothing. Returns every day of every portfolio beside its former ``stored_nav``.
     """

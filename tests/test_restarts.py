@@ -32,6 +32,7 @@ JOBS = [
     "dividend_load",
     "strategy_lookthrough",
     "nightly_valuation_run",
+    "book_requested_balances",
     "load_and_attribute_funds",
     "nav_history_store",
 ]
