@@ -40,6 +40,13 @@ VALUATION_COLUMNS = (
 # Changes of value are added up as decimals, so that selling everything leaves exactly 0.
 _MONEY = "decimal(26, 4)"
 
+_FEE_TERMS = (
+    "start_date",
+    "day_count",
+    *[f"{fee}_{term}" for fee in FEES for term in ("rate", "on_assets")],
+)
+_DAY_COLUMNS = ("nav_date", "shares", "prior_shares", "cash", "other_fee", "market_value")
+
 _DAILY = Series(("portfolio_id",), "nav_date", "market_value")
 _HELD = Series(("portfolio_id", "tranche_id"), "nav_date", "value")
 
@@ -296,20 +303,26 @@ def prior_balances(days: DataFrame, terms: DataFrame, valuations: DataFrame) ->
     return _or_opening_balances(earlier.join(terms.drop("adjustments"), "portfolio_id"))
 
 
-def _accrued(fee: str, on_assets: str, on_shares: str) -> str:
+def _accrued(fee: str, on_assets: str, on_shares: str, day: str = "nav_date") -> str:
     """SQL for a fee since the start date, given SQL for its base in either mode."""
     base = f"if({fee}_on_assets, {on_assets}, {on_shares})"
-    return f"{fee}_rate * {base} * (datediff(nav_date, start_date) + 1) / day_count"
+    return f"{fee}_rate * {base} * (datediff({day}, start_date) + 1) / day_count"
 
 
-def _with_fee_parts(days: DataFrame) -> DataFrame:
-    """Add the two numbers by which a day's net assets follow from those of the day before."""
-    fees_on_shares = " + ".join(_accrued(fee, "0", "prior_shares") for fee in FEES)
-    return days.selectExpr(
-        "*",
-        f"market_value + cash - other_fee - ({fees_on_shares}) AS before_asset_fees",
-        f"{' + '.join(_accrued(fee, '1', '0') for fee in FEES)} AS asset_fee_share",
-    )
+def _fee_parts(prefix: str = "") -> list[str]:
+    """SQL for the two numbers by which a day's net assets follow from those of the day before.
+
+    The day's own figures are read under the ``prefix``.
+    """
+
+    def fees(on_assets: str, on_shares: str) -> str:
+        return " + ".join(_accrued(fee, on_assets, on_shares, f"{prefix}nav_date") for fee in FEES)
+
+    assets = f"{prefix}market_value + {prefix}cash - {prefix}other_fee"
+    return [
+        f"{assets} - ({fees('0', prefix + 'prior_shares')}) AS before_asset_fees",
+        f"{fees('1', '0')} AS asset_fee_share",
+    ]
 
 
 def _net_assets(prior: Column, day: Column | DataFrame) -> Column:
@@ -319,7 +332,7 @@ def _net_assets(prior: Column, day: Column | DataFrame) -> Column:
 def strike_navs(days: DataFrame, *carry: str) -> DataFrame:
     """Valuation rows from each day's terms, prior balances, shares, cash and market value."""
     fees = [f"{_accrued(fee, 'prior_net_assets', 'prior_shares')} AS {fee}" for fee in FEES]
-    days = _with_fee_parts(days).selectExpr("*", *fees, "market_value + cash AS gross_assets")
+    days = days.selectExpr("*", *_fee_parts(), *fees, "market_value + cash AS gross_assets")
     return (
         days.withColumn("net_assets", _net_assets(F.col("prior_net_assets"), days))
         .selectExpr("*", "coalesce(try_divide(net_assets, shares), 0) AS nav")
@@ -348,51 +361,74 @@ def value_on_request(
 def valuation_history(starts: DataFrame, steps: DataFrame, last_day: date | Column) -> DataFrame:
     """Value each portfolio on every calendar day from its ``resume_points`` to ``last_day``.
 
-    Resuming from a stored day gives the very same numbers as one run from the start.
+    Resuming from a stored day gives the very same numbers as one run from the start. The days,
+    which the calendar bounds, are laid out as arrays, so they are never sorted or shuffled.
     """
-    entry = "get(filter(adjustments, entry -> entry.entry_date = nav_date), 0)"
-    calendar = (
-        spread(starts, "portfolio_id")
-        .withColumn("nav_date", F.explode(days_from("next_date", F.lit(last_day))))
-        .withColumn("entry", F.expr(entry))
-        .drop("adjustments", "next_date", "opening_shares", "opening_cash")
+    values = (
+        steps.where("nav_date IS NOT NULL")
+        .groupBy("portfolio_id")
+        .agg(*named(steps="sort_array(collect_list(struct(nav_date, market_value)))"))
     )
-    values = steps.select("portfolio_id", "nav_date", "market_value")
-    days = (
-        asof_join(calendar, values, ["portfolio_id"], "nav_date")
-        .withColumns(
-            {
-                "shares": F.coalesce(_DAILY.carried("entry.shares"), "prior_shares"),
-                "cash": F.coalesce(_DAILY.carried("entry.cash"), "prior_cash"),
-                "other_fee": F.zeroifnull("entry.other_fee"),
-                "market_value": F.zeroifnull("market_value"),
-            }
-        )
-        .withColumn(
-            "prior_shares", F.coalesce(F.lag("shares").over(_DAILY.in_order), "prior_shares")
-        )
-        .drop("entry", "prior_cash")
+    due = starts.withColumn("span", F.datediff(F.lit(last_day), "next_date") + 1).where("span > 0")
+    portfolios = spread(due, "portfolio_id").join(values, "portfolio_id", "left")
+    return strike_navs(_chain_net_assets(_packed_days(portfolios)))
+
+
+def _packed_days(portfolios: DataFrame) -> DataFrame:
+    """Each portfolio's fee terms, and its ``span`` of ``days`` with their balances and values.
+
+    Of several entries for one day, the first counts.
+    """
+    entries = """sort_array(transform(coalesce(adjustments, array()), (entry, place) ->
+        struct(datediff(entry.entry_date, next_date) AS day, place AS place, entry AS entered)))"""
+    firsts = "filter(entries, (e, i) -> e.day >= 0 AND NOT e.day <=> get(entries, i - 1).day)"
+    values = """transform(coalesce(steps, array()), step -> struct(
+        datediff(step.nav_date, next_date) AS day, coalesce(step.market_value, 0D) AS value))"""
+    other_fees = """flatten(transform(entries, e -> array(
+        struct(e.day AS day, coalesce(e.entered.other_fee, 0D) AS value),
+        struct(e.day + 1 AS day, 0D AS value))))"""
+
+    def balance(name: str) -> str:
+        entered = f"transform(entries, e -> struct(e.day AS day, e.entered.{name} AS value))"
+        return _by_day(f"prior_{name}", f"filter({entered}, e -> e.value IS NOT NULL)")
+
+    daily = named(
+        nav_date="transform(sequence(0, span - 1), i -> date_add(next_date, i))",
+        shares=balance("shares"),
+        cash=balance("cash"),
+        other_fee=_by_day("0D", other_fees),
+        market_value=_by_day("0D", values),
     )
-    return strike_navs(_chain_net_assets(days))
+    fixed = ("portfolio_id", *_FEE_TERMS, "prior_net_assets")
+    return (
+        portfolios.withColumn("entries", F.expr(entries))
+        .withColumn("entries", F.expr(firsts))
+        .select(*fixed, "span", "prior_shares", *daily)
+        .withColumn("prior_shares", F.expr("slice(concat(array(prior_shares), shares), 1, span)"))
+        .select(*fixed, F.arrays_zip(*_DAY_COLUMNS).alias("days"))
+    )
+
 
+def _by_day(opening: str, changes: str) -> str:
+    """SQL for a figure on each day of the ``span``, from its ``(day, value)`` changes in order."""
+    return f"""flatten(zip_with(
+        concat(array(struct(0 AS day, {opening} AS value)), {changes}), {changes},
+        (this, next) -> array_repeat(
+            this.value, greatest(least(next.day, span) - greatest(this.day, 0), 0))))"""
 
-def _chain_net_assets(days: DataFrame) -> DataFrame:
-    """Set ``prior_net_assets`` on each of a portfolio's days from the day before.
+
+def _chain_net_assets(portfolios: DataFrame) -> DataFrame:
+    """One row for each of the ``_packed_days``, with the ``prior_net_assets`` of the day before.
 
     No window can do this, since the closed form of the recurrence divides by a product that
-    underflows. The days, which the calendar bounds, are scanned as an array instead.
+    underflows. The array of days is scanned instead.
     """
-    daily = ("nav_date", "shares", "prior_shares", "cash", "other_fee", "market_value")
-    fixed = [name for name in days.columns if name not in ("portfolio_id", *daily)]
-    day = F.struct(*daily, "before_asset_fees", "asset_fee_share")
-    packed = _with_fee_parts(days).groupBy("portfolio_id").agg(
-        F.sort_array(F.collect_list(day)).alias("days"),
-        *[F.first(name).alias(name) for name in fixed],
-    )
-    priors = scan("days", F.col("prior_net_assets"), _net_assets).alias("prior")
+    parts = f"transform(days, day -> struct({', '.join(_fee_parts('day.'))}))"
+    priors = F.slice(scan("parts", F.col("prior_net_assets"), _net_assets), 1, F.size("days"))
+    fixed = ("portfolio_id", *_FEE_TERMS)
     return (
-        packed.select("portfolio_id", *fixed, F.inline(F.arrays_zip("days", priors)))
-        .where("days IS NOT NULL")
-        .withColumn("prior_net_assets", F.col("prior"))
-        .select("portfolio_id", *fixed, *[f"days.{name}" for name in daily])
+        portfolios.withColumn("parts", F.expr(parts))
+        .withColumn("prior_net_assets", priors)
+        .selectExpr(*fixed, "inline(arrays_zip(days, prior_net_assets)) AS (day, prior_net_assets)")
+        .select(*fixed, "prior_net_assets", "day.*")
     )

@@ -51,7 +51,7 @@ def post(store: Warehouse, start: date | None = None, end: date | None = None) -
         _begin_posting(store)
     postings = materialize(_postings(store, tranches, store.read("fund_navs", **period), openings))
     navs = valuation.posted_navs(postings, tranches)
-    stored_navs = store.read("fund_navs", navs.select("fund_id"), **period)
+    stored_navs = store.read("fund_navs", valuation.own_codes(tranches).toDF("fund_id"), **period)
     store.merge_changed("fund_navs", navs, stored_navs, _POSTING)
     # Valuations go last, since having them is what tells other jobs that posting is complete.
     if is_first:
@@ -83,7 +83,8 @@ def repost(store: Warehouse) -> DataFrame:
     touched, first_day = _touched(feed, repriced.drop("fund_id"), amended)
     if first_day:
         terms = tranches.join(touched, "tranche_id")
-        funds = terms.groupBy("fund_id").agg(F.min("since").alias("since"))
+        # Knowing their true size, Spark picks these funds' NAVs without shuffling the whole table.
+        funds = materialize(terms.groupBy("fund_id").agg(F.min("since").alias("since")))
         navs = _since(store.read_series("fund_navs", funds, start=first_day), funds)
         outdated = _since(store.read("tranche_valuations", start=first_day), touched)
         reopened = terms.where("since <= start_date")
