@@ -16,7 +16,7 @@ from fundloom.functions.dates import days_from
 from fundloom.operators.holdings import SNAPSHOT_KEY, snapshot_lines, snapshots
 from fundloom.operators.merge import last_per_key, without_keys
 from fundloom.operators.navs import UPLOADED
-from fundloom.operators.series import Series, asof_join
+from fundloom.operators.series import Series, asof_join, pack
 from fundloom.operators.skew import fan_out_join, spread, spread_join
 from fundloom.session import materialize, reusable
 from fundloom.settings import CASH
@@ -48,7 +48,7 @@ _FEE_TERMS = (
 _DAY_COLUMNS = ("nav_date", "shares", "prior_shares", "cash", "other_fee", "market_value")
 
 _DAILY = Series(("portfolio_id",), "nav_date", "market_value")
-_HELD = Series(("portfolio_id", "tranche_id"), "nav_date", "value")
+_POSTED = Series(("tranche_id",), "nav_date", "value")
 
 
 def tranche_postings(
@@ -125,36 +125,20 @@ def retracted_postings(requests: DataFrame, tranches: DataFrame) -> DataFrame:
 def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     """Each portfolio's ``market_value`` on the days on which it can change.
 
-    A held tranche is worth its latest posted value, or 0. Only purchases, sales and postings are
-    shuffled, each as a change of value, and a running sum turns the changes back into levels.
+    A held tranche is worth its latest posted value, or 0. Purchases, sales and the postings between
+    them each make a change of value, and a running sum turns the changes back into levels.
     """
     dates = snapshots(holdings)
-    held = reusable(snapshot_lines(holdings).where(F.col("tranche_id") != CASH))
-    trades = (
-        spread_join(held, dates, SNAPSHOT_KEY, ["tranche_id"])
-        .selectExpr(*_HELD.keys, "stack(2, rebalance_date, 1, next_date, -1) AS (nav_date, bought)")
-        .where("nav_date IS NOT NULL")
-    )
-    values = postings.selectExpr(
-        "tranche_id", "nav_date", f"CAST(coalesce(market_value, 0) AS {_MONEY}) AS value"
-    )
-    repricings = fan_out_join(
-        held.select(*_HELD.keys).distinct(), values, ["tranche_id"], ["portfolio_id"]
-    )
-    changes = (
-        trades.unionByName(repricings, allowMissingColumns=True)
-        .repartition(*_HELD.keys)
-        .groupBy(*_HELD.keys, "nav_date")
-        .agg(*named(bought="sum(bought)", value="max(value)"))
-        .withColumns({"is_held": F.sum("bought").over(_HELD.so_far) > 0, "value": _HELD.carried()})
-        .withColumn("worth", F.expr("if(is_held, coalesce(value, 0), 0)"))
-        .withColumn("gain", F.col("worth") - F.lag("worth", 1, 0).over(_HELD.in_order))
-        .where("bought != 0 OR gain != 0")
-        .select("portfolio_id", "nav_date", "bought", "gain")
+    spells = reusable(_held_spells(holdings, dates))
+    trades = spells.selectExpr(
+        "portfolio_id", "stack(2, bought_on, 1, sold_on, -1) AS (nav_date, bought)"
     )
     rebalances = dates.selectExpr("portfolio_id", "rebalance_date AS nav_date", "rebalance_date")
     return (
-        changes.unionByName(rebalances, allowMissingColumns=True)
+        _gains(spells, postings)
+        .unionByName(trades, allowMissingColumns=True)
+        .unionByName(rebalances, allowMissingColumns=True)
+        .where("nav_date IS NOT NULL")
         .groupBy("portfolio_id", "nav_date")
         .agg(
             *named(
@@ -175,6 +159,43 @@ def market_value_steps(holdings: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def _held_spells(holdings: DataFrame, dates: DataFrame) -> DataFrame:
+    """When each portfolio bought a tranche and, unless it still holds it, when it next sold it."""
+    lines = holdings.where(F.col("tranche_id") != CASH).select(*SNAPSHOT_KEY, "tranche_id")
+    edges = "sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts))"
+    position = ("portfolio_id", "tranche_id")
+    return (
+        spread_join(lines, dates, SNAPSHOT_KEY, ["tranche_id"])
+        .groupBy(*position)
+        .agg(*named(starts="collect_set(rebalance_date)", ends="collect_set(next_date)"))
+        .selectExpr(*position, f"inline(arrays_zip({edges})) AS (bought_on, sold_on)")
+    )
+
+
+def _gains(spells: DataFrame, postings: DataFrame) -> DataFrame:
+    """The changes of value within ``_held_spells``, from 0 before the purchase to 0 at the sale.
+
+    A tranche's postings, which the calendar bounds, travel to its spells as one row.
+    """
+    values = postings.selectExpr("tranche_id", "nav_date", "coalesce(market_value, 0D) AS value")
+    sound = values.where("nav_date IS NOT NULL AND NOT isnan(value - value)")
+    series = pack(sound, _POSTED, "dates", "values")
+    earlier = "size(filter(dates, day -> day <= bought_on))"
+    unsold = "if(sold_on IS NULL, size(dates), size(filter(dates, day -> day < sold_on)))"
+    days = "concat(array(bought_on), slice(dates, earlier + 1, unsold - earlier), array(sold_on))"
+    worths = "slice(concat(array(0D), values), earlier + 1, unsold - earlier + 1)"
+    changes = "arrays_zip(days, concat(worths, array(0D)), concat(array(0D), worths))"
+    gain = f"CAST(worth AS {_MONEY}) - CAST(prior AS {_MONEY})"
+    return (
+        fan_out_join(spells, series, ["tranche_id"], ["portfolio_id"])
+        .select("*", *named(earlier=earlier, unsold=unsold))
+        .select("portfolio_id", *named(days=days, worths=worths))
+        .selectExpr("portfolio_id", f"inline({changes}) AS (nav_date, worth, prior)")
+        .where("worth != prior")
+        .select("portfolio_id", "nav_date", *named(gain=gain))
+    )
+
+
 def market_value_steps_from(
     starts: DataFrame, holdings: DataFrame, postings: DataFrame
 ) -> DataFrame:
@@ -188,18 +209,12 @@ def market_value_steps_from(
         snapshots(holdings).join(resumes, "portfolio_id").where("next_date <= since IS NOT TRUE")
     )
     current = spread_join(holdings, in_force, SNAPSHOT_KEY, ["holding_id"])
-    lines = materialize(current.select(*SNAPSHOT_KEY, "tranche_id", "amount", "since"))
-    needed = lines.groupBy("tranche_id").agg(F.min("since").alias("since"))
-
-    def from_day(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("tranche_id", F.greatest("nav_date", "since").alias("day"))
-            .agg(F.max_by("market_value", "nav_date").alias("market_value"))
-            .withColumnRenamed("day", "nav_date")
-        )
-
-    recent = from_day(postings.withColumn("since", resumes.agg(F.min("since")).scalar()))
-    return market_value_steps(lines, from_day(recent.join(needed, "tranche_id")))
+    resumed = F.greatest("rebalance_date", "since").alias("rebalance_date")
+    lines = materialize(current.select("portfolio_id", resumed, "tranche_id"))
+    first_day = F.lit(resumes.agg(F.min("since")).first()[0]).cast("date")
+    values = postings.select("tranche_id", "nav_date", "market_value")
+    carried = last_per_key(values.where(F.col("nav_date") < first_day), ["tranche_id"], "nav_date")
+    return market_value_steps(lines, carried.union(values.where(F.col("nav_date") >= first_day)))
 
 
 def first_reached(holdings: DataFrame, changed: DataFrame) -> DataFrame:
@@ -228,14 +243,19 @@ def days_to_restate(
     day's NAV so far. The count is the market value of holdings in which only new postings are 1.
     """
     marks = new.selectExpr("tranche_id", "nav_date", "1D AS market_value")
-    posting = ["tranche_id", "nav_date"]
-    marked = postings.select(*posting).join(marks, posting, "left")
-    counts = market_value_steps(holdings, marked).selectExpr(
-        "portfolio_id", "nav_date", "bigint(market_value) AS new_postings"
+    # Of two values for one day the greater counts, so the marks need no join with the postings.
+    marked = postings.selectExpr("tranche_id", "nav_date", "0D AS market_value").union(marks)
+    counts = materialize(
+        market_value_steps(holdings, marked).selectExpr(
+            "portfolio_id", "nav_date", "bigint(market_value) AS new_postings"
+        )
     )
+    reached = counts.where("new_postings > 0")
+    firsts = reached.groupBy("portfolio_id").agg(F.min("nav_date").alias("since"))
     stored = valuations.selectExpr("portfolio_id", "nav_date", "nav AS stored_nav")
+    later = stored.join(firsts, "portfolio_id").where("nav_date >= since").drop("since")
     return (
-        asof_join(stored, counts, ["portfolio_id"], "nav_date")
+        asof_join(later, counts, ["portfolio_id"], "nav_date")
         .withColumn("reached", F.max("new_postings").over(_DAILY.so_far) > 0)
         .where("reached")
         .drop("reached")
