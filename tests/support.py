@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -90,6 +91,22 @@ def record_writes(monkeypatch) -> list[DataFrame]:
     return written
 
 
+def shuffles_of(run: Callable[[], object]) -> list[int]:
+    """The bytes that each stage of ``run`` writes to a shuffle."""
+    context, tag = SparkSession.active().sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        run()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return [engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known]
+
+
 @contextmanager
 def unreadable(*places: Path) -> Iterator[None]:
     """Blank out a test's own Parquet files for a while, so that whatever opens one fails."""
