@@ -88,8 +88,9 @@ def load_and_attribute_funds(
     fund_loads.nightly_fund_load(spark, data_dir, store.root, as_of=as_of)
     held = current_funds(store.read("holdings"), store.read("tranches"))
     exposures = materialize(steps.exposures_of(store, held))
-    published = documents.exposure_documents(exposures)
-    store.merge("exposure_documents", published)
+    # A large merge rewrites its table, which the first documents have no need of.
+    publish = store.merge if store.has_written("exposure_documents") else store.replace
+    publish("exposure_documents", documents.exposure_documents(exposures))
     return exposures
 
 
